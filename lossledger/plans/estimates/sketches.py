@@ -64,7 +64,8 @@ def heavy_links(rows: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where a plain aggregate would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_rows").alias("n_total"),
     )

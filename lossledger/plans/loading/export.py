@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossledger.operators.grouping import greatest_per_group, stack
 from lossledger.plans.loading.tasks import ALL_TASKS, Task
 from lossledger.scratch import new_folder
-from lossledger.sources.csv_writer import folder_name, read_csv_folders, write_csv_folders
+from lossledger.sources.csv_writer import read_csv_folders, write_csv_folders
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.tables import waiting_snapshots
 
@@ -22,7 +22,7 @@ def export_task(
 
     A folder ends with the rows of the last file that maps to it, so only that file is parsed.
     """
-    name = folder_name(F.concat_ws("_", *task.metadata, F.lit(task.table)))
+    name = F.concat_ws("_", *task.metadata, F.lit(task.table))
     named = delivery.files.rows.withColumn("folder", name)
     last = delivery.only(greatest_per_group(named, ["folder"], ["arrived_at", "file_path"]))
     folders = last.files.rows.select("folder", F.col("file_path").alias("source_file"))

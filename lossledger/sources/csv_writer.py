@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ from lossledger.functions.text import percent_decode
 # Spark's writer trims every value unless it is told not to.
 WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Slash and colon cannot stand in a folder's name.
+_FOLDER_ESCAPES = str.maketrans({"/": "%2F", ":": "%3A", "%": "%25"})
+
 
 def write_csv(rows: DataFrame, output: str, name: str) -> None:
     """Make ``rows`` the content of the folder ``name`` under ``output``."""
@@ -48,16 +51,12 @@ def write_csv_folders(rows: DataFrame, output: str, names: Iterable[str]) -> Non
             publication.put_in_place(staging / entry, name)
 
 
-def folder_name(text: Column) -> Column:
-    """``text`` with the two characters escaped that cannot stand in a folder's name."""
-    return F.replace(F.replace(text, F.lit("/"), F.lit("%2F")), F.lit(":"), F.lit("%3A"))
-
-
 def read_csv_folders(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
     """Read back the folders that match a glob, with each row's ``folder``."""
     rows = spark.read.csv(pattern, schema=schema, header=True, multiLine=True)
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return rows.withColumn("folder", percent_decode(parent))
+    # The name is escaped once for the file system and once more in the file's URI.
+    return rows.withColumn("folder", percent_decode(percent_decode(parent)))
 
 
 class _Publication:
@@ -68,8 +67,9 @@ class _Publication:
         self.staging = self._output / f"_staging-{run}"
 
     def put_in_place(self, staged: SharedPath, name: str) -> None:
-        if name in ("", ".", "..") or "/" in name:
+        if name in ("", ".", ".."):
             raise ValueError(f"not the name of a folder: {name!r}")
+        name = name.translate(_FOLDER_ESCAPES)
         target = self._output / name
         try:
             staged.move_to(target)
