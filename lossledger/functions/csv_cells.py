@@ -20,9 +20,13 @@ def raw_cells(line: Column) -> Column:
 
 def cell_value(cell: Column) -> Column:
     """A raw cell without its quoting; null if that leaves nothing."""
-    unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), r'\\(["\\])|"("?)', "$1$2")
+    inside = F.substr(cell, F.lit(2))
+    has_escapes = inside.contains("\\") | inside.contains('""')
     return (
-        F.when(cell.isin("", '"', '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
+        F.when(cell.isin("", '"', '""'), None)
+        .when(~cell.startswith('"'), cell)
+        .when(has_escapes, F.regexp_replace(inside, r'\\(["\\])|"("?)', "$1$2"))
+        .otherwise(F.replace(inside, F.lit('"')))
     )
 
 

@@ -1,13 +1,15 @@
 """Read free-text loss descriptions such as ``(4, 5 and 6, 'Osprey', damaged and captured)``.
 
 A description is first *marked*, which supplies the commas that editors leave out. The loss
-numbers and the fate are both read from the marked text.
+numbers and the fate are both read from the marked text. Most descriptions are *plain*, nothing
+but numbers and a lower-case fate, and skip the costlier patterns.
+
+``legacy`` reproduces a fault of older loads, which wrote ``1,`` in place of a number that lacked
+its comma.
 """
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,32 +22,35 @@ SEPARATOR = ",|and"
 QUOTED_NAME = "'([^']*)'"
 
 
-def mark_numbers(description: Column, legacy: bool = False) -> Column:
-    """Drop parentheses and put a comma after short numbers: ``(12 sunk)`` becomes ``12, sunk``.
-
-    ``legacy`` reproduces a fault of older loads, which wrote ``1,`` in place of such a number.
-    """
-    bare = F.replace(F.replace(description, F.lit("(")), F.lit(")"))
-    return F.regexp_replace(bare, NUMBER_BEFORE_BLANK, "1," if legacy else "$0,")
+def loss_numbers(description: Column, legacy: bool = False) -> Column:
+    """The loss numbers as an array of ints, repeats included; empty for a null description."""
+    piece = rf"(?:\A|{SEPARATOR}){NUMBER}(?={SEPARATOR}|\z)"
+    pieces = F.regexp_extract_all(_marked(description, legacy), F.lit(piece), 1)
+    # Joining skips the numbers that overflow; array_compact would take the plan out of codegen.
+    fitting = F.coalesce(F.array_join(pieces.try_cast("array<int>"), ","), F.lit(""))
+    listed = F.when(is_plain(description, legacy), description).otherwise(fitting)
+    return F.regexp_extract_all(listed, F.lit(r"-?\d++"), 0).cast("array<int>")
 
 
-def number_pieces(marked: Column) -> Column:
-    """The pieces between separators that are numbers, as ints; null where one is too large."""
-    pattern = rf"(?:\A|{SEPARATOR}){NUMBER}(?={SEPARATOR}|\z)"
-    return F.regexp_extract_all(marked, F.lit(pattern), 1).try_cast("array<int>")
+def loss_type(description: Column, legacy: bool = False) -> Column:
+    """The fate: what follows the last comma of the marked text, less any quoted names."""
+    plain = F.replace(F.substring_index(description, ", ", -1), F.lit(")"))
+    marked = F.regexp_replace(_marked(description, legacy), rf"(?s)\A.*,\s*|{QUOTED_NAME}", "")
+    return F.when(is_plain(description, legacy), plain).otherwise(marked)
 
 
-def loss_numbers(marked: Column) -> Column:
-    """The loss numbers of a marked description, repeats included; empty for a null one."""
-    return F.coalesce(F.array_compact(number_pieces(marked)), F.array().cast("array<int>"))
+def quoted_names(description: Column) -> Column:
+    """The texts between apostrophes, which pair up from left to right."""
+    return F.regexp_extract_all(description, F.lit(QUOTED_NAME), 1)
 
 
-def loss_type(marked: Column) -> Column:
-    """The fate: what follows the last comma, less any quoted names."""
-    tail = F.ltrim(F.substring_index(marked, ",", -1), F.lit(string.whitespace))
-    return F.regexp_replace(F.when(marked.contains(","), tail).otherwise(marked), QUOTED_NAME, "")
+def is_plain(description: Column, legacy: bool = False) -> Column:
+    """Whether the text is like ``(4, 5 and 6, captured)``; the legacy fault strikes at ``and``."""
+    between = ", " if legacy else ", | and "
+    return description.rlike(rf"\A\(\d{{1,9}}+(?:(?:{between})\d{{1,9}}+)*+, [a-z][a-z ]*+\)\z")
 
 
-def quoted_names(description: Column) -> Column:
-    """The texts between apostrophes, which pair up from left to right."""
-    return F.regexp_extract_all(description, F.lit(QUOTED_NAME), 1)
+def _marked(description: Column, legacy: bool) -> Column:
+    """Without parentheses, and with a comma after short numbers: ``(12 sunk)`` as ``12, sunk``."""
+    bare = F.replace(F.replace(F.trim(description), F.lit("(")), F.lit(")"))
+    return F.regexp_replace(bare, NUMBER_BEFORE_BLANK, "1," if legacy else "$0,")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.grouping import least_per_group
+from lossledger.operators.grouping import least_per_group, stack
 from lossledger.operators.joins import Dimension, lookup
 from lossledger.operators.numbering import assign_ids
 from lossledger.schema import ForeignKey, TableSpec
@@ -71,12 +71,15 @@ def insertable(
     if len(unique_keys) > 1:
         return _admit_under_several_keys(candidates, stored, unique_keys, order)
 
-    key = list(unique_keys[0])
-    rank = [name for name in order if name not in key]
-    firsts = least_per_group(candidates.where(~any_null(key)), key, rank)
-    # Both sides have one row per key and are already partitioned by it.
-    taken = stored.select(*key).distinct().hint("merge")
-    return candidates.where(any_null(key)).unionByName(firsts.join(taken, key, "left_anti"))
+    # Stored keys enter the same contest and always win it, so one shuffle settles everything.
+    (key,) = unique_keys
+    sides = [
+        stored.select(*key, F.lit(False).alias("_offered")),
+        candidates.withColumn("_offered", F.lit(True)),
+    ]
+    rank = ["_offered", *(name for name in order if name not in key)]
+    winners = least_per_group(stack(sides).where(~any_null(key)), key, rank).where("_offered")
+    return candidates.where(any_null(key)).unionByName(winners.drop("_offered"))
 
 
 def _admit_under_several_keys(

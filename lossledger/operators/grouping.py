@@ -1,26 +1,26 @@
-"""Per-group operations done by aggregation, so that a hot group shrinks before the shuffle."""
+"""Per-group operations in which a hot group shrinks before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def least_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
-    """Each group's row with the least ``order``, where null is greater than any value."""
-    return _pick(rows, keys, order, F.min_by)
+    """Each group's row with the least ``order``; a null loses against any value."""
+    return _first_per_group(rows, keys, [F.asc_nulls_last(term) for term in order])
 
 
 def greatest_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
-    """Each group's row with the greatest ``order``, where null is greater than any value."""
-    return _pick(rows, keys, order, F.max_by)
+    """Each group's row with the greatest ``order``; a null loses against any value."""
+    return _first_per_group(rows, keys, [F.desc_nulls_last(term) for term in order])
 
 
 def count_distinct(*columns: str) -> Column:
@@ -39,15 +39,7 @@ def count_side_by_side(keys: Sequence[str], **frames: DataFrame) -> DataFrame:
     return marked.groupBy(*keys).agg(*(F.count(name).alias(name) for name in frames))
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    if not others:
-        return rows.distinct()
-    rank = F.struct(*(part for term in order for part in (F.isnull(term), term)))
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), rank).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").select(*rows.columns)
+def _first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Spark applies a rank limit in every map task, so each sends one row per group at most."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from lossledger.scratch import materialise, save
 # How many of the most frequent keys are salted. Every other key holds under 0.1% of the rows.
 SALTED_KEYS = 1000
 
+# Spark holds its broadcast threshold against compressed file sizes. Sizes here are uncompressed,
+# so they may be this many times larger, up to a fixed ceiling.
+COMPRESSION_ALLOWANCE = 4
+MAX_BROADCAST_BYTES = 2**30
+
 _FIELD_BYTES = 8
 _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -34,19 +40,20 @@ def join_on(
 class Dimension:
     """A table with few rows per key and a measured size, for looking up from a far larger one.
 
-    It is broadcast if its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Beyond that both sides are shuffled, with the large side's most frequent keys salted.
+    Within :func:`broadcast_limit` it is broadcast, and the large side is never shuffled. Beyond
+    that both sides are shuffled, with the large side's most frequent keys salted.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     n_bytes: int
+    measures: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def computed(cls, rows: DataFrame, keys: Sequence[str]) -> Dimension:
-        """Write ``rows`` once, measuring them on the way."""
-        written = save(rows, "dimension", n_bytes=total_bytes(rows))
-        return cls(written.rows, tuple(keys), written.measures["n_bytes"])
+    def computed(cls, rows: DataFrame, keys: Sequence[str], **measures: Column) -> Dimension:
+        """Write ``rows`` once, taking their size and any aggregate ``measures`` on the way."""
+        written = save(rows, "dimension", n_bytes=total_bytes(rows), **measures)
+        return cls(written.rows, tuple(keys), written.measures["n_bytes"], written.measures)
 
     @classmethod
     def stored(cls, rows: DataFrame, keys: Sequence[str]) -> Dimension:
@@ -70,9 +77,33 @@ class Dimension:
         """
         if self.n_bytes <= broadcast_limit(facts.sparkSession):
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
-        if costly:
-            facts = materialise(facts, "facts")
-        return _salted_join(facts, self.rows, self.keys, how)
+        return self._salted_join(materialise(facts, "facts") if costly else facts, how)
+
+    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        """Spread each frequent key over all tasks, and repeat its rows here to meet them there.
+
+        The salt is the number of the input partition. That splits even identical rows, and a
+        retried task gives its rows the same salt again.
+        """
+        n_tasks = shuffle_partitions(facts.sparkSession)
+        key_types = dict(facts.dtypes)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in self.keys))
+        counts = facts.groupBy(key_hash.alias("key_hash")).count()
+        frequent = [f"{row.key_hash}L" for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
+        if not frequent:
+            return join_on(facts, self.rows, self.keys, how)
+        is_hot = F.expr(f"_key_hash IN ({', '.join(frequent)})")
+        salt = F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(0)
+        salts = F.sequence(F.lit(0), F.when(is_hot, n_tasks - 1).otherwise(0))
+
+        def salted(side: DataFrame, value: Column) -> DataFrame:
+            hashed = side.withColumn("_key_hash", key_hash)
+            return hashed.withColumn("_salt", value).drop("_key_hash")
+
+        # A hash join spares sorting the large side, provided that a task's share fits in memory.
+        fits = self.n_bytes / n_tasks <= broadcast_limit(facts.sparkSession)
+        repeated = salted(self.rows, F.explode(salts)).hint("shuffle_hash" if fits else "merge")
+        return join_on(salted(facts, salt), repeated, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -98,44 +129,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the uncompressed size of ``rows``."""
     sizes = [F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")]
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(F.zeroifnull(F.octet_length(field.name)))
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(F.zeroifnull(F.octet_length(F.to_json(field.name))))
+    for column in rows.schema:
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            sizes.append(F.zeroifnull(F.octet_length(column.name)))
+        elif not isinstance(column.dataType, AtomicType):
+            sizes.append(F.zeroifnull(F.octet_length(F.to_json(column.name))))
     return F.zeroifnull(F.sum(reduce(operator.add, sizes)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is turned off."""
+    """The most uncompressed bytes to broadcast; negative if the session has broadcasts off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * _UNIT_BYTES[unit]
-
+    return min(int(number) * _UNIT_BYTES[unit] * COMPRESSION_ALLOWANCE, MAX_BROADCAST_BYTES)
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each frequent key over all tasks, and repeat its ``table`` rows to meet them there.
 
-    The salt is the number of the input partition. That splits even identical rows, and a retried
-    task gives its rows the same salt again.
-    """
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_types = dict(facts.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
-    frequent = (
-        facts.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(SALTED_KEYS)
-    )
-    if not frequent:
-        return join_on(facts, table, keys, how)
-    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{row.key_hash}L' for row in frequent)})")
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-
-    def salted(side: DataFrame, value: Column) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).withColumn("_salt", value).drop("_key_hash")
-
-    repeated = salted(table, F.explode(salts)).hint("merge")
-    return join_on(salted(facts, salt), repeated, [*keys, "_salt"], how).drop("_salt")
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

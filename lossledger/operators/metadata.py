@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,7 +20,8 @@ MAX_NAME_RULES = 100_000
 DATE_METHOD = "date_from_filename"
 FRAGMENT_METHOD = "resolve_from_filename"
 
-_RESERVED_COLUMNS = ("file_path", "problem")
+_RESERVED_COLUMNS = ("file_path", "arrived_at", "n_rows", "problem")
+_END_OF_TEXT = "\0"
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,12 @@ class FragmentRule:
     column: str
     fragments: Mapping[str, str]
 
+    def __post_init__(self) -> None:
+        if any(_END_OF_TEXT in text for pair in self.fragments.items() for text in pair):
+            raise ConfigurationError(f"a rule for {self.column} holds a NUL character")
+
     def candidates(self, name: Column) -> Column:
-        table = F.from_json(F.lit(json.dumps(dict(self.fragments))), "map<string,string>")
+        table = F.map_from_arrays(_texts(self.fragments), _texts(self.fragments.values()))
         return F.map_values(F.map_filter(table, lambda fragment, _: name.contains(fragment)))
 
 
@@ -77,7 +81,9 @@ def rule_columns(rules: Sequence[Rule]) -> tuple[str, ...]:
 def resolve_names(files: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each rule's column to rows with a ``file_path``, and the first ``problem`` met, if any.
 
-    Only the base name counts. A ``problem`` that ``files`` already has takes precedence.
+    Only the base name counts. A ``problem`` that ``files`` already has takes precedence. Write
+    the result before filtering it, or the optimiser moves the rules below the aggregation that
+    made ``files`` and they run once per row.
     """
     rule_columns(rules)
     if "problem" not in files.columns:
@@ -141,3 +147,9 @@ def rules_from_config(
     rules += [CopyRule(entry["column"], entry["value"]) for entry in config.get("static") or ()]
     rule_columns(rules)
     return tuple(rules)
+
+
+def _texts(texts: Collection[str]) -> Column:
+    """An array constant that reaches Spark as one literal instead of one call per element."""
+    joined = F.lit("".join(text + _END_OF_TEXT for text in texts))
+    return F.slice(F.split(joined, _END_OF_TEXT), 1, len(texts))

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.scratch import materialise
+from lossledger.scratch import save
+
+# A monotonically increasing id holds its partition's number above this many bits of row number.
+_ROW_BITS = 33
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], column: str, after: int = 0) -> DataFrame:
     """Number ``rows`` consecutively from ``after + 1`` in ``order``, as a leading bigint column.
 
-    Rows are range-partitioned and numbered within their partition; each partition's size then
-    gives its offset. The sorted rows are written first, because range bounds come from sampling
-    and could differ between the counting pass and the numbering pass.
+    Rows are range-partitioned and numbered within their partition; the sizes of the partitions,
+    one number each, then give the offsets. The sorted rows are written first, because range
+    bounds come from sampling and could differ between the counting and the numbering pass.
     """
-    placed = materialise(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        ),
+    part = F.shiftright("_position", _ROW_BITS).cast("int")
+    placed = save(
+        rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()),
         "numbering",
+        last_part=F.zeroifnull(F.max(part)),
     )
-    extents = placed.groupBy("_part").agg(F.min("_position"), F.count("*")).collect()
-
-    shifts = [0] * (1 + max((part for part, _, _ in extents), default=0))
-    next_id = after + 1
-    for part, first_position, n_rows in sorted(extents):
-        shifts[part] = next_id - first_position
-        next_id += n_rows
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_part"))
-    return placed.select((F.col("_position") + shift).alias(column), *rows.columns)
+    n_parts = placed.measures["last_part"] + 1
+    sizes = dict(placed.rows.groupBy(part).count().collect()) if n_parts > 1 else {}
+
+    shifts, next_id = [], after + 1
+    for number in range(n_parts):
+        shifts.append(f"{next_id - (number << _ROW_BITS)}L")
+        next_id += sizes.get(number, 0)
+    shift = F.get(F.expr(f"array({', '.join(shifts)})"), part)
+    return placed.rows.select((F.col("_position") + shift).alias(column), *rows.columns)

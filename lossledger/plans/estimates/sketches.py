@@ -12,6 +12,7 @@ from lossledger.functions.dates import real_date
 from lossledger.operators.bloom import BloomFilter
 from lossledger.operators.grouping import stack
 from lossledger.plans.history.revisions import first_revisions
+from lossledger.plans.history.snapshots import snapshot_calendar
 from lossledger.schema import LOSS_ITEM, PROOFS, SNAPSHOT_ROWS
 from lossledger.scratch import materialise, new_folder
 from lossledger.sources.tables import read_table
@@ -78,7 +79,8 @@ def heavy_links(rows: DataFrame, share: float = 0.001) -> DataFrame:
 
 def revision_delay_quantiles(losses: DataFrame) -> DataFrame:
     """Per category: its revised records and quantiles of the days until their first revision."""
-    revised = first_revisions(losses.where(real_date(F.col("as_of")).isNotNull()))
+    dated = snapshot_calendar(losses).where(real_date(F.col("as_of")).isNotNull())
+    revised = first_revisions(losses, dated)
     delay = F.datediff(F.col("revised_as_of").cast("date"), F.col("first_as_of").cast("date"))
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), accuracy=10_000)
     return (

@@ -2,48 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.bitsets import edges, leave_to_least, look_up_number, unite
 from lossledger.operators.grouping import count_distinct
-from lossledger.operators.joins import lookup, with_group_totals
-from lossledger.plans.history.snapshots import earlier, in_comparisons, later, snapshot_calendar
+from lossledger.operators.joins import with_group_totals
+from lossledger.plans.history.snapshots import presence, snapshot_calendar, turning_points
 from lossledger.schema import LIST, LOSS_ITEM, RECORD, TYPE
 from lossledger.scratch import materialise
 from lossledger.sources.tables import read_table
 
 
+def state_changes(losses: DataFrame, state: Sequence[str]) -> DataFrame:
+    """Each record and pair of consecutive snapshots between which its ``state`` columns differ.
+
+    Of a record's several rows in a snapshot the least counts, nulls last. The structs ``old`` and
+    ``new`` hold the two states; one is null if that snapshot lacks the record.
+    """
+    calendar = snapshot_calendar(losses)
+    held = leave_to_least(presence(losses, calendar, [*RECORD, *state]), RECORD, state)
+    return (
+        turning_points(held, calendar)
+        .groupBy(*RECORD, "as_of", "previous_as_of")
+        .agg(*_old_and_new(state))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+
+
 def change_feed(losses: DataFrame) -> DataFrame:
-    """The records added, removed or changed in each comparison, with old and new values."""
-    state = F.struct("loss_type", F.isnull("proof_id").alias("unproven"), "proof_id")
+    """The records added, removed or changed by each snapshot, with old and new values."""
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return (
-        in_comparisons(losses, snapshot_calendar(losses))
-        .groupBy(*RECORD, "as_of", "previous_as_of")
-        .agg(F.min(earlier(state)).alias("old"), F.min(later(state)).alias("new"))
-        .where(~old.eqNullSafe(new))
-        .select(
-            *RECORD,
-            "as_of",
-            "previous_as_of",
-            kind.alias("change_kind"),
-            old["loss_type"].alias("old_loss_type"),
-            new["loss_type"].alias("new_loss_type"),
-            old["proof_id"].alias("old_proof_id"),
-            new["proof_id"].alias("new_proof_id"),
-        )
+    return state_changes(losses, ["loss_type", "proof_id"]).select(
+        *RECORD,
+        "as_of",
+        "previous_as_of",
+        kind.alias("change_kind"),
+        old["loss_type"].alias("old_loss_type"),
+        new["loss_type"].alias("new_loss_type"),
+        old["proof_id"].alias("old_proof_id"),
+        new["proof_id"].alias("new_proof_id"),
     )
 
 
 def fate_transitions(losses: DataFrame) -> DataFrame:
     """Per category: how often one fate became another, and that pair's share of its first fate."""
-    fate = F.col("loss_type")
     transitions = (
-        in_comparisons(losses, snapshot_calendar(losses))
-        .groupBy(*RECORD, "as_of")
-        .agg(F.min(earlier(fate)).alias("from_type"), F.min(later(fate)).alias("to_type"))
-        .where(F.col("from_type") != F.col("to_type"))
+        state_changes(losses, ["loss_type"])
+        .dropna(subset=["old", "new"])
+        .withColumns({"from_type": F.col("old.loss_type"), "to_type": F.col("new.loss_type")})
         .groupBy("category_name", "from_type", "to_type")
         .agg(F.count("*").alias("n_transitions"), count_distinct(*RECORD).alias("n_records"))
     )
@@ -56,25 +66,44 @@ def fate_transitions(losses: DataFrame) -> DataFrame:
 
 
 def moved_evidence(losses: DataFrame) -> DataFrame:
-    """Proofs cited under exactly one type in a snapshot and exactly one other in the next."""
-    kind = F.struct(*TYPE)
+    """Proofs cited under exactly one type in a snapshot and exactly one other in the next.
+
+    The types that start and stop citing a proof are counted per snapshot, and a running sum says
+    how many cite it. A gallery cited under every type thus takes one row per date, like any proof.
+    """
+    calendar = snapshot_calendar(losses)
+    held = materialise(presence(losses, calendar, [*LIST, *TYPE, "proof_id"]), "citations")
+    so_far = Window.partitionBy(*LIST, "proof_id").orderBy("snapshot_no")
     moves = (
-        in_comparisons(losses.where(F.isnotnull("proof_id")), snapshot_calendar(losses))
-        .groupBy(*LIST, "as_of", "proof_id")
+        edges(held.where(F.isnotnull("proof_id")), "snapshot_no")
+        .groupBy(*LIST, "proof_id", "snapshot_no")
         .agg(
-            *(
-                F.when(F.min(side(kind)) == F.max(side(kind)), F.min(side(kind))).alias(name)
-                for name, side in (("old", earlier), ("new", later))
-            )
+            F.count_if("begins").alias("n_starting"),
+            F.count_if(~F.col("begins")).alias("n_stopping"),
+            *_old_and_new(TYPE),
         )
-        .where(F.col("old") != F.col("new"))
-        .select(*LIST, "as_of", "proof_id", "old.*", "new.*")
-        .toDF(*LIST, "as_of", "proof_id", "old_category", "old_type", "new_category", "new_type")
+        .withColumn("n_citing", F.sum(F.col("n_starting") - F.col("n_stopping")).over(so_far))
+        .where("n_starting = 1 AND n_stopping = 1 AND n_citing = 1 AND old != new")
+        .select(*LIST, "snapshot_no", "proof_id", "old.*", "new")
     )
-    keys = [*LIST, "as_of", "old_category", "old_type"]
-    listed = losses.select(*LIST, "as_of", *TYPE, F.lit(True)).toDF(*keys, "old_type_remains")
-    checked = lookup(moves, listed.distinct(), keys, "left", costly=True)
-    return checked.fillna({"old_type_remains": False})
+    dated = calendar.keyed_by([*LIST, "snapshot_no"]).select("as_of").join(moves, costly=True)
+    listed = look_up_number(dated, "snapshot_no", unite(held, [*LIST, *TYPE]))
+    return listed.select(
+        *LIST,
+        "as_of",
+        "proof_id",
+        F.col("category_name").alias("old_category"),
+        F.col("type_name").alias("old_type"),
+        F.col("new.category_name").alias("new_category"),
+        F.col("new.type_name").alias("new_type"),
+        F.col("found").alias("old_type_remains"),
+    )
+
+
+def _old_and_new(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over edges: the value of ``columns`` that stops and the one that begins."""
+    value, begins = F.struct(*columns), F.col("begins")
+    return [F.min(F.when(~begins, value)).alias("old"), F.min(F.when(begins, value)).alias("new")]
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.bitsets import edges
 from lossledger.operators.joins import Dimension, lookup
-from lossledger.plans.history.snapshots import snapshot_calendar
+from lossledger.plans.history.snapshots import presence, snapshot_calendar
 from lossledger.schema import LIST, LOSS_ITEM, RECORD, SNAPSHOT, TableSpec, text_columns
 from lossledger.sources.store import Store
 from lossledger.sources.tables import working_store
@@ -27,32 +28,29 @@ SNAPSHOT_DATES = TableSpec("snapshot_dates", {**text_columns(*SNAPSHOT), "snapsh
 def validity_intervals(losses: DataFrame, calendar: Dimension) -> DataFrame:
     """One row per state and run of consecutive snapshots; ``valid_to`` is exclusive, or null.
 
-    One shuffle gathers each state's snapshot numbers, of which there is at most one per date.
+    The window holds the edges of one state, of which there are at most two per date.
     """
-    held = F.col("held")
-
-    def run_edges(step: int) -> Column:
-        return F.filter(held, lambda no, at: ~F.get(held, at + step).eqNullSafe(no + step))
-
-    runs = (
-        calendar.select("snapshot_no")
-        .join(losses)
-        .groupBy(*STATE)
-        .agg(F.sort_array(F.collect_set("snapshot_no")).alias("held"))
-        .select(*STATE, F.inline(F.arrays_zip(run_edges(-1), run_edges(1))).alias("first", "last"))
+    dates = calendar.keyed_by([*LIST, "snapshot_no"]).select("as_of")
+    state_edges = edges(presence(losses, calendar, STATE), "snapshot_no")
+    in_order = Window.partitionBy(*STATE).orderBy("snapshot_no")
+    number = F.col("snapshot_no")
+    before, after = F.lag(number).over(in_order), F.lead(number).over(in_order)
+    return (
+        dates.join(state_edges, "left", costly=True)
+        .withColumn("cancelled", number.eqNullSafe(before) | number.eqNullSafe(after))
+        .where(~F.col("cancelled"))
+        .withColumns({"valid_to": F.lead("as_of").over(in_order), "n_snapshots": after - number})
+        .where("begins")
+        .select(*STATE, F.col("as_of").alias("valid_from"), "valid_to", "n_snapshots")
     )
-    for edge, source, target in (("first", "as_of", "valid_from"), ("last", "next_as_of", "valid_to")):
-        dates = calendar.rows.select(*LIST, "snapshot_no", source).toDF(*LIST, edge, target)
-        runs = Dimension(dates, (*LIST, edge), calendar.n_bytes).join(runs, costly=True)
-    length = (F.col("last") - F.col("first") + 1).cast("bigint")
-    return runs.select(*STATE, "valid_from", "valid_to", length.alias("n_snapshots"))
 
 
 def expand_intervals(intervals: DataFrame, dates: DataFrame) -> DataFrame:
     """The distinct loss rows that ``intervals`` stand for, given the lists' snapshot ``dates``."""
     starts = dates.select(*LIST, "as_of", "snapshot_no").toDF(*LIST, "valid_from", "first")
     numbers = F.sequence("first", (F.col("first") + F.col("n_snapshots") - 1).cast("int"))
-    held = lookup(intervals, starts, [*LIST, "valid_from"]).withColumn("snapshot_no", F.explode(numbers))
+    started = lookup(intervals, starts, [*LIST, "valid_from"])
+    held = started.withColumn("snapshot_no", F.explode(numbers))
     return lookup(held, dates, [*LIST, "snapshot_no"]).select(*LOSS_ITEM.columns)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.operators.bitsets import unite
 from lossledger.operators.graph import follow_chains
 from lossledger.operators.grouping import least_per_group, stack
 from lossledger.operators.joins import Dimension, join_on, lookup, with_group_totals
-from lossledger.plans.history.snapshots import in_comparisons, snapshot_calendar
+from lossledger.plans.history.snapshots import presence, snapshot_calendar, turning_points
 from lossledger.schema import CATEGORY, LOSS_ITEM
 from lossledger.scratch import materialise, save
 from lossledger.sources.tables import read_table
@@ -27,20 +28,14 @@ def find_renamings(losses: DataFrame, hub_names: int = HUB_NAMES) -> DataFrame:
     The new name must have just appeared and must cite more than half of the old name's proofs.
     Ties go to the smallest name.
     """
-    name = [*STEP, "type_name"]
-    sides = in_comparisons(losses.where(F.isnotnull("type_name")), snapshot_calendar(losses))
-    one_sided = sides.groupBy(*name).agg((F.min("is_later") == F.max("is_later")).alias("alone"))
-    citing = lookup(sides.where(F.isnotnull("proof_id")), one_sided.where("alone"), name, "left_semi")
-    citations = materialise(citing.select(*name, "is_later", "proof_id").distinct(), "citations")
-
-    is_hub = F.count_if("is_later") > hub_names
+    citations = _citations_of_changing_names(losses)
     marked = save(
-        with_group_totals(citations, [*STEP, "proof_id"], is_hub=is_hub),
+        with_group_totals(citations, [*STEP, "proof_id"], is_hub=F.count_if("begins") > hub_names),
         "citations",
         any_hub=F.bool_or("is_hub"),
     )
-    old = marked.rows.where(~F.col("is_later")).withColumnRenamed("type_name", "old_name")
-    new = marked.rows.where(F.col("is_later")).withColumnRenamed("type_name", "new_name")
+    old = marked.rows.where(~F.col("begins")).withColumnRenamed("type_name", "old_name")
+    new = marked.rows.where(F.col("begins")).withColumnRenamed("type_name", "new_name")
     pairs = _shared_proofs(old.where(~F.col("is_hub")), new.where(~F.col("is_hub")))
     if marked.measures["any_hub"]:
         pairs = _add_shared_hubs(pairs, old, new)
@@ -51,6 +46,17 @@ def find_renamings(losses: DataFrame, hub_names: int = HUB_NAMES) -> DataFrame:
     return renamed.select(*STEP, "old_name", "new_name")
 
 
+def _citations_of_changing_names(losses: DataFrame) -> DataFrame:
+    """The first proofs of each name that ``begins`` in a step, and the last of each that stops."""
+    name, calendar = [*CATEGORY, "type_name"], snapshot_calendar(losses)
+    named = losses.where(F.isnotnull("type_name"))
+    held = materialise(presence(named, calendar, [*name, "proof_id"]), "citations")
+    name_edges = turning_points(unite(held, name), calendar).groupBy(*name, "as_of").count()
+    proof_edges = turning_points(held.where(F.isnotnull("proof_id")), calendar)
+    citations = lookup(proof_edges, name_edges.where("count = 1"), [*name, "as_of"], "left_semi")
+    return materialise(citations.select(*STEP, "type_name", "begins", "proof_id"), "citations")
+
+
 def _shared_proofs(old: DataFrame, new: DataFrame) -> DataFrame:
     partners = new.select(*STEP, "proof_id", "new_name")
     pairs = join_on(old, partners, [*STEP, "proof_id"])

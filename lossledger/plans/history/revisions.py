@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossledger.schema import RECORD
+from lossledger.operators.bitsets import leave_to_least, stretches
+from lossledger.operators.joins import Dimension
+from lossledger.plans.history.snapshots import presence
+from lossledger.schema import LIST, RECORD
 
 
-def first_revisions(losses: DataFrame) -> DataFrame:
+def first_revisions(losses: DataFrame, calendar: Dimension) -> DataFrame:
     """Per record: ``first_as_of``, ``first_loss_type``, and ``revised_as_of`` or null.
 
-    A record's fate in a snapshot is its least ``loss_type`` there. The window holds one row per
-    fate that the record ever had.
+    Only the snapshots in ``calendar`` count. A record's fate in a snapshot is its least
+    ``loss_type`` there, so the window holds at most one row per date.
     """
-    in_order = Window.partitionBy(*RECORD).orderBy("first_as_of")
+    fates = presence(losses, calendar, [*RECORD, "loss_type"])
+    spells = stretches(leave_to_least(fates, RECORD, ["loss_type"]))
+    dates = calendar.keyed_by([*LIST, "snapshot_no"]).select("as_of")
+    in_order = Window.partitionBy(*RECORD).orderBy("snapshot_no")
+    revised = F.col("loss_type") != F.col("first_loss_type")
     return (
-        losses.groupBy(*RECORD, "as_of")
-        .agg(F.min("loss_type").alias("first_loss_type"))
+        dates.join(spells.withColumnRenamed("first", "snapshot_no"), costly=True)
+        .withColumn("first_loss_type", F.first("loss_type").over(in_order))
         .groupBy(*RECORD, "first_loss_type")
-        .agg(F.min("as_of").alias("first_as_of"))
-        .withColumns(
-            {
-                "revised_as_of": F.lead("first_as_of").over(in_order),
-                "nth": F.row_number().over(in_order),
-            }
+        .agg(
+            F.min("as_of").alias("first_as_of"),
+            F.min(F.when(revised, F.col("as_of"))).alias("revised_as_of"),
         )
-        .where(F.col("nth") == 1)
-        .drop("nth")
     )

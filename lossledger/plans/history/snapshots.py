@@ -6,10 +6,13 @@ order is worked out on the calendar, which has one row per list and date, and is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import real_date
+from lossledger.operators.bitsets import edges, pack
 from lossledger.operators.grouping import count_distinct, least_per_group
 from lossledger.operators.joins import Dimension
 from lossledger.schema import CATEGORY, LIST, LOSS_ITEM, PROOFS, RECORD, SNAPSHOT
@@ -32,12 +35,15 @@ def dated_calendar(losses: DataFrame) -> Dimension:
     dated = losses.select(*SNAPSHOT).distinct().withColumn("day", real_date(F.col("as_of")))
     in_order = Window.partitionBy(*LIST).orderBy(F.asc_nulls_first("day"))
     days = dated.withColumn("next_day", F.lead("day").over(in_order)).where(F.isnotnull("day"))
-    return Dimension.computed(days, SNAPSHOT)
+    return Dimension.computed(days, SNAPSHOT, final_day=F.max("as_of"))
 
 
 def latest_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each list's greatest ``as_of``, from the loss or the summary table."""
-    return snapshot_calendar(rows).where(F.isnull("next_as_of")).select().join(rows, "left_semi")
+    dates = rows.select(*SNAPSHOT).distinct().groupBy(*LIST).agg(F.max("as_of").alias("as_of"))
+    latest = Dimension.computed(dates, SNAPSHOT, oldest=F.min("as_of"))
+    # The bound reaches the scan, which then skips the files of older loads.
+    return latest.join(rows.where(F.col("as_of") >= latest.measures["oldest"]), "left_semi")
 
 
 def current_records(losses: DataFrame) -> DataFrame:
@@ -51,38 +57,21 @@ def with_proof_text(rows: DataFrame, proofs: DataFrame, costly: bool = False) ->
     return texts.join(rows, "left", costly)
 
 
-def in_comparisons(rows: DataFrame, calendar: Dimension) -> DataFrame:
-    """Put each row into the comparisons of its snapshot with the one before and the one after.
+def presence(losses: DataFrame, calendar: Dimension, columns: Sequence[str]) -> DataFrame:
+    """Which of its list's snapshots hold each value of ``columns``, as words of snapshot numbers.
 
-    A comparison is named by ``previous_as_of`` and ``as_of``; ``is_later`` tells the row's side.
-    Grouping by a key and the comparison, with :func:`earlier` and :func:`later`, then compares
-    consecutive snapshots in one pre-aggregated shuffle, with no self-join or window.
+    This is the only step of a history job that sees every row. See
+    :mod:`lossledger.operators.bitsets` for what can be done with the words.
     """
-
-    def side(before: str, after: str, is_later: bool) -> Column:
-        return F.struct(
-            F.col(before).alias("previous_as_of"),
-            F.col(after).alias("as_of"),
-            F.lit(is_later).alias("is_later"),
-        )
-
-    sides = F.array(side("previous_as_of", "as_of", True), side("as_of", "next_as_of", False))
-    return (
-        calendar.select("previous_as_of", "next_as_of")
-        .join(rows)
-        .select(*(name for name in rows.columns if name != "as_of"), F.inline(sides))
-        .dropna(subset=["previous_as_of", "as_of"])
-    )
+    return pack(calendar.select("snapshot_no").join(losses), columns, "snapshot_no")
 
 
-def earlier(value: Column) -> Column:
-    """``value`` on the earlier side of a comparison, and null on the later."""
-    return F.when(~F.col("is_later"), value)
-
-
-def later(value: Column) -> Column:
-    """``value`` on the later side of a comparison, and null on the earlier."""
-    return F.when(F.col("is_later"), value)
+def turning_points(words: DataFrame, calendar: Dimension) -> DataFrame:
+    """Where each value ``begins`` or stops being listed between ``previous_as_of`` and ``as_of``."""
+    comparisons = calendar.where(F.isnotnull("previous_as_of")).keyed_by([*LIST, "snapshot_no"])
+    return comparisons.select("as_of", "previous_as_of").join(
+        edges(words, "snapshot_no"), costly=True
+    )
 
 
 def standings_at_month_ends(losses: DataFrame) -> DataFrame:
@@ -91,8 +80,7 @@ def standings_at_month_ends(losses: DataFrame) -> DataFrame:
     Only snapshots that stand at some month's end are counted, and each of them once.
     """
     calendar = dated_calendar(losses)
-    final_day = calendar.rows.agg(F.max("day").cast("string")).first()[0]
-    final_month_end = F.last_day(F.lit(final_day).cast("date"))
+    final_month_end = F.last_day(F.lit(calendar.measures["final_day"]).cast("date"))
     superseded_on = F.coalesce("next_day", F.date_add(final_month_end, 1))
     n_month_ends = F.months_between(F.trunc(superseded_on, "month"), F.trunc("day", "month"))
 

@@ -9,38 +9,31 @@ from lossledger.functions.dates import real_date, utc_date
 from lossledger.functions.text import base_name
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, join_on, with_group_totals
-from lossledger.operators.metadata import Rule, resolve_names
 from lossledger.schema import CELLS, LIST, SNAPSHOT, SNAPSHOT_ROWS
 from lossledger.scratch import materialise, save
-from lossledger.sources.tables import read_rules, read_table
+from lossledger.sources.delivery import Delivery
+from lossledger.sources.tables import read_table, waiting_snapshots
 
 
-def audit_files(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+def audit_files(delivery: Delivery) -> DataFrame:
     """Each accepted file's delay, order and size, compared with the other files of its list.
 
-    Rows shrink to one per file first; the windows then hold one list's files, a few per date.
+    The windows hold one list's files, a few per date, and never its rows.
     A file has ``shrunk`` if it has under four fifths of the rows of the file before it.
     """
-    files = rows.groupBy("file_path").agg(
-        F.count("*").alias("n_rows"), F.max("arrived_at").alias("arrival")
-    )
-    order = ["as_of", "arrival", "file_path"]
+    order = ["as_of", "arrived_at", "file_path"]
     oldest_first = Window.partitionBy(*LIST).orderBy(*order)
     newest_first = Window.partitionBy(*LIST).orderBy(*map(F.desc, order))
+    arrival = F.col("arrived_at")
     shrunk = 5 * F.col("n_rows") < 4 * F.col("n_previous_rows")
-    return (
-        resolve_names(files, rules)
-        .where(F.col("problem").isNull())
-        .select(
-            "file_path",
-            *SNAPSHOT,
-            "n_rows",
-            F.datediff(utc_date(F.col("arrival")), real_date(F.col("as_of"))).alias("delay_days"),
-            (F.min("arrival").over(newest_first) < F.col("arrival")).alias("out_of_order"),
-            F.lag("n_rows").over(oldest_first).alias("n_previous_rows"),
-        )
-        .withColumn("shrunk", F.coalesce(shrunk, F.lit(False)))
-    )
+    return delivery.files.rows.select(
+        "file_path",
+        *SNAPSHOT,
+        "n_rows",
+        F.datediff(utc_date(arrival), real_date(F.col("as_of"))).alias("delay_days"),
+        (F.min(arrival).over(newest_first) < arrival).alias("out_of_order"),
+        F.lag("n_rows").over(oldest_first).alias("n_previous_rows"),
+    ).withColumn("shrunk", F.coalesce(shrunk, F.lit(False)))
 
 
 def repeated_files(rows: DataFrame, row_hash: Column | None = None) -> DataFrame:
@@ -97,7 +90,7 @@ def _compare_with_earliest(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag snapshot files that came late, out of order or cut off."""
-    return audit_files(read_table(spark, data_dir, SNAPSHOT_ROWS), read_rules(spark, data_dir))
+    return audit_files(waiting_snapshots(spark, data_dir))
 
 
 def identical_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from lossledger.operators.metadata import (
 from lossledger.schema import CELLS, INBOX_LINES, NAME_RULES, SNAPSHOT, SNAPSHOT_ROWS
 from lossledger.scratch import keep
 from lossledger.sources.csv_reader import CsvFiles, inspect_headers, read_lines
-from lossledger.sources.delivery import Source, describe_refusals, receive
+from lossledger.sources.delivery import Source, receive
 from lossledger.sources.tables import read_rules, read_table
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def stamp_metadata(rows: DataFrame, rules: Sequence[Rule], strict: bool = False)
 def read_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """The seven cells of CSV files, given as paths or as lines. Unusable files are logged."""
     csv = CsvFiles(source if isinstance(source, DataFrame) else read_lines(spark, source))
-    if examples := describe_refusals(csv.unusable()):
-        log.warning("unusable files: %s", examples)
+    if csv.complaint:
+        log.warning(csv.complaint)
     return csv.rows().select("file_path", "line_no", *CELLS)
 
 

@@ -5,16 +5,10 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.functions.descriptions import (
-    loss_numbers,
-    loss_type,
-    mark_numbers,
-    number_pieces,
-    quoted_names,
-)
+from lossledger.functions.descriptions import is_plain, loss_numbers, loss_type, quoted_names
 from lossledger.functions.headings import counters
 from lossledger.functions.text import is_blank
 from lossledger.operators.columns import conform, trim_columns
@@ -44,25 +38,34 @@ def trim_cells(rows: DataFrame) -> DataFrame:
     return trim_columns(rows, CELLS)
 
 
-def numbers_of_line(legacy: bool = False) -> Column:
-    """The loss numbers in a snapshot row's description, as an array."""
-    return loss_numbers(mark_numbers(F.trim("loss_item"), legacy))
-
-
 def explode_items(rows: DataFrame, legacy: bool = False) -> DataFrame:
     """Replace ``loss_item`` by one row per loss number, with ``loss_id`` and ``loss_type``.
 
-    Other columns are carried along. This is one pass of generated code without a shuffle, and
-    the fate is read once per line rather than once per item.
+    Other columns are carried along. This is one pass of generated code without a shuffle.
     """
-    marked = F.col("loss_item")
+    description = F.col("loss_item")
     carried = [name for name in rows.columns if name != "loss_item"]
-    return (
-        rows.withColumn("loss_item", mark_numbers(F.trim("loss_item"), legacy))
-        .withColumn("loss_type", loss_type(marked))
-        .select(*carried, F.explode(number_pieces(marked)).alias("loss_id"), "loss_type")
-        .where(F.col("loss_id").isNotNull())
+    lines = rows.withColumns(
+        {"loss_ids": loss_numbers(description, legacy), "loss_type": loss_type(description, legacy)}
     )
+    # Naming the fate here makes Spark read it once per line instead of once per item.
+    numbers = F.when(F.isnotnull("loss_type"), F.col("loss_ids"))
+    return lines.select(*carried, F.explode(numbers).alias("loss_id"), "loss_type")
+
+
+def legacy_items(rows: DataFrame) -> DataFrame:
+    """The items as older loads read them; ``corrupted`` if that changed their line's numbers."""
+    description, numbers = F.col("loss_item"), F.col("loss_ids")
+    differs = F.sort_array(numbers) != F.sort_array(loss_numbers(description))
+    lines = rows.withColumns(
+        {
+            "loss_ids": loss_numbers(description, legacy=True),
+            "loss_type": loss_type(description, legacy=True),
+        }
+    ).withColumn("corrupted", ~is_plain(description, legacy=True) & differs)
+    # Naming both here makes Spark work them out once per line instead of once per item.
+    items = F.explode(F.when(F.isnotnull("loss_type") & F.isnotnull("corrupted"), numbers))
+    return lines.select("file_path", "line_no", items.alias("loss_id"), "loss_type", "corrupted")
 
 
 def distinct_headings(rows: DataFrame) -> DataFrame:
@@ -83,9 +86,8 @@ def rows_without_items(rows: DataFrame) -> DataFrame:
         .when(~description.rlike(r"\d"), "no_digits")
         .otherwise("unparsed")
     )
-    return rows.where(F.array_max(number_pieces(mark_numbers(F.trim(description)))).isNull()).withColumn(
-        "reason", reason
-    )
+    has_items = F.when(is_plain(description), True).otherwise(F.size(loss_numbers(description)) > 0)
+    return rows.where(~has_items).withColumn("reason", reason)
 
 
 def conform_counting_failures(rows: DataFrame, layout: TableSpec) -> DataFrame:
@@ -101,9 +103,9 @@ def conform_counting_failures(rows: DataFrame, layout: TableSpec) -> DataFrame:
 def quoted_name_mentions(delivery: Delivery) -> DataFrame:
     """How often, and between which dates, each list quotes a name under each type."""
     mentions = (
-        delivery.rows.where(F.col("loss_item").contains("'"))
+        trim_cells(delivery.rows.where(F.col("loss_item").contains("'")))
         .select("file_path", "type_name", F.explode(quoted_names(F.col("loss_item"))).alias("text"))
-        .groupBy("file_path", F.trim("type_name").alias("type_name"), F.trim("text").alias("quoted_name"))
+        .groupBy("file_path", "type_name", F.trim("text").alias("quoted_name"))
         .count()
         .where(F.col("quoted_name") != "")
     )
@@ -128,13 +130,7 @@ def parse_loss_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_loss_items_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse as older loads did, turning numbers before a blank into 1, and mark corrupted lines."""
-    differs = F.sort_array(numbers_of_line(legacy=True)) != F.sort_array(numbers_of_line())
-    lines = read_table(spark, data_dir, SNAPSHOT_ROWS).select(
-        "file_path", "line_no", "loss_item", differs.alias("corrupted")
-    )
-    return explode_items(lines, legacy=True).select(
-        "file_path", "line_no", "loss_id", "loss_type", "corrupted"
-    )
+    return legacy_items(read_table(spark, data_dir, SNAPSHOT_ROWS))
 
 
 def parse_category_headings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     raw, value, n_cells = F.col("raw"), F.col("value"), F.col("n_cells")
     values = (
         rows.unpivot([], list(columns), "column_name", "raw")
+        .groupBy("column_name", "raw")
+        .count()
         .groupBy("column_name", F.trim(raw).alias("value"))
         .agg(
-            F.count("*").alias("n_cells"),
-            F.count_if(raw.startswith(" ") | raw.endswith(" ")).alias("n_padded"),
+            F.sum("count").alias("n_cells"),
+            F.sum(F.when(raw != F.trim(raw), F.col("count"))).alias("n_padded"),
             F.max(F.length(raw)).alias("max_length"),
         )
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.functions.descriptions import mark_numbers, number_pieces
+from lossledger.functions.descriptions import loss_numbers
 from lossledger.functions.headings import stated_total
 from lossledger.functions.text import lenient_int
-from lossledger.plans.intake.parsing import numbers_of_line, trim_cells
+from lossledger.operators.bitsets import pack
+from lossledger.plans.intake.parsing import trim_cells
 from lossledger.schema import SNAPSHOT_ROWS, TYPE
 from lossledger.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def items_against_headings(rows: DataFrame) -> DataFrame:
     """
     per_sentence = (
         trim_cells(rows)
-        .withColumn("n_items", F.size(numbers_of_line()))
+        .withColumn("n_items", F.size(loss_numbers(F.col("loss_item"))))
         .groupBy("file_path", "category_name", "category_summary")
         .agg(F.sum("n_items").alias("found"), F.count_if(F.col("n_items") == 0).alias("dropped"))
     )
@@ -36,12 +37,18 @@ def items_against_headings(rows: DataFrame) -> DataFrame:
 
 
 def items_against_type_counts(rows: DataFrame) -> DataFrame:
-    """Per file and type: the stated count, the items and distinct numbers found, and a verdict."""
-    numbers = (
-        trim_cells(rows)
-        .withColumn("stated", lenient_int(F.col("type_ttl_count")))
-        .withColumn("loss_id", F.explode_outer(number_pieces(mark_numbers(F.col("loss_item")))))
+    """Per file and type: the stated count, the items and distinct numbers found, and a verdict.
+
+    A type's numbers are packed into words, so counting the distinct ones shuffles no items.
+    """
+    items = trim_cells(rows).select(
+        "file_path",
+        *TYPE,
+        lenient_int(F.col("type_ttl_count")).alias("stated"),
+        F.explode_outer(loss_numbers(F.col("loss_item"))).alias("loss_id"),
     )
+    per_word = (F.max("stated").alias("stated"), F.count("loss_id").alias("found"))
+    words = pack(items, ["file_path", *TYPE], "loss_id", *per_word)
     stated, n_ids = F.col("stated_count"), F.col("n_ids")
     verdict = (
         F.when(stated.isNull(), "unstated")
@@ -50,11 +57,11 @@ def items_against_type_counts(rows: DataFrame) -> DataFrame:
         .otherwise("more")
     )
     return (
-        numbers.groupBy("file_path", *TYPE)
+        words.groupBy("file_path", *TYPE)
         .agg(
             F.max("stated").alias("stated_count"),
-            F.count("loss_id").alias("n_items"),
-            F.count_distinct("loss_id").alias("n_ids"),
+            F.sum("found").alias("n_items"),
+            F.zeroifnull(F.sum(F.bit_count("bits"))).alias("n_ids"),
         )
         .withColumn("verdict", verdict)
     )

@@ -14,6 +14,9 @@ from lossledger.sources.csv_writer import read_csv_folders, write_csv_folders
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.tables import waiting_snapshots
 
+# A folder gets one CSV file for every so many lines of its source file.
+LINES_PER_PART = 250_000
+
 
 def export_task(
     delivery: Delivery, task: Task, output: str, proofs: DataFrame | None = None
@@ -23,11 +26,12 @@ def export_task(
     A folder ends with the rows of the last file that maps to it, so only that file is parsed.
     """
     name = F.concat_ws("_", *task.metadata, F.lit(task.table))
-    named = delivery.files.rows.withColumn("folder", name)
+    n_parts = F.ceil(F.col("n_rows") / LINES_PER_PART)
+    named = delivery.files.rows.withColumns({"folder": name, "n_parts": n_parts})
     last = delivery.only(greatest_per_group(named, ["folder"], ["arrived_at", "file_path"]))
     folders = last.files.rows.select("folder", F.col("file_path").alias("source_file"))
     names = (row.folder for row in folders.select("folder").toLocalIterator())
-    write_csv_folders(task.rows(last, proofs, carry=["folder"]), output, names)
+    write_csv_folders(task.rows(last, proofs, carry=["folder", "n_parts"]), output, names)
     return folders
 
 

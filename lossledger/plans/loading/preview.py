@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.functions.descriptions import loss_numbers
 from lossledger.operators.grouping import count_side_by_side, stack
 from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
-from lossledger.plans.loading.tasks import item_rows, summary_rows
+from lossledger.plans.loading.tasks import summary_rows
 from lossledger.schema import LOSS_ITEM, PROOFS, SNAPSHOT_ROWS, STORE_TABLES, SUMMARY
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.tables import read_table, waiting_snapshots
@@ -17,13 +18,15 @@ from lossledger.sources.tables import read_table, waiting_snapshots
 def count_load(
     delivery: Delivery, summary: DataFrame, proofs: DataFrame, losses: DataFrame
 ) -> DataFrame:
-    """Per store table: its rows now, and those that loading file by file would offer and insert."""
+    """Per store table: its rows now, and those that a load file by file would offer and insert."""
 
     def plain_append(stored: DataFrame, offered: DataFrame) -> DataFrame:
         counts = count_side_by_side([], n_stored=stored, n_offered=offered)
         return counts.withColumn("n_inserted", F.col("n_offered"))
 
-    cited = delivery.stamp(delivery.rows.select("file_path", F.trim("loss_proof").alias("proof")), [])
+    accepted = delivery.stamp(delivery.rows, [])
+    items = accepted.select(F.explode(loss_numbers(F.col("loss_item"))))
+    cited = accepted.select("file_path", F.trim("loss_proof").alias("proof"))
     links = count_side_by_side(["proof"], n_ids=proofs, n_files=cited.distinct())
     tables = {
         SUMMARY.name: plain_append(summary, summary_rows(delivery, [])),
@@ -32,7 +35,7 @@ def count_load(
             F.zeroifnull(F.sum("n_files")).alias("n_offered"),
             F.count_if(F.isnotnull("proof") & (F.col("n_ids") == 0)).alias("n_inserted"),
         ),
-        LOSS_ITEM.name: plain_append(losses, item_rows(delivery, [])),
+        LOSS_ITEM.name: plain_append(losses, items),
     }
     named = (counts.select(F.lit(name).alias("table_name"), "*") for name, counts in tables.items())
     return stack(named).withColumn("n_ignored", F.col("n_offered") - F.col("n_inserted"))
@@ -54,7 +57,7 @@ def dry_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_matching_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the stored proofs that waiting snapshots cite, and show which need trimming to match."""
+    """Fetch the stored proofs that waiting snapshots cite, and show which match only trimmed."""
     proofs = read_table(spark, data_dir, PROOFS)
     return cited_proofs(proofs, read_table(spark, data_dir, SNAPSHOT_ROWS))
 

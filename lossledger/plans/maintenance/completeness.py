@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.dates import real_date
+from lossledger.operators.bitsets import pack, stretches
 from lossledger.operators.grouping import count_side_by_side
 from lossledger.schema import FATES, LIST, LOSS_ITEM, SNAPSHOT, SUMMARY, TYPE
 from lossledger.scratch import materialise
@@ -30,49 +31,35 @@ def inconsistent_counters(summary: DataFrame) -> DataFrame:
 def missing_numbers(losses: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """The ranges of numbers, from 1 to its greatest, that each type lacks in each snapshot.
 
-    Gaps are found inside each block of numbers and then between blocks. Neither step holds more
-    than a block's worth of values, however large the type.
+    Each stretch of numbers looks for the one below it, first inside its block of numbers and then
+    among the blocks. Neither window holds more than a block's worth of rows, whatever the type.
     """
     group = [*SNAPSHOT, *TYPE]
-
-    def gap(below: Column, above: Column) -> Column:
-        return F.struct(below.alias("below"), above.alias("above"))
-
-    def is_open(pair: Column) -> Column:
-        return pair["above"] - pair["below"] > 1
-
-    neighbours = F.transform("numbers", lambda number, at: gap(F.get("numbers", at - 1), number))
-    blocks = materialise(
-        losses.where(F.col("loss_id") > 0)
-        .groupBy(*group, F.shiftright("loss_id", block_bits))
-        .agg(F.sort_array(F.collect_set("loss_id")).alias("numbers"))
-        .select(
-            *group,
-            F.array_min("numbers").alias("least"),
-            F.array_max("numbers").alias("greatest"),
-            F.filter(neighbours, is_open).alias("gaps"),
-        ),
-        "number-blocks",
-    )
-    previous = F.lag("greatest", default=0).over(Window.partitionBy(*group).orderBy("least"))
-    inside = blocks.select(*group, F.explode("gaps").alias("gap"))
-    between = blocks.select(*group, gap(previous, F.col("least")).alias("gap"))
-    below, above = F.col("gap.below"), F.col("gap.above")
+    first, below = F.col("first"), F.col("below")
+    block = F.shiftright(first, block_bits)
+    in_block = Window.partitionBy(*group, block).orderBy(first)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The blocks' first stretches meet in one partition; all others stay with their block.
+    among_blocks = Window.partitionBy(*group, F.when(below.isNotNull(), block)).orderBy(first)
     return (
-        inside.unionByName(between)
-        .where(is_open(F.col("gap")))
+        stretches(pack(losses.where(F.col("loss_id") > 0), group, "loss_id"))
+        .withColumns({"below": F.lag("last").over(in_block), "top": F.max("last").over(whole_block)})
+        .where(below.isNull() | (first - below > 1))
+        .withColumn("below", F.coalesce(below, F.lag("top", default=0).over(among_blocks)))
+        .where(first - below > 1)
         .select(
             *group,
-            (below + 1).alias("gap_from"),
-            (above - 1).alias("gap_to"),
-            (above - below - 1).cast("bigint").alias("n_missing"),
+            (below + 1).cast("int").alias("gap_from"),
+            (first - 1).cast("int").alias("gap_to"),
+            (first - below - 1).alias("n_missing"),
         )
     )
 
 
 def incomplete_days(summary: DataFrame, losses: DataFrame) -> DataFrame:
     """Per list, the runs of days that are ``absent``, ``summary_only`` or ``items_only``."""
-    half_loaded = F.when(F.col("n_items") == 0, "summary_only").when(F.col("n_summary") == 0, "items_only")
+    no_items, no_summary = F.col("n_items") == 0, F.col("n_summary") == 0
+    half_loaded = F.when(no_items, "summary_only").when(no_summary, "items_only")
     days = materialise(
         count_side_by_side(SNAPSHOT, n_summary=summary, n_items=losses).select(
             *LIST, real_date(F.col("as_of")).alias("day"), half_loaded.alias("gap_kind")
@@ -80,10 +67,11 @@ def incomplete_days(summary: DataFrame, losses: DataFrame) -> DataFrame:
         "stored-days",
     ).where(F.isnotnull("day"))
 
+    previous_day = F.lag("day").over(Window.partitionBy(*LIST).orderBy("day"))
     absent = days.select(
         *LIST,
         F.lit("absent").alias("gap_kind"),
-        F.date_add(F.lag("day").over(Window.partitionBy(*LIST).orderBy("day")), 1).alias("first_day"),
+        F.date_add(previous_day, 1).alias("first_day"),
         F.date_sub("day", 1).alias("last_day"),
     ).where(F.col("first_day") <= F.col("last_day"))
     nth_of_kind = F.row_number().over(Window.partitionBy(*LIST, "gap_kind").orderBy("day"))

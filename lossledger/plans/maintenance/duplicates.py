@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.operators.grouping import stack
+from lossledger.operators.grouping import count_side_by_side, stack
+from lossledger.operators.joins import Dimension
 from lossledger.schema import LOSS_ITEM, SNAPSHOT, SUMMARY
-from lossledger.scratch import save
 from lossledger.sources.store import Store
 from lossledger.sources.tables import working_store
 
@@ -15,25 +15,24 @@ from lossledger.sources.tables import working_store
 def remove_repeats(store: Store) -> DataFrame:
     """Keep equal summary and item rows once; return each snapshot's counts before and after.
 
-    Both tables change in one commit. A table without repeats is not rewritten.
+    Both tables change in one commit, so a failure keeps both as they were.
     """
     with store.transaction():
         return stack([_dedupe_table(store, spec.name) for spec in (SUMMARY, LOSS_ITEM)])
 
 
 def _dedupe_table(store: Store, table: str) -> DataFrame:
-    rows, repeated = store.read(table), F.col("count") > 1
-    distinct = save(rows.groupBy(*rows.columns).count(), "distinct", any_repeat=F.bool_or(repeated))
-    if distinct.measures["any_repeat"]:
-        store.overwrite(table, distinct.rows)
-
-    before = distinct.rows.groupBy(*SNAPSHOT).agg(
-        F.sum("count").alias("n_before"), F.bool_and(repeated).alias("all_repeated")
-    )
-    after = store.read(table).groupBy(*SNAPSHOT).agg(F.count("*").alias("n_after"))
-    return before.join(after, list(SNAPSHOT)).select(
-        F.lit(table).alias("table_name"), *SNAPSHOT, "n_before", "n_after", "all_repeated"
+    before = store.read(table)
+    store.overwrite(table, before.distinct())
+    counts = Dimension.computed(
+        count_side_by_side(SNAPSHOT, n_before=before, n_after=store.read(table)), SNAPSHOT
     )
+    # Only a snapshot that has halved can have held every row twice, so only those are looked at.
+    halved = counts.where(F.col("n_before") >= 2 * F.col("n_after")).join(before, "left_semi")
+    copies = halved.groupBy(*before.columns).count()
+    reruns = copies.groupBy(*SNAPSHOT).agg((F.min("count") > 1).alias("all_repeated"))
+    report = counts.rows.join(reruns, list(SNAPSHOT), "left").fillna({"all_repeated": False})
+    return report.select(F.lit(table).alias("table_name"), "*")
 
 
 def dedupe_rerun_rows(spark: SparkSession, data_dir: str) -> DataFrame:

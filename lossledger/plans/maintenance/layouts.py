@@ -88,7 +88,7 @@ class LookupTable:
 
     def find(self, wanted: Mapping[str, object]) -> DataFrame:
         """For each column and value in ``wanted``, the equal rows, led by ``lookup_column``."""
-        table = self.spark.read.schema(f"{self.spec.ddl}, date_folder string").parquet(self.path)
+        table = self.spark.read.schema(f"{self.spec.ddl}, date_folder int").parquet(self.path)
         answers = []
         for column, value in wanted.items():
             matches = F.col(column) == value
@@ -100,8 +100,9 @@ class LookupTable:
 
 
 def _date_folder(as_of: Column) -> Column:
-    """``as_of`` is free text; values that would not survive as a folder's name share one folder."""
-    return F.when(as_of.rlike(rf"\A{DATE_SHAPE}\z"), as_of).otherwise("other")
+    """``2024-03-01`` as 20240301, which sorts fast; all texts of another shape share folder -1."""
+    digits = F.when(as_of.rlike(rf"\A{DATE_SHAPE}\z"), F.replace(as_of, F.lit("-")))
+    return F.coalesce(digits.cast("int"), F.lit(-1))
 
 
 def normalise_store(spark: SparkSession, data_dir: str) -> DataFrame:

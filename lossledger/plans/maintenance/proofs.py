@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.links import canonical_link
+from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, lookup, with_group_totals
 from lossledger.schema import LOSS_ITEM, PROOFS, RECORD, SNAPSHOT_ROWS
 from lossledger.scratch import materialise
@@ -17,19 +18,23 @@ def mend_proof_ids(store: Store) -> DataFrame:
     """Give rows with a null or orphan proof id the id of their record's nearest sound sighting.
 
     That is the latest one up to the broken row's date, or else the earliest after it. Returns
-    one row per record and date with broken rows. The window holds one row per record and date.
+    one row per record and date with broken rows. Only records that have a broken row are
+    shuffled, and the window holds one row per date of such a record.
     """
-    sighting = ["as_of", *RECORD]
-    ids = store.read(PROOFS.name).select(F.col("id").alias("proof_id"), F.col("id").alias("sound_id"))
+    ids = store.read(PROOFS.name).select("id", "id").toDF("proof_id", "sound_id")
     losses = Dimension.stored(ids, ["proof_id"]).join(store.read(LOSS_ITEM.name), "left")
+    is_broken = F.isnull("sound_id")
+    broken = materialise(losses.where(is_broken), "broken-rows")
 
+    sighting = ["as_of", *RECORD]
     record = Window.partitionBy(*RECORD).orderBy("as_of")
     whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offer = F.when(F.isnotnull("sound_id"), F.struct("as_of", "sound_id"))
+    offer = F.when(~is_broken, F.struct("as_of", "sound_id"))
     donor = F.coalesce(F.max(offer).over(record), F.min(offer).over(whole_record))
     repairs = Dimension.computed(
-        losses.groupBy(*sighting)
-        .agg(F.count_if(F.isnull("sound_id")).alias("n_broken"), F.min("sound_id").alias("sound_id"))
+        lookup(losses, broken.select(*RECORD).distinct(), RECORD, "left_semi")
+        .groupBy(*sighting)
+        .agg(F.count_if(is_broken).alias("n_broken"), F.min("sound_id").alias("sound_id"))
         .withColumn("donor", donor)
         .where(F.col("n_broken") > 0)
         .select(
@@ -41,17 +46,19 @@ def mend_proof_ids(store: Store) -> DataFrame:
         sighting,
     )
 
-    broken = repairs.select("new_proof_id").join(losses.where(F.isnull("sound_id")), "left", costly=True)
-    mended = broken.withColumn("proof_id", F.coalesce("new_proof_id", "proof_id")).drop("new_proof_id")
-    store.overwrite(LOSS_ITEM.name, losses.where(F.isnotnull("sound_id")).unionByName(mended))
+    mended = repairs.select("new_proof_id").join(broken, "left")
+    mended = mended.withColumn("proof_id", F.coalesce("new_proof_id", "proof_id"))
+    store.overwrite(LOSS_ITEM.name, stack([losses.where(~is_broken), mended]))
     return repairs.rows
 
 
 def link_spellings(proofs: DataFrame) -> DataFrame:
     """Each proof's id, its ``canonical`` link and ``kept_id``, the smallest id of that link."""
-    links = materialise(proofs.select("id", canonical_link(F.col("proof")).alias("canonical")), "links")
+    canonical = canonical_link(F.col("proof")).alias("canonical")
+    links = materialise(proofs.select("id", canonical), "links")
+    grouped = with_group_totals(links, ["canonical"], kept_id=F.min("id"))
     kept_id = F.when(F.isnull("canonical"), F.col("id")).otherwise(F.col("kept_id"))
-    return with_group_totals(links, ["canonical"], kept_id=F.min("id")).withColumn("kept_id", kept_id)
+    return grouped.withColumn("kept_id", kept_id)
 
 
 def merge_spellings(store: Store) -> DataFrame:

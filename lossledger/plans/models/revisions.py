@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.fates import named_fates
 from lossledger.operators.joins import lookup
 from lossledger.plans.history.revisions import first_revisions
+from lossledger.plans.history.snapshots import snapshot_calendar
 from lossledger.schema import LOSS_ITEM, RECORD
 from lossledger.scratch import materialise, report, save
 from lossledger.sources.tables import read_table
@@ -31,9 +32,9 @@ ROC_STEPS = 10_000
 
 
 def score_revisions(losses: DataFrame) -> DataFrame:
-    """Each record with its first fate, whether it was ``revised`` and the model's ``probability``."""
+    """Each record with its first fate, whether it was ``revised``, and its ``probability``."""
     records = materialise(
-        first_revisions(losses).select(
+        first_revisions(losses, snapshot_calendar(losses)).select(
             *RECORD,
             "first_loss_type",
             F.substring_index("first_as_of", "-", 2).alias("first_month"),
@@ -48,18 +49,23 @@ def score_revisions(losses: DataFrame) -> DataFrame:
 def _revision_rates(records: DataFrame) -> DataFrame:
     """The smoothed ``probability`` of every narrowest group, from training records only."""
     training = ~F.col("held_out")
+    counts = records.groupBy(*GROUPINGS[-1]).agg(
+        F.count_if(training).alias("seen"), F.count_if(training & F.col("revised")).alias("hit")
+    )
     cells = save(
-        records.groupBy(*GROUPINGS[-1])
-        .agg(F.count_if(training).alias("seen"), F.count_if(training & F.col("revised")).alias("hit"))
-        .withColumn("fates", named_fates(F.col("first_loss_type"))),
+        counts.withColumn("fates", named_fates(F.col("first_loss_type"))),
         "revision-counts",
         overall=(F.zeroifnull(F.sum("hit")) + 1) / (F.zeroifnull(F.sum("seen")) + 2),
     )
     rates = cells.rows.withColumn("probability", F.lit(cells.measures["overall"]))
-    smoothed = (F.col("n_hit") + PRIOR_RECORDS * F.col("probability")) / (F.col("n_seen") + PRIOR_RECORDS)
+    prior_hits = PRIOR_RECORDS * F.col("probability")
+    smoothed = (F.col("n_hit") + prior_hits) / (F.col("n_seen") + PRIOR_RECORDS)
     for keys in GROUPINGS:
-        totals = cells.rows.groupBy(*keys).agg(F.sum("seen").alias("n_seen"), F.sum("hit").alias("n_hit"))
-        rates = lookup(rates, totals, keys, costly=True).withColumn("probability", smoothed).drop("n_seen", "n_hit")
+        totals = cells.rows.groupBy(*keys).agg(
+            F.sum("seen").alias("n_seen"), F.sum("hit").alias("n_hit")
+        )
+        pooled = lookup(rates, totals, keys, costly=True)
+        rates = pooled.withColumn("probability", smoothed).drop("n_seen", "n_hit")
     return rates.select(*GROUPINGS[-1], "probability")
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.csv_cells import cell_value, is_unclosed, raw_cells
 from lossledger.functions.text import ascii_lower, is_blank, percent_decode
-from lossledger.operators.joins import Dimension
+from lossledger.operators.joins import Dimension, total_bytes
 from lossledger.schema import CELLS
-from lossledger.scratch import materialise
+from lossledger.scratch import materialise, save
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -67,21 +67,33 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return lines.unionByName(empty_files, allowMissingColumns=True)
 
 
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Add a null ``arrived_at`` to rows that do not say when their file came."""
+    if "arrived_at" in rows.columns:
+        return rows
+    return rows.withColumn("arrived_at", F.lit(None).cast("timestamp"))
+
+
 def inspect_headers(lines: DataFrame, required: Sequence[str] = CELLS) -> DataFrame:
     """One row per file that says whether its header names each required column exactly once.
 
     The header is the first line that is not blank, less a byte-order mark. Names match whatever
     their ASCII case. ``positions`` holds each required column's place in the header, from 1.
+
+    The header's number is found first and its text fetched by a join. Picking the text in the
+    same aggregation would make Spark sort, and spill, the text of every line.
     """
     filled_line_no = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
-    files = lines.groupBy("file_path").agg(
-        F.min(filled_line_no).alias("header_line_no"),
-        F.coalesce(F.min_by("line_text", filled_line_no), F.lit("")).alias("header"),
+    extents = with_arrival(lines).groupBy("file_path").agg(
+        F.coalesce(F.min(filled_line_no), F.min("line_no")).alias("line_no"),
         F.greatest(F.count(filled_line_no) - 1, F.lit(0)).alias("n_data_lines"),
+        F.max("arrived_at").alias("arrived_at"),
     )
-    cells = raw_cells(F.regexp_replace(ascii_lower(F.col("header")), "\\A\ufeff", ""))
+    headers = Dimension.computed(extents, ["file_path", "line_no"]).join(lines.drop("arrived_at"))
+
+    cells = raw_cells(F.regexp_replace(ascii_lower(F.col("line_text")), "\\A\ufeff", ""))
     names = F.transform(cells, lambda cell: F.coalesce(cell_value(cell), F.lit("")))
-    wanted = F.lit(list(required))
+    wanted = F.lit(list(required)).cast("array<string>")
 
     def times_named(column: Column) -> Column:
         return F.size("names") - F.size(F.array_remove("names", column))
@@ -89,10 +101,11 @@ def inspect_headers(lines: DataFrame, required: Sequence[str] = CELLS) -> DataFr
     missing = F.filter(wanted, lambda column: times_named(column) == 0)
     doubled = F.filter(wanted, lambda column: times_named(column) > 1)
     return (
-        files.withColumn("names", names)
+        headers.withColumn("names", names)
         .select(
             "file_path",
-            "header_line_no",
+            "arrived_at",
+            F.col("line_no").alias("header_line_no"),
             "n_data_lines",
             F.size("names").cast("bigint").alias("n_header_cells"),
             F.transform(wanted, lambda name: F.array_position("names", name)).alias("positions"),
@@ -104,16 +117,37 @@ def inspect_headers(lines: DataFrame, required: Sequence[str] = CELLS) -> DataFr
 
 
 class CsvFiles:
-    """CSV files given as ``lines`` (file_path, line_no, line_text), with their headers checked."""
+    """CSV files given as ``lines`` (file_path, line_no, line_text), with their headers checked.
+
+    ``complaint`` says in words how many files are unusable and why; it is empty if none is.
+    """
 
     def __init__(self, lines: DataFrame, required: Sequence[str] = CELLS) -> None:
         self.lines = lines
         self.required = tuple(required)
-        self.headers = Dimension.computed(inspect_headers(lines, required), ["file_path"])
+        faults = [
+            F.when(F.col(name) != "", F.concat(F.lit(f"{name}: "), name))
+            for name in ("missing_columns", "doubled_columns")
+        ]
+        problem = F.when(~F.col("usable"), F.concat_ws("; ", *faults))
+        headers = inspect_headers(lines, required).withColumn("problem", problem)
+        written = save(
+            headers,
+            "csv-headers",
+            n_bytes=total_bytes(headers),
+            n_unusable=F.count("problem"),
+            example=F.min(F.concat("file_path", F.lit(" with "), "problem")),
+        )
+        self.headers = Dimension(written.rows, ("file_path",), written.measures["n_bytes"])
+        self.complaint = ""
+        if n_unusable := written.measures["n_unusable"]:
+            example = written.measures["example"]
+            self.complaint = f"{n_unusable} unusable file(s), such as {example}; see {written.path}"
 
-    @classmethod
-    def at(cls, spark: SparkSession, paths: Paths, required: Sequence[str] = CELLS) -> CsvFiles:
-        return cls(read_lines(spark, paths), required)
+    def files(self) -> DataFrame:
+        """Each file's ``arrived_at``, its ``n_rows`` and the ``problem`` with its header, if any."""
+        n_rows = F.col("n_data_lines").alias("n_rows")
+        return self.headers.rows.select("file_path", "arrived_at", n_rows, "problem")
 
     def rows(self) -> DataFrame:
         """The required columns of every data line of the usable files.
@@ -144,15 +178,6 @@ class CsvFiles:
             .where(F.col("reason").isNotNull())
         )
 
-    def unusable(self) -> DataFrame:
-        """The files that cannot be read, as file_path and problem."""
-        faults = [
-            F.when(F.col(name) != "", F.concat(F.lit(f"{name}: "), name))
-            for name in ("missing_columns", "doubled_columns")
-        ]
-        problem = F.concat_ws("; ", *faults).alias("problem")
-        return self.headers.rows.where(~F.col("usable")).select("file_path", problem)
-
     def _data_lines(self) -> DataFrame:
         layouts = self.headers.where(F.col("usable"))
         return (

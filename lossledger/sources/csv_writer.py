@@ -7,8 +7,10 @@ earlier output. Replaced folders are kept under ``_replaced/`` in the output fol
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -18,9 +20,18 @@ from pyspark.sql.types import StructType
 
 from lossledger.filesystem import SharedPath
 from lossledger.functions.text import percent_decode
+from lossledger.operators.joins import shuffle_partitions
 
 # Spark's writer trims every value unless it is told not to.
-WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+WRITE_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Folders are put in place by this many threads, since each move waits for the file system.
+N_MOVERS = 8
+_MOVES_PER_BATCH = 10_000
 
 # Slash and colon cannot stand in a folder's name.
 _FOLDER_ESCAPES = str.maketrans({"/": "%2F", ":": "%3A", "%": "%25"})
@@ -36,20 +47,30 @@ def write_csv(rows: DataFrame, output: str, name: str) -> None:
 def write_csv_folders(rows: DataFrame, output: str, names: Iterable[str]) -> None:
     """Give each of the folders ``names`` the rows whose ``folder`` column names it.
 
-    One Spark job writes all folders. A name without rows gets a folder with only the header.
+    One Spark job writes all folders. A folder's rows are gathered into ``n_parts`` files, so small
+    folders get one file and a large one is shared among tasks. A name without rows gets a folder
+    with only the header.
     """
-    header = ",".join(rows.drop("folder").columns) + "\n"
-    with _publication(rows.sparkSession, output) as publication:
+    spark = rows.sparkSession
+    part = F.spark_partition_id() % F.col("n_parts")
+    gathered = rows.repartition(shuffle_partitions(spark), "folder", part).drop("n_parts")
+    header = ",".join(gathered.drop("folder").columns) + "\n"
+    with _publication(spark, output) as publication, ThreadPoolExecutor(N_MOVERS) as movers:
         staging = publication.staging
-        rows.write.options(**WRITE_OPTIONS).partitionBy("folder").csv(str(staging))
+        gathered.write.options(**WRITE_OPTIONS).partitionBy("folder").csv(str(staging))
         written = {unquote(entry): entry for entry in staging.names()}
-        for name in names:
+
+        def publish(name: str) -> None:
             entry = written.get(f"folder={name}")
             if entry is None:
                 entry = uuid4().hex
                 (staging / entry / "part-00000.csv").create_text(header)
             publication.put_in_place(staging / entry, name)
 
+        waiting = iter(names)
+        while batch := list(islice(waiting, _MOVES_PER_BATCH)):
+            list(movers.map(publish, batch))
+
 
 def read_csv_folders(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
     """Read back the folders that match a glob, with each row's ``folder``."""

@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.columns import MissingColumnsError, move_first, require_columns
 from lossledger.operators.grouping import greatest_per_group
-from lossledger.operators.joins import Dimension
+from lossledger.operators.joins import Dimension, total_bytes
 from lossledger.operators.metadata import Rule, resolve_names
 from lossledger.schema import CELLS
-from lossledger.scratch import materialise
-from lossledger.sources.csv_reader import CsvFiles, Paths, read_lines
+from lossledger.scratch import materialise, save
+from lossledger.sources.csv_reader import CsvFiles, Paths, read_lines, with_arrival
 
 log = logging.getLogger(__name__)
 
 Source = DataFrame | Paths
 
-# How many refused files a log line or an error names.
-N_EXAMPLES = 20
-
 
 class RefusedFileError(ValueError):
     """A file's name does not resolve, and the job was told not to go on without the file."""
@@ -31,9 +28,10 @@ class RefusedFileError(ValueError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """Raw ``rows`` of all files, the accepted ``files`` with their metadata, and the ``refused``.
+    """Raw ``rows``, the accepted ``files`` with their metadata, and the ``refused`` files.
 
-    Names are resolved once per file rather than once per row, and joined back by ``file_path``.
+    ``files`` also tells each file's ``arrived_at`` and ``n_rows``. Names are resolved once per
+    file rather than once per row, and joined back by ``file_path``.
     """
 
     rows: DataFrame
@@ -66,40 +64,47 @@ def receive(
     strict_headers: bool = False,
     strict_names: bool = False,
 ) -> Delivery:
-    """Accept or refuse each file of ``source``, and log the refusals.
+    """Accept or refuse each file of ``source``, and report the refusals.
 
     ``source`` is CSV files (paths, folders or globs), a DataFrame of their lines (file_path,
     line_no, line_text) or a DataFrame of rows already cut into cells. With the strict options a
-    bad header or name raises instead.
+    bad header or name raises instead. A file without data rows delivers nothing, so a failed
+    scrape can never replace a snapshot.
     """
     if not isinstance(source, DataFrame):
         source = read_lines(spark, source)
-    if "arrived_at" not in source.columns:
-        source = source.withColumn("arrived_at", F.lit(None).cast("timestamp"))
-
-    unusable = None
     if "line_text" in source.columns:
         csv = CsvFiles(source, required)
-        unusable = csv.unusable()
-        if strict_headers and (examples := describe_refusals(unusable)):
-            raise MissingColumnsError(f"unusable CSV headers: {examples}")
-        source = materialise(csv.rows(), "csv-rows")
-    require_columns(source, ["file_path", *required])
-
-    arrivals = source.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-    if unusable is not None:
-        arrivals = arrivals.unionByName(unusable, allowMissingColumns=True)
-    files = Dimension.computed(resolve_names(arrivals, rules), ["file_path"])
+        if strict_headers and csv.complaint:
+            raise MissingColumnsError(csv.complaint)
+        files, refused = _resolve(csv.files(), rules, strict_names)
+        # Every task reads the rows, and cutting lines costs more than reading them back.
+        return Delivery(materialise(csv.rows(), "csv-rows"), files, refused)
 
-    refused = files.rows.where(F.col("problem").isNotNull()).select("file_path", "problem")
-    if examples := describe_refusals(refused):
-        if strict_names:
-            raise RefusedFileError(f"refused files: {examples}")
-        log.warning("refused files: %s", examples)
-    return Delivery(source, files.where(F.col("problem").isNull()), refused)
-
-
-def describe_refusals(refused: DataFrame) -> str:
-    """The first few refused files with their problems; empty if there are none."""
-    examples = [f"{row.file_path} ({row.problem})" for row in refused.take(N_EXAMPLES + 1)]
-    return ", ".join(examples[:N_EXAMPLES]) + (" and more" if len(examples) > N_EXAMPLES else "")
+    require_columns(source, ["file_path", *required])
+    rows = with_arrival(source)
+    arrivals = rows.groupBy("file_path").agg(
+        F.max("arrived_at").alias("arrived_at"), F.count("*").alias("n_rows")
+    )
+    return Delivery(rows, *_resolve(arrivals, rules, strict_names))
+
+
+def _resolve(files: DataFrame, rules: Sequence[Rule], strict: bool) -> tuple[Dimension, DataFrame]:
+    """The accepted files with their metadata, and the refused ones with their problem."""
+    resolved, problem = resolve_names(files, rules), F.col("problem")
+    written = save(
+        resolved,
+        "files",
+        n_bytes=total_bytes(resolved),
+        n_refused=F.count(problem),
+        example=F.min(F.concat("file_path", F.lit(": "), problem)),
+    )
+    if n_refused := written.measures["n_refused"]:
+        example = written.measures["example"]
+        complaint = f"refused {n_refused} file(s), such as {example}; see {written.path}"
+        if strict:
+            raise RefusedFileError(complaint)
+        log.warning(complaint)
+    accepted = written.rows.where(problem.isNull() & (F.col("n_rows") > 0)).drop("problem")
+    refused = written.rows.where(problem.isNotNull()).select("file_path", "problem")
+    return Dimension(accepted, ("file_path",), written.measures["n_bytes"]), refused

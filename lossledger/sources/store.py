@@ -19,7 +19,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.filesystem import SharedPath
@@ -127,14 +127,17 @@ class Store:
         with self.transaction():
             if required or unique_keys or spec.auto_id:
                 typed = conform(rows, spec, keep=order).select(*dict.fromkeys([*given, *order]))
-                offered = save(typed, f"offered-{table}")
-                new = insertable(offered.rows, self.read(table), required, unique_keys, order)
+                offered = save(typed, f"offered-{table}", **_key_ranges(spec, unique_keys))
+                stored = _within(self.read(table), offered.measures)
+                new = insertable(offered.rows, stored, required, unique_keys, order)
                 if spec.auto_id:
                     new = assign_ids(new, [*order, *given], spec.auto_id, self.last_id(table))
                 inserted = self._add(table, new)
             else:
                 offered = inserted = self._add(table, rows)
-        result = Insertion(offered.rows.select(given), inserted.rows, offered.n_rows, inserted.n_rows)
+        result = Insertion(
+            offered.rows.select(given), inserted.rows, offered.n_rows, inserted.n_rows
+        )
         log.info("table %s: %s", table, result.counts)
         return result
 
@@ -217,6 +220,20 @@ def read_parquet(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) ->
     return spark.read.schema(spec.ddl).parquet(*paths)
 
 
+def _key_ranges(spec: TableSpec, keys: Sequence[Sequence[str]]) -> dict[str, Column]:
+    """Aggregates for the least and greatest value of the text columns that all ``keys`` share."""
+    shared = [name for name in spec.columns if keys and all(name in key for key in keys)]
+    texts = [name for name in shared if spec.columns[name] == "string"]
+    return {name: F.to_json(F.array(F.min(name), F.max(name))) for name in texts}
+
+
+def _within(stored: DataFrame, ranges: Mapping[str, str]) -> DataFrame:
+    """The stored rows that a batch can collide with. A daily batch skips all older files."""
+    for name, bounds in ranges.items():
+        stored = stored.where(F.col(name).between(*json.loads(bounds)))
+    return stored
+
+
 def _plain_path(uri: str) -> str:
     """A file URI as Spark reports it, in the form that Hadoop gives qualified paths."""
     return unquote(uri).replace(":///", ":/", 1)
