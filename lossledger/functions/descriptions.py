@@ -21,6 +21,9 @@ NUMBER_BEFORE_BLANK = r"(?<!\w)\d{1,4}(?=\s)"
 SEPARATOR = ",|and"
 QUOTED_NAME = "'([^']*)'"
 
+# Two numbers and a hyphen that stand alone, unlike those in ``2024-03-04`` or ``T-72-1``.
+NUMBER_RANGE = r"(?<![\w.-])\d{1,4}-\d{1,4}(?![\w.-])"
+
 
 def loss_numbers(description: Column, legacy: bool = False) -> Column:
     """The loss numbers as an array of ints, repeats included; empty for a null description."""
@@ -39,6 +42,19 @@ def loss_type(description: Column, legacy: bool = False) -> Column:
     return F.when(is_plain(description, legacy), plain).otherwise(marked)
 
 
+def overlooked_numbers(description: Column) -> Column:
+    """The distinct numbers that only a range like ``3-5`` or a list like ``3 & 4`` names."""
+
+    def spelled_out(span: Column) -> Column:
+        low, high = (F.substring_index(span, "-", side).cast("int") for side in (1, -1))
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array())
+
+    spans = F.regexp_extract_all(description, F.lit(NUMBER_RANGE), 0)
+    listed = loss_numbers(F.replace(description, F.lit("&"), F.lit(",")))
+    named = F.concat(F.flatten(F.transform(spans, spelled_out)), listed)
+    return F.array_except(named, loss_numbers(description))
+
+
 def quoted_names(description: Column) -> Column:
     """The texts between apostrophes, which pair up from left to right."""
     return F.regexp_extract_all(description, F.lit(QUOTED_NAME), 1)

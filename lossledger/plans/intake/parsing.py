@@ -8,7 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.functions.descriptions import is_plain, loss_numbers, loss_type, quoted_names
+from lossledger.functions.descriptions import (
+    is_plain,
+    loss_numbers,
+    loss_type,
+    overlooked_numbers,
+    quoted_names,
+)
 from lossledger.functions.headings import counters
 from lossledger.functions.text import is_blank
 from lossledger.operators.columns import conform, trim_columns
@@ -68,6 +74,20 @@ def legacy_items(rows: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", items.alias("loss_id"), "loss_type", "corrupted")
 
 
+def overlooked_items(rows: DataFrame) -> DataFrame:
+    """The items that descriptions name by a range or after ``&``, which the load leaves out."""
+    description = F.col("loss_item")
+    suspects = trim_cells(rows.where(description.contains("-") | description.contains("&")))
+    return suspects.select(
+        "file_path",
+        "line_no",
+        *TYPE,
+        F.explode(overlooked_numbers(description)).alias("loss_id"),
+        loss_type(description).alias("loss_type"),
+        "loss_proof",
+    )
+
+
 def distinct_headings(rows: DataFrame) -> DataFrame:
     """Each file's distinct trimmed headings. One heading under two counters stays two rows."""
     return trim_cells(rows.select("file_path", *HEADING)).distinct()
@@ -133,6 +153,11 @@ def parse_loss_items_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_items(read_table(spark, data_dir, SNAPSHOT_ROWS))
 
 
+def recover_overlooked_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the losses written as ``3-5`` or ``3 & 4``, which the item parser does not read."""
+    return overlooked_items(read_table(spark, data_dir, SNAPSHOT_ROWS))
+
+
 def parse_category_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the five counters of each distinct heading in each file, whatever the file's name."""
     return heading_counters(distinct_headings(read_table(spark, data_dir, SNAPSHOT_ROWS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.dates import real_date
 from lossledger.operators.bitsets import pack, stretches
-from lossledger.operators.grouping import count_side_by_side
+from lossledger.operators.grouping import count_side_by_side, stack
 from lossledger.schema import FATES, LIST, LOSS_ITEM, SNAPSHOT, SUMMARY, TYPE
 from lossledger.scratch import materialise
 from lossledger.sources.tables import read_table
@@ -86,6 +86,45 @@ def incomplete_days(summary: DataFrame, losses: DataFrame) -> DataFrame:
     return absent.unionByName(partial).select(*LIST, "first_day", "last_day", "gap_kind", n_days)
 
 
+def totals_against_records(summary: DataFrame, losses: DataFrame) -> DataFrame:
+    """Per snapshot and category: the stored heading's total next to the distinct records stored.
+
+    ``verdict`` is ``no_heading`` or ``no_items`` if a table lacks the category, ``unstated``
+    without a total, and otherwise says whether the records ``match``, are ``fewer`` or ``more``.
+    """
+    category = [*SNAPSHOT, "category_name"]
+    words = pack(losses, [*category, "type_name"], "loss_id")
+    sides = [
+        summary.select(*category, "total", F.lit(True).alias("is_heading")),
+        words.select(*category, F.bit_count("bits").alias("n_numbers")),
+    ]
+    stated, found = F.col("stated_total"), F.col("n_records")
+    verdict = (
+        F.when(F.col("n_headings") == 0, "no_heading")
+        .when(found == 0, "no_items")
+        .when(stated.isNull(), "unstated")
+        .when(found == stated, "match")
+        .when(found < stated, "fewer")
+        .otherwise("more")
+    )
+    return (
+        stack(sides)
+        .groupBy(*category)
+        .agg(
+            F.max("total").alias("stated_total"),
+            F.zeroifnull(F.sum("n_numbers")).alias("n_records"),
+            F.count("is_heading").alias("n_headings"),
+        )
+        .select(*category, stated, found, verdict.alias("verdict"))
+    )
+
+
+def reconcile_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each stored heading with the records stored under it, to find cut-off loads."""
+    summary = read_table(spark, data_dir, SUMMARY)
+    return totals_against_records(summary, read_table(spark, data_dir, LOSS_ITEM))
+
+
 def summary_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored summary rows whose four counters do not add up to the stated total."""
     return inconsistent_counters(read_table(spark, data_dir, SUMMARY))

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossledger.operators.constraints import (
+    any_null,
     broken_primary_keys,
     orphans,
     repeated_keys,
     rows_with_nulls,
 )
-from lossledger.schema import LOSS_ITEM, PROOFS, RECORD, SNAPSHOT, SUMMARY, TYPE
+from lossledger.operators.grouping import stack
+from lossledger.schema import (
+    LOSS_ITEM,
+    PROOFS,
+    RECORD,
+    SNAPSHOT,
+    SUMMARY,
+    TYPE,
+    ConfigurationError,
+    TableSpec,
+)
 from lossledger.sources.tables import read_table
 
 # Stricter layouts than the store's own, for the checks below.
@@ -21,6 +34,44 @@ IDENTIFIED_LOSS_ITEM = replace(LOSS_ITEM, primary_key=("as_of", *RECORD))
 UNIQUE_SUMMARY = replace(SUMMARY, unique=((*SNAPSHOT, "category_name"),))
 
 
+def count_violations(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
+    """One row per declared constraint, with the number of rows that would have to go or change."""
+    findings = [
+        counted.select(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(kind).alias("constraint_kind"),
+            F.lit(",".join(columns)).alias("column_names"),
+            F.zeroifnull(F.sum("count")).alias("n_violations"),
+        )
+        for spec in specs
+        for kind, columns, counted in _offending_rows(tables, spec)
+    ]
+    if not findings:
+        raise ConfigurationError("the tables declare no constraint")
+    return stack(findings)
+
+
+def _offending_rows(
+    tables: Mapping[str, DataFrame], spec: TableSpec
+) -> Iterator[tuple[str, tuple[str, ...], DataFrame]]:
+    """Per constraint: its kind, its columns, and a frame whose ``count`` adds up its offenders."""
+    rows = tables[spec.name]
+    for column in spec.required:
+        yield "not_null", (column,), rows.where(F.isnull(column)).groupBy().count()
+    for key in spec.unique_keys:
+        holders = rows.where(~any_null(key)).groupBy(*key).count()
+        yield "unique", key, holders.withColumn("count", F.col("count") - 1)
+    for link in spec.foreign_keys:
+        cited = rows.groupBy(link.column).count()
+        yield "foreign_key", (link.column,), orphans(cited, link, tables[link.parent_table])
+
+
+def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that stand in the way of each constraint of a strict schema."""
+    specs = (UNIQUE_SUMMARY, PROOFS, IDENTIFIED_LOSS_ITEM)
+    return count_violations({spec.name: read_table(spark, data_dir, spec) for spec in specs}, specs)
+
+
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored losses that would break not-null constraints, with the columns at fault."""
     return rows_with_nulls(read_table(spark, data_dir, LOSS_ITEM), FILLED_LOSS_ITEM)

@@ -119,6 +119,7 @@ PROOFS = TableSpec(
     {"id": "bigint", "proof": "string"},
     not_null=("proof",),
     unique=(("proof",),),
+    primary_key=("id",),
     auto_id="id",
 )
 LOSS_ITEM = TableSpec(

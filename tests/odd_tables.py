@@ -73,6 +73,7 @@ DESCRIPTIONS = [
     *("\t5\t", "( 6)", "(2,\xa0destroyed)", "(2,\x0b3\x0b,\n4\n,\n lost\n)", "é1 x_2 K3 4 y"),
     *("(2147483647, 2147483648, -2147483648, 0000000000002, x)", "(99999999999, x)", "٣, ３, x"),
     *("(1(2)3 x)", "5, 'a, b' '' c'", "(no digits)", "5 , x", "", "  ", "\t", None),
+    *("(1 & 2&3, 2-4, 9-7 and 2024-03-04, T-72-1 sunk)", "(6, -1-2, 7-7., burnt-out)"),
     "(" + ", ".join(map(str, range(300))) + " and 300, " + "long note " * 300 + ")",
 ]
 SENTENCES = [
