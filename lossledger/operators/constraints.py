@@ -71,15 +71,35 @@ def insertable(
     if len(unique_keys) > 1:
         return _admit_under_several_keys(candidates, stored, unique_keys, order)
 
-    # Stored keys enter the same contest and always win it, so one shuffle settles everything.
-    (key,) = unique_keys
+    return _admit_under_one_key(candidates, stored, unique_keys[0], order)
+
+
+def _admit_under_one_key(
+    candidates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Stored keys enter the same contest as the offered rows and always win it.
+
+    Usually few keys are contested. Their hashes are then found first, from a shuffle of eight
+    bytes per row, and all other rows go in without being shuffled or sorted.
+    """
     sides = [
         stored.select(*key, F.lit(False).alias("_offered")),
         candidates.withColumn("_offered", F.lit(True)),
     ]
-    rank = ["_offered", *(name for name in order if name not in key)]
-    winners = least_per_group(stack(sides).where(~any_null(key)), key, rank).where("_offered")
-    return candidates.where(any_null(key)).unionByName(winners.drop("_offered"))
+    keyless, contenders = candidates.where(any_null(key)), stack(sides).where(~any_null(key))
+    rank = [name for name in order if name not in key]
+    if not rank:
+        new = contenders.groupBy(*key).agg(F.bool_and("_offered").alias("_offered"))
+        return stack([keyless, new.where("_offered").drop("_offered")])
+
+    hashed = contenders.withColumn("_hash", F.xxhash64(*key))
+    repeats = hashed.groupBy("_hash").agg(((F.count("*") > 1) & F.bool_or("_offered")).alias("_on"))
+    contested = Dimension.computed(repeats.where("_on").select("_hash"), ["_hash"])
+    unopposed = []
+    if contested.is_small:
+        unopposed, contenders = [contested.join(hashed, "left_anti")], contested.join(hashed)
+    winners = stack([least_per_group(contenders, key, ["_offered", *rank]), *unopposed])
+    return stack([keyless, winners.where("_offered").select(candidates.columns)])
 
 
 def _admit_under_several_keys(

@@ -60,6 +60,11 @@ class Dimension:
         """Measure ``rows`` that come straight from a table and need no copy."""
         return cls(rows, tuple(keys), rows.agg(total_bytes(rows)).first()[0])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether joins broadcast this table."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def where(self, condition: Column) -> Dimension:
         return replace(self, rows=self.rows.where(condition))
 
@@ -75,7 +80,7 @@ class Dimension:
 
         Salting reads ``facts`` twice; if they are ``costly`` to compute, it writes them first.
         """
-        if self.n_bytes <= broadcast_limit(facts.sparkSession):
+        if self.is_small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
         return self._salted_join(materialise(facts, "facts") if costly else facts, how)
 

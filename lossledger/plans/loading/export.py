@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.grouping import greatest_per_group, stack
 from lossledger.plans.loading.tasks import ALL_TASKS, Task
+from lossledger.schema import SNAPSHOT_ROWS
 from lossledger.scratch import new_folder
 from lossledger.sources.csv_writer import read_csv_folders, write_csv_folders
-from lossledger.sources.delivery import Delivery
-from lossledger.sources.tables import waiting_snapshots
+from lossledger.sources.delivery import Delivery, Source, receive
+from lossledger.sources.tables import read_rules, read_table
 
 # A folder gets one CSV file for every so many lines of its source file.
 LINES_PER_PART = 250_000
@@ -52,7 +53,13 @@ def export_and_count(delivery: Delivery, tasks: Sequence[Task], output: str) ->
     return stack(listings).select("folder", "table_name", "source_file", "n_rows")
 
 
-def export_snapshot_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load without a store, into CSV folders named after each file's metadata."""
-    delivery = waiting_snapshots(spark, data_dir)
+def export_snapshot_folders(
+    spark: SparkSession, data_dir: str, source: Source | None = None
+) -> DataFrame:
+    """Run the load without a store, into CSV folders named after each file's metadata.
+
+    Exports the waiting snapshot rows, or the CSV files ``source``.
+    """
+    source = read_table(spark, data_dir, SNAPSHOT_ROWS) if source is None else source
+    delivery = receive(spark, source, read_rules(spark, data_dir))
     return export_and_count(delivery, ALL_TASKS, new_folder(spark, "export"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.functions.descriptions import loss_numbers
-from lossledger.operators.grouping import count_side_by_side, stack
+from lossledger.operators.bitsets import pack
+from lossledger.operators.grouping import stack
 from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
 from lossledger.plans.loading.tasks import summary_rows
-from lossledger.schema import LOSS_ITEM, PROOFS, SNAPSHOT_ROWS, STORE_TABLES, SUMMARY
+from lossledger.schema import LIST, LOSS_ITEM, PROOFS, SNAPSHOT_ROWS, STORE_TABLES, SUMMARY
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.tables import read_table, waiting_snapshots
 
@@ -18,29 +19,52 @@ from lossledger.sources.tables import read_table, waiting_snapshots
 def count_load(
     delivery: Delivery, summary: DataFrame, proofs: DataFrame, losses: DataFrame
 ) -> DataFrame:
-    """Per store table: its rows now, and those that a load file by file would offer and insert."""
+    """Per store table: its rows now, and those that a load file by file would offer and insert.
+
+    Snapshots repeat each other, so descriptions are parsed once per distinct text, and the files
+    that cite a link are counted as bits.
+    """
 
     def plain_append(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        counts = count_side_by_side([], n_stored=stored, n_offered=offered)
-        return counts.withColumn("n_inserted", F.col("n_offered"))
+        sides = [stored.select(F.lit(1).alias("stored")), offered.toDF("offered")]
+        n_offered = F.zeroifnull(F.sum("offered"))
+        return stack(sides).agg(
+            F.count("stored").alias("n_stored"),
+            n_offered.alias("n_offered"),
+            n_offered.alias("n_inserted"),
+        )
 
-    accepted = delivery.stamp(delivery.rows, [])
-    items = accepted.select(F.explode(loss_numbers(F.col("loss_item"))))
-    cited = accepted.select("file_path", F.trim("loss_proof").alias("proof"))
-    links = count_side_by_side(["proof"], n_ids=proofs, n_files=cited.distinct())
+    descriptions = delivery.stamp(delivery.rows, []).groupBy("loss_item").count()
+    n_items = F.col("count") * F.size(loss_numbers(F.col("loss_item")))
     tables = {
-        SUMMARY.name: plain_append(summary, summary_rows(delivery, [])),
-        PROOFS.name: links.agg(
-            F.zeroifnull(F.sum("n_ids")).alias("n_stored"),
-            F.zeroifnull(F.sum("n_files")).alias("n_offered"),
-            F.count_if(F.isnotnull("proof") & (F.col("n_ids") == 0)).alias("n_inserted"),
-        ),
-        LOSS_ITEM.name: plain_append(losses, items),
+        SUMMARY.name: plain_append(summary, summary_rows(delivery, []).select(F.lit(1))),
+        PROOFS.name: _count_proofs(delivery, proofs),
+        LOSS_ITEM.name: plain_append(losses, descriptions.select(n_items)),
     }
     named = (counts.select(F.lit(name).alias("table_name"), "*") for name, counts in tables.items())
     return stack(named).withColumn("n_ignored", F.col("n_offered") - F.col("n_inserted"))
 
 
+def _count_proofs(delivery: Delivery, proofs: DataFrame) -> DataFrame:
+    """Each file offers its distinct links, null included; only unknown links would go in."""
+    files = delivery.files.rows
+    by_list = files.sortWithinPartitions(*(c for c in (*LIST, "file_path") if c in files.columns))
+    numbered = delivery.only(by_list.withColumn("file_no", F.monotonically_increasing_id()))
+    cited = numbered.stamp(delivery.rows, ["file_no"]).withColumn("proof", F.trim("loss_proof"))
+    sides = [
+        proofs.select("proof", F.lit(1).alias("stored")),
+        pack(cited, ["proof"], "file_no").select("proof", F.bit_count("bits").alias("n_files")),
+    ]
+    links = stack(sides).groupBy("proof").agg(
+        F.count("stored").alias("n_ids"), F.sum("n_files").alias("n_files")
+    )
+    return links.agg(
+        F.zeroifnull(F.sum("n_ids")).alias("n_stored"),
+        F.zeroifnull(F.sum("n_files")).alias("n_offered"),
+        F.count_if(F.isnotnull("proof") & (F.col("n_ids") == 0)).alias("n_inserted"),
+    )
+
+
 def cited_proofs(proofs: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored proofs that ``rows`` cite; ``needs_trim`` if they are only ever cited padded."""
     link = F.trim("loss_proof")

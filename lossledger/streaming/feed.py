@@ -97,9 +97,11 @@ class RunningTable:
     ) -> StreamingQuery:
         """Start a stream that folds in the ``contribution`` of each batch."""
         store.create_tables([self.spec])
-        return apply_once(
-            feed, store, self.spec.name, lambda batch: self.fold_in(store, contribution(batch)), columns
-        )
+
+        def fold_batch(batch: DataFrame) -> None:
+            self.fold_in(store, contribution(batch))
+
+        return apply_once(feed, store, self.spec.name, fold_batch, columns)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         aggregates = [column.alias(name) for name, column in self.combine().items()]

@@ -13,7 +13,7 @@ from lossledger.functions.headings import counters
 from lossledger.functions.text import is_blank
 from lossledger.operators.joins import Dimension
 from lossledger.operators.metadata import Rule, resolve_names
-from lossledger.plans.loading.tasks import item_rows
+from lossledger.plans.intake.parsing import explode_items, trim_cells
 from lossledger.schema import (
     CATEGORY,
     COUNTERS,
@@ -35,7 +35,12 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
 
 _WINDOW_COUNTS = ("n_rows", "n_refused", "n_late", "n_without_proof")
-_RECENCY = {"as_of": "string", "arrived_at": "timestamp", "file_path": "string", "line_no": "bigint"}
+_RECENCY = {
+    "as_of": "string",
+    "arrived_at": "timestamp",
+    "file_path": "string",
+    "line_no": "bigint",
+}
 
 
 def _first_arrival() -> dict[str, Column]:
@@ -79,20 +84,31 @@ def _date_text(number: Column) -> Column:
 NEW_PROOFS = RunningTable(
     TableSpec(
         "new_proofs",
-        {"proof": "string", "first_arrived_at": "timestamp", "first_file": "string", "n_rows": "bigint"},
+        {
+            "proof": "string",
+            "first_arrived_at": "timestamp",
+            "first_file": "string",
+            "n_rows": "bigint",
+        },
     ),
     ("proof",),
     _first_arrival,
 )
 LATEST_SUMMARY = RunningTable(
-    TableSpec("latest_summary", {**text_columns(*CATEGORY), **_RECENCY, **dict.fromkeys(COUNTERS, "int")}),
+    TableSpec(
+        "latest_summary", {**text_columns(*CATEGORY), **_RECENCY, **dict.fromkeys(COUNTERS, "int")}
+    ),
     CATEGORY,
     _most_recent,
 )
 ARRIVAL_WINDOWS = RunningTable(
     TableSpec(
         "arrival_windows",
-        {"window_start": "timestamp", "conflict": "string", **dict.fromkeys(_WINDOW_COUNTS, "bigint")},
+        {
+            "window_start": "timestamp",
+            "conflict": "string",
+            **dict.fromkeys(_WINDOW_COUNTS, "bigint"),
+        },
     ),
     ("window_start", "conflict"),
     lambda: {name: F.sum(name) for name in _WINDOW_COUNTS},
@@ -136,9 +152,8 @@ def start_latest_summary(feed: Feed, store: Store, rules: Sequence[Rule]) -> Str
     """
 
     def last_headings(batch: DataFrame) -> DataFrame:
-        headings = batch.groupBy(
-            "file_path", "arrived_at", F.trim("category_name").alias("category_name"), "category_summary"
-        ).agg(F.max("line_no").alias("line_no"))
+        keys = ["file_path", "arrived_at", "category_name", "category_summary"]
+        headings = trim_cells(batch.groupBy(*keys).agg(F.max("line_no").alias("line_no")))
         delivery = receive(store.spark, materialise(headings, "headings"), rules, required=())
         stamped = delivery.stamp(delivery.rows, SNAPSHOT)
         return stamped.select(*CATEGORY, *_RECENCY, *counters(F.col("category_summary")))
@@ -174,20 +189,27 @@ def start_arrival_windows(feed: Feed, store: Store, rules: Sequence[Rule]) -> St
 
 
 def start_record_tracker(feed: Feed, store: Store, rules: Sequence[Rule]) -> StreamingQuery:
-    """Keep ``tracked_records``: each record's first and last listing, and whether it was revised."""
+    """Keep ``tracked_records``: each record's first and last listing, and if it was revised.
+
+    A line recurs in nearly every snapshot of its list, so equal lines are merged before they are
+    parsed. With dates as numbers that is a hash aggregation.
+    """
 
     def sightings(batch: DataFrame) -> DataFrame:
-        items = item_rows(receive(store.spark, batch, rules, required=()))
-        # With dates as numbers this is a hash aggregation, and it removes nearly all rows.
+        dated = receive(store.spark, batch, rules, required=()).stamp(batch, SNAPSHOT)
         date = _date_number(F.col("as_of"))
-        return items.groupBy(*RECORD, F.col("loss_type").alias("first_loss_type")).agg(
+        lines = dated.groupBy(*LIST, *TYPE, "loss_item").agg(
             _date_text(F.min(date)).alias("first_as_of"),
             _date_text(F.max(date)).alias("last_as_of"),
             F.count("*").alias("n_sightings"),
-        ).withColumns({"last_loss_type": F.col("first_loss_type"), "revised": F.lit(False)})
+        )
+        fate = F.col("loss_type")
+        items = explode_items(trim_cells(lines)).withColumns(
+            {"first_loss_type": fate, "last_loss_type": fate, "revised": F.lit(False)}
+        )
+        return items.drop("loss_type")
 
-    columns = ["file_path", *TYPE, "loss_item", "loss_proof"]
-    return TRACKED_RECORDS.follow(feed, store, columns, sightings)
+    return TRACKED_RECORDS.follow(feed, store, ["file_path", *TYPE, "loss_item"], sightings)
 
 
 def stream_new_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,31 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(tuples(frame))
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def folder_rows(folder: Path) -> Counter:
+    """The data rows of a headed CSV folder, as a multiset of tuples of text."""
+    rows = Counter()
+    for part in folder.glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as text:
+            reader = csv.reader(text, doublequote=False, escapechar="\\")
+            rows.update(map(tuple, list(reader)[1:]))
+    return rows
+
+
+def components_by_hand(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Each node with the smallest node that it is connected to."""
+    members: dict[int, set[int]] = {}
+    for a, b in pairs:
+        merged = members.get(a, {a}) | members.get(b, {b})
+        members.update(dict.fromkeys(merged, merged))
+    return {node: min(component) for node, component in members.items()}
+
+
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:

@@ -99,7 +99,8 @@ FILE_NAMES = [
 
 def arrow_table(spec: TableSpec, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in spec.columns.items()])
-    return pa.Table.from_pylist([dict(zip(spec.columns, row, strict=True)) for row in rows], schema)
+    named = [dict(zip(spec.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, layout: TableSpec | str, rows: Iterable[tuple]) -> DataFrame:
@@ -117,6 +118,20 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_inbox(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write CSV files, given as their lines by name."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(folder)
+
+
+def snapshot_file(*entries: tuple[str, str | None]) -> list[str]:
+    """The lines of a snapshot with one heading and type, and these (description, link) entries."""
+    heading = ("1", "Guns", f"Guns ({len(entries)}, of which destroyed: 1)", "XG-12", "3")
+    return [",".join(CELLS), *(csv_line([*heading, *entry]) for entry in entries)]
+
+
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     proofs = [*LINKS[:35], None, None, LINKS[0]]
@@ -126,7 +141,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "snapshot_rows": _snapshot_rows(chance),
         "inbox_lines": _inbox_lines(chance),
         "stored_proofs": [(2**33 - 3 * at, proof) for at, proof in enumerate(proofs)] + uncited,
-        "stored_losses": _stored_losses(chance),
+        "stored_losses": drifting_losses(chance, STORED_DATES),
         "stored_summary": _stored_summary(chance),
     }
 
@@ -196,19 +211,20 @@ def _inbox_lines(chance: random.Random) -> list[tuple]:
     ]
 
 
-def _stored_losses(chance: random.Random) -> list[tuple]:
+def drifting_losses(chance: random.Random, all_dates: list[str]) -> list[tuple]:
     """Lists that drift: entries are added, revised, withdrawn and moved, and types renamed."""
     pick = chance.choice
     ids = [None, 2**33, 2**33, 5, *(2**33 - 3 * place for place in range(45))]
     numbers = [1, 1, 2, 2, 3, 4, 5, 10, 0, -5, 65535, 65536, 70000, MAX_INT, -MAX_INT - 1]
 
     def entry() -> list:
-        return [pick(CATEGORIES[::2] + [None]), pick(TYPES), pick(numbers), pick(FATE_TEXTS), pick(ids)]
+        category = pick([*CATEGORIES[::2], None])
+        return [category, pick(TYPES), pick(numbers), pick(FATE_TEXTS), pick(ids)]
 
     rows = []
     for conflict, party in LISTS:
         entries = [entry() for _ in range(25)]
-        dates = [date for date in STORED_DATES if date != "latest" or not conflict]
+        dates = [date for date in all_dates if date != "latest" or not conflict]
         for as_of in sorted(chance.sample(dates, k=len(dates) - 4)):
             entries[chance.randrange(len(entries))] = entry()
             for field in (1, 3, 3, 4):

@@ -1,33 +1,53 @@
 """Every named query against its DuckDB SQL: on sample tables, on odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lossledger.catalog import equivalent_sql, named_queries
-from tests.comparing import assert_matches_sql, settings, tuples
+from tests.comparing import assert_matches_sql, tuples
 
 QUERIES = named_queries()
 SQL = equivalent_sql()
-WITH_SQL = [name for name in QUERIES if name in SQL]
-WITHOUT_SQL = [name for name in QUERIES if name not in SQL]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_without_broadcasts(spark, odd_dir, without_broadcasts, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_and_models_accept_empty_tables(spark, empty_dir, name):
-    expected = [("all", None, None, 0)] if name == "approx_distinct_proofs" else []
-    assert tuples(QUERIES[name](spark, empty_dir)) == expected
+CASES = [
+    (name, tables)
+    for tables in ("sample", "odd", "empty")
+    for name in QUERIES
+    if name in SQL or tables == "empty"
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected cases, run a few at a time, since one alone leaves most cores idle.
+
+    Odd rows also meet an odd session, without broadcasts and in a far-off time zone.
+    """
+    odd_session = spark.newSession()
+    odd_session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    odd_session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    inputs = {
+        "sample": (spark, sample_dir),
+        "odd": (odd_session, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(name, tables):
+        session, data_dir = inputs[tables]
+        result = QUERIES[name](session, data_dir)
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], data_dir)
+        else:
+            expected = [("all", None, None, 0)] if name == "approx_distinct_proofs" else []
+            assert tuples(result) == expected
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_gives_what_its_sql_states(comparisons, name, tables):
+    comparisons[name, tables].result()
