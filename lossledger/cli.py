@@ -14,21 +14,28 @@ from lossledger.catalog import named_queries
 from lossledger.config import read_job, read_settings, read_tables
 from lossledger.operators.columns import MissingColumnsError
 from lossledger.plans.history.intervals import compact_history
-from lossledger.plans.loading.load import run_load
+from lossledger.plans.loading.load import load_delivery
 from lossledger.plans.loading.preview import count_load
 from lossledger.plans.loading.reloads import load_missing, replace_snapshots
-from lossledger.plans.loading.tasks import LoadJob
+from lossledger.plans.loading.tasks import LoadJob, Task
 from lossledger.plans.maintenance.duplicates import remove_repeats
 from lossledger.plans.maintenance.integrity import count_violations
-from lossledger.plans.maintenance.layouts import write_star_schema
+from lossledger.plans.maintenance.layouts import compact_files, write_star_schema
 from lossledger.plans.maintenance.proofs import mend_proof_ids, merge_spellings, purge_proofs
-from lossledger.schema import STORE_TABLES, ConfigurationError, TableSpec
+from lossledger.schema import PROOFS, STORE_TABLES, ConfigurationError, TableSpec
 from lossledger.scratch import scratch_scope
 from lossledger.session import build_session
 from lossledger.sources.delivery import RefusedFileError, receive
 from lossledger.sources.store import Store, read_parquet
+from lossledger.sources.tables import adopt_tables, read_table
 from lossledger.streaming.feed import Feed
 from lossledger.streaming.load import start_load
+from lossledger.streaming.monitors import (
+    start_arrival_windows,
+    start_latest_summary,
+    start_new_proofs,
+    start_record_tracker,
+)
 
 RELOADS = {"missing": load_missing, "replace": replace_snapshots}
 MAINTENANCE = {
@@ -37,8 +44,14 @@ MAINTENANCE = {
     "merge-spellings": merge_spellings,
     "purge-proofs": purge_proofs,
     "compact-history": compact_history,
+    "compact-files": compact_files,
     "star-schema": write_star_schema,
 }
+RULE_MONITORS = {
+    "latest-summary": start_latest_summary,
+    "arrival-windows": start_arrival_windows,
+    "record-tracker": start_record_tracker,
+}
 
 EXIT_VIOLATIONS = 1
 EXIT_BAD_INPUT = 2
@@ -56,39 +69,58 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _init(options: argparse.Namespace) -> None:
-    Store(_session(options), options.store).create_tables(_tables(options))
+    store = Store(_session(options), options.store)
+    if options.adopt:
+        adopt_tables(store, options.adopt, _tables(options))
+    else:
+        store.create_tables(_tables(options))
 
 
 def _load(options: argparse.Namespace) -> None:
     job = _job(options)
-    if options.mode != "append" and (options.output or not options.store):
-        raise ConfigurationError(f"--mode {options.mode} needs --store and takes no --output")
+    if options.mode != "append" and (options.output or options.dry_run or not options.store):
+        raise ConfigurationError(f"--mode {options.mode} needs --store, not --output or --dry-run")
     spark = _session(options)
     store = Store(spark, options.store) if options.store else None
     strict = {"strict_headers": options.strict, "strict_names": options.strict}
     with scratch_scope(spark):
+        delivery = receive(spark, options.source, job.rules, job.required_cells, **strict)
         if options.dry_run or not (store or options.output):
-            delivery = receive(spark, options.source, job.rules, **strict)
-            _show(count_load(delivery, *(_stored(spark, store, spec) for spec in STORE_TABLES)))
-            refused = delivery.refused
+            stored = {task.table: _stored(spark, store, task) for task in job.tasks}
+            _show(count_load(delivery, stored, job.tasks))
         elif options.mode == "append":
-            refused = run_load(
-                spark, options.source, job, store, options.output, named_folders=True, **strict
-            ).refused
+            load_delivery(delivery, job, store, options.output, named_folders=True)
         else:
-            delivery = receive(spark, options.source, job.rules, **strict)
             store.create_tables(job.tables)
-            _show(RELOADS[options.mode](delivery, store))
-            refused = delivery.refused
-        if not refused.isEmpty():
-            _show(refused)
+            _show(RELOADS[options.mode](delivery, store, job.tasks))
+        if not delivery.refused.isEmpty():
+            _show(delivery.refused)
 
 
 def _stream(options: argparse.Namespace) -> None:
-    rules = _job(options).rules
-    store = Store(_session(options), options.store)
-    store.create_tables(_tables(options))
-    start_load(Feed(options.feed, options.interval), store, rules).awaitTermination()
+    job, feed = _job(options), Feed(options.feed, options.interval)
+    start_load(feed, Store(_session(options), options.store), job).awaitTermination()
+
+
+def _monitor(options: argparse.Namespace) -> None:
+    feed, store = Feed(options.feed, options.interval), Store(_session(options), options.store)
+    if options.name in RULE_MONITORS and options.job:
+        stream = RULE_MONITORS[options.name](feed, store, read_job(options.job).rules)
+    elif options.name == "new-proofs" and options.known:
+        stream = start_new_proofs(feed, store, read_table(store.spark, options.known, PROOFS))
+    else:
+        raise ConfigurationError("new-proofs needs --known, and the other monitors need --job")
+    stream.awaitTermination()
+
+
+def _status(options: argparse.Namespace) -> None:
+    store = _existing_store(options)
+    print("version", store.version, sep="\t")
+    for table in store.tables:
+        rows = store.read(table)
+        print("table", table, f"{rows.count()} rows", f"{len(rows.inputFiles())} files", sep="\t")
+    for folder in store.superseded():
+        print("superseded", folder, sep="\t")
 
 
 def _check(options: argparse.Namespace) -> int:
@@ -144,9 +176,12 @@ def _existing_store(options: argparse.Namespace) -> Store:
     return store
 
 
-def _stored(spark: SparkSession, store: Store | None, spec: TableSpec) -> DataFrame:
-    has_table = store is not None and spec.name in store.tables
-    return store.read(spec.name) if has_table else read_parquet(spark, spec, [])
+def _stored(spark: SparkSession, store: Store | None, task: Task) -> DataFrame:
+    """The task's table, or an empty one if there is none yet."""
+    if store is not None and task.table in store.tables:
+        return store.read(task.table)
+    (usual,) = (spec for spec in STORE_TABLES if spec.name == task.kind)
+    return read_parquet(spark, usual, [])
 
 
 def _show(rows: DataFrame) -> None:
@@ -162,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
     init = commands.add_parser("init", help="create the tables that a store lacks")
     init.set_defaults(run=_init)
+    init.add_argument("--adopt", help="data folder whose stored tables the new ones start from")
 
     load = commands.add_parser("load", help="load CSV snapshots into a store, CSV folders or both")
     load.set_defaults(run=_load)
@@ -179,8 +215,15 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="load Parquet files of snapshot rows as they come")
     stream.set_defaults(run=_stream)
-    stream.add_argument("feed", help="folder or glob in which the files appear")
-    stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when done")
+
+    monitor = commands.add_parser("monitor", help="keep a table about the feed up to date")
+    monitor.set_defaults(run=_monitor)
+    monitor.add_argument("name", choices=["new-proofs", *RULE_MONITORS])
+    monitor.add_argument("--job", help="YAML file whose name rules to use")
+    monitor.add_argument("--known", help="store or data folder whose proofs are not new")
+
+    status = commands.add_parser("status", help="show a store's tables and superseded folders")
+    status.set_defaults(run=_status)
 
     check = commands.add_parser("check", help="count the rows that break declared constraints")
     check.set_defaults(run=_check)
@@ -197,7 +240,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
 
-    for command in (init, stream, check, maintain):
+    for command in (stream, monitor):
+        command.add_argument("feed", help="folder or glob in which the files appear")
+        command.add_argument("--interval", help="such as '5 minutes'; without it, stop when done")
+    for command in (init, stream, monitor, status, check, maintain):
         command.add_argument("--store", required=True, help="folder of the store")
     for command in (init, load, stream, check):
         command.add_argument("--schema", help="YAML file of table layouts and constraints")

@@ -1,4 +1,4 @@
-"""Read load jobs, table layouts and Spark settings from YAML; ``config/`` has an example of each."""
+"""Read load jobs, table layouts and Spark settings from YAML files like those in ``config/``."""
 
 from __future__ import annotations
 
@@ -100,11 +100,12 @@ def _table(name: str, layout: Mapping[str, Any], indexed: list[str]) -> TableSpe
     if len(auto_ids) + bool(key) > 1:
         raise ConfigurationError(f"table {name} has more than one primary key")
     types = {column: options["type"].lower() for column, options in columns.items()}
+    unique = [[column] for column in flagged("unique")] + layout.get("unique", [])
     return TableSpec(
         name,
         {column: SQL_TYPES.get(kind, kind) for column, kind in types.items()},
         not_null=flagged("not_null"),
-        unique=(*((column,) for column in flagged("unique")), *map(tuple, layout.get("unique", ()))),
+        unique=tuple(map(tuple, unique)),
         primary_key=auto_ids or ((key,) if isinstance(key, str) else tuple(key)),
         auto_id=auto_ids[0] if auto_ids else None,
         foreign_keys=tuple(

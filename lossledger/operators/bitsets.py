@@ -42,21 +42,28 @@ def look_up_number(rows: DataFrame, number: str, words: DataFrame) -> DataFrame:
     return paired.withColumn("found", found).drop("base", "bits")
 
 
-def stretches(words: DataFrame) -> DataFrame:
+def flips(bits: Column) -> Column:
+    """A word with the bits at which a run of ``bits`` starts, and those right after one ends."""
+    return bits.bitwiseXOR(F.shiftleft(bits, 1))
+
+
+def stretches(words: DataFrame, cuts: Column | None = None) -> DataFrame:
     """Replace each word by its runs of consecutive numbers, from ``first`` to ``last``.
 
     A run that spans words comes in several stretches, each starting where the one before ends.
+    Runs are cut further if ``cuts`` gives a word with more bits than the word's own :func:`flips`.
     """
     bits, place = F.col("bits"), F.col("place")
-    starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    onward = F.call_function("shiftright", bits, place)
-    length = F.bit_count(onward.bitwiseXOR(onward + 1)) - 1
+    later_cuts = F.call_function("shiftright", F.col("cuts"), place + 1)
+    # Subtracting 1 flips all bits up to the lowest set one, which is the next cut.
+    length = F.bit_count(later_cuts.bitwiseXOR(later_cuts - 1))
     first = F.col("base") + place
     return (
-        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(F.bit_get(starts, place) == 1)
+        words.withColumn("cuts", flips(bits) if cuts is None else cuts)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.bit_get(bits.bitwiseAND(F.col("cuts")), place) == 1)
         .withColumns({"first": first, "last": first + length - 1})
-        .drop("base", "bits", "place")
+        .drop("base", "bits", "cuts", "place")
     )
 
 

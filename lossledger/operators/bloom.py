@@ -27,7 +27,7 @@ class BloomFilter:
 
     @classmethod
     def build(cls, rows: DataFrame, column: str, path: str) -> BloomFilter:
-        """Digest the non-null values of ``column`` and save the result in the new folder ``path``."""
+        """Digest the non-null values of ``column`` into the new folder ``path``."""
         n_blocks = max(1, math.ceil(rows.count() / VALUES_PER_BLOCK))
         words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(WORDS)]
         blocks = _hashed(rows.dropna(subset=column), column, n_blocks).groupBy("block").agg(*words)
@@ -41,7 +41,7 @@ class BloomFilter:
         return cls(blocks, some_block.n_blocks if some_block else 1)
 
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """The distinct non-null values of ``column``; ``maybe_known`` is false only for new ones."""
+        """The distinct non-null values of ``column``; those not ``maybe_known`` are new."""
         values = _hashed(rows.select(column).dropna().distinct(), column, self.n_blocks)
         bits_set = (F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(WORDS))
         maybe_known = F.coalesce(reduce(operator.and_, bits_set), F.lit(False))

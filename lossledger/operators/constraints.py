@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.grouping import least_per_group, stack
-from lossledger.operators.joins import Dimension, lookup
+from lossledger.operators.grouping import distinct_keys, least_per_group, stack
+from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
 from lossledger.schema import ForeignKey, TableSpec
 from lossledger.scratch import materialise, save
@@ -47,10 +47,19 @@ def broken_primary_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Rows whose non-null foreign key is absent from the ``parent`` table."""
+def missing_keys(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of a foreign key that the ``parent`` table lacks."""
     known = parent.select(F.col(key.parent_column).alias(key.column)).distinct()
-    return lookup(rows.where(F.col(key.column).isNotNull()), known, [key.column], "left_anti")
+    return rows.select(key.column).dropna().distinct().join(known, key.column, "left_anti")
+
+
+def orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+    """Rows whose non-null foreign key is absent from the ``parent`` table.
+
+    Only the distinct keys meet the parent. The missing ones are usually few enough to broadcast,
+    so the rows themselves need no shuffle, however large the parent is.
+    """
+    return lookup(rows, missing_keys(rows, key, parent), [key.column], "left_semi")
 
 
 def insertable(
@@ -68,38 +77,20 @@ def insertable(
     order = list(dict.fromkeys([*order, *offered.columns]))
     if not unique_keys:
         return candidates
-    if len(unique_keys) > 1:
-        return _admit_under_several_keys(candidates, stored, unique_keys, order)
-
-    return _admit_under_one_key(candidates, stored, unique_keys[0], order)
+    if len(unique_keys) == 1:
+        return _admit_under_one_key(candidates, stored, unique_keys[0], order)
+    return _admit_under_several_keys(candidates, stored, unique_keys, order)
 
 
 def _admit_under_one_key(
     candidates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Stored keys enter the same contest as the offered rows and always win it.
-
-    Usually few keys are contested. Their hashes are then found first, from a shuffle of eight
-    bytes per row, and all other rows go in without being shuffled or sorted.
-    """
-    sides = [
-        stored.select(*key, F.lit(False).alias("_offered")),
-        candidates.withColumn("_offered", F.lit(True)),
-    ]
-    keyless, contenders = candidates.where(any_null(key)), stack(sides).where(~any_null(key))
+    """Each side shrinks to one row per key in one shuffle, which the anti join then reuses."""
+    keyed = candidates.where(~any_null(key))
     rank = [name for name in order if name not in key]
-    if not rank:
-        new = contenders.groupBy(*key).agg(F.bool_and("_offered").alias("_offered"))
-        return stack([keyless, new.where("_offered").drop("_offered")])
-
-    hashed = contenders.withColumn("_hash", F.xxhash64(*key))
-    repeats = hashed.groupBy("_hash").agg(((F.count("*") > 1) & F.bool_or("_offered")).alias("_on"))
-    contested = Dimension.computed(repeats.where("_on").select("_hash"), ["_hash"])
-    unopposed = []
-    if contested.is_small:
-        unopposed, contenders = [contested.join(hashed, "left_anti")], contested.join(hashed)
-    winners = stack([least_per_group(contenders, key, ["_offered", *rank]), *unopposed])
-    return stack([keyless, winners.where("_offered").select(candidates.columns)])
+    firsts = least_per_group(keyed, key, rank) if rank else distinct_keys(keyed, key)
+    taken = distinct_keys(stored, key).hint("merge")
+    return stack([candidates.where(any_null(key)), firsts.join(taken, list(key), "left_anti")])
 
 
 def _admit_under_several_keys(
@@ -125,7 +116,7 @@ def _admit_under_several_keys(
         for key in keys:
             turns = waiting.rows.groupBy(*key).agg(F.min("_turn").alias("_first"))
             leads = any_null(key) | (F.col("_turn") == F.col("_first"))
-            winners = Dimension.computed(turns, key).join(winners).where(leads).drop("_first")
+            winners = lookup(winners, turns, key).where(leads).drop("_first")
         winners = materialise(winners, "admitted")
         admitted = admitted.unionByName(winners.drop("_turn"))
         waiting = save(unblocked(waiting.rows, winners), "waiting")

@@ -1,18 +1,19 @@
 """Chains and connected components, in a number of passes that grows with the log of their size.
 
-Every pass ends in a written table, so plans stay short and a lost executor repeats one pass at most.
+Every pass ends in a written table, so plans stay short and a lost executor costs one at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.joins import Dimension, lookup, total_bytes
+from lossledger.operators.joins import Dimension, lookup
 from lossledger.scratch import materialise, save
 
 # The most edges that one task contracts in memory at a time.
@@ -32,17 +33,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
         F.lit(True).alias("moving"),
     )
     while True:
-        state = save(pointers, "chains", size=total_bytes(pointers), moving=F.count_if("moving"))
-        if not state.measures["moving"]:
+        state = Dimension.computed(pointers, ["node"], "chains", n_moving=F.count_if("moving"))
+        if not state.measures["n_moving"]:
             return state.rows.drop("moving")
         onward = state.rows.toDF("last", "beyond", "more_steps", "still_moving")
-        jumps = Dimension(onward, ("last",), state.measures["size"])
-        pointers = jumps.join(state.rows, "left").select(
+        jumps = replace(state, rows=onward, keys=("last",))
+        moved = jumps.join(state.rows.where("moving"), "left").select(
             "node",
             F.coalesce("beyond", "last").alias("last"),
             (F.col("n_steps") + F.zeroifnull("more_steps")).alias("n_steps"),
             F.coalesce("still_moving", F.lit(False)).alias("moving"),
         )
+        pointers = moved.unionByName(state.rows.where(~F.col("moving")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,14 @@
-"""Joins in which nulls equal each other and hot keys do not land on one task."""
+"""Lookups from a large table of *facts* into a smaller one, with nulls equal and hot keys spread.
+
+The smaller table is measured first, and its size decides the plan:
+
+1. Within :func:`broadcast_limit` it is broadcast, and the facts are never shuffled.
+2. If it is larger but the facts are few, as when one file meets years of stored proofs, a scan
+   cuts it down to the keys that the facts cite, and what remains is measured again.
+3. Otherwise both sides are shuffled, and the keys that are frequent among the facts are salted.
+
+Adaptive execution would also discover a small side, but only after it has shuffled the facts.
+"""
 
 from __future__ import annotations
 
@@ -15,14 +25,20 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from lossledger.scratch import materialise, save
 
-# How many of the most frequent keys are salted. Every other key holds under 0.1% of the rows.
-SALTED_KEYS = 1000
-
 # Spark holds its broadcast threshold against compressed file sizes. Sizes here are uncompressed,
 # so they may be this many times larger, up to a fixed ceiling.
 COMPRESSION_ALLOWANCE = 4
 MAX_BROADCAST_BYTES = 2**30
 
+# Key frequencies are estimated from this share of the facts. They only choose the plan; every
+# plan joins all rows.
+PROBED_SHARE = 0.01
+
+# A key is salted if it would fill this much of an average task and is among the most frequent.
+# Any key beyond those holds under 0.1% of the rows.
+HOT_TASK_SHARE = 0.25
+MAX_SALTED_KEYS = 1000
+
 _FIELD_BYTES = 8
 _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -38,27 +54,32 @@ def join_on(
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table with few rows per key and a measured size, for looking up from a far larger one.
+    """A table with few rows per key, which holds at most ``n_rows`` rows and ``n_bytes`` bytes.
 
-    Within :func:`broadcast_limit` it is broadcast, and the large side is never shuffled. Beyond
-    that both sides are shuffled, with the large side's most frequent keys salted.
+    A table that had to be computed lies at ``path``, and has the ``measures`` taken on the way.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
+    n_rows: int
     n_bytes: int
     measures: Mapping[str, Any] = field(default_factory=dict)
+    path: str | None = None
 
     @classmethod
-    def computed(cls, rows: DataFrame, keys: Sequence[str], **measures: Column) -> Dimension:
+    def computed(
+        cls, rows: DataFrame, keys: Sequence[str], label: str = "dimension", **measures: Column
+    ) -> Dimension:
         """Write ``rows`` once, taking their size and any aggregate ``measures`` on the way."""
-        written = save(rows, "dimension", n_bytes=total_bytes(rows), **measures)
-        return cls(written.rows, tuple(keys), written.measures["n_bytes"], written.measures)
+        written = save(rows, label, n_bytes=total_bytes(rows), **measures)
+        taken = written.measures
+        return cls(written.rows, tuple(keys), written.n_rows, taken["n_bytes"], taken, written.path)
 
     @classmethod
     def stored(cls, rows: DataFrame, keys: Sequence[str]) -> Dimension:
         """Measure ``rows`` that come straight from a table and need no copy."""
-        return cls(rows, tuple(keys), rows.agg(total_bytes(rows)).first()[0])
+        n_rows, n_bytes = rows.agg(F.count("*"), total_bytes(rows)).first()
+        return cls(rows, tuple(keys), n_rows, n_bytes)
 
     @property
     def is_small(self) -> bool:
@@ -75,40 +96,68 @@ class Dimension:
         """Keep the keys and ``columns``."""
         return replace(self, rows=self.rows.select(*self.keys, *columns))
 
+    def least(self, column: str) -> Dimension:
+        """Keep one row per key, with the least value of ``column``."""
+        return replace(self, rows=self.rows.groupBy(*self.keys).agg(F.min(column).alias(column)))
+
     def join(self, facts: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``facts``, on the left, to this table. Null keys equal each other.
 
-        Salting reads ``facts`` twice; if they are ``costly`` to compute, it writes them first.
+        Only a broadcast reads ``facts`` just once; otherwise they are written first if they are
+        ``costly`` to compute.
         """
         if self.is_small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(materialise(facts, "facts") if costly else facts, how)
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        """Spread each frequent key over all tasks, and repeat its rows here to meet them there.
+        if costly:
+            facts = materialise(facts, "facts")
+        n_facts, hot_hashes = self._probe(facts)
+        if n_facts * self.n_bytes < self.n_rows * broadcast_limit(facts.sparkSession):
+            cited = self._cited_by(facts)
+            if cited.is_small:
+                return cited.join(facts, how)
+        return self._shuffled_join(facts, how, hot_hashes)
+
+    def _probe(self, facts: DataFrame) -> tuple[float, list[int]]:
+        """Estimate how many ``facts`` there are, and the hashes of their hot keys."""
+        hashes = facts.select(self._key_hash(facts).alias("hash")).sample(PROBED_SHARE, seed=1)
+        ranked = hashes.rollup("hash").count().orderBy(F.desc("count"))
+        counts = dict(ranked.take(MAX_SALTED_KEYS + 1))
+        n_probed = counts.pop(None, 0)
+        threshold = max(1, HOT_TASK_SHARE * n_probed / shuffle_partitions(facts.sparkSession))
+        return n_probed / PROBED_SHARE, [key for key, count in counts.items() if count > threshold]
+
+    def _cited_by(self, facts: DataFrame) -> Dimension:
+        """The rows whose keys occur in ``facts``, or all if those keys cannot be broadcast."""
+        wanted = Dimension.computed(facts.select(*self.keys).distinct(), self.keys)
+        if not wanted.is_small:
+            return self
+        return Dimension.computed(wanted.join(self.rows, "left_semi"), self.keys)
+
+    def _shuffled_join(self, facts: DataFrame, how: str, hot_hashes: Sequence[int]) -> DataFrame:
+        """Spread each hot key over all tasks, and repeat its rows here to meet them there.
 
         The salt is the number of the input partition. That splits even identical rows, and a
         retried task gives its rows the same salt again.
         """
         n_tasks = shuffle_partitions(facts.sparkSession)
-        key_types = dict(facts.dtypes)
-        key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in self.keys))
-        counts = facts.groupBy(key_hash.alias("key_hash")).count()
-        frequent = [f"{row.key_hash}L" for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
-        if not frequent:
-            return join_on(facts, self.rows, self.keys, how)
-        is_hot = F.expr(f"_key_hash IN ({', '.join(frequent)})")
+        # A hash join spares sorting the facts, provided that a task's share fits in memory.
+        fits = self.n_bytes / n_tasks <= broadcast_limit(facts.sparkSession)
+        strategy = "shuffle_hash" if fits else "merge"
+        if not hot_hashes:
+            return join_on(facts, self.rows.hint(strategy), self.keys, how)
+
+        is_hot = self._key_hash(facts).isin(*hot_hashes)
         salt = F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(0)
         salts = F.sequence(F.lit(0), F.when(is_hot, n_tasks - 1).otherwise(0))
-
-        def salted(side: DataFrame, value: Column) -> DataFrame:
-            hashed = side.withColumn("_key_hash", key_hash)
-            return hashed.withColumn("_salt", value).drop("_key_hash")
-
-        # A hash join spares sorting the large side, provided that a task's share fits in memory.
-        fits = self.n_bytes / n_tasks <= broadcast_limit(facts.sparkSession)
-        repeated = salted(self.rows, F.explode(salts)).hint("shuffle_hash" if fits else "merge")
-        return join_on(salted(facts, salt), repeated, [*self.keys, "_salt"], how).drop("_salt")
+        repeated = self.rows.withColumn("_salt", F.explode(salts)).hint(strategy)
+        joined = join_on(facts.withColumn("_salt", salt), repeated, [*self.keys, "_salt"], how)
+        return joined.drop("_salt")
+
+    def _key_hash(self, facts: DataFrame) -> Column:
+        """A hash of the key that is the same on both sides, even if their types differ."""
+        types = dict(facts.dtypes)
+        return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
 
 
 def lookup(

@@ -45,9 +45,13 @@ class FragmentRule:
         if any(_END_OF_TEXT in text for pair in self.fragments.items() for text in pair):
             raise ConfigurationError(f"a rule for {self.column} holds a NUL character")
 
-    def candidates(self, name: Column) -> Column:
+    def matches(self, name: Column) -> Column:
+        """A map of the fragments that occur in ``name`` to their values."""
         table = F.map_from_arrays(_texts(self.fragments), _texts(self.fragments.values()))
-        return F.map_values(F.map_filter(table, lambda fragment, _: name.contains(fragment)))
+        return F.map_filter(table, lambda fragment, _: name.contains(fragment))
+
+    def candidates(self, name: Column) -> Column:
+        return F.map_values(self.matches(name))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from lossledger.operators.bitsets import edges, leave_to_least, look_up_number, unite
 from lossledger.operators.grouping import count_distinct
 from lossledger.operators.joins import with_group_totals
-from lossledger.plans.history.snapshots import presence, snapshot_calendar, turning_points
+from lossledger.plans.history.snapshots import (
+    by_number,
+    presence,
+    snapshot_calendar,
+    turning_points,
+)
 from lossledger.schema import LIST, LOSS_ITEM, RECORD, TYPE
 from lossledger.scratch import materialise
 from lossledger.sources.tables import read_table
@@ -86,7 +91,7 @@ def moved_evidence(losses: DataFrame) -> DataFrame:
         .where("n_starting = 1 AND n_stopping = 1 AND n_citing = 1 AND old != new")
         .select(*LIST, "snapshot_no", "proof_id", "old.*", "new")
     )
-    dated = calendar.keyed_by([*LIST, "snapshot_no"]).select("as_of").join(moves, costly=True)
+    dated = by_number(calendar, "as_of").join(moves, costly=True)
     listed = look_up_number(dated, "snapshot_no", unite(held, [*LIST, *TYPE]))
     return listed.select(
         *LIST,

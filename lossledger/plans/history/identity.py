@@ -1,186 +1,239 @@
 """Give each physical loss one identity, although its number, type, fate and link may all change.
 
-An *entry* is a run of consecutive numbers with the same evidence in one type and snapshot, which
-is what one line of the page lists. A *stint* is a run of snapshots in which a record keeps its
-evidence and its place in its entry. Most losses have a single stint. The others are pieced
-together by matching stints that end with stints that start, trying the surest clues first.
-A match needs exactly one stint on each side, so a doubtful case splits an identity rather than
-merging two, and no identity occurs twice in a snapshot.
+Stints that stop (see :mod:`~lossledger.plans.history.stints`) are matched with stints that start.
+Each of three stages sees only the ends that the ones before it left:
+
+1. by evidence, between consecutive snapshots;
+2. by neighbours: a loss whose link says nothing, or has changed, probably moved as they did;
+3. by evidence again, across snapshots from which the loss was absent.
+
+A clue counts only if it fits exactly one stint on each side. A doubtful case thus splits an
+identity rather than merging two, no pairs are enumerated, and no identity is in a snapshot twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.operators.graph import follow_chains
-from lossledger.operators.grouping import count_distinct, least_per_group, stack
-from lossledger.operators.joins import lookup, with_group_totals
-from lossledger.plans.history.snapshots import snapshot_calendar
-from lossledger.plans.maintenance.proofs import link_spellings
-from lossledger.schema import LIST, LOSS_ITEM, PROOFS, RECORD, SNAPSHOT, TYPE
+from lossledger.operators.grouping import stack
+from lossledger.operators.joins import Dimension
+from lossledger.plans.history.snapshots import by_number, snapshot_calendar
+from lossledger.plans.history.stints import cut_stints, loose_ends
+from lossledger.schema import LIST, LOSS_ITEM, PROOFS, SIGHTING, STATE, TYPE
 from lossledger.scratch import materialise
 from lossledger.sources.tables import read_table
 
-# Evidence cited under more types than this is a gallery or placeholder and identifies nothing.
-MAX_TYPES_OF_TELLING_EVIDENCE = 8
-
-# Entries are found within blocks of 2**12 numbers, which bounds the rows in one window.
-_BLOCK_BITS = 12
+NUMBER = (*TYPE, "loss_id")
+PLACE = ("evidence", "n_peers", "position")
 
 
 @dataclass(frozen=True)
 class Clue:
-    """Stints of one list match if they agree in ``keys`` and adjoin, or lie apart if ``gaps``."""
+    """A stop and a start in one list belong together if they agree in ``keys``.
+
+    With ``guesses``, the stop's type and number are taken from each of these struct columns.
+    """
 
-    name: str
     keys: tuple[str, ...]
-    gaps: bool = False
+    guesses: tuple[str, ...] = ()
     needs_telling_evidence: bool = False
 
-
-_PLACE = ("evidence", "entry_size", "position")
-CLUES = (
-    Clue("renumbered", (*TYPE, *_PLACE, "evidence_above")),
-    Clue("renumbered", (*TYPE, *_PLACE)),
-    Clue("same_number", (*TYPE, "loss_id", "evidence")),
-    Clue("renamed", ("category_name", "loss_id", *_PLACE, "evidence_above")),
-    Clue("moved", _PLACE, needs_telling_evidence=True),
-    Clue("relinked", (*TYPE, "loss_id")),
-    Clue("relisted", (*TYPE, "loss_id", "evidence"), gaps=True),
-    Clue("relisted", _PLACE, gaps=True, needs_telling_evidence=True),
+    def values(self) -> Iterator[Column]:
+        """Per guess, the values to agree in, laid out alike for all clues; null if of no use."""
+        for guess in self.guesses or [None]:
+            fields = []
+            for name in (*NUMBER, *PLACE):
+                source = f"{guess}.{name}" if guess and name in NUMBER else name
+                fields.append((F.col(source) if name in self.keys else F.lit(None)).alias(name))
+            yield F.when(F.col("telling") | (not self.needs_telling_evidence), F.struct(*fields))
+
+
+# The clues of each stage, surest first.
+BY_EVIDENCE = (
+    Clue((*NUMBER, *PLACE)),
+    Clue((*TYPE, *PLACE)),
+    Clue(("category_name", "loss_id", *PLACE)),
+    Clue(PLACE, needs_telling_evidence=True),
+)
+BY_NEIGHBOURS = (
+    Clue((*NUMBER, "evidence"), guesses=("as_above", "as_below")),
+    Clue((*NUMBER, "evidence")),
+    Clue(NUMBER, guesses=("as_above", "as_below")),
+    Clue(NUMBER),
+)
+AFTER_ABSENCE = (
+    Clue((*NUMBER, "evidence", "position")),
+    Clue((*TYPE, *PLACE)),
+    Clue(PLACE, needs_telling_evidence=True),
 )
 
 
 def identify_losses(losses: DataFrame, proofs: DataFrame) -> DataFrame:
     """One row per record and snapshot, led by the ``loss_uid`` of the physical loss.
 
-    ``matched_by`` is ``new``, ``unchanged`` or the name of the clue that led to the row. The uid
-    is a digest of the loss's first sighting, so it does not depend on row order or partitioning.
+    The uid is a digest of the loss's first sighting, so neither row order nor later snapshots
+    alter it. ``change`` compares a row with the loss's previous one: the first that applies of
+    new, relisted, relinked, unchanged, renumbered, renamed (only the type's name) and moved.
     """
-    stints = materialise(_stints(_in_entries(_sightings(losses, proofs))), "stints")
-    links = _link_stints(_loose_ends(stints))
-    origins = follow_chains(links.select("stint", "predecessor").toDF("node", "successor"))
-    matched_by = F.when(F.col("nth") > 0, "unchanged").otherwise(F.coalesce("clue", F.lit("new")))
+    calendar = snapshot_calendar(losses)
+    sightings = _identified_stints(losses, proofs, calendar).withColumn(
+        "snapshot_no", F.explode(F.sequence("first", "last"))
+    )
+    change = F.when(F.col("snapshot_no") > F.col("first"), "unchanged").otherwise(F.col("change"))
+    dated = by_number(calendar, "as_of").join(sightings, costly=True)
+    return dated.select("loss_uid", *LOSS_ITEM.columns, change.alias("change"))
+
+
+def life_stories(losses: DataFrame, proofs: DataFrame) -> DataFrame:
+    """One row per physical loss: when it was listed, how it last stood, and if it still is."""
+    calendar = snapshot_calendar(losses)
+    stints = _identified_stints(losses, proofs, calendar).withColumn("snapshot_no", F.col("last"))
+    ended = by_number(calendar, "as_of", "next_as_of").join(stints, costly=True)
+    return ended.groupBy("loss_uid", *LIST, "first_as_of").agg(
+        F.max("as_of").alias("last_as_of"),
+        *(F.max_by(name, "last").alias(name) for name in NUMBER),
+        F.min_by("loss_type", "last").alias("first_loss_type"),
+        F.max_by("loss_type", "last").alias("last_loss_type"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("n_snapshots"),
+        F.count_if(~F.col("change").isin("new", "unchanged")).alias("n_edits"),
+        F.bool_or(F.isnull("next_as_of")).alias("still_listed"),
+    )
+
+
+def _identified_stints(losses: DataFrame, proofs: DataFrame, calendar: Dimension) -> DataFrame:
+    """Each stint with the ``change`` that began it, and its loss's uid and ``first_as_of``.
+
+    The window holds the stints of one loss, of which there is at most one per date.
+    """
+    stints = cut_stints(losses, proofs, calendar)
+    links = _link_stints(loose_ends(stints, calendar))
+    origins = follow_chains(links.toDF("node", "successor")).select("node", "last")
+    life = Window.partitionBy(F.coalesce("origin", "stint")).orderBy("first")
+
+    def keeps(*names: str) -> Column:
+        return F.lag(F.struct(*names)).over(life) == F.struct(*names)
+
+    last_seen = F.lag("last").over(life)
+    change = (
+        F.when(last_seen.isNull(), "new")
+        .when(last_seen + 1 < F.col("first"), "relisted")
+        .when(~keeps("evidence"), "relinked")
+        .when(keeps(*NUMBER), "unchanged")
+        .when(keeps(*TYPE), "renumbered")
+        .when(keeps("category_name", "loss_id"), "renamed")
+        .otherwise("moved")
+    )
     return (
-        stints.join(links, "stint", "left")
-        .join(origins.withColumnRenamed("node", "stint"), "stint", "left")
-        .select("*", F.posexplode("sightings").alias("nth", "sighting"))
+        by_number(calendar, "as_of")
+        .join(stints.withColumn("snapshot_no", F.col("first")))
+        .join(origins.toDF("stint", "origin"), "stint", "left")
         .select(
-            F.coalesce("last", "stint").alias("loss_uid"),
-            "sighting.as_of",
-            *RECORD,
-            "sighting.loss_type",
-            "sighting.proof_id",
-            matched_by.alias("matched_by"),
+            F.md5(F.to_json(F.first(F.struct(*SIGHTING)).over(life))).alias("loss_uid"),
+            F.first("as_of").over(life).alias("first_as_of"),
+            *STATE,
+            "first",
+            "last",
+            change.alias("change"),
         )
     )
 
 
-def _sightings(losses: DataFrame, proofs: DataFrame) -> DataFrame:
-    """One row per record and snapshot; ``evidence`` is one id for all spellings of its link."""
-    respelled = link_spellings(proofs).where("id != kept_id").select("id", "kept_id")
-    rows = lookup(losses, respelled.toDF("proof_id", "evidence"), ["proof_id"], "left")
-    dated = snapshot_calendar(losses).join(rows, costly=True).select(
-        *LOSS_ITEM.columns,
-        F.coalesce("evidence", "proof_id").alias("evidence"),
-        "snapshot_no",
-        F.isnull("next_as_of").alias("is_current"),
-    )
-    return least_per_group(dated, ["as_of", *RECORD], ["proof_id", "loss_type"])
+def _link_stints(ends: DataFrame) -> DataFrame:
+    """(stint, predecessor) for the matches of all three stages."""
+    by_evidence = _match(ends, BY_EVIDENCE)
+    left = materialise(_unmatched(_with_guesses(ends, by_evidence), by_evidence), "loose-ends")
+    by_neighbours = _match(left, BY_NEIGHBOURS)
+    after_absence = _match(_unmatched(left, by_neighbours), AFTER_ABSENCE, across_gaps=True)
+    return stack([by_evidence, by_neighbours, after_absence])
 
 
-def _in_entries(sightings: DataFrame) -> DataFrame:
-    """Add each sighting's ``position`` in its entry, the ``entry_size`` and the evidence above."""
-    block = [*SNAPSHOT, *TYPE, "block"]
-    by_number = Window.partitionBy(*block).orderBy("loss_id")
-    entry = Window.partitionBy(*block, "entry_start")
-    number, above = F.col("loss_id").cast("bigint"), F.lag("evidence").over(by_number)
-    continues = above.eqNullSafe(F.col("evidence")) & F.lag(number).over(by_number).eqNullSafe(number - 1)
-    return (
-        sightings.withColumn("block", F.shiftright("loss_id", _BLOCK_BITS))
-        .withColumn("head", F.when(~continues, F.struct("loss_id", above.alias("above"))))
-        .withColumn("head", F.last("head", ignorenulls=True).over(by_number))
-        .withColumns({"entry_start": F.col("head.loss_id"), "evidence_above": F.col("head.above")})
-        .withColumns({"position": number - F.col("entry_start"), "entry_size": F.count("*").over(entry)})
-    )
+def _match(ends: DataFrame, clues: Sequence[Clue], across_gaps: bool = False) -> DataFrame:
+    """Match each start with at most one stop and each stop with one start, by their surest clue.
+
+    Ends are counted per key and snapshot, so the window holds one row per date of a key.
+    """
 
+    def lone(side: Column) -> Column:
+        return F.when(F.count_if(side) == 1, F.min(F.when(side, F.col("stint"))))
 
-def _stints(sightings: DataFrame) -> DataFrame:
-    """One row per stint with its ``sightings`` in order, of which there is at most one per date."""
-    state = [*RECORD, "evidence", "position"]
-    run = F.col("snapshot_no") - F.row_number().over(Window.partitionBy(*state).orderBy("snapshot_no"))
-    sighting = F.struct(
-        "snapshot_no", "as_of", "loss_type", "proof_id", "entry_size", "evidence_above", "is_current"
+    ranks, keys = zip(*((rank, key) for rank, clue in enumerate(clues) for key in clue.values()))
+    offers = (
+        ends.select("*", F.posexplode(F.array(*keys)).alias("key_no", "key"))
+        .where(F.isnotnull("key"))
+        .groupBy(*LIST, "key_no", "key", "snapshot_no")
+        .agg(lone(F.col("starts")).alias("stint"), lone(~F.col("starts")).alias("predecessor"))
     )
-    first_sighting = F.to_json(F.struct(F.col("sightings")[0]["as_of"].alias("as_of"), *RECORD))
-    return (
-        sightings.withColumn("run", run)
-        .groupBy(*state, "run")
-        .agg(F.sort_array(F.collect_list(sighting)).alias("sightings"))
-        .withColumn("stint", F.substring(F.sha2(first_sighting, 256), 1, 32))
+    if across_gaps:
+        in_time = Window.partitionBy(*LIST, "key_no", "key").orderBy("snapshot_no")
+        offers = offers.withColumn("predecessor", F.lag("predecessor").over(in_time))
+
+    rank = F.lit(list(ranks))[F.col("key_no")]
+    pairs = offers.select("stint", "predecessor", rank.alias("rank")).dropna()
+    matches = _surest(_surest(pairs, "predecessor", "stint"), "stint", "predecessor")
+    return materialise(matches.select("stint", "predecessor"), "matches")
+
+
+def _surest(pairs: DataFrame, side: str, partner: str) -> DataFrame:
+    """Each ``side`` with its ``partner`` of least rank, unless several share that rank."""
+    lowest, highest = (
+        F.min_by(partner, F.struct("rank", sign * F.col(partner))) for sign in (1, -1)
     )
+    best = F.when(lowest == highest, lowest).alias(partner)
+    return pairs.groupBy(side).agg(best, F.min("rank").alias("rank")).dropna()
+
 
+def _unmatched(ends: DataFrame, links: DataFrame) -> DataFrame:
+    both_ends = F.stack(F.lit(2), "stint", F.lit(True), "predecessor", F.lit(False))
+    used = links.select(both_ends.alias("stint", "starts"))
+    return ends.join(used, used.columns, "left_anti")
 
-def _loose_ends(stints: DataFrame) -> DataFrame:
-    """The starts after a list's first snapshot and the ends before its last.
 
-    An end's ``time`` is the first snapshot without the stint, so adjoining stints have equal times.
+def _with_guesses(ends: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the type and number that each stop gets if it moves as its nearest matched neighbour.
+
+    ``as_above`` follows the neighbour with a lower number and ``as_below`` that with a higher one.
+    Without one above, a stop stays where it is, as every start does; without one below, the
+    second guess repeats the first.
     """
-    first, last = F.element_at("sightings", 1), F.element_at("sightings", -1)
-    ends = F.array(
-        F.struct(F.lit(True).alias("starts"), first.alias("at")),
-        F.struct(F.lit(False).alias("starts"), last.alias("at")),
-    )
-    few_types = count_distinct(*LIST, *TYPE) <= MAX_TYPES_OF_TELLING_EVIDENCE
-    starts, number = F.col("starts"), F.col("at.snapshot_no")
-    return materialise(
-        with_group_totals(stints, ["evidence"], few_types=few_types)
-        .select("*", F.inline(ends))
-        .where(F.when(starts, number > 1).otherwise(~F.col("at.is_current")))
-        .select(
-            "stint",
-            "starts",
-            F.when(starts, number).otherwise(number + 1).alias("time"),
-            *RECORD,
-            "evidence",
-            "position",
-            "at.entry_size",
-            "at.evidence_above",
-            (F.col("few_types") & F.isnotnull("evidence")).alias("telling"),
-        ),
-        "loose-ends",
+    successors = links.join(ends.where("starts"), "stint").select(
+        F.col("predecessor").alias("stint"),
+        F.lit(False).alias("starts"),
+        F.struct(*NUMBER).alias("became"),
     )
+    number = F.col("loss_id").cast("bigint")
+    page = Window.partitionBy(*LIST, *TYPE, "block", "snapshot_no", "starts")
 
+    def shift_to(target: Column) -> Column:
+        return target.withField("by", target["loss_id"] - number)
 
-def _link_stints(loose_ends: DataFrame) -> DataFrame:
-    """(stint, predecessor, clue) for all matches; each clue sees what the ones before it left."""
-    found: list[DataFrame] = []
-    remaining = loose_ends
-    for clue in CLUES:
-        found.append(materialise(_match(remaining, clue), "matches"))
-        used = stack(found).selectExpr("stack(2, stint, true, predecessor, false) AS (stint, starts)")
-        remaining = loose_ends.join(used, ["stint", "starts"], "left_anti")
-    return stack(found)
-
+    def nearest_shift(order: Column) -> Column:
+        return F.last(shift_to(F.col("became")), ignorenulls=True).over(page.orderBy(order))
 
-def _match(loose_ends: DataFrame, clue: Clue) -> DataFrame:
-    """Pair each lone start with the lone end directly before it among those that share the keys."""
-    keys = [*LIST, *clue.keys]
-    candidates = loose_ends.where("telling") if clue.needs_telling_evidence else loose_ends
-    moments = candidates.groupBy(*keys, "time", "starts").agg(
-        F.when(F.count("*") == 1, F.min("stint")).alias("stint")
+    guesses = {
+        f"as_{side}": F.col(side).withField("loss_id", number + F.col(side)["by"])
+        for side in ("above", "below")
+    }
+    return (
+        ends.join(successors, ["stint", "starts"], "left")
+        .withColumn("above", F.coalesce(nearest_shift(number.asc()), shift_to(F.struct(*NUMBER))))
+        .withColumn("below", F.coalesce(nearest_shift(number.desc()), "above"))
+        .withColumns(guesses)
+        .drop("became", "above", "below")
     )
-    in_time = Window.partitionBy(*keys).orderBy("time", "starts")
-    adjoins = F.lit(clue.gaps) | (F.lag("time").over(in_time) == F.col("time"))
-    follows_end = F.col("starts") & ~F.lag("starts").over(in_time) & adjoins
-    predecessor = F.when(follows_end, F.lag("stint").over(in_time))
-    return moments.select("stint", predecessor.alias("predecessor"), F.lit(clue.name).alias("clue")).dropna()
 
 
 def track_renumbered_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each physical loss one lasting identity across all stored snapshots."""
     losses = read_table(spark, data_dir, LOSS_ITEM)
     return identify_losses(losses, read_table(spark, data_dir, PROOFS))
+
+
+def physical_loss_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each physical loss once, withdrawn ones too, however often it was renumbered."""
+    losses = read_table(spark, data_dir, LOSS_ITEM)
+    return life_stories(losses, read_table(spark, data_dir, PROOFS))

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.bitsets import edges
 from lossledger.operators.joins import Dimension, lookup
-from lossledger.plans.history.snapshots import presence, snapshot_calendar
-from lossledger.schema import LIST, LOSS_ITEM, RECORD, SNAPSHOT, TableSpec, text_columns
+from lossledger.plans.history.snapshots import by_number, presence, snapshot_calendar
+from lossledger.schema import LIST, LOSS_ITEM, SNAPSHOT, STATE, TableSpec, text_columns
 from lossledger.sources.store import Store
 from lossledger.sources.tables import working_store
 
-STATE = (*RECORD, "loss_type", "proof_id")
-
 LOSS_INTERVALS = TableSpec(
     "loss_intervals",
     {
@@ -30,7 +28,7 @@ def validity_intervals(losses: DataFrame, calendar: Dimension) -> DataFrame:
 
     The window holds the edges of one state, of which there are at most two per date.
     """
-    dates = calendar.keyed_by([*LIST, "snapshot_no"]).select("as_of")
+    dates = by_number(calendar, "as_of")
     state_edges = edges(presence(losses, calendar, STATE), "snapshot_no")
     in_order = Window.partitionBy(*STATE).orderBy("snapshot_no")
     number = F.col("snapshot_no")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.bitsets import leave_to_least, stretches
 from lossledger.operators.joins import Dimension
-from lossledger.plans.history.snapshots import presence
-from lossledger.schema import LIST, RECORD
+from lossledger.plans.history.snapshots import by_number, presence
+from lossledger.schema import RECORD
 
 
 def first_revisions(losses: DataFrame, calendar: Dimension) -> DataFrame:
@@ -19,7 +19,7 @@ def first_revisions(losses: DataFrame, calendar: Dimension) -> DataFrame:
     """
     fates = presence(losses, calendar, [*RECORD, "loss_type"])
     spells = stretches(leave_to_least(fates, RECORD, ["loss_type"]))
-    dates = calendar.keyed_by([*LIST, "snapshot_no"]).select("as_of")
+    dates = by_number(calendar, "as_of")
     in_order = Window.partitionBy(*RECORD).orderBy("snapshot_no")
     revised = F.col("loss_type") != F.col("first_loss_type")
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.dates import real_date
 from lossledger.operators.bitsets import edges, pack
-from lossledger.operators.grouping import count_distinct, least_per_group
+from lossledger.operators.grouping import count_distinct, greatest_per_group, least_per_group
 from lossledger.operators.joins import Dimension
 from lossledger.schema import CATEGORY, LIST, LOSS_ITEM, PROOFS, RECORD, SNAPSHOT
 from lossledger.sources.tables import read_table
@@ -30,6 +30,11 @@ def snapshot_calendar(losses: DataFrame) -> Dimension:
     return Dimension.computed(losses.select(*SNAPSHOT).distinct().withColumns(neighbours), SNAPSHOT)
 
 
+def by_number(calendar: Dimension, *columns: str) -> Dimension:
+    """The calendar's ``columns``, to be looked up by list and ``snapshot_no``."""
+    return calendar.keyed_by([*LIST, "snapshot_no"]).select(*columns)
+
+
 def dated_calendar(losses: DataFrame) -> Dimension:
     """The snapshots with a real date: their ``day`` and their list's ``next_day``, if any."""
     dated = losses.select(*SNAPSHOT).distinct().withColumn("day", real_date(F.col("as_of")))
@@ -40,7 +45,7 @@ def dated_calendar(losses: DataFrame) -> Dimension:
 
 def latest_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each list's greatest ``as_of``, from the loss or the summary table."""
-    dates = rows.select(*SNAPSHOT).distinct().groupBy(*LIST).agg(F.max("as_of").alias("as_of"))
+    dates = greatest_per_group(rows.select(*SNAPSHOT).distinct(), LIST, ["as_of"])
     latest = Dimension.computed(dates, SNAPSHOT, oldest=F.min("as_of"))
     # The bound reaches the scan, which then skips the files of older loads.
     return latest.join(rows.where(F.col("as_of") >= latest.measures["oldest"]), "left_semi")
@@ -67,11 +72,9 @@ def presence(losses: DataFrame, calendar: Dimension, columns: Sequence[str]) ->
 
 
 def turning_points(words: DataFrame, calendar: Dimension) -> DataFrame:
-    """Where each value ``begins`` or stops being listed between ``previous_as_of`` and ``as_of``."""
-    comparisons = calendar.where(F.isnotnull("previous_as_of")).keyed_by([*LIST, "snapshot_no"])
-    return comparisons.select("as_of", "previous_as_of").join(
-        edges(words, "snapshot_no"), costly=True
-    )
+    """Where each value ``begins`` or stops being listed, from ``previous_as_of`` to ``as_of``."""
+    dates = by_number(calendar.where(F.isnotnull("previous_as_of")), "as_of", "previous_as_of")
+    return dates.join(edges(words, "snapshot_no"), costly=True)
 
 
 def standings_at_month_ends(losses: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.functions.text import base_name
+from lossledger.operators.grouping import stack
 from lossledger.operators.metadata import (
+    FragmentRule,
     Rule,
     fragments_by_column,
     resolve_names,
@@ -45,6 +48,32 @@ def stamp_metadata(rows: DataFrame, rules: Sequence[Rule], strict: bool = False)
     return delivery.stamp(rows, rule_columns(rules))
 
 
+def rule_matches(rows: DataFrame, name_rules: DataFrame) -> DataFrame:
+    """Each name rule with the ``n_files`` that it matches, ``n_ambiguous`` of them not alone."""
+    name = base_name(F.col("file_path"))
+    files = rows.select("file_path").distinct()
+    matches = []
+    for column, fragments in fragments_by_column(name_rules).items():
+        found = files.select(F.map_keys(FragmentRule(column, fragments).matches(name)).alias("all"))
+        matches.append(
+            found.select(
+                F.lit(column).alias("meta_column"),
+                F.explode_outer("all").alias("fragment"),
+                F.size("all").alias("n_matching"),
+            )
+        )
+    return (
+        stack([name_rules.withColumn("n_matching", F.lit(0)), *matches])
+        .groupBy("meta_column", "fragment")
+        .agg(
+            F.max("meta_value").alias("meta_value"),
+            F.count_if(F.col("n_matching") > 0).alias("n_files"),
+            F.count_if(F.col("n_matching") > 1).alias("n_ambiguous"),
+        )
+        .where(F.isnotnull("meta_value"))
+    )
+
+
 def read_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """The seven cells of CSV files, given as paths or as lines. Unusable files are logged."""
     csv = CsvFiles(source if isinstance(source, DataFrame) else read_lines(spark, source))
@@ -61,6 +90,12 @@ def file_name_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the files that each name rule matches, to find idle rules and those that collide."""
+    rows = read_table(spark, data_dir, SNAPSHOT_ROWS)
+    return rule_matches(rows, read_table(spark, data_dir, NAME_RULES))
+
+
 def stamp_configured_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp snapshot rows with metadata that is generated from the file name or copied."""
     fragments = fragments_by_column(read_table(spark, data_dir, NAME_RULES))
@@ -84,3 +119,8 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the torn, short and overlong inbox lines that the reader accepts silently."""
     bad_lines = CsvFiles(read_table(spark, data_dir, INBOX_LINES)).bad_lines()
     return keep(bad_lines, "quarantined-lines")
+
+
+def rejoin_torn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put together the inbox records that a line break tore in two, so that they can be loaded."""
+    return CsvFiles(read_table(spark, data_dir, INBOX_LINES)).rejoined_rows()

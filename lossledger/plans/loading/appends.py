@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from lossledger.plans.history.snapshots import with_proof_text
 from lossledger.plans.loading.load import insert_task, run_load
-from lossledger.plans.loading.tasks import (
-    ITEMS_TASK,
-    PROOFS_TASK,
-    SUMMARY_TASK,
-    LoadJob,
-    Task,
-    proof_ids,
-)
+from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK, SUMMARY_TASK, LoadJob, Task
 from lossledger.schema import (
     INBOX_LINES,
     LOSS_ITEM,
     PROOFS,
-    RECORD,
+    SIGHTING,
     SNAPSHOT,
     SNAPSHOT_ROWS,
     STORE_TABLES,
@@ -32,7 +25,7 @@ from lossledger.sources.delivery import Source
 from lossledger.sources.store import Insertion, Store
 from lossledger.sources.tables import read_rules, read_table, waiting_snapshots, working_store
 
-KEYED_LOSS_ITEM = replace(LOSS_ITEM, not_null=("type_name",), unique=(("as_of", *RECORD),))
+KEYED_LOSS_ITEM = replace(LOSS_ITEM, not_null=("type_name",), unique=(SIGHTING,))
 
 
 def snapshot_inventory(store: Store) -> DataFrame:
@@ -72,7 +65,7 @@ def full_load(spark: SparkSession, data_dir: str, source: Source | None = None)
 def load_category_summary(
     spark: SparkSession, data_dir: str, source: Source | None = None
 ) -> DataFrame:
-    """Append the five counters of each file's headings to the summary table; return the new rows."""
+    """Append the counters of each file's headings to the summary table; return the new rows."""
     store = working_store(spark, data_dir, SUMMARY)
     return _run_alone(SUMMARY_TASK, store, data_dir, source).inserted
 
@@ -83,12 +76,11 @@ def load_proofs(spark: SparkSession, data_dir: str, source: Source | None = None
     Returns each offered link with its id after the load, and its ``stored_id`` if it was known.
     """
     store = working_store(spark, data_dir, PROOFS)
-    before = proof_ids(store.read(PROOFS.name), id_column="stored_id")
-    insertion = _run_alone(PROOFS_TASK, store, data_dir, source)
-    known = before.join(insertion.offered.hint("merge"), "proof", "left_semi")
-    return insertion.inserted.select("proof", "id").unionByName(
-        known.withColumn("id", F.col("stored_id")), allowMissingColumns=True
-    )
+    last_known_id = store.last_id(PROOFS.name)
+    offered = _run_alone(PROOFS_TASK, store, data_dir, source).offered
+    ids = store.read(PROOFS.name).groupBy("proof").agg(F.min("id").alias("id"))
+    stored_id = F.when(F.col("id") <= last_known_id, F.col("id"))
+    return ids.join(offered.hint("merge"), "proof", "left_semi").withColumn("stored_id", stored_id)
 
 
 def load_loss_items(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:

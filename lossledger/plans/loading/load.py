@@ -36,18 +36,12 @@ def run_load(
     strict_headers: bool = False,
     strict_names: bool = False,
 ) -> LoadResult:
-    """Run the job's tasks in order on all files of ``source``.
-
-    With a ``store``, missing tables are created and each task's rows are inserted; a task that
-    fails leaves its table unchanged. With an ``output`` folder, each task's rows are written as
-    headed CSV to ``<output>/<table>``, or to one folder per snapshot if ``named_folders``, and
-    the refused files to ``<output>/refused_files``.
+    """Accept or refuse each file of ``source``, and run the job's tasks on the accepted ones.
 
     Files with a bad header or name are refused and logged, unless the strict options make that
-    an error. See :func:`~lossledger.sources.delivery.receive` for the forms of ``source``.
+    an error. See :func:`~lossledger.sources.delivery.receive` for the forms of ``source``, and
+    :func:`load_delivery` for what is written.
     """
-    if store is None and output is None:
-        raise ValueError("give a store, an output folder or both; count_load does a dry run")
     delivery = receive(
         spark,
         source,
@@ -56,6 +50,26 @@ def run_load(
         strict_headers=strict_headers,
         strict_names=strict_names,
     )
+    return load_delivery(delivery, job, store, output, named_folders=named_folders)
+
+
+def load_delivery(
+    delivery: Delivery,
+    job: LoadJob,
+    store: Store | None = None,
+    output: str | None = None,
+    *,
+    named_folders: bool = False,
+) -> LoadResult:
+    """Run the job's tasks in order.
+
+    With a ``store``, missing tables are created and each task's rows are inserted; a task that
+    fails leaves its table unchanged. With an ``output`` folder, each task's rows are written as
+    headed CSV to ``<output>/<table>``, or to one folder per snapshot if ``named_folders``, and
+    the refused files to ``<output>/refused_files``.
+    """
+    if store is None and output is None:
+        raise ValueError("give a store, an output folder or both; count_load does a dry run")
 
     def publish(task: Task, rows: DataFrame) -> None:
         if output is not None and named_folders:

@@ -65,7 +65,7 @@ def merge_newest(delivery: Delivery, store: Store) -> DataFrame:
 def merge_current_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each list's newest snapshot into a table of current losses, and tell each outcome."""
     current = current_records(read_table(spark, data_dir, LOSS_ITEM))
-    store = working_store(spark, data_dir)
+    proofs, store = read_table(spark, data_dir, PROOFS), working_store(spark, data_dir)
     store.create_tables([CURRENT_LOSSES])
-    store.overwrite(CURRENT_LOSSES.name, with_proof_text(current, read_table(spark, data_dir, PROOFS)))
+    store.overwrite(CURRENT_LOSSES.name, with_proof_text(current, proofs, costly=True))
     return merge_newest(waiting_snapshots(spark, data_dir), store)

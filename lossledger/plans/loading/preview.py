@@ -2,51 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.functions.descriptions import loss_numbers
 from lossledger.operators.bitsets import pack
+from lossledger.operators.columns import add_constants
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
-from lossledger.plans.loading.tasks import summary_rows
-from lossledger.schema import LIST, LOSS_ITEM, PROOFS, SNAPSHOT_ROWS, STORE_TABLES, SUMMARY
+from lossledger.plans.loading.tasks import ALL_TASKS, Task, summary_rows
+from lossledger.schema import LIST, PROOFS, SNAPSHOT_ROWS, STORE_TABLES
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.tables import read_table, waiting_snapshots
 
 
 def count_load(
-    delivery: Delivery, summary: DataFrame, proofs: DataFrame, losses: DataFrame
+    delivery: Delivery, stored: Mapping[str, DataFrame], tasks: Sequence[Task] = ALL_TASKS
 ) -> DataFrame:
-    """Per store table: its rows now, and those that a load file by file would offer and insert.
+    """Per task: the rows of its ``stored`` table, and those that it would offer and insert.
 
-    Snapshots repeat each other, so descriptions are parsed once per distinct text, and the files
-    that cite a link are counted as bits.
+    The counts are those of a load file by file, into tables of which only the proofs have a key.
     """
+    counters = {"summary": _count_headings, "proofs": _count_proofs, "loss_item": _count_items}
+    counts = (
+        add_constants(counters[task.kind](delivery, stored[task.table]), {"table_name": task.table})
+        for task in tasks
+    )
+    return stack(counts).withColumn("n_ignored", F.col("n_offered") - F.col("n_inserted"))
+
 
-    def plain_append(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        sides = [stored.select(F.lit(1).alias("stored")), offered.toDF("offered")]
-        n_offered = F.zeroifnull(F.sum("offered"))
-        return stack(sides).agg(
-            F.count("stored").alias("n_stored"),
-            n_offered.alias("n_offered"),
-            n_offered.alias("n_inserted"),
-        )
+def _count_headings(delivery: Delivery, summary: DataFrame) -> DataFrame:
+    return _count_plain_append(summary, summary_rows(delivery, []).select(F.lit(1)))
 
+
+def _count_items(delivery: Delivery, losses: DataFrame) -> DataFrame:
+    """Snapshots repeat each other, so descriptions are parsed once per distinct text."""
     descriptions = delivery.stamp(delivery.rows, []).groupBy("loss_item").count()
     n_items = F.col("count") * F.size(loss_numbers(F.col("loss_item")))
-    tables = {
-        SUMMARY.name: plain_append(summary, summary_rows(delivery, []).select(F.lit(1))),
-        PROOFS.name: _count_proofs(delivery, proofs),
-        LOSS_ITEM.name: plain_append(losses, descriptions.select(n_items)),
-    }
-    named = (counts.select(F.lit(name).alias("table_name"), "*") for name, counts in tables.items())
-    return stack(named).withColumn("n_ignored", F.col("n_offered") - F.col("n_inserted"))
+    return _count_plain_append(losses, descriptions.select(n_items))
+
+
+def _count_plain_append(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The counts of an append that ignores nothing; ``offered`` is a column of row counts."""
+    sides = [stored.select(F.lit(1).alias("stored")), offered.toDF("offered")]
+    n_offered = F.zeroifnull(F.sum("offered"))
+    return stack(sides).agg(
+        F.count("stored").alias("n_stored"),
+        n_offered.alias("n_offered"),
+        n_offered.alias("n_inserted"),
+    )
 
 
 def _count_proofs(delivery: Delivery, proofs: DataFrame) -> DataFrame:
-    """Each file offers its distinct links, null included; only unknown links would go in."""
+    """Each file offers its distinct links, null included; only unknown links would go in.
+
+    A list's files get adjacent numbers, so the files that cite a link fit a few words of bits.
+    """
     files = delivery.files.rows
     by_list = files.sortWithinPartitions(*(c for c in (*LIST, "file_path") if c in files.columns))
     numbered = delivery.only(by_list.withColumn("file_no", F.monotonically_increasing_id()))
@@ -55,8 +69,10 @@ def _count_proofs(delivery: Delivery, proofs: DataFrame) -> DataFrame:
         proofs.select("proof", F.lit(1).alias("stored")),
         pack(cited, ["proof"], "file_no").select("proof", F.bit_count("bits").alias("n_files")),
     ]
-    links = stack(sides).groupBy("proof").agg(
-        F.count("stored").alias("n_ids"), F.sum("n_files").alias("n_files")
+    links = (
+        stack(sides)
+        .groupBy("proof")
+        .agg(F.count("stored").alias("n_ids"), F.sum("n_files").alias("n_files"))
     )
     return links.agg(
         F.zeroifnull(F.sum("n_ids")).alias("n_stored"),
@@ -76,8 +92,8 @@ def cited_proofs(proofs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def dry_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each of the three tasks would offer and insert, saving nothing."""
-    stored = (read_table(spark, data_dir, spec) for spec in STORE_TABLES)
-    return count_load(waiting_snapshots(spark, data_dir), *stored)
+    stored = {spec.name: read_table(spark, data_dir, spec) for spec in STORE_TABLES}
+    return count_load(waiting_snapshots(spark, data_dir), stored)
 
 
 def fetch_matching_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

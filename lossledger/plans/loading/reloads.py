@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.operators.grouping import count_side_by_side
 from lossledger.plans.loading.load import insert_task
-from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK, SUMMARY_TASK
-from lossledger.schema import LOSS_ITEM, SNAPSHOT, STORE_TABLES, SUMMARY
+from lossledger.plans.loading.tasks import ALL_TASKS, SnapshotTasks, Task
+from lossledger.schema import SNAPSHOT, STORE_TABLES
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.store import Store
 from lossledger.sources.tables import waiting_snapshots, working_store
 
 
-def load_missing(delivery: Delivery, store: Store) -> DataFrame:
+def load_missing(delivery: Delivery, store: Store, tasks: Sequence[Task] = ALL_TASKS) -> DataFrame:
     """Give each table the delivered snapshots that it lacks; return what was found and added.
 
     Every append is one commit and depends only on what its own table holds, so the job can stop
     anywhere and be started again.
     """
+    tasks = SnapshotTasks.among(tasks)
     held = count_side_by_side(
-        SNAPSHOT, n_summary=store.read(SUMMARY.name), n_items=store.read(LOSS_ITEM.name)
+        SNAPSHOT, n_summary=store.read(tasks.summary.table), n_items=store.read(tasks.items.table)
     )
     files = delivery.latest_files(SNAPSHOT).join(held, list(SNAPSHOT), "left")
     latest = delivery.only(files.fillna(0, ["n_summary", "n_items"]))
     has_summary, has_items = F.col("n_summary") > 0, F.col("n_items") > 0
 
-    summary = insert_task(store, SUMMARY_TASK, latest.where(~has_summary))
-    insert_task(store, PROOFS_TASK, latest)
-    items = insert_task(store, ITEMS_TASK, latest.where(~has_items))
+    summary = insert_task(store, tasks.summary, latest.where(~has_summary))
+    insert_task(store, tasks.proofs, latest)
+    items = insert_task(store, tasks.items, latest.where(~has_items))
 
     added = count_side_by_side(
         SNAPSHOT, n_summary_added=summary.inserted, n_items_added=items.inserted
@@ -49,26 +52,29 @@ def load_missing(delivery: Delivery, store: Store) -> DataFrame:
     )
 
 
-def replace_snapshots(delivery: Delivery, store: Store) -> DataFrame:
+def replace_snapshots(
+    delivery: Delivery, store: Store, tasks: Sequence[Task] = ALL_TASKS
+) -> DataFrame:
     """Replace the delivered snapshots in the store; return all snapshots' counts before and after.
 
     All three tables change in one commit, so a failure keeps every old snapshot whole. Only the
     data files that hold a replaced snapshot are rewritten.
     """
+    tasks = SnapshotTasks.among(tasks)
     latest = delivery.only(delivery.latest_files(SNAPSHOT))
-    summary_before, items_before = store.read(SUMMARY.name), store.read(LOSS_ITEM.name)
+    summary_before, items_before = store.read(tasks.summary.table), store.read(tasks.items.table)
     with store.transaction():
-        insert_task(store, PROOFS_TASK, latest)
-        for task in (SUMMARY_TASK, ITEMS_TASK):
+        insert_task(store, tasks.proofs, latest)
+        for task in (tasks.summary, tasks.items):
             store.delete(task.table, latest.files.keyed_by(SNAPSHOT))
             insert_task(store, task, latest)
 
     counts = count_side_by_side(
         SNAPSHOT,
         n_summary_before=summary_before,
-        n_summary_after=store.read(SUMMARY.name),
+        n_summary_after=store.read(tasks.summary.table),
         n_items_before=items_before,
-        n_items_after=store.read(LOSS_ITEM.name),
+        n_items_after=store.read(tasks.items.table),
     )
     sources = latest.files.rows.select(*SNAPSHOT, F.col("file_path").alias("source_file"))
     return sources.join(counts, list(SNAPSHOT), "right")

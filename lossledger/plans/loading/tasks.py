@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.joins import lookup
+from lossledger.operators.joins import Dimension
 from lossledger.operators.metadata import Rule, rule_columns
+from lossledger.operators.partitioning import spread
 from lossledger.plans.intake.parsing import (
     distinct_headings,
     explode_items,
@@ -67,10 +69,30 @@ class Task:
         return item_rows(delivery, [*self.metadata, *carry], proofs, legacy=self.legacy_numbers)
 
 
+class SnapshotTasks(NamedTuple):
+    """One task of each kind, which together store whole snapshots."""
+
+    summary: Task
+    proofs: Task
+    items: Task
+
+    @classmethod
+    def among(cls, tasks: Sequence[Task]) -> SnapshotTasks:
+        """Sort ``tasks`` by kind. Raises unless their rows say which snapshot they belong to."""
+        if sorted(task.kind for task in tasks) != sorted(REQUIRED_CELLS):
+            raise ConfigurationError(f"whole snapshots need one task each of {[*REQUIRED_CELLS]}")
+        by_kind = {task.kind: task for task in tasks}
+        found = cls(by_kind["summary"], by_kind["proofs"], by_kind["loss_item"])
+        for task in (found.summary, found.items):
+            if unstamped := [column for column in SNAPSHOT if column not in task.metadata]:
+                raise ConfigurationError(f"the task for {task.table} does not stamp {unstamped}")
+        return found
+
+
 SUMMARY_TASK = Task("summary", "summary", SNAPSHOT)
 PROOFS_TASK = Task("proofs", "proofs", ("conflict",))
 ITEMS_TASK = Task("loss_item", "loss_item", SNAPSHOT)
-ALL_TASKS = (SUMMARY_TASK, PROOFS_TASK, ITEMS_TASK)
+ALL_TASKS = SnapshotTasks(SUMMARY_TASK, PROOFS_TASK, ITEMS_TASK)
 
 
 @dataclass(frozen=True)
@@ -116,7 +138,8 @@ def item_rows(
     Both lookups happen before descriptions are split, while there are fewer rows to join.
     """
     columns = dict.fromkeys(["file_path", *origin, *TYPE, "loss_item", "loss_proof"])
-    lines = delivery.stamp(trim_cells(delivery.rows.select(*columns)), stamp)
+    cells = spread(delivery.rows.select(*columns), delivery.n_lines, ["file_path", *TYPE])
+    lines = delivery.stamp(trim_cells(cells), stamp)
     evidence = "loss_proof"
     if proofs is not None:
         lines, evidence = attach_proof_ids(lines, proofs), "proof_id"
@@ -124,13 +147,8 @@ def item_rows(
     return items.select(*dict.fromkeys([*stamp, *TYPE, "loss_id", "loss_type", evidence, *origin]))
 
 
-def proof_ids(proofs: DataFrame, link: str = "proof", id_column: str = "id") -> DataFrame:
-    """Each non-null stored link with its smallest id, under the given column names."""
-    known = proofs.where(F.col("proof").isNotNull())
-    return known.groupBy(F.col("proof").alias(link)).agg(F.min("id").alias(id_column))
-
-
 def attach_proof_ids(rows: DataFrame, proofs: DataFrame) -> DataFrame:
-    """Replace ``loss_proof`` by ``proof_id``, null for a link that is not stored."""
-    ids = proof_ids(proofs, "loss_proof", "proof_id")
-    return lookup(rows, ids, ["loss_proof"], "left").drop("loss_proof")
+    """Replace ``loss_proof`` by ``proof_id``: its smallest stored id, or null if it has none."""
+    links = proofs.where(F.isnotnull("proof")).select("proof", "id").toDF("loss_proof", "proof_id")
+    ids = Dimension.stored(links, ["loss_proof"]).least("proof_id")
+    return ids.join(rows, "left").drop("loss_proof")

@@ -43,7 +43,8 @@ def missing_numbers(losses: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
     among_blocks = Window.partitionBy(*group, F.when(below.isNotNull(), block)).orderBy(first)
     return (
         stretches(pack(losses.where(F.col("loss_id") > 0), group, "loss_id"))
-        .withColumns({"below": F.lag("last").over(in_block), "top": F.max("last").over(whole_block)})
+        .withColumn("below", F.lag("last").over(in_block))
+        .withColumn("top", F.max("last").over(whole_block))
         .where(below.isNull() | (first - below > 1))
         .withColumn("below", F.coalesce(below, F.lag("top", default=0).over(among_blocks)))
         .where(first - below > 1)

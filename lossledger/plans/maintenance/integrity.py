@@ -19,7 +19,7 @@ from lossledger.operators.grouping import stack
 from lossledger.schema import (
     LOSS_ITEM,
     PROOFS,
-    RECORD,
+    SIGHTING,
     SNAPSHOT,
     SUMMARY,
     TYPE,
@@ -30,7 +30,7 @@ from lossledger.sources.tables import read_table
 
 # Stricter layouts than the store's own, for the checks below.
 FILLED_LOSS_ITEM = replace(LOSS_ITEM, not_null=(*TYPE, "loss_id", "loss_type", "proof_id"))
-IDENTIFIED_LOSS_ITEM = replace(LOSS_ITEM, primary_key=("as_of", *RECORD))
+IDENTIFIED_LOSS_ITEM = replace(LOSS_ITEM, primary_key=SIGHTING)
 UNIQUE_SUMMARY = replace(SUMMARY, unique=((*SNAPSHOT, "category_name"),))
 
 
@@ -62,8 +62,8 @@ def _offending_rows(
         holders = rows.where(~any_null(key)).groupBy(*key).count()
         yield "unique", key, holders.withColumn("count", F.col("count") - 1)
     for link in spec.foreign_keys:
-        cited = rows.groupBy(link.column).count()
-        yield "foreign_key", (link.column,), orphans(cited, link, tables[link.parent_table])
+        dangling = orphans(rows, link, tables[link.parent_table])
+        yield "foreign_key", (link.column,), dangling.groupBy().count()
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Other layouts of the loss table: a star schema, and a table arranged for lookups."""
+"""Better layouts for stored rows: a star schema, fewer files, and an order that suits lookups."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from lossledger.functions.dates import DATE_SHAPE
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
+from lossledger.operators.partitioning import arrange
 from lossledger.schema import LIST, LOSS_ITEM, TYPE, TableSpec, text_columns
 from lossledger.scratch import materialise, new_folder
 from lossledger.sources.store import Store
@@ -44,15 +45,13 @@ def write_star_schema(store: Store) -> None:
     """Split the store's losses into three dimensions and a fact table, in one commit."""
     facts = store.read(LOSS_ITEM.name)
     names = materialise(facts.select(*LIST, *TYPE, "loss_type").distinct(), "names")
-    ids = names
     with store.transaction():
         store.create_tables([*DIMENSIONS, LOSS_FACTS])
         for spec in DIMENSIONS:
             id_column, *key = spec.columns
             store.overwrite(spec.name, assign_ids(names.select(*key).distinct(), key, id_column))
-            ids = Dimension.stored(store.read(spec.name), key).join(ids, costly=True)
-        # Ids are attached to the distinct names first, so that the facts need a single join.
-        store.overwrite(LOSS_FACTS.name, Dimension.computed(ids, names.columns).join(facts))
+            facts = Dimension.stored(store.read(spec.name), key).join(facts).drop(*key)
+        store.overwrite(LOSS_FACTS.name, facts)
 
 
 def facts_per_type(store: Store) -> DataFrame:
@@ -66,6 +65,18 @@ def facts_per_type(store: Store) -> DataFrame:
     return store.read("types").join(counts, "type_id").select(*TYPE, *counts.columns)
 
 
+def compact_files(store: Store) -> None:
+    """Rewrite every table into evenly sized files, in the order of its indexed columns if any.
+
+    Each load adds its own files, so frequent small loads leave many. After this job a filter on
+    the leading indexed columns, such as a date, skips all but a few.
+    """
+    with store.transaction():
+        for table in store.tables:
+            rows, order = store.read(table), store.spec(table).indexed
+            store.overwrite(table, arrange(rows, order) if order else rows.hint("rebalance"))
+
+
 class LookupTable:
     """A Parquet table at ``path`` whose layout does the work of the indexes that ``spec`` declares.
 
@@ -78,13 +89,9 @@ class LookupTable:
         self.spark, self.path, self.spec = spark, path, spec
 
     def write(self, rows: DataFrame) -> None:
-        order = ["date_folder", *self.spec.indexed]
-        # The input partition breaks ties, which lets the rows of one hot value span ranges.
-        placed = rows.withColumns(
-            {"date_folder": _date_folder(F.col("as_of")), "origin": F.spark_partition_id()}
-        )
-        arranged = placed.repartitionByRange(*order, "origin").drop("origin")
-        arranged.sortWithinPartitions(*order).write.partitionBy("date_folder").parquet(self.path)
+        dated = rows.withColumn("date_folder", _date_folder(F.col("as_of")))
+        arranged = arrange(dated, ["date_folder", *self.spec.indexed])
+        arranged.write.partitionBy("date_folder").parquet(self.path)
 
     def find(self, wanted: Mapping[str, object]) -> DataFrame:
         """For each column and value in ``wanted``, the equal rows, led by ``lookup_column``."""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.links import canonical_link
+from lossledger.operators.constraints import missing_keys
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, lookup, with_group_totals
-from lossledger.schema import LOSS_ITEM, PROOFS, RECORD, SNAPSHOT_ROWS
+from lossledger.schema import LOSS_ITEM, PROOFS, RECORD, SIGHTING, SNAPSHOT_ROWS
 from lossledger.scratch import materialise
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_table, working_store
@@ -17,40 +18,54 @@ from lossledger.sources.tables import read_table, working_store
 def mend_proof_ids(store: Store) -> DataFrame:
     """Give rows with a null or orphan proof id the id of their record's nearest sound sighting.
 
-    That is the latest one up to the broken row's date, or else the earliest after it. Returns
-    one row per record and date with broken rows. Only records that have a broken row are
-    shuffled, and the window holds one row per date of such a record.
+    Returns one row per record and date with broken rows. Rows are told apart by the few ids that
+    are missing rather than by the many that exist, so sound rows are copied without a shuffle.
     """
-    ids = store.read(PROOFS.name).select("id", "id").toDF("proof_id", "sound_id")
-    losses = Dimension.stored(ids, ["proof_id"]).join(store.read(LOSS_ITEM.name), "left")
-    is_broken = F.isnull("sound_id")
-    broken = materialise(losses.where(is_broken), "broken-rows")
-
-    sighting = ["as_of", *RECORD]
-    record = Window.partitionBy(*RECORD).orderBy("as_of")
-    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offer = F.when(~is_broken, F.struct("as_of", "sound_id"))
-    donor = F.coalesce(F.max(offer).over(record), F.min(offer).over(whole_record))
-    repairs = Dimension.computed(
-        lookup(losses, broken.select(*RECORD).distinct(), RECORD, "left_semi")
-        .groupBy(*sighting)
-        .agg(F.count_if(is_broken).alias("n_broken"), F.min("sound_id").alias("sound_id"))
-        .withColumn("donor", donor)
+    (key,) = LOSS_ITEM.foreign_keys
+    stored = store.read(LOSS_ITEM.name)
+    missing = missing_keys(stored, key, store.read(PROOFS.name)).withColumn("orphan", F.lit(True))
+    losses = lookup(stored, missing, ["proof_id"], "left").select(
+        *stored.columns, (F.isnull("proof_id") | F.isnotnull("orphan")).alias("broken")
+    )
+    broken = materialise(losses.where("broken"), "broken-rows")
+
+    # Hashes keep this lookup small. A record that merely shares one has nothing to mend.
+    record_hash = F.xxhash64(*RECORD).alias("record")
+    afflicted = broken.select(record_hash).distinct()
+    sightings = lookup(losses.select("*", record_hash), afflicted, ["record"], "left_semi")
+    repairs = Dimension.computed(_nearest_donors(sightings), SIGHTING, "repairs")
+
+    mended = repairs.select("new_proof_id").join(broken, "left")
+    mended = mended.withColumn("proof_id", F.coalesce("new_proof_id", "proof_id"))
+    store.overwrite(LOSS_ITEM.name, stack([losses.where(~F.col("broken")), mended]))
+    return repairs.rows
+
+
+def _nearest_donors(losses: DataFrame) -> DataFrame:
+    """For each ``broken`` sighting: the latest sound one up to its date, else the earliest after.
+
+    The window holds one row per date of a record.
+    """
+    broken = F.col("broken")
+    so_far = Window.partitionBy(*RECORD).orderBy("as_of")
+    all_dates = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offer = F.when(F.isnotnull("sound_id"), F.struct("as_of", "sound_id"))
+    return (
+        losses.groupBy(*SIGHTING)
+        .agg(
+            F.count_if(broken).alias("n_broken"),
+            F.min(F.when(~broken, F.col("proof_id"))).alias("sound_id"),
+        )
+        .withColumn("donor", F.coalesce(F.max(offer).over(so_far), F.min(offer).over(all_dates)))
         .where(F.col("n_broken") > 0)
         .select(
-            *sighting,
+            *SIGHTING,
             "n_broken",
             F.col("donor.as_of").alias("donor_as_of"),
             F.col("donor.sound_id").alias("new_proof_id"),
-        ),
-        sighting,
+        )
     )
 
-    mended = repairs.select("new_proof_id").join(broken, "left")
-    mended = mended.withColumn("proof_id", F.coalesce("new_proof_id", "proof_id"))
-    store.overwrite(LOSS_ITEM.name, stack([losses.where(~is_broken), mended]))
-    return repairs.rows
-
 
 def link_spellings(proofs: DataFrame) -> DataFrame:
     """Each proof's id, its ``canonical`` link and ``kept_id``, the smallest id of that link."""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.fates import named_fates
 from lossledger.functions.text import ascii_lower
+from lossledger.operators.graph import connected_components
+from lossledger.operators.joins import with_group_totals
+from lossledger.operators.numbering import assign_ids
 from lossledger.schema import LOSS_ITEM, TYPE
 from lossledger.scratch import materialise
 from lossledger.sources.tables import read_table
@@ -71,6 +74,29 @@ def similar_type_names(losses: DataFrame) -> DataFrame:
     )
 
 
+def usual_spellings(losses: DataFrame) -> DataFrame:
+    """Each type name with the ``usual_name`` of its family, and the stored rows of both.
+
+    A family is the names that chains of :func:`similar_type_names` connect. Its usual name is the
+    one with most rows, ties to the smallest; names are numbered in that order, so that it is the
+    smallest node of its component.
+    """
+    counted = losses.select(*TYPE).dropna().groupBy(*TYPE).agg(F.count("*").alias("n_rows"))
+    names = assign_ids(counted.withColumn("rarity", -F.col("n_rows")), ["rarity", *TYPE], "node")
+    pairs = similar_type_names(names)
+    for side in ("a", "b"):
+        nodes = names.select(*TYPE, "node").toDF("category_name", f"name_{side}", side)
+        pairs = pairs.join(nodes, ["category_name", f"name_{side}"])
+
+    members = names.join(connected_components(pairs.select("a", "b")), "node", "left")
+    return with_group_totals(
+        materialise(members.withColumn("family", F.coalesce("component", "node")), "families"),
+        ["family"],
+        usual_name=F.min_by("type_name", "node"),
+        n_family_rows=F.sum("n_rows"),
+    ).select(*TYPE, "usual_name", "n_rows", "n_family_rows")
+
+
 def fates_of_loss_types(losses: DataFrame) -> DataFrame:
     """Each distinct ``loss_type`` with the counted ``fates`` that it names and its ``n_rows``."""
     counted = losses.groupBy("loss_type").agg(F.count("*").alias("n_rows"))
@@ -82,6 +108,11 @@ def type_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_type_names(read_table(spark, data_dir, LOSS_ITEM))
 
 
+def usual_type_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose one spelling for each family of similar type names, to merge their counts under."""
+    return usual_spellings(read_table(spark, data_dir, LOSS_ITEM))
+
+
 def normalise_loss_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the free-text fates in the store, typos and all, to the four counted fates."""
     return fates_of_loss_types(read_table(spark, data_dir, LOSS_ITEM))

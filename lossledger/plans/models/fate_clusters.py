@@ -45,17 +45,18 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
 
 def _k_means(points: DataFrame, n_clusters: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
+    k_means = KMeans(
+        k=n_clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100, tol=1e-3
+    )
     for seed in SEEDS:
-        model = KMeans(
-            k=n_clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100, tol=1e-3, seed=seed
-        ).fit(vectors)
+        model = k_means.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
             return model.transform(vectors)
     raise RuntimeError(f"k-means found no {n_clusters} non-empty clusters")
 
 
 def cluster_type_fates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group equipment types by whether they are mostly destroyed, damaged, abandoned or captured."""
+    """Group equipment types by their shares of destroyed, damaged, abandoned and captured."""
     clustered = cluster_types(current_records(read_table(spark, data_dir, LOSS_ITEM)))
     keep(cluster_means(clustered), "cluster-means")
     return clustered

@@ -2,7 +2,8 @@
 
 A *list* is one party's losses in one conflict. A *snapshot* is a list on one date; lists are
 cumulative, so each snapshot repeats most of the one before. A *record* is one numbered loss of
-one equipment type in a list. In these groups nulls equal each other.
+one equipment type in a list. A *sighting* is a record in one snapshot, and a *state* is a record
+with its fate and evidence. In these groups nulls equal each other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ SNAPSHOT = ("as_of", *LIST)
 CATEGORY = (*LIST, "category_name")
 TYPE = ("category_name", "type_name")
 RECORD = (*LIST, *TYPE, "loss_id")
+SIGHTING = ("as_of", *RECORD)
+STATE = (*RECORD, "loss_type", "proof_id")
 
 HEADING = ("category_counter", "category_name", "category_summary")
 CELLS = (*HEADING, "type_name", "type_ttl_count", "loss_item", "loss_proof")

@@ -69,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_table(rows: DataFrame, path: str, **measures: Column) -> Written:
-    """Write ``rows`` to a new Parquet folder, evaluating aggregate ``measures`` in the same pass."""
+    """Write ``rows`` to a new Parquet folder, taking aggregate ``measures`` in the same pass."""
     observation = Observation()
     aggregates = [column.alias(name) for name, column in measures.items()]
     rows.observe(observation, F.count(F.lit(1)).alias("n_rows"), *aggregates).write.parquet(path)

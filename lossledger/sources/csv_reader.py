@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.csv_cells import cell_value, is_unclosed, raw_cells
 from lossledger.functions.text import ascii_lower, is_blank, percent_decode
-from lossledger.operators.joins import Dimension, total_bytes
+from lossledger.operators.joins import Dimension, lookup
 from lossledger.schema import CELLS
-from lossledger.scratch import materialise, save
+from lossledger.scratch import materialise
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -84,7 +84,8 @@ def inspect_headers(lines: DataFrame, required: Sequence[str] = CELLS) -> DataFr
     same aggregation would make Spark sort, and spill, the text of every line.
     """
     filled_line_no = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
-    extents = with_arrival(lines).groupBy("file_path").agg(
+    files = with_arrival(lines).groupBy("file_path")
+    extents = files.agg(
         F.coalesce(F.min(filled_line_no), F.min("line_no")).alias("line_no"),
         F.greatest(F.count(filled_line_no) - 1, F.lit(0)).alias("n_data_lines"),
         F.max("arrived_at").alias("arrived_at"),
@@ -117,10 +118,7 @@ def inspect_headers(lines: DataFrame, required: Sequence[str] = CELLS) -> DataFr
 
 
 class CsvFiles:
-    """CSV files given as ``lines`` (file_path, line_no, line_text), with their headers checked.
-
-    ``complaint`` says in words how many files are unusable and why; it is empty if none is.
-    """
+    """CSV files given as ``lines`` (file_path, line_no, line_text), with their headers checked."""
 
     def __init__(self, lines: DataFrame, required: Sequence[str] = CELLS) -> None:
         self.lines = lines
@@ -130,22 +128,24 @@ class CsvFiles:
             for name in ("missing_columns", "doubled_columns")
         ]
         problem = F.when(~F.col("usable"), F.concat_ws("; ", *faults))
-        headers = inspect_headers(lines, required).withColumn("problem", problem)
-        written = save(
-            headers,
+        self.headers = Dimension.computed(
+            inspect_headers(lines, required).withColumn("problem", problem),
+            ["file_path"],
             "csv-headers",
-            n_bytes=total_bytes(headers),
             n_unusable=F.count("problem"),
             example=F.min(F.concat("file_path", F.lit(" with "), "problem")),
         )
-        self.headers = Dimension(written.rows, ("file_path",), written.measures["n_bytes"])
-        self.complaint = ""
-        if n_unusable := written.measures["n_unusable"]:
-            example = written.measures["example"]
-            self.complaint = f"{n_unusable} unusable file(s), such as {example}; see {written.path}"
+
+    @property
+    def complaint(self) -> str:
+        """In words, how many files are unusable and why; empty if none is."""
+        n_unusable, example = (self.headers.measures[name] for name in ("n_unusable", "example"))
+        if not n_unusable:
+            return ""
+        return f"{n_unusable} unusable file(s), such as {example}; see {self.headers.path}"
 
     def files(self) -> DataFrame:
-        """Each file's ``arrived_at``, its ``n_rows`` and the ``problem`` with its header, if any."""
+        """Each file's ``arrived_at``, its ``n_rows`` and any ``problem`` with its header."""
         n_rows = F.col("n_data_lines").alias("n_rows")
         return self.headers.rows.select("file_path", "arrived_at", n_rows, "problem")
 
@@ -154,13 +154,23 @@ class CsvFiles:
 
         Empty cells and those that a short line lacks are null; surplus cells are dropped.
         """
-        carried = [name for name in self.lines.columns if name != "line_text"]
-        picked = [
-            F.get("cells", (F.col("positions")[index] - 1).cast("int")).alias(name)
-            for index, name in enumerate(self.required)
-        ]
-        values = {name: cell_value(F.col(name)) for name in self.required}
-        return self._data_lines().select(*carried, *picked).withColumns(values)
+        return self._bound(self._data_lines())
+
+    def rejoined_rows(self) -> DataFrame:
+        """Like :meth:`rows`, the records that a line break within a quoted cell tore in two.
+
+        A line that leaves a quote open is joined with the next, keeping the line break. They are
+        one record if that closes the quote and gives as many cells as the header has.
+        """
+        ends_open = is_unclosed(F.element_at("cells", -1))
+        heads = self._data_lines().where(ends_open).drop("cells")
+        tails = self.lines.select(
+            "file_path", (F.col("line_no") - 1).alias("line_no"), F.col("line_text").alias("tail")
+        )
+        joined = lookup(tails, heads, ["file_path", "line_no"]).withColumn(
+            "cells", raw_cells(F.concat_ws("\n", "line_text", "tail"))
+        )
+        return self._bound(joined.where(~ends_open & (F.size("cells") == F.col("n_header_cells"))))
 
     def bad_lines(self) -> DataFrame:
         """The data lines that :meth:`rows` tolerates although they are torn, short or overlong."""
@@ -178,6 +188,16 @@ class CsvFiles:
             .where(F.col("reason").isNotNull())
         )
 
+    def _bound(self, lines: DataFrame) -> DataFrame:
+        """Replace each line's text by the required cells, taken from their header positions."""
+        carried = [name for name in self.lines.columns if name != "line_text"]
+        picked = [
+            F.get("cells", (F.col("positions")[index] - 1).cast("int")).alias(name)
+            for index, name in enumerate(self.required)
+        ]
+        values = {name: cell_value(F.col(name)) for name in self.required}
+        return lines.select(*carried, *picked).withColumns(values)
+
     def _data_lines(self) -> DataFrame:
         layouts = self.headers.where(F.col("usable"))
         return (

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.columns import MissingColumnsError, move_first, require_columns
 from lossledger.operators.grouping import greatest_per_group
-from lossledger.operators.joins import Dimension, total_bytes
+from lossledger.operators.joins import Dimension
 from lossledger.operators.metadata import Rule, resolve_names
 from lossledger.schema import CELLS
-from lossledger.scratch import materialise, save
+from lossledger.scratch import materialise
 from lossledger.sources.csv_reader import CsvFiles, Paths, read_lines, with_arrival
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,11 @@ class Delivery:
     files: Dimension
     refused: DataFrame
 
+    @property
+    def n_lines(self) -> int:
+        """The accepted files hold at most this many rows."""
+        return self.files.measures["n_lines"]
+
     def stamp(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The ``rows`` of accepted files, led by the given columns of their file."""
         return move_first(self.files.select(*columns).join(rows.drop(*columns)), columns)
@@ -48,7 +53,8 @@ class Delivery:
 
     def only(self, files: DataFrame) -> Delivery:
         """The delivery narrowed to ``files``, whose further columns can then be stamped."""
-        return replace(self, files=Dimension.computed(files, ["file_path"]))
+        n_lines = F.zeroifnull(F.sum("n_rows"))
+        return replace(self, files=Dimension.computed(files, ["file_path"], n_lines=n_lines))
 
     def where(self, condition: Column) -> Delivery:
         """The delivery narrowed to the files that meet ``condition``."""
@@ -91,20 +97,21 @@ def receive(
 
 def _resolve(files: DataFrame, rules: Sequence[Rule], strict: bool) -> tuple[Dimension, DataFrame]:
     """The accepted files with their metadata, and the refused ones with their problem."""
-    resolved, problem = resolve_names(files, rules), F.col("problem")
-    written = save(
-        resolved,
+    problem = F.col("problem")
+    resolved = Dimension.computed(
+        resolve_names(files, rules),
+        ["file_path"],
         "files",
-        n_bytes=total_bytes(resolved),
+        n_lines=F.zeroifnull(F.sum("n_rows")),
         n_refused=F.count(problem),
         example=F.min(F.concat("file_path", F.lit(": "), problem)),
     )
-    if n_refused := written.measures["n_refused"]:
-        example = written.measures["example"]
-        complaint = f"refused {n_refused} file(s), such as {example}; see {written.path}"
+    if n_refused := resolved.measures["n_refused"]:
+        example = resolved.measures["example"]
+        complaint = f"refused {n_refused} file(s), such as {example}; see {resolved.path}"
         if strict:
             raise RefusedFileError(complaint)
         log.warning(complaint)
-    accepted = written.rows.where(problem.isNull() & (F.col("n_rows") > 0)).drop("problem")
-    refused = written.rows.where(problem.isNotNull()).select("file_path", "problem")
-    return Dimension(accepted, ("file_path",), written.measures["n_bytes"]), refused
+    accepted = resolved.rows.where(problem.isNull() & (F.col("n_rows") > 0)).drop("problem")
+    refused = resolved.rows.where(problem.isNotNull()).select("file_path", "problem")
+    return replace(resolved, rows=accepted), refused

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,7 +20,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.filesystem import SharedPath
@@ -28,7 +29,7 @@ from lossledger.operators.constraints import insertable
 from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
 from lossledger.schema import ConfigurationError, TableSpec
-from lossledger.scratch import Written, save, write_table
+from lossledger.scratch import Written, write_table
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +106,10 @@ class Store:
         """
         with self.transaction():
             for spec in specs:
-                shared = (contents or {}).get(spec.name, ())
-                paths = [SharedPath(self.spark, path).qualified() for path in shared]
+                shared = [SharedPath(self.spark, at) for at in (contents or {}).get(spec.name, ())]
+                if absent := [str(path) for path in shared if not path.exists()]:
+                    raise FileNotFoundError(f"table {spec.name} cannot start from {absent}")
+                paths = [path.qualified() for path in shared]
                 entry = {"spec": spec.to_json(), "paths": paths, "last_id": None}
                 self._state["tables"].setdefault(spec.name, entry)
 
@@ -120,19 +123,13 @@ class Store:
         settable = {*spec.columns, *order} - {spec.auto_id}
         if unknown := [name for name in rows.columns if name not in settable]:
             raise ConfigurationError(f"cannot insert columns {unknown} into table {table}")
-        required = [name for name in spec.required if name != spec.auto_id]
-        unique_keys = [key for key in spec.unique_keys if spec.auto_id not in key]
         given = [name for name in spec.columns if name != spec.auto_id]
 
         with self.transaction():
-            if required or unique_keys or spec.auto_id:
-                typed = conform(rows, spec, keep=order).select(*dict.fromkeys([*given, *order]))
-                offered = save(typed, f"offered-{table}", **_key_ranges(spec, unique_keys))
-                stored = _within(self.read(table), offered.measures)
-                new = insertable(offered.rows, stored, required, unique_keys, order)
-                if spec.auto_id:
-                    new = assign_ids(new, [*order, *given], spec.auto_id, self.last_id(table))
-                inserted = self._add(table, new)
+            if spec.required or spec.unique_keys or spec.auto_id:
+                typed = conform(rows, spec, keep=order).select(*dict.fromkeys([*order, *given]))
+                offered, admitted = self._admit(table, typed)
+                inserted = self._add(table, admitted)
             else:
                 offered = inserted = self._add(table, rows)
         result = Insertion(
@@ -157,12 +154,20 @@ class Store:
         touched = {_plain_path(row.file) for row in hits.collect()}
         if not touched:
             return
-        untouched = set(map(_plain_path, current.inputFiles())) - touched
         affected = read_parquet(self.spark, self.spec(table), sorted(touched))
+        kept = _without_files(self.paths(table), map(_plain_path, current.inputFiles()), touched)
         with self.transaction():
-            self._set_paths(table, sorted(p.removeprefix(f"{self.root}/") for p in untouched))
+            self._set_paths(table, [path.removeprefix(f"{self.root}/") for path in kept])
             self._add(table, keys.join(affected, "left_anti"))
 
+    def superseded(self) -> list[str]:
+        """The data folders that no table uses now. They can go once no job runs on the store."""
+        paths = [path for table in self.tables for path in self.paths(table)]
+        used = {*paths, *map(posixpath.dirname, paths)}
+        data = SharedPath(self.spark, self.root) / "data"
+        folders = (data / table / name for table in data.names() for name in (data / table).names())
+        return [folder for folder in map(str, folders) if folder not in used]
+
     def last_id(self, table: str) -> int:
         """The highest id that the table has ever held; new rows get greater ones."""
         entry = self._entry(table)
@@ -179,6 +184,31 @@ class Store:
         with self.transaction():
             self._state["streams"][stream] = batch_id
 
+    def _admit(self, table: str, rows: DataFrame) -> tuple[Dimension, DataFrame]:
+        """``rows`` as written once, and those that the constraints admit, ranked by their columns.
+
+        A row can only collide with stored rows that agree in the columns that all keys share.
+        The range of the first such column reaches the scan, so a daily batch skips older files.
+        A small batch is broadcast, so that only its rivals are shuffled and not the table.
+        """
+        spec, stored = self.spec(table), self.read(table)
+        required = [name for name in spec.required if name != spec.auto_id]
+        keys = [key for key in spec.unique_keys if spec.auto_id not in key]
+        shared = [name for name in spec.columns if keys and all(name in key for key in keys)]
+        lead = next((name for name in shared if spec.columns[name] == "string"), None)
+
+        bounds = {"least": F.min(lead), "greatest": F.max(lead)} if lead else {}
+        offered = Dimension.computed(rows, shared, f"offered-{table}", **bounds)
+        if lead:
+            stored = stored.where(F.col(lead).between(*(offered.measures[end] for end in bounds)))
+        if shared and offered.is_small:
+            stored = offered.select().join(stored, "left_semi")
+
+        admitted = insertable(offered.rows, stored, required, keys)
+        if spec.auto_id:
+            admitted = assign_ids(admitted, rows.columns, spec.auto_id, self.last_id(table))
+        return offered, admitted
+
     def _add(self, table: str, rows: DataFrame) -> Written:
         spec, entry = self.spec(table), self._entry(table)
         folder = f"data/{table}/{uuid4().hex}"
@@ -220,18 +250,11 @@ def read_parquet(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) ->
     return spark.read.schema(spec.ddl).parquet(*paths)
 
 
-def _key_ranges(spec: TableSpec, keys: Sequence[Sequence[str]]) -> dict[str, Column]:
-    """Aggregates for the least and greatest value of the text columns that all ``keys`` share."""
-    shared = [name for name in spec.columns if keys and all(name in key for key in keys)]
-    texts = [name for name in shared if spec.columns[name] == "string"]
-    return {name: F.to_json(F.array(F.min(name), F.max(name))) for name in texts}
-
-
-def _within(stored: DataFrame, ranges: Mapping[str, str]) -> DataFrame:
-    """The stored rows that a batch can collide with. A daily batch skips all older files."""
-    for name, bounds in ranges.items():
-        stored = stored.where(F.col(name).between(*json.loads(bounds)))
-    return stored
+def _without_files(paths: Sequence[str], files: Iterable[str], unwanted: set[str]) -> list[str]:
+    """Paths for the ``files`` that are not ``unwanted``. A folder that loses none stays whole."""
+    whole = set(paths) - set(map(posixpath.dirname, unwanted))
+    kept = ((posixpath.dirname(file), file) for file in files if file not in unwanted)
+    return sorted({folder if folder in whole else file for folder, file in kept})
 
 
 def _plain_path(uri: str) -> str:

@@ -9,6 +9,7 @@ each a file or a folder. The store's tables are either ``stored_summary.parquet`
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,19 @@ def waiting_snapshots(spark: SparkSession, data_dir: str) -> Delivery:
     return receive(spark, read_table(spark, data_dir, SNAPSHOT_ROWS), read_rules(spark, data_dir))
 
 
+def adopt_tables(store: Store, data_dir: str, specs: Iterable[TableSpec]) -> None:
+    """Create the tables that ``store`` lacks as copies of those in a data folder.
+
+    The copies share the folder's files and never write to them, so they cost the same at any size.
+    """
+    located = [_locate(store.spark, data_dir, spec) for spec in specs]
+    store.create_tables([spec for spec, _ in located], {spec.name: at for spec, at in located})
+
+
 def working_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """A new store in the shared folder that starts as a copy of the given stored tables."""
     store = Store(spark, new_folder(spark, "store"))
-    located = [_locate(spark, data_dir, spec) for spec in specs]
-    store.create_tables([spec for spec, _ in located], {spec.name: at for spec, at in located})
+    adopt_tables(store, data_dir, specs)
     log.info("working on a store in %s", store.root)
     return store
 

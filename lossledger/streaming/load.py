@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossledger.operators.joins import join_on, lookup
-from lossledger.operators.metadata import Rule
 from lossledger.plans.history.snapshots import with_proof_text
 from lossledger.plans.intake.parsing import distinct_headings
 from lossledger.plans.loading.load import insert_task
-from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK, SUMMARY_TASK
+from lossledger.plans.loading.tasks import LoadJob
 from lossledger.schema import (
     HEADING,
     LOSS_ITEM,
@@ -24,7 +22,7 @@ from lossledger.schema import (
     TableSpec,
     text_columns,
 )
-from lossledger.sources.delivery import receive
+from lossledger.sources.delivery import Delivery, receive
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_rules, working_store
 from lossledger.streaming.feed import Feed, apply_once
@@ -34,24 +32,32 @@ SEEN_HEADINGS = TableSpec("seen_headings", text_columns("file_path", *HEADING))
 REFUSED_ROWS = TableSpec("refused_rows", {**SNAPSHOT_ROWS.columns, "problem": "string"})
 
 
-def start_load(feed: Feed, store: Store, rules: Sequence[Rule]) -> StreamingQuery:
-    """Start loading the feed. Rows of files whose name does not resolve go to ``refused_rows``."""
+def start_load(feed: Feed, store: Store, job: LoadJob) -> StreamingQuery:
+    """Start running the job's tasks on each batch of the feed, creating tables that are missing.
 
-    def load_batch(batch: DataFrame) -> None:
-        delivery = receive(store.spark, batch, rules)
-        store.insert(REFUSED_ROWS.name, lookup(batch, delivery.refused, ["file_path"]))
+    Rows of files whose name does not resolve go to ``refused_rows``.
+    """
 
-        seen = store.read(SEEN_HEADINGS.name)
-        unseen = join_on(distinct_headings(batch), seen, seen.columns, "left_anti")
-        headings = store.insert(SEEN_HEADINGS.name, unseen).inserted
-        insert_task(store, SUMMARY_TASK, replace(delivery, rows=headings))
-        insert_task(store, PROOFS_TASK, delivery)
-        insert_task(store, ITEMS_TASK, delivery)
+    def load_batch(batch: DataFrame) -> None:
+        delivery = receive(store.spark, batch, job.rules)
+        if not delivery.refused.isEmpty():
+            store.insert(REFUSED_ROWS.name, lookup(batch, delivery.refused, ["file_path"]))
+        new_headings = replace(delivery, rows=_note_headings(store, delivery))
+        for task in job.tasks:
+            insert_task(store, task, new_headings if task.kind == "summary" else delivery)
 
-    store.create_tables([*STORE_TABLES, SEEN_HEADINGS, REFUSED_ROWS])
+    store.create_tables([*job.tables, SEEN_HEADINGS, REFUSED_ROWS])
     return apply_once(feed, store, "load", load_batch)
 
 
+def _note_headings(store: Store, delivery: Delivery) -> DataFrame:
+    """Remember and return the accepted files' headings that no earlier batch has brought."""
+    headings = delivery.stamp(distinct_headings(delivery.rows), [])
+    seen = delivery.stamp(store.read(SEEN_HEADINGS.name), [])
+    unseen = join_on(headings, seen.hint("merge"), seen.columns, "left_anti")
+    return store.insert(SEEN_HEADINGS.name, unseen).inserted
+
+
 def stream_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream snapshot rows into a copy of the store, each exactly once across restarts.
 
@@ -59,7 +65,8 @@ def stream_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = working_store(spark, data_dir, *STORE_TABLES)
     start, last_known_id = store.version, store.last_id(PROOFS.name)
-    start_load(Feed.of_data_folder(data_dir), store, read_rules(spark, data_dir)).awaitTermination()
+    job = LoadJob(read_rules(spark, data_dir))
+    start_load(Feed.of_data_folder(data_dir), store, job).awaitTermination()
 
     items = with_proof_text(store.read(LOSS_ITEM.name, since=start), store.read(PROOFS.name))
     is_new = F.coalesce(F.col("proof_id") > last_known_id, F.lit(False))

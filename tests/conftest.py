@@ -17,7 +17,8 @@ from tests.odd_tables import odd_tables, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC",

@@ -10,10 +10,11 @@ from lossledger.plans.loading.tasks import ALL_TASKS, Task
 from lossledger.schema import STORE_TABLES, ConfigurationError, ForeignKey, TableSpec
 from lossledger.sources.store import Store
 from tests.comparing import folder_rows, tuples
-from tests.odd_tables import snapshot_file, write_inbox
+from tests.odd_tables import NOON, snapshot_file, write_inbox, write_tables
 
 CONFIG = Path(__file__).parent.parent / "config"
 JOB = str(CONFIG / "job.yaml")
+FILE_NAME = "2024-03-04_north-front-red_parsed.csv"
 
 
 def written(tmp_path, text):
@@ -24,7 +25,7 @@ def written(tmp_path, text):
 @pytest.fixture
 def inbox(tmp_path):
     lines = snapshot_file(("(1 and 2, sunk)", "https://pics.example/a"))
-    return write_inbox(tmp_path / "in", {"2024-03-04_north-front-red_parsed.csv": lines, "x": lines})
+    return write_inbox(tmp_path / "in", {FILE_NAME: lines, "x": lines})
 
 
 def test_the_examples_declare_the_defaults():
@@ -119,6 +120,57 @@ def test_a_dry_run_and_a_strict_refusal_store_nothing(spark, inbox, tmp_path, ca
     assert not (tmp_path / "store").exists()
 
 
+@pytest.mark.parametrize("mode", ["append", "missing", "replace"])
+def test_every_mode_follows_the_job_and_the_schema(spark, inbox, tmp_path, mode):
+    job, schema, root = (tmp_path / name for name in ("job.yaml", "schema.yaml", "store"))
+    own_task = "table: items\n    legacy_numbers: true"
+    job.write_text(Path(JOB).read_text().replace("table: loss_item", own_task))
+    schema.write_text((CONFIG / "schema.yaml").read_text().replace("loss_item", "items"))
+    write_inbox(Path(inbox), {FILE_NAME: snapshot_file(("12 sunk", "a"))})
+
+    options = [f"--job={job}", f"--schema={schema}", f"--store={root}", f"--mode={mode}"]
+    assert main(["load", inbox, *options]) == 0
+    assert tuples(Store(spark, str(root)).read("items").select("loss_id", "proof_id")) == [(1, 1)]
+
+
+def test_a_job_of_one_task_needs_only_its_own_columns_but_cannot_replace(spark, tmp_path, capsys):
+    source = write_inbox(tmp_path / "in", {"links.csv": ["loss_proof", "a", " a", "b"]})
+    load = ["load", source, "--job", written(tmp_path, "tasks: [{kind: proofs}]")]
+    assert main(load) == 0
+    assert "|proofs|0|2|2|0|" in capsys.readouterr().out.replace(" ", "")
+    assert main([*load, "--store", str(tmp_path / "store"), "--mode", "replace"]) == 2
+    assert "one task each" in capsys.readouterr().err
+
+
+def test_an_adopted_store_is_compacted_and_tells_what_is_superseded(
+    spark, odd_dir, tmp_path, capsys
+):
+    store = ["--store", str(tmp_path / "store")]
+    assert main(["init", *store, "--adopt", str(tmp_path)]) == 2
+    assert main(["init", *store, "--adopt", odd_dir]) == 0
+    for _ in range(2):
+        assert main(["maintain", "compact-files", *store]) == 0
+    assert main(["status", *store]) == 0
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    n_proofs = spark.read.parquet(f"{odd_dir}/stored_proofs.parquet").count()
+    assert ["table", "proofs", f"{n_proofs} rows", "1 files"] in lines
+    assert sum(line[0] == "superseded" for line in lines) == len(STORE_TABLES)
+
+
+def test_a_feed_is_loaded_and_monitored(spark, tmp_path):
+    row = (FILE_NAME, 2, NOON, "1", "Guns", "Guns (2, of)", "XG-12", "2", "(1 and 2, sunk)", "a")
+    data_dir = write_tables(tmp_path / "data", snapshot_rows=[row])
+    feed = [f"{data_dir}/snapshot_*", "--store", str(tmp_path / "store")]
+    assert main(["stream", *feed, "--job", JOB]) == 0
+    assert main(["monitor", "record-tracker", *feed, "--job", JOB]) == 0
+    assert main(["monitor", "new-proofs", *feed, "--known", data_dir]) == 0
+    assert main(["monitor", "new-proofs", *feed]) == 2
+
+    store = Store(spark, str(tmp_path / "store"))
+    sizes = {"loss_item": 2, "tracked_records": 2, "new_proofs": 1, "refused_rows": 0}
+    assert {table: store.read(table).count() for table in sizes} == sizes
+
+
 def test_every_query_is_listed_with_its_purpose_and_in_the_readme(capsys):
     assert main(["list"]) == 0
     readme = (CONFIG.parent / "README.md").read_text()

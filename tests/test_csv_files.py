@@ -8,11 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lossledger.plans.intake.files import read_snapshots
-from lossledger.schema import CELLS
+from lossledger.schema import CELLS, INBOX_LINES
 from lossledger.sources.csv_reader import CsvFiles, read_lines
 from lossledger.sources.csv_writer import read_csv_folders, write_csv, write_csv_folders
 from tests.comparing import bag, folder_rows, settings, tuples
-from tests.odd_tables import frame, write_inbox
+from tests.odd_tables import csv_line, frame, write_inbox
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -45,7 +45,21 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         "semicolons.csv": "missing_columns: a,b",
         "empty.csv": "missing_columns: a,b",
     }
-    assert dict(tuples(files.bad_lines().select("line_no", "reason"))) == {5: "too_few", 6: "too_many"}
+    reasons = dict(tuples(files.bad_lines().select("line_no", "reason")))
+    assert reasons == {5: "too_few", 6: "too_many"}
+
+
+def test_a_record_torn_anywhere_in_a_quoted_cell_is_put_together_again(spark):
+    text, whole, lines = '(1, "Gull", sunk)', [], ["b,a,c"]
+    for at in range(len(text) + 1):
+        whole.append((len(lines) + 1, f"{text[:at]}\n{text[at:]}", str(at), None))
+        lines += csv_line([str(at), f"{text[:at]}|{text[at:]}", None]).split("|") + ["1,sound,3"]
+    lines += ['1,"never closed', "", '1,"too', 'many",3,4', '1,"at the end']
+    numbered = [("torn.csv", number, line) for number, line in enumerate(lines, 1)]
+    other_file = [("other.csv", 1, "a,b,c"), ("other.csv", len(lines) + 1, 'of another",3')]
+
+    files = CsvFiles(frame(spark, INBOX_LINES, numbered + other_file), ["a", "b", "c"])
+    assert bag(files.rejoined_rows().drop("file_path")) == Counter(whole)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -82,7 +96,7 @@ def test_odd_values_and_folder_names_survive_a_round_trip(spark, tmp_path):
     values = ['a,"b"', " padded\t", "back\\slash\\", "two\nlines", "Kølpuv 😀", None]
     names = ["plain", "a/b:c", "100%+ä [x]"]
     rows = [(value, 1, name) for value in values for name in names]
-    written = frame(spark, "value string, n int, folder string", rows).withColumn("n_parts", F.lit(2))
+    written = frame(spark, "value string, n int, folder string", rows).selectExpr("*", "2 n_parts")
     write_csv_folders(written, str(tmp_path), [*names, "without rows"])
 
     assert bag(read_csv_folders(spark, f"{tmp_path}/*", "value string, n int")) == Counter(rows)

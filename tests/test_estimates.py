@@ -38,8 +38,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_heavy_links_stand_out_from_far_more_links_than_the_sketch_holds(spark):
-    link = "CASE WHEN id % 3 = 0 THEN 'gallery' WHEN id % 900 = 1 THEN '' WHEN id % 2400 = 2 THEN 'rare'"
-    rows = spark.range(0, 720_000, 1, 7).select(F.expr(f"{link} ELSE string(id) END AS loss_proof"))
+    link = """CASE WHEN id % 3 = 0 THEN 'gallery' WHEN id % 900 = 1 THEN ''
+                   WHEN id % 2400 = 2 THEN 'rare' ELSE string(id) END"""
+    rows = spark.range(0, 720_000, 1, 7).select(F.expr(link).alias("loss_proof"))
     assert sorted(tuples(sketches.heavy_links(rows))) == [
         ("", pytest.approx(800, abs=360), 720_000),
         ("gallery", pytest.approx(240_000, abs=360), 720_000),
@@ -115,7 +116,11 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, sample_dir):
 
 def test_every_record_has_the_same_chance(spark):
     records = spark.range(40_000).selectExpr(
-        "'c' conflict", "'p' party", "string(id div 20) category_name", "'t' type_name", "id % 20 loss_id"
+        "'c' conflict",
+        "'p' party",
+        "string(id div 20) category_name",
+        "'t' type_name",
+        "id % 20 loss_id",
     )
     times_drawn = bag(stratified_sample(records).select("loss_id"))
     assert len(times_drawn) == 20 and all(420 < n < 580 for n in times_drawn.values())

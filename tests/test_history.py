@@ -8,7 +8,7 @@ import pytest
 
 from lossledger.catalog import equivalent_sql, named_queries
 from lossledger.plans.history.evidence import evidence_clusters
-from lossledger.plans.history.identity import identify_losses, track_renumbered_losses
+from lossledger.plans.history.identity import identify_losses, life_stories, track_renumbered_losses
 from lossledger.plans.history.intervals import compact_history, expand_intervals
 from lossledger.plans.history.renames import chain_renamings, find_renamings
 from lossledger.schema import LOSS_ITEM, PROOFS, RECORD
@@ -26,6 +26,11 @@ def long_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("long"), stored_losses=losses)
 
 
+@pytest.fixture(scope="module")
+def tracked(spark, odd_dir):
+    return track_renumbered_losses(spark, odd_dir).cache()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -57,8 +62,8 @@ def test_renamings_do_not_depend_on_what_counts_as_a_hub(spark, odd_dir, hub_nam
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_evidence_clusters_agree_with_merging_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    cited = defaultdict(set)
-    for *record, proof_id in tuples(read_table(spark, data_dir, LOSS_ITEM).select(*RECORD, "proof_id")):
+    losses, cited = read_table(spark, data_dir, LOSS_ITEM), defaultdict(set)
+    for *record, proof_id in tuples(losses.select(*RECORD, "proof_id")):
         if proof_id is not None:
             cited[tuple(record)].add(proof_id)
     cluster = components_by_hand((min(ids), other) for ids in cited.values() for other in ids)
@@ -122,13 +127,43 @@ def test_an_identity_survives_respelling_and_absence(spark):
     sightings = [("1", "a", 5, 1), ("2", "b", 9, 2), ("3", "c", 1, 3), ("4", "b", 9, 2)]
     rows = [(day, "c", "p", None, kind, n, "lost", link) for day, kind, n, link in sightings]
     tracked = identify_losses(frame(spark, LOSS_ITEM, rows), frame(spark, PROOFS, proofs))
-    uids, clues = zip(*tuples(tracked.orderBy("as_of").select("loss_uid", "matched_by")))
-    assert clues == ("new", "moved", "new", "relisted")
+    uids, changes = zip(*tuples(tracked.orderBy("as_of").select("loss_uid", "change")))
+    assert changes == ("new", "moved", "new", "relisted")
     assert uids[0] == uids[1] == uids[3] != uids[2]
 
 
-def test_every_odd_sighting_gets_one_identity_that_is_unique_in_its_snapshot(spark, odd_dir):
-    tracked = track_renumbered_losses(spark, odd_dir).cache()
+def test_a_loss_that_changes_in_everything_at_once_follows_its_neighbours(spark):
+    before = [("1", "Old", 1, "lost", 11), ("1", "Old", 2, "lost", 12), ("1", "Old", 3, "lost", 13)]
+    after = [("2", "New", 1, "lost", 12), ("2", "New", 2, "sunk", 99), ("2", "New", 3, "lost", 14)]
+    rows = [(day, "c", "p", None, *values) for day, *values in before + after]
+    stories = life_stories(frame(spark, LOSS_ITEM, rows), frame(spark, PROOFS, []))
+    assert bag(stories.drop("loss_uid", "conflict", "party", "category_name")) == Counter(
+        [
+            ("1", "1", "Old", 1, "lost", "lost", 1, 0, False),
+            ("1", "2", "New", 1, "lost", "lost", 2, 1, True),
+            ("1", "2", "New", 2, "lost", "sunk", 2, 1, True),
+            ("2", "2", "New", 3, "lost", "lost", 1, 0, True),
+        ]
+    )
+
+
+def test_the_register_sums_up_the_sightings_of_each_odd_loss(spark, odd_dir, tracked):
+    rows, lives = sorted(tuples(tracked), key=lambda row: row[1]), defaultdict(list)
+    latest = {row[2:4]: row[1] for row in rows}
+    for row in rows:
+        lives[row[0]].append(row)
+
+    def story(life):
+        first, last = life[0], life[-1]
+        n_edits = sum(row[-1] not in ("new", "unchanged") for row in life)
+        figures = (len(life), n_edits, last[1] == latest[last[2:4]])
+        return (last[0], *last[2:4], first[1], last[1], *last[4:7], first[7], last[7], *figures)
+
+    register = named_queries()["physical_loss_register"](spark, odd_dir)
+    assert bag(register) == Counter(map(story, lives.values()))
+
+
+def test_every_odd_sighting_gets_an_identity_unique_in_its_snapshot(spark, odd_dir, tracked):
     sightings = read_table(spark, odd_dir, LOSS_ITEM).select("as_of", *RECORD).distinct()
     assert bag(tracked.select("as_of", *RECORD)) == bag(sightings)
     assert max(bag(tracked.select("loss_uid", "as_of")).values()) == 1

@@ -4,22 +4,24 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
+from lossledger.catalog import equivalent_sql
 from lossledger.operators.columns import MissingColumnsError
 from lossledger.operators.metadata import DateRule, FragmentRule
 from lossledger.plans.history.snapshots import with_proof_text
 from lossledger.plans.loading import load, reloads
-from lossledger.plans.loading.appends import KEYED_LOSS_ITEM, load_loss_items
+from lossledger.plans.loading.appends import KEYED_LOSS_ITEM, load_loss_items, snapshot_inventory
 from lossledger.plans.loading.export import export_snapshot_folders
 from lossledger.plans.loading.load import insert_task, run_load
 from lossledger.plans.loading.merge import CURRENT_LOSSES, merge_newest
 from lossledger.plans.loading.reloads import load_missing, replace_snapshots
 from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK, LoadJob
-from lossledger.schema import PROOFS, STORE_TABLES
+from lossledger.schema import PROOFS, SNAPSHOT_ROWS, STORE_TABLES
 from lossledger.sources.delivery import RefusedFileError, receive
 from lossledger.sources.store import Store
-from lossledger.sources.tables import waiting_snapshots
-from tests.comparing import bag, folder_rows, tuples
+from lossledger.sources.tables import read_rules, read_table, waiting_snapshots
+from tests.comparing import assert_matches_sql, bag, folder_rows, tuples
 from tests.odd_tables import frame, snapshot_file, write_inbox
 
 RULES = (
@@ -90,7 +92,8 @@ def test_a_load_fills_store_and_folders_and_a_rerun_appends_all_but_proofs(
     assert items_in(store) == ITEMS + ITEMS
     assert sorted(tuples(store.read("proofs"))) == [(1, "a"), (2, "b")]
     exported = folder_rows(output / "loss_item")
-    assert exported.total() == 5 and (SECOND, "North", "Red", "Guns", "XG-12", "1", "sunk", "1") in exported
+    assert exported.total() == 5
+    assert (SECOND, "North", "Red", "Guns", "XG-12", "1", "sunk", "1") in exported
 
 
 def test_a_task_that_fails_leaves_its_table_unchanged(spark, inbox, store, tmp_path, monkeypatch):
@@ -105,6 +108,24 @@ def test_a_task_that_fails_leaves_its_table_unchanged(spark, inbox, store, tmp_p
     assert [reopened.read(spec.name).count() for spec in STORE_TABLES] == [2, 2, 0]
 
 
+def test_a_load_whose_every_scan_dies_once_stores_and_counts_each_row_once(
+    spark, odd_dir, store, without_broadcasts
+):
+    def die_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = read_table(spark, odd_dir, SNAPSHOT_ROWS)
+    flaky = rows.mapInArrow(die_after_first_attempt, rows.schema)
+    result = run_load(spark, flaky, LoadJob(read_rules(spark, odd_dir)), store)
+
+    expected = equivalent_sql()["init_store_and_backfill"]
+    assert_matches_sql(snapshot_inventory(store), expected, odd_dir)
+    for table, insertion in result.tables.items():
+        assert insertion.n_inserted == store.read(table).count()
+
+
 def test_strict_loads_fail_before_anything_is_stored(spark, inbox, store):
     with pytest.raises(MissingColumnsError, match="missing_columns: category_counter"):
         run_load(spark, inbox, JOB, store, strict_headers=True)
@@ -182,9 +203,9 @@ def test_a_merge_inserts_updates_and_deletes_and_then_changes_nothing(spark, del
     def record(party, loss_id, as_of, fate, proof):
         return ("North", party, "Guns", "XG-12", loss_id, as_of, fate, proof)
 
-    other_list = record("Blue", 1, FIRST, "sunk", None)
-    before = [record("Red", 1, FIRST, "lost", "a"), record("Red", 2, FIRST, "sunk", "a"), other_list]
-    after = [record("Red", 1, SECOND, "sunk", "a"), record("Red", 4, SECOND, " lost", "b"), other_list]
+    other = record("Blue", 1, FIRST, "sunk", None)
+    before = [record("Red", 1, FIRST, "lost", "a"), record("Red", 2, FIRST, "sunk", "a"), other]
+    after = [record("Red", 1, SECOND, "sunk", "a"), record("Red", 4, SECOND, " lost", "b"), other]
     store.create_tables([CURRENT_LOSSES])
     store.insert(CURRENT_LOSSES.name, frame(spark, CURRENT_LOSSES, before))
     for outcomes in (["deleted", "inserted", "kept", "updated"], ["kept"] * 3):

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from lossledger.catalog import equivalent_sql
 from lossledger.plans.maintenance.completeness import missing_numbers
 from lossledger.plans.maintenance.duplicates import remove_repeats
-from lossledger.plans.maintenance.layouts import DIMENSIONS, LookupTable, write_star_schema
+from lossledger.plans.maintenance.layouts import (
+    DIMENSIONS,
+    LookupTable,
+    compact_files,
+    write_star_schema,
+)
 from lossledger.plans.maintenance.proofs import mend_proof_ids, merge_spellings, purge_proofs
 from lossledger.schema import LOSS_ITEM, STORE_TABLES
 from lossledger.sources.store import Store
@@ -87,6 +92,15 @@ def test_the_star_schema_resolves_to_the_stored_rows(stored):
     assert bag(rows.select(*LOSS_ITEM.columns)) == bag(stored.read("loss_item"))
 
 
+def test_compacting_merges_files_orders_losses_and_keeps_every_row(stored):
+    stored.insert("loss_item", stored.read("loss_item").repartition(5))
+    before = {table: bag(stored.read(table)) for table in stored.tables}
+    compact_files(stored)
+    assert {table: bag(stored.read(table)) for table in stored.tables} == before
+    dates = tuples(stored.read("loss_item").select("as_of"))
+    assert len(stored.read("loss_item").inputFiles()) == 1 and dates == sorted(dates)
+
+
 def test_a_lookup_by_date_reads_one_folder_and_odd_dates_are_found_too(spark, odd_dir, tmp_path):
     losses, table = read_table(spark, odd_dir, LOSS_ITEM), LookupTable(spark, str(tmp_path / "t"))
     table.write(losses)

@@ -38,7 +38,8 @@ def test_names_resolve_or_say_why_not(spark):
 
 def test_stamps_lead_the_row_and_replace_columns_of_their_name(spark, caplog):
     rows = [(" x ", "old", "2024-03-01_red.csv"), ("y", "old", "red.csv")]
-    stamped = stamp_metadata(frame(spark, "cell string, party string, file_path string", rows), RULES)
+    layout = "cell string, party string, file_path string"
+    stamped = stamp_metadata(frame(spark, layout, rows), RULES)
     assert stamped.columns == ["as_of", "party", "lost_by", "cell", "file_path"]
     assert tuples(stamped) == [("2024-03-01", "Red", "Red", " x ", "2024-03-01_red.csv")]
     assert "refused 1 file(s), such as red.csv: no_date" in caplog.text

@@ -69,7 +69,8 @@ def test_held_out_names_get_their_category(spark, large_dir):
 def test_odd_names_are_labelled_and_held_out_labels_change_no_prediction(spark, odd_dir):
     names = labelled_names(read_table(spark, odd_dir, SNAPSHOT_ROWS))
     expected = duckdb_on(odd_dir).sql(
-        """SELECT name, first(category ORDER BY category IS NULL, n DESC, category), length(name) % 5 = 0
+        """SELECT name, first(category ORDER BY category IS NULL, n DESC, category),
+                  length(name) % 5 = 0
            FROM (SELECT trim(type_name, ' ') AS name, trim(category_name, ' ') AS category,
                         count(*) AS n FROM snapshot_rows GROUP BY ALL)
            WHERE name <> '' GROUP BY name"""

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lossledger.catalog import equivalent_sql, named_queries
+from lossledger.operators import joins
 from tests.comparing import assert_matches_sql, tuples
 
 QUERIES = named_queries()
@@ -21,7 +22,8 @@ CASES = [
 def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected cases, run a few at a time, since one alone leaves most cores idle.
 
-    Odd rows also meet an odd session, without broadcasts and in a far-off time zone.
+    Odd rows also meet an odd session, without broadcasts and in a far-off time zone. Lookups
+    probe all rows, so that even these few have hot keys to salt.
     """
     odd_session = spark.newSession()
     odd_session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -43,9 +45,11 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "PROBED_SHARE", 1.0)
+        pool = ThreadPoolExecutor(6)
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)

@@ -7,23 +7,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossledger.operators import graph
-from lossledger.operators.bitsets import leave_to_least, look_up_number, pack, stretches
+from lossledger.operators.bitsets import flips, leave_to_least, look_up_number, pack, stretches
 from lossledger.operators.bloom import BloomFilter
 from lossledger.operators.columns import add_constants, conform, trim_columns
 from lossledger.operators.constraints import insertable
 from lossledger.operators.grouping import greatest_per_group, least_per_group
-from lossledger.operators.joins import Dimension, lookup
+from lossledger.operators.joins import Dimension, join_on, lookup
 from lossledger.operators.numbering import assign_ids
+from lossledger.operators.partitioning import arrange, spread
 from lossledger.schema import TableSpec
-from tests.comparing import bag, components_by_hand, settings, tuples
+from tests.comparing import bag, components_by_hand, plan_of, settings, tuples
 from tests.odd_tables import frame
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
-@pytest.mark.parametrize("threshold", ["10m", "20", "-1"], ids=["broadcast", "hash", "merge"])
-def test_lookups_give_the_same_rows_whatever_the_strategy(spark, threshold):
-    facts = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4)]
+@pytest.mark.parametrize("copies", [1, 1000], ids=["rare keys", "hot keys"])
+@pytest.mark.parametrize(
+    ("threshold", "strategy"),
+    [("10m", "BroadcastHashJoin"), ("10", "ShuffledHashJoin"), ("-1", "SortMergeJoin")],
+)
+def test_lookups_give_the_same_rows_whatever_the_strategy(spark, threshold, strategy, copies):
+    some_facts = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4)]
+    facts = frame(spark, "key string, n int", some_facts * copies)
     table = frame(spark, "key string, found int", [("a", 10), (None, 30), ("z", 0)])
     hits = [("a", 1, 10), ("a", 1, 10), (None, 3, 30)]
     expected = {
@@ -36,7 +42,40 @@ def test_lookups_give_the_same_rows_whatever_the_strategy(spark, threshold):
         dimension = Dimension.computed(table, ["key"])
         assert dimension.is_small == (threshold == "10m")
         for how, rows in expected.items():
-            assert bag(dimension.join(frame(spark, "key string, n int", facts), how)) == Counter(rows)
+            joined = dimension.join(facts, how)
+            assert strategy in plan_of(joined)
+            assert ("_salt" in plan_of(joined)) == (copies > 1 and not dimension.is_small)
+            assert bag(joined) == Counter(rows * copies)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_facts_meet_a_large_table_without_a_shuffle(spark, how):
+    table = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "-id AS found")
+    facts = frame(spark, "key int", [(7,), (7,), (None,), (-1,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        dimension = Dimension.stored(table, ["key"])
+        joined = dimension.join(facts, how)
+        assert not dimension.is_small and "hashpartitioning" not in plan_of(joined)
+    assert bag(joined) == bag(join_on(facts, table, ["key"], how))
+
+
+def test_only_a_long_scan_of_few_splits_is_spread(spark):
+    def n_tasks(n_rows, n_splits):
+        rows = spread(spark.range(0, n_rows, 1, n_splits), n_rows, ["id"])
+        assert rows.count() == n_rows
+        return rows.select(F.spark_partition_id()).distinct().count()
+
+    n_cores = spark.sparkContext.defaultParallelism
+    assert n_tasks(400_000, 1) == (min(4, n_cores) if n_cores > 2 else 1)
+    assert n_tasks(400_000, 3) == 3 and n_tasks(1000, 1) == 1
+
+
+def test_arranged_rows_split_a_hot_value_over_several_ranges(spark):
+    rows = spark.range(0, 24_000, 1, 16).selectExpr("if(id % 2 = 0, 5, id) AS key")
+    with settings(spark, UNMERGED_PARTITIONS):
+        placed = tuples(arrange(rows, ["key"]).select(F.spark_partition_id(), "key"))
+    assert placed == sorted(placed) == sorted(placed, key=lambda row: row[1])
+    assert max(Counter(task for task, _ in placed).values()) <= 24_000 / 4
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, without_broadcasts):
@@ -55,7 +94,7 @@ def test_the_best_row_of_a_group_is_never_one_with_a_null(spark):
 
 
 def test_ids_are_consecutive_in_order_across_partitions(spark):
-    rows = spark.range(0, 1000, 1, 5).select(F.format_string("%04d", 999 - F.col("id")).alias("key"))
+    rows = spark.range(0, 1000, 1, 5).selectExpr("format_string('%04d', 999 - id) AS key")
     with settings(spark, UNMERGED_PARTITIONS):
         numbered = assign_ids(rows, ["key"], "id", after=2**40)
     assert sorted(tuples(numbered)) == [(2**40 + 1 + n, f"{n:04d}") for n in range(1000)]
@@ -65,7 +104,8 @@ def test_columns_are_trimmed_stamped_and_typed(spark):
     rows = spark.createDataFrame([(" 007 ", "\tx ", 5)], "`a.b` string, c string, d int")
     assert tuples(trim_columns(rows)) == [("007", "\tx", "5")]
     assert add_constants(rows, {"e": 1, "c": "new"}).columns == ["e", "c", "a.b", "d"]
-    assert tuples(add_constants(rows, {"e": 1, "c": "new"}, first=False)) == [(" 007 ", "new", 5, 1)]
+    appended = add_constants(rows, {"e": 1, "c": "new"}, first=False)
+    assert tuples(appended) == [(" 007 ", "new", 5, 1)]
     layout = TableSpec("typed", {"d": "string", "c": "int", "a.b": "int", "absent": "int"})
     assert tuples(conform(rows, layout)) == [("5", None, 7, None)]
 
@@ -93,9 +133,15 @@ def test_packed_sets_unpack_to_the_same_numbers(spark):
     assert bag(answers) == Counter((*pair, pair in set(rows)) for pair in asked)
 
 
+def test_runs_are_cut_where_asked(spark):
+    words = pack(frame(spark, "n int", [(n,) for n in (1, 2, 3, 4, 60, 61)]), [], "n")
+    cuts = flips(F.col("bits")).bitwiseOR(F.lit(2**3 + 2**9 + 2**61))
+    assert sorted(tuples(stretches(words, cuts))) == [(1, 2), (3, 4), (60, 60), (61, 61)]
+
+
 def test_a_shared_number_is_left_to_the_least_of_its_group(spark):
-    chance = random.Random(4)
-    rows = [(chance.choice(["a", None]), chance.choice([1, 2, 3, None]), n // 3) for n in range(450)]
+    pick = random.Random(4).choice
+    rows = [(pick(["a", None]), pick([1, 2, 3, None]), n // 3) for n in range(450)]
     words = pack(frame(spark, "key string, rank int, n int", rows), ["key", "rank"], "n")
     winners, expected = {}, defaultdict(list)
     for key, rank, number in sorted(rows, key=lambda row: (row[2], row[1] or 99)):

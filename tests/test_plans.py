@@ -24,8 +24,9 @@ def test_items_are_parsed_and_linked_without_shuffling_lines_or_reading_unused_c
     spark, sample_dir
 ):
     plan = plan_of(linked_items(spark, sample_dir))
-    assert "hashpartitioning" not in plan and "Python" not in plan
-    assert "category_summary" not in plan
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)
+    assert re.fullmatch(r"\[loss_proof#\d+, min#\d+L]", shuffled), "only stored links are shuffled"
+    assert "Python" not in plan and "category_summary" not in plan
 
 
 def test_the_row_by_row_pipelines_are_small_enough_to_compile(spark, sample_dir):

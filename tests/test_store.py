@@ -58,6 +58,24 @@ def test_a_delete_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert untouched < set(store.read("notes").inputFiles())
 
 
+def test_a_folder_is_listed_whole_until_it_loses_a_file_and_superseded_once_it_lost_all(
+    spark, store
+):
+    def delete(n):
+        store.delete("notes", Dimension.computed(frame(spark, "n int", [(n,)]), ["n"]))
+
+    store.create_tables([NOTES])
+    for start in (0, 2):
+        store.insert("notes", spark.range(start, start + 2, 1, 2).toDF("n"))
+    first, second = store.paths("notes")
+    delete(2)
+    assert first in store.paths("notes") and second not in store.paths("notes")
+    assert second not in store.superseded()
+    delete(3)
+    assert store.paths("notes") == [first]
+    assert second in store.superseded() and first not in store.superseded()
+
+
 def test_a_failed_transaction_changes_nothing(spark, store):
     store.create_tables([NOTES, PROOFS])
     store.insert("notes", frame(spark, NOTES, [("old", 1)]))

@@ -1,6 +1,7 @@
 """Streams that get their rows in shuffled batches, and are stopped and restarted on the way."""
 
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lossledger.catalog import equivalent_sql
 from lossledger.plans.history.snapshots import with_proof_text
+from lossledger.plans.loading.tasks import LoadJob
 from lossledger.schema import PROOFS, STORE_TABLES
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_rules, read_table, working_store
@@ -71,13 +73,12 @@ def test_monitors_end_as_if_all_rows_had_come_at_once(
 
 
 def test_the_streaming_load_stores_every_row_once(spark, odd_dir, tmp_path, monkeypatch):
-    store, rules = working_store(spark, odd_dir, *STORE_TABLES), read_rules(spark, odd_dir)
-    start = store.version
-    store = run_with_a_crash(
-        lambda feed, into: start_load(feed, into, rules), store, odd_dir, tmp_path / "feed", monkeypatch
-    )
+    store, job = working_store(spark, odd_dir, *STORE_TABLES), LoadJob(read_rules(spark, odd_dir))
+    start, folder = store.version, tmp_path / "feed"
+    store = run_with_a_crash(partial(start_load, job=job), store, odd_dir, folder, monkeypatch)
 
     items = with_proof_text(store.read("loss_item", since=start), store.read("proofs"))
+    refused = store.read("refused_rows").select("file_path", "line_no", "problem")
     checks = {
         SQL["load_category_summary"]: store.read("summary", since=start),
         f"SELECT * EXCLUDE (proof_is_new) FROM ({SQL['stream_full_load']})": items.drop("proof_id"),
@@ -86,7 +87,7 @@ def test_the_streaming_load_stores_every_row_once(spark, odd_dir, tmp_path, monk
         ),
         f"""SELECT file_path, line_no, problem
             FROM snapshot_rows JOIN ({SQL["file_name_metadata"]}) USING (file_path)
-            WHERE NOT accepted""": store.read("refused_rows").select("file_path", "line_no", "problem"),
+            WHERE NOT accepted""": refused,
     }
     for sql, rows in checks.items():
         assert_matches_sql(rows, sql, odd_dir)

@@ -67,7 +67,8 @@ def test_legacy_reading_turns_numbers_before_a_blank_into_one(spark, text):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_random_descriptions_agree_with_reading_by_hand(spark, text, legacy, ansi):
     chance = random.Random(5)
-    parts = [*"(),,''.-+_é \t\n\xa0", "and", " and ", ", ", "7", "42", "007", "12345", "9" * 10, "x"]
+    parts = [*"(),,''.-+_é \t\n\xa0", "and", " and ", ", "]
+    parts += ["7", "42", "007", "12345", "9" * 10, "x"]
     noise = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(4000)]
     nearly_plain = [f"({chance.randrange(10**5)} and 8{chance.choice(parts)} sand)" for _ in noise]
     texts = {*DESCRIPTIONS, *noise, *nearly_plain}
