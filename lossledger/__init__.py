@@ -1,7 +1,28 @@
-"""Load scraped lists of equipment losses into a store on Spark, keep it sound and analyse it."""
+"""Load scraped lists of equipment losses into a store on Spark, keep it sound and analyse it.
+
+The names below are enough to run a load. The other jobs are in :mod:`lossledger.plans` and
+:mod:`lossledger.streaming`, and :mod:`lossledger.schema` explains the terms that they use.
+"""
 
 import logging
 
-__version__ = "0.1.0"
+from lossledger.config import read_job, read_tables
+from lossledger.plans.loading.load import run_load
+from lossledger.plans.loading.tasks import LoadJob, Task
+from lossledger.scratch import scratch_scope
+from lossledger.session import build_session
+from lossledger.sources.store import Store
+
+__all__ = [
+    "LoadJob",
+    "Store",
+    "Task",
+    "build_session",
+    "read_job",
+    "read_tables",
+    "run_load",
+    "scratch_scope",
+]
+__version__ = "0.2.0"
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())

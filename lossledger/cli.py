@@ -28,7 +28,7 @@ from lossledger.session import build_session
 from lossledger.sources.delivery import RefusedFileError, receive
 from lossledger.sources.store import Store, read_parquet
 from lossledger.sources.tables import adopt_tables, read_table
-from lossledger.streaming.feed import Feed
+from lossledger.streaming.feed import CsvFeed, Feed
 from lossledger.streaming.load import start_load
 from lossledger.streaming.monitors import (
     start_arrival_windows,
@@ -37,6 +37,7 @@ from lossledger.streaming.monitors import (
     start_record_tracker,
 )
 
+FEEDS = {"csv": CsvFeed, "parquet": Feed}
 RELOADS = {"missing": load_missing, "replace": replace_snapshots}
 MAINTENANCE = {
     "remove-repeats": remove_repeats,
@@ -98,12 +99,12 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    job, feed = _job(options), Feed(options.feed, options.interval)
-    start_load(feed, Store(_session(options), options.store), job).awaitTermination()
+    job = _job(options)
+    start_load(_feed(options), Store(_session(options), options.store), job).awaitTermination()
 
 
 def _monitor(options: argparse.Namespace) -> None:
-    feed, store = Feed(options.feed, options.interval), Store(_session(options), options.store)
+    feed, store = _feed(options), Store(_session(options), options.store)
     if options.name in RULE_MONITORS and options.job:
         stream = RULE_MONITORS[options.name](feed, store, read_job(options.job).rules)
     elif options.name == "new-proofs" and options.known:
@@ -169,6 +170,10 @@ def _job(options: argparse.Namespace) -> LoadJob:
     return read_job(options.job, _tables(options))
 
 
+def _feed(options: argparse.Namespace) -> Feed:
+    return FEEDS[options.format](options.feed, options.interval)
+
+
 def _existing_store(options: argparse.Namespace) -> Store:
     store = Store(_session(options), options.store)
     if not store.tables:
@@ -213,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--dry-run", action="store_true", help="only count what would be appended")
     load.add_argument("--strict", action="store_true", help="fail on a bad header or file name")
 
-    stream = commands.add_parser("stream", help="load Parquet files of snapshot rows as they come")
+    stream = commands.add_parser("stream", help="load snapshot files as they appear in a folder")
     stream.set_defaults(run=_stream)
 
     monitor = commands.add_parser("monitor", help="keep a table about the feed up to date")
@@ -242,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (stream, monitor):
         command.add_argument("feed", help="folder or glob in which the files appear")
+        command.add_argument("--format", choices=FEEDS, default="csv", help="of the feed's files")
         command.add_argument("--interval", help="such as '5 minutes'; without it, stop when done")
     for command in (init, stream, monitor, status, check, maintain):
         command.add_argument("--store", required=True, help="folder of the store")

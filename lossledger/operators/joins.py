@@ -56,7 +56,7 @@ def join_on(
 class Dimension:
     """A table with few rows per key, which holds at most ``n_rows`` rows and ``n_bytes`` bytes.
 
-    A table that had to be computed lies at ``path``, and has the ``measures`` taken on the way.
+    ``measures`` are further aggregates taken with its size. If it was written, it is at ``path``.
     """
 
     rows: DataFrame
@@ -76,10 +76,11 @@ class Dimension:
         return cls(written.rows, tuple(keys), written.n_rows, taken["n_bytes"], taken, written.path)
 
     @classmethod
-    def stored(cls, rows: DataFrame, keys: Sequence[str]) -> Dimension:
-        """Measure ``rows`` that come straight from a table and need no copy."""
-        n_rows, n_bytes = rows.agg(F.count("*"), total_bytes(rows)).first()
-        return cls(rows, tuple(keys), n_rows, n_bytes)
+    def stored(cls, rows: DataFrame, keys: Sequence[str], **measures: Column) -> Dimension:
+        """Measure ``rows`` that are cheap to read again, such as a table's, without a copy."""
+        aggregates = {"n_rows": F.count("*"), "n_bytes": total_bytes(rows), **measures}
+        taken = rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()
+        return cls(rows, tuple(keys), taken.n_rows, taken.n_bytes, taken.asDict())
 
     @property
     def is_small(self) -> bool:

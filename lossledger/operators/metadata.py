@@ -85,14 +85,14 @@ def rule_columns(rules: Sequence[Rule]) -> tuple[str, ...]:
 def resolve_names(files: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each rule's column to rows with a ``file_path``, and the first ``problem`` met, if any.
 
-    Only the base name counts. A ``problem`` that ``files`` already has takes precedence. Write
-    the result before filtering it, or the optimiser moves the rules below the aggregation that
-    made ``files`` and they run once per row.
+    Only the base name counts. A ``problem`` that ``files`` already has takes precedence.
     """
     rule_columns(rules)
     if "problem" not in files.columns:
         files = files.withColumn("problem", F.lit(None).cast("string"))
-    files = files.withColumn("_name", base_name(F.col("file_path")))
+    # A filter on a generated value stays where it is. Otherwise the optimiser would move it below
+    # the aggregation that made the files, and the rules would run once per row.
+    files = files.withColumn("_name", F.explode(F.array(base_name(F.col("file_path")))))
     n_found = F.size("_found")
     for rule in rules:
         sought = "date" if isinstance(rule, DateRule) else rule.column

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.descriptions import loss_numbers
+from lossledger.functions.text import base_name
 from lossledger.operators.bitsets import pack
 from lossledger.operators.columns import add_constants
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
 from lossledger.plans.loading.tasks import ALL_TASKS, Task, summary_rows
-from lossledger.schema import LIST, PROOFS, SNAPSHOT_ROWS, STORE_TABLES
-from lossledger.sources.delivery import Delivery
-from lossledger.sources.tables import read_table, waiting_snapshots
+from lossledger.schema import PROOFS, SNAPSHOT_ROWS, STORE_TABLES
+from lossledger.sources.delivery import Delivery, receive
+from lossledger.sources.tables import read_rules, read_table
 
 
 def count_load(
@@ -59,15 +61,17 @@ def _count_plain_append(stored: DataFrame, offered: DataFrame) -> DataFrame:
 def _count_proofs(delivery: Delivery, proofs: DataFrame) -> DataFrame:
     """Each file offers its distinct links, null included; only unknown links would go in.
 
-    A list's files get adjacent numbers, so the files that cite a link fit a few words of bits.
+    Files whose names differ only in digits are one list's series and get consecutive numbers, so
+    the files that cite a link fit a few words of bits.
     """
-    files = delivery.files.rows
-    by_list = files.sortWithinPartitions(*(c for c in (*LIST, "file_path") if c in files.columns))
-    numbered = delivery.only(by_list.withColumn("file_no", F.monotonically_increasing_id()))
-    cited = numbered.stamp(delivery.rows, ["file_no"]).withColumn("proof", F.trim("loss_proof"))
+    series = F.xxhash64(F.regexp_replace(base_name(F.col("file_path")), r"\d", ""))
+    file_no = F.row_number().over(Window.partitionBy(series).orderBy("file_path"))
+    numbers = delivery.files.rows.select("file_path", series.alias("series"), file_no.alias("no"))
+    citations = delivery.rows.select("file_path", F.trim("loss_proof").alias("proof"))
+    words = pack(replace(delivery.files, rows=numbers).join(citations), ["proof", "series"], "no")
     sides = [
         proofs.select("proof", F.lit(1).alias("stored")),
-        pack(cited, ["proof"], "file_no").select("proof", F.bit_count("bits").alias("n_files")),
+        words.select("proof", F.bit_count("bits").alias("n_files")),
     ]
     links = (
         stack(sides)
@@ -93,7 +97,8 @@ def cited_proofs(proofs: DataFrame, rows: DataFrame) -> DataFrame:
 def dry_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each of the three tasks would offer and insert, saving nothing."""
     stored = {spec.name: read_table(spark, data_dir, spec) for spec in STORE_TABLES}
-    return count_load(waiting_snapshots(spark, data_dir), stored)
+    rows, rules = read_table(spark, data_dir, SNAPSHOT_ROWS), read_rules(spark, data_dir)
+    return count_load(receive(spark, rows, rules, keep_verdicts=False), stored)
 
 
 def fetch_matching_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

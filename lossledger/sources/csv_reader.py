@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.csv_cells import cell_value, is_unclosed, raw_cells
 from lossledger.functions.text import ascii_lower, is_blank, percent_decode
+from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, lookup
 from lossledger.schema import CELLS
 from lossledger.scratch import materialise
@@ -25,46 +26,49 @@ Paths = str | os.PathLike | Sequence[str | os.PathLike]
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of files, folders or globs: file_path, line_no, arrived_at and line_text.
 
-    Large files are read in splits, and the splits' sizes give the line numbers. ``arrived_at`` is
-    the file's modification time. A file of zero bytes shows as one empty line.
+    ``arrived_at`` is the file's modification time. A file of zero bytes shows as one empty line.
     """
     locations = [paths] if isinstance(paths, (str, os.PathLike)) else paths
     text = spark.read.text([str(path) for path in locations], recursiveFileLookup=True)
-    raw = materialise(
-        text.select(
-            F.input_file_name().alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").alias("arrived_at", metadata={}),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        ),
-        "lines",
+    return number_lines(locate_lines(text), text.inputFiles())
+
+
+def locate_lines(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, each with the file and split it lies in."""
+    return text.select(
+        F.input_file_name().alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("arrived_at", metadata={}),
+        F.col("value").alias("line_text"),
     )
+
+
+def number_lines(located: DataFrame, listed_uris: Sequence[str] = ()) -> DataFrame:
+    """Number the lines of :func:`locate_lines` within their files, without shuffling them.
+
+    A large file is read in splits by many tasks, and the sizes of its splits give the offsets.
+    Each of ``listed_uris`` that has no line gets an empty one, so that it can be reported.
+    """
+    raw = materialise(located.withColumn("position", F.monotonically_increasing_id()), "lines")
+    file_path = percent_decode(F.col("uri")).alias("file_path")
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("start")
     splits = Dimension.computed(
         raw.groupBy("uri", "split")
         .agg(F.min("position").alias("start"), F.count("*").alias("n_lines"))
-        .select(
-            "uri",
-            "split",
-            percent_decode(F.col("uri")).alias("file_path"),
-            (F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("start")).alias("shift"),
-        ),
+        .select("uri", "split", file_path, shift.alias("shift")),
         ["uri", "split"],
+        n_files=F.count_if(F.col("split") == 0),
     )
-    lines = splits.join(raw).select(
-        "file_path",
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        "arrived_at",
-        "line_text",
-    )
-    listed = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-    empty_files = materialise(listed.join(splits.rows, "uri", "left_anti"), "empty-files").select(
-        percent_decode(F.col("uri")).alias("file_path"),
-        F.lit(1).alias("line_no"),
-        F.lit("").alias("line_text"),
-    )
-    return lines.unionByName(empty_files, allowMissingColumns=True)
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    lines = splits.join(raw).select("file_path", line_no, "arrived_at", "line_text")
+    if len(listed_uris) <= splits.measures["n_files"]:
+        return lines
+
+    listed = located.sparkSession.createDataFrame([(uri,) for uri in listed_uris], "uri string")
+    empty = materialise(listed.join(splits.rows, "uri", "left_anti"), "empty-files")
+    blank_lines = empty.select(file_path, F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
+    return stack([lines, blank_lines])
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:

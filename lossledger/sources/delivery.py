@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,7 @@ def receive(
     *,
     strict_headers: bool = False,
     strict_names: bool = False,
+    keep_verdicts: bool = True,
 ) -> Delivery:
     """Accept or refuse each file of ``source``, and report the refusals.
 
@@ -76,6 +78,9 @@ def receive(
     line_no, line_text) or a DataFrame of rows already cut into cells. With the strict options a
     bad header or name raises instead. A file without data rows delivers nothing, so a failed
     scrape can never replace a snapshot.
+
+    The verdicts on the files are written as a table. Without ``keep_verdicts`` they are worked
+    out anew by each Spark job that needs them.
     """
     if not isinstance(source, DataFrame):
         source = read_lines(spark, source)
@@ -83,35 +88,35 @@ def receive(
         csv = CsvFiles(source, required)
         if strict_headers and csv.complaint:
             raise MissingColumnsError(csv.complaint)
-        files, refused = _resolve(csv.files(), rules, strict_names)
+        verdicts = _check_names(csv.files(), rules, strict_names, keep_verdicts)
         # Every task reads the rows, and cutting lines costs more than reading them back.
-        return Delivery(materialise(csv.rows(), "csv-rows"), files, refused)
-
-    require_columns(source, ["file_path", *required])
-    rows = with_arrival(source)
-    arrivals = rows.groupBy("file_path").agg(
-        F.max("arrived_at").alias("arrived_at"), F.count("*").alias("n_rows")
-    )
-    return Delivery(rows, *_resolve(arrivals, rules, strict_names))
-
-
-def _resolve(files: DataFrame, rules: Sequence[Rule], strict: bool) -> tuple[Dimension, DataFrame]:
-    """The accepted files with their metadata, and the refused ones with their problem."""
-    problem = F.col("problem")
-    resolved = Dimension.computed(
+        rows = materialise(csv.rows(), "csv-rows")
+    else:
+        require_columns(source, ["file_path", *required])
+        rows = with_arrival(source)
+        files = rows.groupBy("file_path").agg(
+            F.max("arrived_at").alias("arrived_at"), F.count("*").alias("n_rows")
+        )
+        verdicts = _check_names(files, rules, strict_names, keep_verdicts)
+
+    accepted = verdicts.rows.where(F.isnull("problem") & (F.col("n_rows") > 0)).drop("problem")
+    refused = verdicts.rows.where(F.isnotnull("problem")).select("file_path", "problem")
+    return Delivery(rows, replace(verdicts, rows=accepted), refused)
+
+
+def _check_names(files: DataFrame, rules: Sequence[Rule], strict: bool, keep: bool) -> Dimension:
+    """All ``files`` with their metadata or their ``problem``. Problems are logged or raised."""
+    measure = partial(Dimension.computed, label="files") if keep else Dimension.stored
+    verdicts = measure(
         resolve_names(files, rules),
         ["file_path"],
-        "files",
         n_lines=F.zeroifnull(F.sum("n_rows")),
-        n_refused=F.count(problem),
-        example=F.min(F.concat("file_path", F.lit(": "), problem)),
+        n_refused=F.count("problem"),
+        example=F.min(F.concat("file_path", F.lit(": "), "problem")),
     )
-    if n_refused := resolved.measures["n_refused"]:
-        example = resolved.measures["example"]
-        complaint = f"refused {n_refused} file(s), such as {example}; see {resolved.path}"
+    if n_refused := verdicts.measures["n_refused"]:
+        complaint = f"refused {n_refused} file(s), such as {verdicts.measures['example']}"
         if strict:
             raise RefusedFileError(complaint)
-        log.warning(complaint)
-    accepted = resolved.rows.where(problem.isNull() & (F.col("n_rows") > 0)).drop("problem")
-    refused = resolved.rows.where(problem.isNotNull()).select("file_path", "problem")
-    return replace(resolved, rows=accepted), refused
+        log.warning(f"{complaint}; see {verdicts.path}" if keep else complaint)
+    return verdicts

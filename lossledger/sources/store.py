@@ -74,7 +74,11 @@ class Store:
     def paths(self, table: str, since: int = 0) -> list[str]:
         """The Parquet folders and files of a table, or those it gained after version ``since``."""
         earlier = set(self._state_at(since)["tables"].get(table, {}).get("paths", ()))
-        return [self._absolute(p) for p in self._entry(table)["paths"] if p not in earlier]
+        return [
+            self._absolute(path)
+            for path in self._entry(table)["paths"]
+            if path not in earlier and posixpath.dirname(path) not in earlier
+        ]
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """A table's rows, or only those written after version ``since``."""

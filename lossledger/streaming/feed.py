@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from lossledger.operators.joins import Dimension
-from lossledger.schema import SNAPSHOT_ROWS, TableSpec
-from lossledger.scratch import scratch_scope
+from lossledger.schema import SNAPSHOT_ROWS, TableSpec, text_columns
+from lossledger.scratch import materialise, scratch_scope
+from lossledger.sources.csv_reader import CsvFiles, locate_lines, number_lines
 from lossledger.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+UNUSABLE_FILES = TableSpec(
+    "unusable_files", text_columns("file_path", "problem"), primary_key=("file_path",)
+)
+
 
 @dataclass(frozen=True)
 class Feed:
     """Parquet files of snapshot rows that appear under ``path``, a folder or a glob.
 
-    Without an ``interval`` such as ``"5 minutes"``, a job works off what is there and stops.
+    Each file is read once, so it must be complete when it appears. Without an ``interval`` such
+    as ``"5 minutes"``, a job works off what is there and stops.
     """
 
     path: str
@@ -30,11 +38,36 @@ class Feed:
         # The braces make a glob, which a stream accepts for a single file as well as a folder.
         return cls(f"{data_dir}/{{{SNAPSHOT_ROWS.name}.parquet}}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(SNAPSHOT_ROWS.ddl)
+    def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """A stream with whatever it takes to give the ``columns`` of the snapshot rows."""
+        return self._reader(spark).schema(SNAPSHOT_ROWS.ddl).parquet(self.path).select(*columns)
+
+    def rows(self, batch: DataFrame, store: Store) -> DataFrame:
+        """The snapshot rows of one micro-batch that is being applied to ``store``."""
+        return batch
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default a file that was modified a week before the newest one is never read.
         options = {"maxFilesPerTrigger": self.max_files_per_batch, "maxFileAge": "36500d"}
-        return reader.options(**options).parquet(self.path)
+        return spark.readStream.options(**options)
+
+
+class CsvFeed(Feed):
+    """Headed CSV snapshots, in any column layouts, that appear anywhere under ``path``.
+
+    Files with a bad header give no rows and are noted in the store's ``unusable_files``.
+    """
+
+    def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        return locate_lines(self._reader(spark).text(self.path, recursiveFileLookup=True))
+
+    def rows(self, batch: DataFrame, store: Store) -> DataFrame:
+        csv = CsvFiles(number_lines(batch))
+        if csv.complaint:
+            log.warning(csv.complaint)
+            store.create_tables([UNUSABLE_FILES])
+            store.insert(UNUSABLE_FILES.name, csv.files().select(*UNUSABLE_FILES.columns).dropna())
+        return materialise(csv.rows(), "csv-rows")
 
 
 def apply_once(
@@ -52,57 +85,14 @@ def apply_once(
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.last_batch(name):
             with scratch_scope(store.spark), store.transaction():
-                apply_batch(batch)
+                apply_batch(feed.rows(batch, store))
                 store.record_batch(name, batch_id)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
-        feed.read(store.spark)
-        .select(*columns)
+        feed.read(store.spark, columns)
         .writeStream.foreachBatch(commit)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()
     )
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A table with one row per key, into which each micro-batch is folded.
-
-    ``combine`` holds an aggregate for each other column that merges rows of the table's own
-    layout. As long as it is associative and commutative, batch order and boundaries do not matter.
-    """
-
-    spec: TableSpec
-    keys: tuple[str, ...]
-    combine: Callable[[], dict[str, Column]]
-
-    def fold_in(self, store: Store, rows: DataFrame) -> None:
-        """Upsert ``rows``, rewriting only the data files that hold one of their keys."""
-        table = self.spec.name
-        with store.transaction():
-            if store.paths(table):
-                fresh = Dimension.computed(self._combined(rows), self.keys)
-                rows = fresh.select().join(store.read(table), "left_semi").unionByName(fresh.rows)
-                store.delete(table, fresh)
-            store.insert(table, self._combined(rows))
-
-    def follow(
-        self,
-        feed: Feed,
-        store: Store,
-        columns: Sequence[str],
-        contribution: Callable[[DataFrame], DataFrame],
-    ) -> StreamingQuery:
-        """Start a stream that folds in the ``contribution`` of each batch."""
-        store.create_tables([self.spec])
-
-        def fold_batch(batch: DataFrame) -> None:
-            self.fold_in(store, contribution(batch))
-
-        return apply_once(feed, store, self.spec.name, fold_batch, columns)
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        aggregates = [column.alias(name) for name, column in self.combine().items()]
-        return rows.groupBy(*self.keys).agg(*aggregates)

@@ -29,7 +29,8 @@ from lossledger.scratch import materialise
 from lossledger.sources.delivery import receive
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_rules, read_table, working_store
-from lossledger.streaming.feed import Feed, RunningTable
+from lossledger.streaming.feed import Feed
+from lossledger.streaming.running import RunningTable
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"

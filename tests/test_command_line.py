@@ -160,7 +160,7 @@ def test_an_adopted_store_is_compacted_and_tells_what_is_superseded(
 def test_a_feed_is_loaded_and_monitored(spark, tmp_path):
     row = (FILE_NAME, 2, NOON, "1", "Guns", "Guns (2, of)", "XG-12", "2", "(1 and 2, sunk)", "a")
     data_dir = write_tables(tmp_path / "data", snapshot_rows=[row])
-    feed = [f"{data_dir}/snapshot_*", "--store", str(tmp_path / "store")]
+    feed = [f"{data_dir}/snapshot_*", "--format", "parquet", "--store", str(tmp_path / "store")]
     assert main(["stream", *feed, "--job", JOB]) == 0
     assert main(["monitor", "record-tracker", *feed, "--job", JOB]) == 0
     assert main(["monitor", "new-proofs", *feed, "--known", data_dir]) == 0

@@ -1,6 +1,8 @@
 """Every named query against its DuckDB SQL: on sample tables, on odd rows and on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,11 @@ CASES = [
 ]
 
 
+def documented_columns(name):
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    return re.findall(r"\w+", re.search(rf"### {name}\n[^#]*- Result:([^#]*)", page)[1])
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected cases, run a few at a time, since one alone leaves most cores idle.
@@ -37,6 +44,7 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     def compare(name, tables):
         session, data_dir = inputs[tables]
         result = QUERIES[name](session, data_dir)
+        assert result.columns == documented_columns(name)
         if name in SQL:
             assert_matches_sql(result, SQL[name], data_dir)
         else:

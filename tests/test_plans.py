@@ -1,14 +1,17 @@
 """Properties of the physical plans that the jobs' speed rests on."""
 
 import re
+from pathlib import Path
 
 from lossledger.operators.grouping import least_per_group
 from lossledger.plans.history.snapshots import latest_snapshots
 from lossledger.plans.intake.deliveries import delivery_audit
-from lossledger.plans.intake.files import read_snapshot_csv
+from lossledger.plans.intake.files import file_name_metadata, read_snapshot_csv
 from lossledger.plans.intake.parsing import parse_loss_items, parse_loss_items_legacy
+from lossledger.plans.loading.preview import dry_run_counts
 from lossledger.plans.loading.tasks import ITEMS_TASK
 from lossledger.schema import LOSS_ITEM, PROOFS, RECORD
+from lossledger.scratch import new_folder, scratch_scope
 from lossledger.sources.tables import read_table, waiting_snapshots
 from tests.comparing import plan_of, settings
 
@@ -42,6 +45,19 @@ def test_name_rules_never_run_on_rows(spark, sample_dir):
         assert "map_filter" not in plan_of(job(spark, sample_dir))
 
 
+def test_a_filter_on_resolved_names_is_not_moved_down_to_the_rows(spark, sample_dir):
+    plan = plan_of(file_name_metadata(spark, sample_dir).where("accepted"), "simple")
+    per_file, per_row = plan.split("Exchange")
+    assert "map_filter" in per_file and "map_filter" not in per_row
+
+
+def test_a_dry_run_writes_not_even_an_intermediate_table(spark, sample_dir):
+    with scratch_scope(spark):
+        folder = Path(new_folder(spark, "unused")).parent
+        assert dry_run_counts(spark, sample_dir).where("n_inserted > 0").count() == 3
+        assert not folder.exists()
+
+
 def test_the_latest_snapshots_bound_the_scan_by_date(spark, sample_dir):
     plan = plan_of(latest_snapshots(read_table(spark, sample_dir, LOSS_ITEM)))
     assert "GreaterThanOrEqual(as_of," in plan

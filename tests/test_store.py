@@ -67,8 +67,9 @@ def test_a_folder_is_listed_whole_until_it_loses_a_file_and_superseded_once_it_l
     store.create_tables([NOTES])
     for start in (0, 2):
         store.insert("notes", spark.range(start, start + 2, 1, 2).toDF("n"))
-    first, second = store.paths("notes")
+    (first, second), version = store.paths("notes"), store.version
     delete(2)
+    assert store.read("notes", since=version).isEmpty()
     assert first in store.paths("notes") and second not in store.paths("notes")
     assert second not in store.superseded()
     delete(3)

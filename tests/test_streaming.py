@@ -1,5 +1,6 @@
 """Streams that get their rows in shuffled batches, and are stopped and restarted on the way."""
 
+from collections import defaultdict
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -10,15 +11,17 @@ from pyspark.errors import StreamingQueryException
 
 from lossledger.catalog import equivalent_sql
 from lossledger.plans.history.snapshots import with_proof_text
+from lossledger.plans.loading.load import run_load
 from lossledger.plans.loading.tasks import LoadJob
 from lossledger.schema import PROOFS, STORE_TABLES
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_rules, read_table, working_store
 from lossledger.streaming import feed as feed_module
 from lossledger.streaming import monitors
-from lossledger.streaming.feed import Feed
+from lossledger.streaming.feed import CsvFeed, Feed
 from lossledger.streaming.load import start_load
-from tests.comparing import assert_matches_sql, duckdb_on
+from tests.comparing import assert_matches_sql, bag, duckdb_on, tuples
+from tests.odd_tables import odd_tables, write_inbox
 
 SQL = equivalent_sql()
 
@@ -91,3 +94,24 @@ def test_the_streaming_load_stores_every_row_once(spark, odd_dir, tmp_path, monk
     }
     for sql, rows in checks.items():
         assert_matches_sql(rows, sql, odd_dir)
+
+
+def test_csv_files_streamed_in_two_runs_load_as_they_would_at_once(spark, odd_dir, store, tmp_path):
+    files = defaultdict(list)
+    for path, _, line in odd_tables(seed=1)["inbox_lines"]:
+        files[f"{path}part"].append(line)
+    job, inbox = LoadJob(read_rules(spark, odd_dir)), tmp_path / "inbox"
+    for half in (0, 1):
+        write_inbox(inbox, dict(list(files.items())[half::2]))
+        start_load(CsvFeed(str(inbox)), store, job).awaitTermination()
+
+    at_once = Store(spark, str(tmp_path / "at once"))
+    refused = run_load(spark, str(inbox), job, at_once).refused
+
+    def content(loaded):
+        items = with_proof_text(loaded.read("loss_item"), loaded.read("proofs")).drop("proof_id")
+        return bag(items), bag(loaded.read("summary")), bag(loaded.read("proofs").drop("id"))
+
+    assert content(store) == content(at_once) and all(content(store))
+    bad_headers = refused.where(refused.problem.contains("_columns"))
+    assert sorted(tuples(store.read("unusable_files"))) == sorted(tuples(bad_headers)) != []
