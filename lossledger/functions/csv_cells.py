@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 # An opening quote and the text up to the closing one. Inside, \" and "" both stand for a quote.
 _OPENED = r'"(?:[^"\\]++|\\["\\]?+|"")*+'
 
+# The inside of a quoted cell without escapes, which most are, and any other cell as it stands.
+_SIMPLE_INSIDE = r'(?<=")[^"\\]*+(?="(?:,|\z))'
+_WHOLE_CELL = rf"(?<=,)(?:{_OPENED})?+[^,]*+"
+
 
 def raw_cells(line: Column) -> Column:
-    """The line's cells with their quoting intact; empty and trailing cells count."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_OPENED})?+[^,]*+)"), 1)
+    """The line's cells, empty and trailing ones included, for :func:`cell_value` to finish.
+
+    Only a cell with escapes or faulty quotes keeps its quoting, so few need a second pattern.
+    """
+    cell = f',"?({_SIMPLE_INSIDE}|{_WHOLE_CELL})'
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(cell), 1)
 
 
 def cell_value(cell: Column) -> Column:

@@ -71,7 +71,7 @@ class Dimension:
         cls, rows: DataFrame, keys: Sequence[str], label: str = "dimension", **measures: Column
     ) -> Dimension:
         """Write ``rows`` once, taking their size and any aggregate ``measures`` on the way."""
-        written = save(rows, label, n_bytes=total_bytes(rows), **measures)
+        written = save(rows, label, **_extent(rows, keys), **measures)
         taken = written.measures
         return cls(written.rows, tuple(keys), written.n_rows, taken["n_bytes"], taken, written.path)
 
@@ -101,6 +101,18 @@ class Dimension:
         """Keep one row per key, with the least value of ``column``."""
         return replace(self, rows=self.rows.groupBy(*self.keys).agg(F.min(column).alias(column)))
 
+    def in_range(self, facts: DataFrame) -> DataFrame:
+        """Leave out ``facts`` whose first key lies outside the range that this table has.
+
+        The bounds reach the scan, so a day's batch skips the files of all other dates. They are
+        known for a computed table whose first key is text; otherwise all facts stay.
+        """
+        if not self.keys or f"min_{self.keys[0]}" not in self.measures:
+            return facts
+        key = self.keys[0]
+        least, greatest = self.measures[f"min_{key}"], self.measures[f"max_{key}"]
+        return facts.where(F.col(key).between(least, greatest) | F.isnull(key))
+
     def join(self, facts: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``facts``, on the left, to this table. Null keys equal each other.
 
@@ -192,6 +204,14 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.zeroifnull(F.sum(reduce(operator.add, sizes)))
 
 
+def _extent(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for the size of ``rows``, and for the range of the first key if that is text."""
+    extent = {"n_bytes": total_bytes(rows)}
+    if keys and dict(rows.dtypes)[keys[0]] == "string":
+        extent |= {f"min_{keys[0]}": F.min(keys[0]), f"max_{keys[0]}": F.max(keys[0])}
+    return extent
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most uncompressed bytes to broadcast; negative if the session has broadcasts off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -46,9 +46,8 @@ def dated_calendar(losses: DataFrame) -> Dimension:
 def latest_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each list's greatest ``as_of``, from the loss or the summary table."""
     dates = greatest_per_group(rows.select(*SNAPSHOT).distinct(), LIST, ["as_of"])
-    latest = Dimension.computed(dates, SNAPSHOT, oldest=F.min("as_of"))
-    # The bound reaches the scan, which then skips the files of older loads.
-    return latest.join(rows.where(F.col("as_of") >= latest.measures["oldest"]), "left_semi")
+    latest = Dimension.computed(dates, SNAPSHOT)
+    return latest.join(latest.in_range(rows), "left_semi")
 
 
 def current_records(losses: DataFrame) -> DataFrame:

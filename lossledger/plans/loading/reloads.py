@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.operators.grouping import count_side_by_side
+from lossledger.operators.joins import Dimension
 from lossledger.plans.loading.load import insert_task
 from lossledger.plans.loading.tasks import ALL_TASKS, SnapshotTasks, Task
 from lossledger.schema import SNAPSHOT, STORE_TABLES
@@ -23,10 +24,13 @@ def load_missing(delivery: Delivery, store: Store, tasks: Sequence[Task] = ALL_T
     anywhere and be started again.
     """
     tasks = SnapshotTasks.among(tasks)
+    snapshots = Dimension.computed(delivery.latest_files(SNAPSHOT), SNAPSHOT)
     held = count_side_by_side(
-        SNAPSHOT, n_summary=store.read(tasks.summary.table), n_items=store.read(tasks.items.table)
+        SNAPSHOT,
+        n_summary=snapshots.in_range(store.read(tasks.summary.table)),
+        n_items=snapshots.in_range(store.read(tasks.items.table)),
     )
-    files = delivery.latest_files(SNAPSHOT).join(held, list(SNAPSHOT), "left")
+    files = snapshots.rows.join(held, list(SNAPSHOT), "left")
     latest = delivery.only(files.fillna(0, ["n_summary", "n_items"]))
     has_summary, has_items = F.col("n_summary") > 0, F.col("n_items") > 0
 
@@ -61,12 +65,13 @@ def replace_snapshots(
     data files that hold a replaced snapshot are rewritten.
     """
     tasks = SnapshotTasks.among(tasks)
-    latest = delivery.only(delivery.latest_files(SNAPSHOT))
+    snapshots = Dimension.computed(delivery.latest_files(SNAPSHOT), SNAPSHOT)
+    latest = delivery.only(snapshots.rows)
     summary_before, items_before = store.read(tasks.summary.table), store.read(tasks.items.table)
     with store.transaction():
         insert_task(store, tasks.proofs, latest)
         for task in (tasks.summary, tasks.items):
-            store.delete(task.table, latest.files.keyed_by(SNAPSHOT))
+            store.delete(task.table, snapshots)
             insert_task(store, task, latest)
 
     counts = count_side_by_side(

@@ -13,7 +13,7 @@ from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
 from lossledger.operators.partitioning import arrange
 from lossledger.schema import LIST, LOSS_ITEM, TYPE, TableSpec, text_columns
-from lossledger.scratch import materialise, new_folder
+from lossledger.scratch import PARQUET_OPTIONS, materialise, new_folder
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_table, working_store
 
@@ -91,7 +91,7 @@ class LookupTable:
     def write(self, rows: DataFrame) -> None:
         dated = rows.withColumn("date_folder", _date_folder(F.col("as_of")))
         arranged = arrange(dated, ["date_folder", *self.spec.indexed])
-        arranged.write.partitionBy("date_folder").parquet(self.path)
+        arranged.write.options(**PARQUET_OPTIONS).partitionBy("date_folder").parquet(self.path)
 
     def find(self, wanted: Mapping[str, object]) -> DataFrame:
         """For each column and value in ``wanted``, the equal rows, led by ``lookup_column``."""

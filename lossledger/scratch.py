@@ -23,6 +23,10 @@ from lossledger.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
 
+# A row group is read by one task. Snapshots take a few bytes per row, so one of Parquet's usual
+# size would hold tens of millions of rows and could be neither shared out nor skipped.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 250_000}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -72,7 +76,8 @@ def write_table(rows: DataFrame, path: str, **measures: Column) -> Written:
     """Write ``rows`` to a new Parquet folder, taking aggregate ``measures`` in the same pass."""
     observation = Observation()
     aggregates = [column.alias(name) for name, column in measures.items()]
-    rows.observe(observation, F.count(F.lit(1)).alias("n_rows"), *aggregates).write.parquet(path)
+    measured = rows.observe(observation, F.count(F.lit(1)).alias("n_rows"), *aggregates)
+    measured.write.options(**PARQUET_OPTIONS).parquet(path)
     observed = dict(observation.get)
     read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Written(read_back, path, observed.pop("n_rows"), observed)

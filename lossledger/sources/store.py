@@ -153,7 +153,7 @@ class Store:
         if not self.paths(table):
             return
         current, keys = self.read(table), keys.select()
-        located = current.select(*keys.keys, F.input_file_name().alias("file"))
+        located = keys.in_range(current).select(*keys.keys, F.input_file_name().alias("file"))
         hits = keys.join(located, "left_semi").select("file").distinct()
         touched = {_plain_path(row.file) for row in hits.collect()}
         if not touched:
@@ -192,19 +192,15 @@ class Store:
         """``rows`` as written once, and those that the constraints admit, ranked by their columns.
 
         A row can only collide with stored rows that agree in the columns that all keys share.
-        The range of the first such column reaches the scan, so a daily batch skips older files.
         A small batch is broadcast, so that only its rivals are shuffled and not the table.
         """
-        spec, stored = self.spec(table), self.read(table)
+        spec = self.spec(table)
         required = [name for name in spec.required if name != spec.auto_id]
         keys = [key for key in spec.unique_keys if spec.auto_id not in key]
         shared = [name for name in spec.columns if keys and all(name in key for key in keys)]
-        lead = next((name for name in shared if spec.columns[name] == "string"), None)
 
-        bounds = {"least": F.min(lead), "greatest": F.max(lead)} if lead else {}
-        offered = Dimension.computed(rows, shared, f"offered-{table}", **bounds)
-        if lead:
-            stored = stored.where(F.col(lead).between(*(offered.measures[end] for end in bounds)))
+        offered = Dimension.computed(rows, shared, f"offered-{table}")
+        stored = offered.in_range(self.read(table))
         if shared and offered.is_small:
             stored = offered.select().join(stored, "left_semi")
 

@@ -53,7 +53,7 @@ def start_load(feed: Feed, store: Store, job: LoadJob) -> StreamingQuery:
 def _note_headings(store: Store, delivery: Delivery) -> DataFrame:
     """Remember and return the accepted files' headings that no earlier batch has brought."""
     headings = delivery.stamp(distinct_headings(delivery.rows), [])
-    seen = delivery.stamp(store.read(SEEN_HEADINGS.name), [])
+    seen = delivery.stamp(delivery.files.in_range(store.read(SEEN_HEADINGS.name)), [])
     unseen = join_on(headings, seen.hint("merge"), seen.columns, "left_anti")
     return store.insert(SEEN_HEADINGS.name, unseen).inserted
 

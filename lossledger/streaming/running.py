@@ -27,14 +27,25 @@ class RunningTable:
     combine: Callable[[], dict[str, Column]]
 
     def fold_in(self, store: Store, rows: DataFrame) -> None:
-        """Upsert ``rows``, rewriting only the data files that hold one of their keys."""
+        """Upsert ``rows`` in one commit.
+
+        If their keys can be broadcast, only the data files that hold one of them are rewritten.
+        Otherwise finding those files would cost more than the one shuffle that rewrites all.
+        """
         table = self.spec.name
-        with store.transaction():
-            if store.paths(table):
-                fresh = Dimension.computed(self._combined(rows), self.keys)
-                rows = fresh.select().join(store.read(table), "left_semi").unionByName(fresh.rows)
-                store.delete(table, fresh)
+        if not store.paths(table):
             store.insert(table, self._combined(rows))
+            return
+
+        stored, fresh = store.read(table), Dimension.computed(self._combined(rows), self.keys)
+        if not fresh.is_small:
+            store.overwrite(table, self._combined(stored.unionByName(fresh.rows)))
+            return
+
+        outdated = fresh.select().join(fresh.in_range(stored), "left_semi")
+        with store.transaction():
+            store.delete(table, fresh)
+            store.insert(table, self._combined(outdated.unionByName(fresh.rows)))
 
     def follow(
         self,

@@ -59,6 +59,15 @@ def test_few_facts_meet_a_large_table_without_a_shuffle(spark, how):
     assert bag(joined) == bag(join_on(facts, table, ["key"], how))
 
 
+def test_the_range_of_a_table_keeps_every_fact_that_could_match(spark):
+    inside = ["a\\n\n", "b", "\uffee", "😀\0", None]
+    table = frame(spark, "key string", [(inside[0],), (inside[3],)])
+    facts = frame(spark, "key string", [(key,) for key in [*inside, "", "a\\n", "😀a"]])
+    kept = Dimension.computed(table, ["key"]).in_range(facts)
+    assert bag(kept) == Counter((key,) for key in inside)
+    assert Dimension.stored(table, ["key"]).in_range(facts).count() == facts.count()
+
+
 def test_only_a_long_scan_of_few_splits_is_spread(spark):
     def n_tasks(n_rows, n_splits):
         rows = spread(spark.range(0, n_rows, 1, n_splits), n_rows, ["id"])

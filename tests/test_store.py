@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lossledger.operators.joins import Dimension
@@ -109,6 +110,11 @@ def test_unknown_tables_and_columns_are_rejected(spark, store):
         replace(NOTES, primary_key=("absent",))
 
 
+def test_what_one_task_writes_can_be_read_by_several(spark):
+    (file,) = materialise(spark.range(0, 600_000, 1, 1), "long").inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups == 3
+
+
 def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     def folder(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent

@@ -1,6 +1,6 @@
 """Streams that get their rows in shuffled batches, and are stopped and restarted on the way."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -8,20 +8,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lossledger.catalog import equivalent_sql
 from lossledger.plans.history.snapshots import with_proof_text
 from lossledger.plans.loading.load import run_load
 from lossledger.plans.loading.tasks import LoadJob
-from lossledger.schema import PROOFS, STORE_TABLES
+from lossledger.schema import PROOFS, STORE_TABLES, TableSpec
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_rules, read_table, working_store
 from lossledger.streaming import feed as feed_module
 from lossledger.streaming import monitors
 from lossledger.streaming.feed import CsvFeed, Feed
 from lossledger.streaming.load import start_load
-from tests.comparing import assert_matches_sql, bag, duckdb_on, tuples
-from tests.odd_tables import odd_tables, write_inbox
+from lossledger.streaming.running import RunningTable
+from tests.comparing import assert_matches_sql, bag, duckdb_on, settings, tuples
+from tests.odd_tables import frame, odd_tables, write_inbox
 
 SQL = equivalent_sql()
 
@@ -75,6 +77,18 @@ def test_monitors_end_as_if_all_rows_had_come_at_once(
     assert_matches_sql(store.read(table).select(columns), SQL[query], odd_dir)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small batches", "large batches"])
+def test_batches_of_any_size_add_up_in_a_running_table(spark, store, threshold):
+    spec = TableSpec("sums", {"key": "string", "n": "bigint"})
+    sums = RunningTable(spec, ("key",), lambda: {"n": F.sum("n")})
+    store.create_tables([spec])
+    batches = [[("a", 1), ("b", 2), (None, 4)], [("b", 8), ("b", 8), ("c", 1)], [], [(None, 1)]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for batch in batches:
+            sums.fold_in(store, frame(spark, spec, batch))
+    assert bag(store.read("sums")) == Counter([("a", 1), ("b", 18), ("c", 1), (None, 5)])
+
+
 def test_the_streaming_load_stores_every_row_once(spark, odd_dir, tmp_path, monkeypatch):
     store, job = working_store(spark, odd_dir, *STORE_TABLES), LoadJob(read_rules(spark, odd_dir))
     start, folder = store.version, tmp_path / "feed"
