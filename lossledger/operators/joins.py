@@ -2,9 +2,10 @@
 
 The smaller table is measured first, and its size decides the plan:
 
-1. Within :func:`broadcast_limit` it is broadcast, and the facts are never shuffled.
-2. If it is larger but the facts are few, as when one file meets years of stored proofs, a scan
-   cuts it down to the keys that the facts cite, and what remains is measured again.
+1. A small table is broadcast, and the facts are never shuffled. So is a larger one that still fits
+   in memory, if the facts far outnumber it. :mod:`~lossledger.operators.sizing` has both limits.
+2. If the facts are few, as when one file meets years of stored proofs, a scan cuts the table down
+   to the keys that they cite, and what remains is measured again.
 3. Otherwise both sides are shuffled, and the keys that are frequent among the facts are salted.
 
 Adaptive execution would also discover a small side, but only after it has shuffled the facts.
@@ -12,36 +13,34 @@ Adaptive execution would also discover a small side, but only after it has shuff
 
 from __future__ import annotations
 
-import operator
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from lossledger.operators.sizing import (
+    broadcast_limit,
+    memory_limit,
+    shuffle_partitions,
+    total_bytes,
+)
 from lossledger.scratch import materialise, save
 
-# Spark holds its broadcast threshold against compressed file sizes. Sizes here are uncompressed,
-# so they may be this many times larger, up to a fixed ceiling.
-COMPRESSION_ALLOWANCE = 4
-MAX_BROADCAST_BYTES = 2**30
-
 # Key frequencies are estimated from this share of the facts. They only choose the plan; every
 # plan joins all rows.
 PROBED_SHARE = 0.01
 
+# With this many facts for each of its rows, a large table costs less to broadcast than they do to
+# shuffle.
+FACTS_PER_ROW_TO_BROADCAST = 10
+
 # A key is salted if it would fill this much of an average task and is among the most frequent.
 # Any key beyond those holds under 0.1% of the rows.
 HOT_TASK_SHARE = 0.25
 MAX_SALTED_KEYS = 1000
 
-_FIELD_BYTES = 8
-_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -84,7 +83,7 @@ class Dimension:
 
     @property
     def is_small(self) -> bool:
-        """Whether joins broadcast this table."""
+        """Whether joins broadcast this table whatever the facts."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def where(self, condition: Column) -> Dimension:
@@ -116,8 +115,8 @@ class Dimension:
     def join(self, facts: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``facts``, on the left, to this table. Null keys equal each other.
 
-        Only a broadcast reads ``facts`` just once; otherwise they are written first if they are
-        ``costly`` to compute.
+        Unless this table is small, ``facts`` are read more than once, and so are written first if
+        they are ``costly`` to compute.
         """
         if self.is_small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
@@ -125,6 +124,9 @@ class Dimension:
         if costly:
             facts = materialise(facts, "facts")
         n_facts, hot_hashes = self._probe(facts)
+        outnumbered = n_facts >= FACTS_PER_ROW_TO_BROADCAST * self.n_rows
+        if outnumbered and self.n_bytes <= memory_limit(facts.sparkSession):
+            return join_on(facts, F.broadcast(self.rows), self.keys, how)
         if n_facts * self.n_bytes < self.n_rows * broadcast_limit(facts.sparkSession):
             cited = self._cited_by(facts)
             if cited.is_small:
@@ -193,31 +195,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the uncompressed size of ``rows``."""
-    sizes = [F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")]
-    for column in rows.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            sizes.append(F.zeroifnull(F.octet_length(column.name)))
-        elif not isinstance(column.dataType, AtomicType):
-            sizes.append(F.zeroifnull(F.octet_length(F.to_json(column.name))))
-    return F.zeroifnull(F.sum(reduce(operator.add, sizes)))
-
-
 def _extent(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
     """Aggregates for the size of ``rows``, and for the range of the first key if that is text."""
     extent = {"n_bytes": total_bytes(rows)}
     if keys and dict(rows.dtypes)[keys[0]] == "string":
         extent |= {f"min_{keys[0]}": F.min(keys[0]), f"max_{keys[0]}": F.max(keys[0])}
     return extent
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most uncompressed bytes to broadcast; negative if the session has broadcasts off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return min(int(number) * _UNIT_BYTES[unit] * COMPRESSION_ALLOWANCE, MAX_BROADCAST_BYTES)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -30,6 +30,7 @@ from lossledger.sources.tables import read_table
 
 NUMBER = (*TYPE, "loss_id")
 PLACE = ("evidence", "n_peers", "position")
+GUESSES = ("as_above", "as_below")
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,21 @@ class Clue:
 
 # The clues of each stage, surest first.
 BY_EVIDENCE = (
-    Clue((*NUMBER, *PLACE)),
-    Clue((*TYPE, *PLACE)),
-    Clue(("category_name", "loss_id", *PLACE)),
+    Clue((*TYPE, *PLACE), needs_telling_evidence=True),
+    Clue(("category_name", "loss_id", *PLACE), needs_telling_evidence=True),
     Clue(PLACE, needs_telling_evidence=True),
 )
 BY_NEIGHBOURS = (
-    Clue((*NUMBER, "evidence"), guesses=("as_above", "as_below")),
-    Clue((*NUMBER, "evidence")),
-    Clue(NUMBER, guesses=("as_above", "as_below")),
+    Clue((*NUMBER, *PLACE), GUESSES),
+    Clue((*NUMBER, "evidence"), GUESSES),
+    Clue((*TYPE, *PLACE)),
+    Clue(("category_name", "loss_id", "evidence")),
+    Clue(NUMBER, GUESSES),
     Clue(NUMBER),
 )
 AFTER_ABSENCE = (
-    Clue((*NUMBER, "evidence", "position")),
-    Clue((*TYPE, *PLACE)),
+    Clue((*NUMBER, *PLACE)),
+    Clue((*TYPE, *PLACE), needs_telling_evidence=True),
     Clue(PLACE, needs_telling_evidence=True),
 )
 

@@ -1,9 +1,9 @@
 """Cut a list's history into stints, the pieces from which lasting identities are put together.
 
-A record's *peers* are the records of its type that cite the same evidence, such as the numbers
-that one line of the page lists. A *stint* is a run of snapshots in which neither a record nor any
-of its peers changes. When ``5, 6 and 7`` become ``4, 5 and 6``, records 5 and 6 look untouched
-although they now stand for other losses; because a peer changed, their stints end all the same.
+A record's *peers* are the records next to it that cite the same evidence, such as the numbers that
+one line of the page lists. A *stint* is a run of snapshots in which neither a record nor any of its
+peers changes. When ``5, 6 and 7`` become ``4, 5 and 6``, records 5 and 6 look untouched although
+they now stand for other losses; because a peer changed, their stints end all the same.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from lossledger.scratch import materialise
 # Peers and neighbours are sought within blocks of 2**12 numbers, which bounds every window.
 BLOCK_BITS = 12
 
-# Evidence cited under more types than this is a gallery or placeholder. It still orders the
-# records of one type, but does not tell which type a loss has moved to.
+# Evidence cited under more types than this is a gallery or placeholder, which does not tell by
+# itself where a loss has gone.
 MAX_TYPES_OF_TELLING_EVIDENCE = 8
 
 
@@ -37,14 +37,18 @@ def cut_stints(losses: DataFrame, proofs: DataFrame, calendar: Dimension) -> Dat
     respelled = link_spellings(proofs).where("id != kept_id").select("id", "kept_id")
     cited = lookup(words, respelled.toDF("proof_id", "evidence"), ["proof_id"], "left", costly=True)
 
-    peers = [*LIST, *TYPE, "block", "evidence", "word_no"]
+    # Among the numbers that cite some evidence, consecutive ones exceed their rank equally.
+    citing = [*LIST, *TYPE, "block", "evidence", "word"]
+    rank = F.dense_rank().over(Window.partitionBy(*citing).orderBy("loss_id"))
     grouped = cited.withColumns(
         {
             "evidence": F.coalesce("evidence", "proof_id"),
             "block": F.shiftright("loss_id", BLOCK_BITS),
-            "word_no": F.col("base"),
+            "word": F.col("base"),
         }
-    )
+    ).withColumn("excess", F.col("loss_id").cast("bigint") - rank)
+
+    peers = [*citing, "excess"]
     any_peer_changes = F.bit_or(flips(F.col("bits"))).over(Window.partitionBy(*peers))
     in_order = Window.partitionBy(*peers, "first").orderBy("loss_id")
     all_peers = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -52,7 +56,7 @@ def cut_stints(losses: DataFrame, proofs: DataFrame, calendar: Dimension) -> Dat
         {"position": F.row_number().over(in_order), "n_peers": F.count("*").over(all_peers)}
     )
     numbered = stints.withColumn("stint", F.monotonically_increasing_id())
-    return materialise(numbered.drop("word_no"), "stints")
+    return materialise(numbered.drop("word", "excess"), "stints")
 
 
 def loose_ends(stints: DataFrame, calendar: Dimension) -> DataFrame:

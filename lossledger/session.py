@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,3 +23,8 @@ def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the defaults."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("lossledger").config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lossledger.filesystem import SharedPath
 from lossledger.functions.text import percent_decode
-from lossledger.operators.joins import shuffle_partitions
+from lossledger.operators.sizing import shuffle_partitions
 
 # Spark's writer trims every value unless it is told not to.
 WRITE_OPTIONS = {

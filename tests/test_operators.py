@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lossledger.operators import graph
+from lossledger.operators import graph, sizing
 from lossledger.operators.bitsets import flips, leave_to_least, look_up_number, pack, stretches
 from lossledger.operators.bloom import BloomFilter
 from lossledger.operators.columns import add_constants, conform, trim_columns
@@ -59,6 +59,19 @@ def test_few_facts_meet_a_large_table_without_a_shuffle(spark, how):
     assert bag(joined) == bag(join_on(facts, table, ["key"], how))
 
 
+@pytest.mark.parametrize(
+    ("n_facts", "heap_share", "broadcast"),
+    [(50_000, 1 / 64, True), (3000, 1 / 64, False), (50_000, 1e-6, False)],
+)
+def test_a_table_that_is_not_small_is_broadcast_only_if_it_is_outnumbered_and_fits(
+    spark, monkeypatch, n_facts, heap_share, broadcast
+):
+    monkeypatch.setattr(sizing, "COMPRESSION_ALLOWANCE", 0)
+    monkeypatch.setattr(sizing, "HEAP_SHARE", heap_share)
+    joined = lookup(spark.range(n_facts), spark.range(1000), ["id"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast and joined.count() == 1000
+
+
 def test_the_range_of_a_table_keeps_every_fact_that_could_match(spark):
     inside = ["a\\n\n", "b", "\uffee", "😀\0", None]
     table = frame(spark, "key string", [(inside[0],), (inside[3],)])
