@@ -4,8 +4,6 @@ The names below are enough to run a load. The other jobs are in :mod:`lossledger
 :mod:`lossledger.streaming`, and :mod:`lossledger.schema` explains the terms that they use.
 """
 
-import logging
-
 from lossledger.config import read_job, read_tables
 from lossledger.plans.loading.load import run_load
 from lossledger.plans.loading.tasks import LoadJob, Task
@@ -24,5 +22,3 @@ __all__ = [
     "scratch_scope",
 ]
 __version__ = "0.2.0"
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossledger.operators.bitsets import unite
 from lossledger.operators.graph import follow_chains
 from lossledger.operators.grouping import least_per_group, stack
-from lossledger.operators.joins import Dimension, join_on, lookup, with_group_totals
+from lossledger.operators.joins import join_on, lookup, with_group_totals
 from lossledger.plans.history.snapshots import presence, snapshot_calendar, turning_points
 from lossledger.schema import CATEGORY, LOSS_ITEM
 from lossledger.scratch import materialise, save
@@ -67,31 +67,24 @@ def _add_shared_hubs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
     """Count hubs too, without pairing every old name of a hub with every new one.
 
     A new name that shares only hubs with an old one can never beat the smallest new name with the
-    same set of hubs. So that smallest name stands in for all of them.
+    same set of hubs. So that smallest name stands in for all of them. Sets are compared by a
+    128-bit fingerprint, which spares gathering them. A stand-in that also shares other proofs
+    gets a second row with the full count.
     """
-
-    def hubs_of(citations: DataFrame, side: str) -> Dimension:
-        keys = [*STEP, f"{side}_name"]
-        hubs = F.sort_array(F.collect_list("proof_id")).alias(f"{side}_hubs")
-        return Dimension.computed(citations.where("is_hub").groupBy(*keys).agg(hubs), keys)
-
-    old_hubs, new_hubs = hubs_of(old, "old"), hubs_of(new, "new")
-    stand_ins = (
-        new_hubs.rows.groupBy(*STEP, "new_hubs")
-        .agg(F.min("new_name").alias("new_name"))
-        .withColumn("proof_id", F.explode("new_hubs"))
-    )
-    through_hubs = _shared_proofs(old.where("is_hub"), stand_ins).drop("n_shared")
-    candidates = (
-        stack([pairs, through_hubs])
-        .groupBy(*STEP, "old_name", "new_name")
-        .agg(F.zeroifnull(F.max("n_shared")).alias("n_plain"))
-    )
-    for hubs in (old_hubs, new_hubs):
-        candidates = hubs.join(candidates, "left", costly=True)
-    n_hubs = F.zeroifnull(F.array_size(F.array_intersect("old_hubs", "new_hubs")))
-    n_shared = (F.col("n_plain") + n_hubs).alias("n_shared")
-    return candidates.select(*STEP, "old_name", "new_name", n_shared)
+    pair = [*STEP, "old_name", "new_name"]
+    old_hubs = old.where("is_hub").select(*STEP, "old_name", "proof_id")
+    new_hubs = new.where("is_hub").select(*STEP, "new_name", "proof_id")
+
+    hubs_to_try = join_on(pairs, old_hubs, [*STEP, "old_name"])
+    also_shared = join_on(hubs_to_try, new_hubs, new_hubs.columns, "left_semi")
+    parts = stack([pairs, also_shared.withColumn("n_shared", F.lit(1))])
+    completed = parts.groupBy(*pair).agg(F.sum("n_shared").alias("n_shared"))
+
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "proof_id")) for seed in (1, 2)]
+    sets = new_hubs.groupBy(*STEP, "new_name").agg(F.array(*halves).alias("hubs"))
+    stand_ins = least_per_group(sets, [*STEP, "hubs"], ["new_name"])
+    their_hubs = join_on(new_hubs, stand_ins, [*STEP, "new_name"], "left_semi")
+    return stack([completed, _shared_proofs(old_hubs, their_hubs)])
 
 
 def chain_renamings(renamings: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     # usual size would hold tens of millions of rows, and small inputs would not be split at all.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
+    # One load generates more classes than Spark keeps by default, so a stream would compile all
+    # of them again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
