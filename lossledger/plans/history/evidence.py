@@ -16,7 +16,8 @@ def cluster_proofs(losses: DataFrame) -> DataFrame:
     """Each cited proof id with its cluster's smallest id, number of proofs and number of records.
 
     A record's proofs are linked to the smallest of them, its anchor, rather than to each other.
-    Renumbering chains proofs together within a type, so a type's edges are placed together.
+    Renumbering chains proofs together within a type, so a type's edges are placed together; the
+    rebalance hint lets Spark split a type that is too large for one task.
     """
     cited = losses.where(F.isnotnull("proof_id")).select(*RECORD, "proof_id").distinct()
     anchored = materialise(

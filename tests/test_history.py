@@ -59,6 +59,19 @@ def test_renamings_do_not_depend_on_what_counts_as_a_hub(spark, odd_dir, hub_nam
     assert_matches_sql(chain_renamings(renamings), equivalent_sql()["type_rename_chains"], odd_dir)
 
 
+def test_many_types_that_share_galleries_are_renamed_at_once(spark, tmp_path):
+    chance, rows = random.Random(3), []
+    for as_of in DAYS[:3]:
+        for n in range(60):
+            galleries = chance.sample(range(4), chance.randrange(4))
+            own = chance.sample(range(100 + 3 * n, 105 + 3 * n), chance.randrange(4))
+            rows += [(as_of, "c", "p", None, f"{as_of} {n}", 1, "lost", p) for p in galleries + own]
+    data_dir = write_tables(tmp_path, stored_losses=rows)
+    result = named_queries()["type_rename_chains"](spark, data_dir)
+    assert result.count() > 30
+    assert_matches_sql(result, equivalent_sql()["type_rename_chains"], data_dir)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_evidence_clusters_agree_with_merging_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
