@@ -24,9 +24,14 @@ N_HEATS = 4096
 
 def pack(rows: DataFrame, keys: Sequence[str], number: str, *aggregates: Column) -> DataFrame:
     """The values of the column ``number`` per key as words, with any ``aggregates`` of each."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(number))
     groups = rows.groupBy(*keys, _base(number).alias("base"))
-    return groups.agg(F.bit_or(bit).alias("bits"), *aggregates)
+    return groups.agg(F.bit_or(_bit(number)).alias("bits"), *aggregates)
+
+
+def pack_stretches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The reverse of :func:`stretches`: one word per key and base."""
+    bits = 2 * _bit("last") - _bit("first")
+    return rows.groupBy(*keys, _base("first").alias("base")).agg(F.bit_or(bits).alias("bits"))
 
 
 def unite(words: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,16 +58,16 @@ def stretches(words: DataFrame, cuts: Column | None = None) -> DataFrame:
     A run that spans words comes in several stretches, each starting where the one before ends.
     Runs are cut further if ``cuts`` gives a word with more bits than the word's own :func:`flips`.
     """
-    bits, place = F.col("bits"), F.col("place")
+    starts, place = F.col("bits").bitwiseAND(F.col("cuts")), F.col("place")
+    # Most words have one stretch, and so generate one place.
+    places = F.sequence(_lowest_place(starts), F.length(F.bin(starts)) - 1)
     later_cuts = F.call_function("shiftright", F.col("cuts"), place + 1)
-    # Subtracting 1 flips all bits up to the lowest set one, which is the next cut.
-    length = F.bit_count(later_cuts.bitwiseXOR(later_cuts - 1))
     first = F.col("base") + place
     return (
-        words.withColumn("cuts", flips(bits) if cuts is None else cuts)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(F.bit_get(bits.bitwiseAND(F.col("cuts")), place) == 1)
-        .withColumns({"first": first, "last": first + length - 1})
+        words.withColumn("cuts", flips(F.col("bits")) if cuts is None else cuts)
+        .withColumn("place", F.explode(places))
+        .where(F.call_function("shiftright", starts, place) % 2 == 1)
+        .withColumns({"first": first, "last": first + _lowest_place(later_cuts)})
         .drop("base", "bits", "cuts", "place")
     )
 
@@ -99,5 +104,14 @@ def _place(number: str) -> Column:
     return F.pmod(number, F.lit(WORD_BITS)).cast("int")
 
 
+def _bit(number: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(number))
+
+
+def _lowest_place(bits: Column) -> Column:
+    """Subtracting 1 flips all bits up to the lowest set one."""
+    return F.bit_count(bits.bitwiseXOR(bits - 1)) - 1
+
+
 def _base(number: str) -> Column:
     return F.col(number).cast("bigint") - _place(number)

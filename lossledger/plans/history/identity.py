@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lossledger.operators.graph import follow_chains
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension
+from lossledger.operators.neighbours import BLOCK_BITS, with_nearest
 from lossledger.plans.history.snapshots import by_number, snapshot_calendar
 from lossledger.plans.history.stints import cut_stints, loose_ends
 from lossledger.schema import LIST, LOSS_ITEM, PROOFS, SIGHTING, STATE, TYPE
@@ -75,15 +76,18 @@ AFTER_ABSENCE = (
 )
 
 
-def identify_losses(losses: DataFrame, proofs: DataFrame) -> DataFrame:
+def identify_losses(
+    losses: DataFrame, proofs: DataFrame, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """One row per record and snapshot, led by the ``loss_uid`` of the physical loss.
 
-    The uid is a digest of the loss's first sighting, so neither row order nor later snapshots
-    alter it. ``change`` compares a row with the loss's previous one: the first that applies of
-    new, relisted, relinked, unchanged, renumbered, renamed (only the type's name) and moved.
+    The uid is a digest of the loss's first sighting, and neither row order, other lists nor later
+    snapshots alter it. ``change`` compares a row with the loss's previous one: the first that
+    applies of new, relisted, relinked, unchanged, renumbered, renamed (only the type's name) and
+    moved. ``block_bits`` only shapes the plan; see :mod:`~lossledger.operators.neighbours`.
     """
     calendar = snapshot_calendar(losses)
-    sightings = _identified_stints(losses, proofs, calendar).withColumn(
+    sightings = _identified_stints(losses, proofs, calendar, block_bits).withColumn(
         "snapshot_no", F.explode(F.sequence("first", "last"))
     )
     change = F.when(F.col("snapshot_no") > F.col("first"), "unchanged").otherwise(F.col("change"))
@@ -107,13 +111,15 @@ def life_stories(losses: DataFrame, proofs: DataFrame) -> DataFrame:
     )
 
 
-def _identified_stints(losses: DataFrame, proofs: DataFrame, calendar: Dimension) -> DataFrame:
+def _identified_stints(
+    losses: DataFrame, proofs: DataFrame, calendar: Dimension, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Each stint with the ``change`` that began it, and its loss's uid and ``first_as_of``.
 
     The window holds the stints of one loss, of which there is at most one per date.
     """
-    stints = cut_stints(losses, proofs, calendar)
-    links = _link_stints(loose_ends(stints, calendar))
+    stints = cut_stints(losses, proofs, calendar, block_bits)
+    links = _link_stints(loose_ends(stints, calendar), block_bits)
     origins = follow_chains(links.toDF("node", "successor")).select("node", "last")
     life = Window.partitionBy(F.coalesce("origin", "stint")).orderBy("first")
 
@@ -145,10 +151,11 @@ def _identified_stints(losses: DataFrame, proofs: DataFrame, calendar: Dimension
     )
 
 
-def _link_stints(ends: DataFrame) -> DataFrame:
+def _link_stints(ends: DataFrame, block_bits: int) -> DataFrame:
     """(stint, predecessor) for the matches of all three stages."""
     by_evidence = _match(ends, BY_EVIDENCE)
-    left = materialise(_unmatched(_with_guesses(ends, by_evidence), by_evidence), "loose-ends")
+    guessed = _with_guesses(ends, by_evidence, block_bits)
+    left = materialise(_unmatched(guessed, by_evidence), "loose-ends")
     by_neighbours = _match(left, BY_NEIGHBOURS)
     after_absence = _match(_unmatched(left, by_neighbours), AFTER_ABSENCE, across_gaps=True)
     return stack([by_evidence, by_neighbours, after_absence])
@@ -174,7 +181,8 @@ def _match(ends: DataFrame, clues: Sequence[Clue], across_gaps: bool = False) ->
         in_time = Window.partitionBy(*LIST, "key_no", "key").orderBy("snapshot_no")
         offers = offers.withColumn("predecessor", F.lag("predecessor").over(in_time))
 
-    rank = F.lit(list(ranks))[F.col("key_no")]
+    # The earliest start wins, so that no later snapshot can take a match away.
+    rank = F.struct("snapshot_no", F.lit(list(ranks))[F.col("key_no")])
     pairs = offers.select("stint", "predecessor", rank.alias("rank")).dropna()
     matches = _surest(_surest(pairs, "predecessor", "stint"), "stint", "predecessor")
     return materialise(matches.select("stint", "predecessor"), "matches")
@@ -195,38 +203,32 @@ def _unmatched(ends: DataFrame, links: DataFrame) -> DataFrame:
     return ends.join(used, used.columns, "left_anti")
 
 
-def _with_guesses(ends: DataFrame, links: DataFrame) -> DataFrame:
+def _with_guesses(ends: DataFrame, links: DataFrame, block_bits: int) -> DataFrame:
     """Add the type and number that each stop gets if it moves as its nearest matched neighbour.
 
     ``as_above`` follows the neighbour with a lower number and ``as_below`` that with a higher one.
     Without one above, a stop stays where it is, as every start does; without one below, the
     second guess repeats the first.
     """
-    successors = links.join(ends.where("starts"), "stint").select(
-        F.col("predecessor").alias("stint"),
-        F.lit(False).alias("starts"),
-        F.struct(*NUMBER).alias("became"),
-    )
     number = F.col("loss_id").cast("bigint")
-    page = Window.partitionBy(*LIST, *TYPE, "block", "snapshot_no", "starts")
 
     def shift_to(target: Column) -> Column:
         return target.withField("by", target["loss_id"] - number)
 
-    def nearest_shift(order: Column) -> Column:
-        return F.last(shift_to(F.col("became")), ignorenulls=True).over(page.orderBy(order))
-
-    guesses = {
-        f"as_{side}": F.col(side).withField("loss_id", number + F.col(side)["by"])
-        for side in ("above", "below")
-    }
-    return (
-        ends.join(successors, ["stint", "starts"], "left")
-        .withColumn("above", F.coalesce(nearest_shift(number.asc()), shift_to(F.struct(*NUMBER))))
-        .withColumn("below", F.coalesce(nearest_shift(number.desc()), "above"))
-        .withColumns(guesses)
-        .drop("became", "above", "below")
-    )
+    def guess(*shifts: str) -> Column:
+        shift = F.coalesce(*shifts, shift_to(F.struct(*NUMBER)))
+        return shift.withField("loss_id", number + shift["by"])
+
+    starts = ends.where("starts")
+    successors = links.join(starts, "stint").select("predecessor", F.struct(*NUMBER))
+    stops = ends.where("not starts").join(successors.toDF("stint", "shift"), "stint", "left")
+    stops = materialise(stops.withColumn("shift", shift_to(F.col("shift"))), "stops")
+    shifted = with_nearest(stops, [*LIST, *TYPE, "snapshot_no"], "loss_id", "shift", block_bits)
+    guessed = [
+        starts.withColumns(dict.fromkeys(GUESSES, guess())),
+        shifted.withColumns({"as_above": guess("lower"), "as_below": guess("higher", "lower")}),
+    ]
+    return stack(guessed).select(*ends.columns, *GUESSES)
 
 
 def track_renumbered_losses(spark: SparkSession, data_dir: str) -> DataFrame:

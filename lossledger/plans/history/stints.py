@@ -1,9 +1,9 @@
 """Cut a list's history into stints, the pieces from which lasting identities are put together.
 
-A record's *peers* are the records next to it that cite the same evidence, such as the numbers that
-one line of the page lists. A *stint* is a run of snapshots in which neither a record nor any of its
-peers changes. When ``5, 6 and 7`` become ``4, 5 and 6``, records 5 and 6 look untouched although
-they now stand for other losses; because a peer changed, their stints end all the same.
+An *entry* is a run of consecutive numbers of one type that cite the same evidence in a snapshot,
+such as those that one line of the page lists. A *stint* is a run of snapshots in which neither a
+record nor the extent of its entry changes. When ``5, 6 and 7`` become ``4, 5 and 6``, records 5 and
+6 look untouched although they now stand for other losses; their stints end all the same.
 """
 
 from __future__ import annotations
@@ -11,71 +11,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossledger.operators.bitsets import flips, leave_to_least, stretches
-from lossledger.operators.grouping import count_distinct
-from lossledger.operators.joins import Dimension, lookup
+from lossledger.operators.bitsets import flips, leave_to_least, pack_stretches, stretches
+from lossledger.operators.joins import Dimension, lookup, with_group_totals
+from lossledger.operators.neighbours import with_runs
 from lossledger.plans.history.snapshots import by_number, presence
 from lossledger.plans.maintenance.proofs import link_spellings
 from lossledger.schema import LIST, RECORD, STATE, TYPE
 from lossledger.scratch import materialise
 
-# Peers and neighbours are sought within blocks of 2**12 numbers, which bounds every window.
-BLOCK_BITS = 12
 
-# Evidence cited under more types than this is a gallery or placeholder, which does not tell by
-# itself where a loss has gone.
-MAX_TYPES_OF_TELLING_EVIDENCE = 8
-
-
-def cut_stints(losses: DataFrame, proofs: DataFrame, calendar: Dimension) -> DataFrame:
+def cut_stints(
+    losses: DataFrame, proofs: DataFrame, calendar: Dimension, block_bits: int
+) -> DataFrame:
     """One row per ``stint``, from snapshot number ``first`` to ``last``.
 
     ``evidence`` is one id for all spellings of the link, and ``position`` the record's place among
-    its ``n_peers``. Of a record's several rows in a snapshot, that with the least proof id counts.
+    the ``n_peers`` of its entry. Of a record's several rows in a snapshot, that with the least
+    proof id counts.
     """
     words = leave_to_least(presence(losses, calendar, STATE), RECORD, ["proof_id", "loss_type"])
     respelled = link_spellings(proofs).where("id != kept_id").select("id", "kept_id")
     cited = lookup(words, respelled.toDF("proof_id", "evidence"), ["proof_id"], "left", costly=True)
+    cited = materialise(cited.withColumn("evidence", F.coalesce("evidence", "proof_id")), "cited")
 
-    # Among the numbers that cite some evidence, consecutive ones exceed their rank equally.
-    citing = [*LIST, *TYPE, "block", "evidence", "word"]
-    rank = F.dense_rank().over(Window.partitionBy(*citing).orderBy("loss_id"))
-    grouped = cited.withColumns(
-        {
-            "evidence": F.coalesce("evidence", "proof_id"),
-            "block": F.shiftright("loss_id", BLOCK_BITS),
-            "word": F.col("base"),
-        }
-    ).withColumn("excess", F.col("loss_id").cast("bigint") - rank)
-
-    peers = [*citing, "excess"]
-    any_peer_changes = F.bit_or(flips(F.col("bits"))).over(Window.partitionBy(*peers))
-    in_order = Window.partitionBy(*peers, "first").orderBy("loss_id")
-    all_peers = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stints = stretches(grouped, any_peer_changes).withColumns(
-        {"position": F.row_number().over(in_order), "n_peers": F.count("*").over(all_peers)}
-    )
-    numbered = stints.withColumn("stint", F.monotonically_increasing_id())
-    return materialise(numbered.drop("word", "excess"), "stints")
+    # Entries are found once for each period in which nothing that cites their evidence changes.
+    citing = [*LIST, *TYPE, "evidence"]
+    cut = with_group_totals(cited, [*citing, "base"], cuts=F.bit_or(flips(F.col("bits"))))
+    periods = with_runs(stretches(cut, F.col("cuts")), [*citing, "first"], "loss_id", block_bits)
+    before_entry = F.col("run_from") - 1
+    place = {"position": F.col("loss_id") - before_entry, "n_peers": F.col("run_to") - before_entry}
+    stints = stretches(pack_stretches(periods.withColumns(place), [*STATE, "evidence", *place]))
+    return materialise(stints.withColumn("stint", F.monotonically_increasing_id()), "stints")
 
 
 def loose_ends(stints: DataFrame, calendar: Dimension) -> DataFrame:
     """A row where a stint ``starts`` after its list's first snapshot or stops before the last.
 
     A stop's ``snapshot_no`` is the first without the stint, so adjoining ends have equal numbers.
+    Evidence is ``telling`` if no other entry of the list cites it in the stint's snapshot at that
+    end. Otherwise it may be a gallery, which does not tell by itself where a loss has gone.
     """
-    many_types = count_distinct(*LIST, *TYPE) > MAX_TYPES_OF_TELLING_EVIDENCE
-    galleries = stints.groupBy("evidence").agg(many_types.alias("gallery")).where("gallery")
     both_ends = F.stack(F.lit(2), F.lit(True), "first", F.lit(False), F.col("last") + 1)
-    ends = lookup(stints, galleries, ["evidence"], "left").select(
-        "stint",
-        both_ends.alias("starts", "snapshot_no"),
-        *RECORD,
-        "block",
-        "evidence",
-        "position",
-        "n_peers",
-        (F.isnotnull("evidence") & F.isnull("gallery")).alias("telling"),
-    )
+    carried = ["stint", *RECORD, "evidence", "position", "n_peers"]
+    ends = stints.select(*carried, both_ends.alias("starts", "snapshot_no"))
+
+    step, starts = [*LIST, "evidence", "snapshot_no"], F.col("starts")
+    gain = F.sum(F.when(F.col("position") > 1, 0).when(starts, 1).otherwise(-1)).alias("gain")
+    n_after = F.sum("gain").over(Window.partitionBy(*LIST, "evidence").orderBy("snapshot_no"))
+    n_entries = {"n_before": n_after - F.col("gain"), "n_after": n_after}
+    shared = ends.groupBy(*step).agg(gain).withColumns(n_entries).where(F.greatest(*n_entries) > 1)
+
+    n_citing = F.when(starts, F.col("n_after")).otherwise(F.col("n_before"))
+    telling = F.isnotnull("evidence") & (F.zeroifnull(n_citing) <= 1)
     comparisons = by_number(calendar.where(F.isnotnull("previous_as_of")))
-    return materialise(comparisons.join(ends, "left_semi"), "loose-ends")
+    judged = lookup(comparisons.join(ends, "left_semi"), shared, step, "left")
+    return materialise(judged.select(*ends.columns, telling.alias("telling")), "loose-ends")
