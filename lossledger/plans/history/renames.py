@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.operators.bitsets import unite
@@ -29,8 +29,9 @@ def find_renamings(losses: DataFrame, hub_names: int = HUB_NAMES) -> DataFrame:
     Ties go to the smallest name.
     """
     citations = _citations_of_changing_names(losses)
+    counted = with_group_totals(citations, [*STEP, "proof_id"], n_citing=F.count_if("begins"))
     marked = save(
-        with_group_totals(citations, [*STEP, "proof_id"], is_hub=F.count_if("begins") > hub_names),
+        counted.withColumn("is_hub", F.col("n_citing") > hub_names),
         "citations",
         any_hub=F.bool_or("is_hub"),
     )
@@ -38,7 +39,7 @@ def find_renamings(losses: DataFrame, hub_names: int = HUB_NAMES) -> DataFrame:
     new = marked.rows.where(F.col("begins")).withColumnRenamed("type_name", "new_name")
     pairs = _shared_proofs(old.where(~F.col("is_hub")), new.where(~F.col("is_hub")))
     if marked.measures["any_hub"]:
-        pairs = _add_shared_hubs(pairs, old, new)
+        pairs = stack([_add_shared_hubs(pairs, old, new), _best_by_hubs_alone(old, new)])
 
     sizes = old.groupBy(*STEP, "old_name").agg(F.count("*").alias("n_proofs"))
     best = least_per_group(pairs, [*STEP, "old_name"], [-F.col("n_shared"), "new_name"])
@@ -64,27 +65,56 @@ def _shared_proofs(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _add_shared_hubs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Count hubs too, without pairing every old name of a hub with every new one.
-
-    A new name that shares only hubs with an old one can never beat the smallest new name with the
-    same set of hubs. So that smallest name stands in for all of them. Sets are compared by a
-    128-bit fingerprint, which spares gathering them. A stand-in that also shares other proofs
-    gets a second row with the full count.
-    """
-    pair = [*STEP, "old_name", "new_name"]
+    """Raise each pair's ``n_shared`` by the hubs that both of its names cite."""
     old_hubs = old.where("is_hub").select(*STEP, "old_name", "proof_id")
     new_hubs = new.where("is_hub").select(*STEP, "new_name", "proof_id")
-
+    pairs = materialise(pairs, "name-pairs")
     hubs_to_try = join_on(pairs, old_hubs, [*STEP, "old_name"])
     also_shared = join_on(hubs_to_try, new_hubs, new_hubs.columns, "left_semi")
     parts = stack([pairs, also_shared.withColumn("n_shared", F.lit(1))])
-    completed = parts.groupBy(*pair).agg(F.sum("n_shared").alias("n_shared"))
+    return parts.groupBy(*STEP, "old_name", "new_name").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def _best_by_hubs_alone(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each old name that cites mostly hubs, the new name that shares most of those.
+
+    Names with the same set of hubs fare alike here, so on each side the smallest stands in for all.
+    """
+    mostly_hubs = (2 * F.count_if("is_hub") > F.count("*")).alias("mostly_hubs")
+    old_sets = old.groupBy(*STEP, "old_name").agg(_hub_set(), mostly_hubs).where("mostly_hubs")
+    old_sets = materialise(old_sets.drop("mostly_hubs"), "hub-sets")
+    new_sets = new.where("is_hub").groupBy(*STEP, "new_name").agg(_hub_set())
 
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "proof_id")) for seed in (1, 2)]
-    sets = new_hubs.groupBy(*STEP, "new_name").agg(F.array(*halves).alias("hubs"))
-    stand_ins = least_per_group(sets, [*STEP, "hubs"], ["new_name"])
-    their_hubs = join_on(new_hubs, stand_ins, [*STEP, "new_name"], "left_semi")
-    return stack([completed, _shared_proofs(old_hubs, their_hubs)])
+    def hubs_of_stand_ins(citations: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        stand_ins = least_per_group(sets, [*STEP, "hubs"], [name])
+        return lookup(citations.where("is_hub"), stand_ins, [*STEP, name], "left_semi")
+
+    candidates = _meetings_at_rarer_hubs(
+        hubs_of_stand_ins(old, old_sets, "old_name"), hubs_of_stand_ins(new, new_sets, "new_name")
+    )
+    counted = _add_shared_hubs(candidates.distinct().withColumn("n_shared", F.lit(0)), old, new)
+    by_set = join_on(counted, old_sets, [*STEP, "old_name"]).drop("old_name")
+    best = least_per_group(by_set, [*STEP, "hubs"], [-F.col("n_shared"), "new_name"])
+    return lookup(old_sets, best, [*STEP, "hubs"]).drop("hubs")
+
+
+def _meetings_at_rarer_hubs(old_hubs: DataFrame, new_hubs: DataFrame) -> DataFrame:
+    """A name that cites over half of another's hubs cites one of their rarer half.
+
+    So a gallery that everything cites brings no names together, unless one cites no other hub.
+    """
+    own = Window.partitionBy(*STEP, "old_name")
+    n_rarer = F.row_number().over(own.orderBy("n_citing", "proof_id")) - 1
+    rare = old_hubs.withColumn("rare", 2 * n_rarer < F.count("*").over(own)).where("rare")
+    hub = [*STEP, "proof_id"]
+    met = lookup(new_hubs, rare.select(*hub, "old_name"), hub, costly=True)
+    return met.select(*STEP, "old_name", "new_name")
+
+
+def _hub_set() -> Column:
+    """An aggregate for a 128-bit fingerprint of the hubs cited, which spares gathering them."""
+    hashes = (F.when(F.col("is_hub"), F.xxhash64(F.lit(seed), "proof_id")) for seed in (1, 2))
+    return F.array(*map(F.bit_xor, hashes)).alias("hubs")
 
 
 def chain_renamings(renamings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from lossledger.catalog import equivalent_sql, named_queries
+from lossledger.plans.history import renames
 from lossledger.plans.history.evidence import evidence_clusters
 from lossledger.plans.history.identity import identify_losses, life_stories, track_renumbered_losses
 from lossledger.plans.history.intervals import compact_history, expand_intervals
@@ -72,6 +73,29 @@ def test_many_types_that_share_galleries_are_renamed_at_once(spark, tmp_path):
     assert_matches_sql(result, equivalent_sql()["type_rename_chains"], data_dir)
 
 
+def test_a_gallery_that_every_renamed_type_cites_does_not_pair_them_all(spark, monkeypatch):
+    # Each type cites the gallery and its own pair of smaller hubs, of 20 types each.
+    n_types, n_hubs = 5000, 500
+    cited = {n: [-1, n % n_hubs, (n + 1 + n // n_hubs) % n_hubs] for n in range(n_types)}
+    cited |= {n: [-1] for n in range(n_types, n_types + 500)}
+    rows = [
+        (as_of, "c", "p", None, f"{as_of} {n:04}", 1, "lost", proof)
+        for as_of in "12"
+        for n, proofs in cited.items()
+        for proof in proofs
+    ]
+    meetings, meet = [], renames._meetings_at_rarer_hubs
+
+    def recorded(*sides):
+        meetings.append(meet(*sides))
+        return meetings[0]
+
+    monkeypatch.setattr(renames, "_meetings_at_rarer_hubs", recorded)
+    found = find_renamings(frame(spark, LOSS_ITEM, rows)).select("old_name", "new_name")
+    assert dict(tuples(found)) == {f"1 {n:04}": f"2 {n if n < n_types else 0:04}" for n in cited}
+    assert meetings[0].count() <= 42 * n_types
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_evidence_clusters_agree_with_merging_by_hand(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -123,10 +147,19 @@ def planted_history(chance):
     return truth
 
 
-def test_planted_identities_are_followed_through_every_kind_of_edit(spark):
+def uids(spark, rows, **options):
+    tracked = identify_losses(frame(spark, LOSS_ITEM, rows), frame(spark, PROOFS, []), **options)
+    return {tuple(row): uid for uid, *row, _ in tuples(tracked)}
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
     truth = planted_history(random.Random(1))
-    tracked = identify_losses(frame(spark, LOSS_ITEM, truth), frame(spark, PROOFS, []))
-    found = {tuple(row): uid for uid, *row, _ in tuples(tracked)}
+    return truth, uids(spark, truth)
+
+
+def test_planted_identities_are_followed_through_every_kind_of_edit(planted):
+    truth, found = planted
     assert found.keys() == truth.keys()
 
     pairs = {(found[row], who) for row, who in truth.items()}
@@ -135,6 +168,36 @@ def test_planted_identities_are_followed_through_every_kind_of_edit(spark):
     assert len(pairs) - n_true <= 0.05 * n_true, "losses were split"
 
 
+@pytest.mark.parametrize("block_bits", [1, 4])
+def test_identities_do_not_depend_on_the_size_of_the_blocks(spark, planted, block_bits):
+    truth, found = planted
+    assert uids(spark, truth, block_bits=block_bits) == found
+
+
+def test_neither_later_snapshots_nor_other_lists_alter_an_identity(spark, odd_dir, tracked):
+    part = "conflict = 'North_War' AND party = 'Red' AND as_of < '2024-02-25'"
+    losses, proofs = (read_table(spark, odd_dir, spec) for spec in (LOSS_ITEM, PROOFS))
+    assert bag(identify_losses(losses.where(part), proofs)) == bag(tracked.where(part))
+
+
+def test_the_register_lists_shifted_and_moved_losses_once(spark):
+    before = [("A", 4094, 1), ("A", 4095, 2), ("A", 4096, 2), ("A", 4097, 2), ("A", 7, 3)]
+    after = [("A", 4094, 2), ("A", 4095, 2), ("A", 4096, 2), ("B", 1, 3)]
+    elsewhere = [(f"other {n}", 1, 3) for n in range(20)]
+    rows = [
+        (day, conflict, "p", None, name, number, "lost", link)
+        for day, conflict, page in (("1", "c", before), ("2", "c", after), ("3", "far", elsewhere))
+        for name, number, link in page
+    ]
+    stories = life_stories(frame(spark, LOSS_ITEM, rows), frame(spark, PROOFS, []))
+    columns = ["type_name", "loss_id", "n_snapshots", "n_edits", "still_listed"]
+    assert sorted(tuples(stories.where("conflict = 'c'").select(columns))) == [
+        ("A", 4094, 1, 0, False),
+        *(("A", number, 2, 1, True) for number in (4094, 4095, 4096)),
+        ("B", 1, 2, 1, True),
+    ]
+
+
 def test_an_identity_survives_respelling_and_absence(spark):
     proofs = [(1, "https://pics.example/a"), (2, "http://www.pics.example/a/"), (3, "other")]
     sightings = [("1", "a", 5, 1), ("2", "b", 9, 2), ("3", "c", 1, 3), ("4", "b", 9, 2)]
