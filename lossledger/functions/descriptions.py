@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import NUMBER
+from lossledger.schema import FATES
 
 # The notation of descriptions: a number of up to four digits that lacks its comma, what stands
 # between two numbers, and a vessel's or unit's name.
@@ -21,8 +22,15 @@ NUMBER_BEFORE_BLANK = r"(?<!\w)\d{1,4}(?=\s)"
 SEPARATOR = ",|and"
 QUOTED_NAME = "'([^']*)'"
 
-# Two numbers and a hyphen that stand alone, unlike those in ``2024-03-04`` or ``T-72-1``.
-NUMBER_RANGE = r"(?<![\w.-])\d{1,4}-\d{1,4}(?![\w.-])"
+# The next piece of the list of numbers that a description starts with: a number or a range that
+# only a separator, the end, or a fate without its comma follows.
+LEADING_PIECE = (
+    rf"\G(?:\s|&|{SEPARATOR})*+(\d++(?:\s*+-\s*+\d++)?+)"
+    rf"(?=\s*+(?:&|{SEPARATOR}|\z)|\s++(?:{'|'.join(FATES)}))"
+)
+
+# A wider range is more likely a date such as ``03-2024``, and is reported for an editor to judge.
+MAX_PLAUSIBLE_RANGE = 1000
 
 
 def loss_numbers(description: Column, legacy: bool = False) -> Column:
@@ -42,19 +50,23 @@ def loss_type(description: Column, legacy: bool = False) -> Column:
     return F.when(is_plain(description, legacy), plain).otherwise(marked)
 
 
-def overlooked_numbers(description: Column) -> Column:
-    """The distinct numbers that only a range like ``3-5`` or a list like ``3 & 4`` names."""
-
-    def spelled_out(span: Column) -> Column:
-        low, high = (F.substring_index(span, "-", side).cast("int") for side in (1, -1))
-        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array())
+def overlooked_numbers(description: Column, max_range: int = MAX_PLAUSIBLE_RANGE) -> Column:
+    """The distinct numbers that only a range like ``3-5`` or a list like ``3 & 4`` names.
 
-    spans = F.regexp_extract_all(description, F.lit(NUMBER_RANGE), 0)
-    listed = loss_numbers(F.replace(description, F.lit("&"), F.lit(",")))
-    named = F.concat(F.flatten(F.transform(spans, spelled_out)), listed)
+    Only the leading list of numbers counts, not quoted names or the notes after it. Pieces that
+    have one of the :func:`range_problems` name nothing.
+    """
+    sound = F.filter(_leading_pieces(description), lambda p: _problem(p, max_range).isNull())
+    named = F.flatten(F.transform(sound, lambda piece: F.sequence(*_ends(piece))))
     return F.array_except(named, loss_numbers(description))
 
 
+def range_problems(description: Column, max_range: int = MAX_PLAUSIBLE_RANGE) -> Column:
+    """What is wrong with the leading numbers: any of overflow, descending and too_wide."""
+    problems = F.transform(_leading_pieces(description), lambda piece: _problem(piece, max_range))
+    return F.array_distinct(F.array_compact(problems))
+
+
 def quoted_names(description: Column) -> Column:
     """The texts between apostrophes, which pair up from left to right."""
     return F.regexp_extract_all(description, F.lit(QUOTED_NAME), 1)
@@ -66,6 +78,24 @@ def is_plain(description: Column, legacy: bool = False) -> Column:
     return description.rlike(rf"\A\(\d{{1,9}}+(?:(?:{between})\d{{1,9}}+)*+, [a-z][a-z ]*+\)\z")
 
 
+def _leading_pieces(description: Column) -> Column:
+    bare = F.regexp_replace(description, f"{QUOTED_NAME}|[()]", "")
+    return F.regexp_extract_all(bare, F.lit(LEADING_PIECE), 1)
+
+
+def _ends(piece: Column) -> list[Column]:
+    return [F.regexp_extract(piece, end, 0).try_cast("int") for end in (r"\A\d+", r"\d+\z")]
+
+
+def _problem(piece: Column, max_range: int) -> Column:
+    low, high = _ends(piece)
+    return (
+        F.when(low.isNull() | high.isNull(), "overflow")
+        .when(low > high, "descending")
+        .when(high - low >= max_range, "too_wide")
+    )
+
+
 def _marked(description: Column, legacy: bool) -> Column:
     """Without parentheses, and with a comma after short numbers: ``(12 sunk)`` as ``12, sunk``."""
     bare = F.replace(F.replace(F.trim(description), F.lit("(")), F.lit(")"))

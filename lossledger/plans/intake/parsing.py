@@ -5,15 +5,17 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.functions.descriptions import (
+    MAX_PLAUSIBLE_RANGE,
     is_plain,
     loss_numbers,
     loss_type,
     overlooked_numbers,
     quoted_names,
+    range_problems,
 )
 from lossledger.functions.headings import counters
 from lossledger.functions.text import is_blank
@@ -74,17 +76,25 @@ def legacy_items(rows: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", items.alias("loss_id"), "loss_type", "corrupted")
 
 
-def overlooked_items(rows: DataFrame) -> DataFrame:
-    """The items that descriptions name by a range or after ``&``, which the load leaves out."""
+def overlooked_items(rows: DataFrame, max_range: int = MAX_PLAUSIBLE_RANGE) -> DataFrame:
+    """The items that descriptions name by a range or after ``&``, which the load leaves out.
+
+    A line with a range that cannot be meant as one also gets a row with that ``problem``.
+    """
+
+    def findings(values: Column, field: str) -> Column:
+        blank = F.expr("struct(int(null) as loss_id, string(null) as problem)")
+        return F.transform(values, lambda value: blank.withField(field, value))
+
     description = F.col("loss_item")
     suspects = trim_cells(rows.where(description.contains("-") | description.contains("&")))
-    return suspects.select(
-        "file_path",
-        "line_no",
-        *TYPE,
-        F.explode(overlooked_numbers(description)).alias("loss_id"),
-        loss_type(description).alias("loss_type"),
-        "loss_proof",
+    found = F.concat(
+        findings(overlooked_numbers(description, max_range), "loss_id"),
+        findings(range_problems(description, max_range), "problem"),
+    )
+    items = suspects.select("*", loss_type(description).alias("loss_type"), F.inline(found))
+    return items.select(
+        "file_path", "line_no", *TYPE, "loss_id", "loss_type", "loss_proof", "problem"
     )
 
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.csv_cells import cell_value, is_unclosed, raw_cells
 from lossledger.functions.dates import real_date
-from lossledger.functions.descriptions import loss_numbers, loss_type, overlooked_numbers
+from lossledger.functions.descriptions import (
+    loss_numbers,
+    loss_type,
+    overlooked_numbers,
+    range_problems,
+)
 from lossledger.functions.fates import named_fates
 from lossledger.functions.headings import counters
 from lossledger.functions.links import canonical_link, link_host
@@ -90,10 +95,30 @@ def test_ranges_and_ampersands_name_overlooked_numbers(spark, text):
         "(3 & 4, sunk)": [4],
         "(1, T-72-1 sunk on 2024-03-04)": [],
         "(9-7, sunk)": [],
+        "(10001-10003, destroyed)": [10001, 10002, 10003],
+        "(9998-10001, destroyed)": [9998, 9999, 10000, 10001],
+        "(3 - 5, destroyed)": [4, 5],
+        "(1, 'Gull' and 3-4 captured)": [3, 4],
+        "(7, destroyed 03-2024)": [],
+        "(7, destroyed in winter 2022-2023)": [],
+        "(7, destroyed, 2022-2023, by units 8 & 9)": [],
+        "(5, destroyed 10-20 km from the river)": [],
+        "(5, 10-20 km from the river)": [],
+        "(4, 'Unit 12-19', sunk)": [],
     }
     assert evaluate(spark, expected, overlooked_numbers(text)) == expected
 
 
+def test_implausible_ranges_are_reported_and_spoil_no_others(spark, text):
+    expected = {
+        "(9-7, 1-2, sunk)": ([1, 2], ["descending"]),
+        "(7, 03-2024, sunk)": ([], ["too_wide"]),
+        "(1-99999999999, sunk)": ([], ["overflow"]),
+        "(1-1000, sunk)": (list(range(1, 1001)), []),
+    }
+    assert evaluate(spark, expected, overlooked_numbers(text), range_problems(text)) == expected
+
+
 def test_headings_give_five_counters(spark, text):
     expected = {
         "Tanks (30, of which destroyed: 20, damaged: 3, captured:7)": (20, 3, 0, 7, 30),
