@@ -13,10 +13,9 @@ from lossledger.sources.tables import read_table
 
 HORIZON_DAYS = 7
 
-# The forecast's rate is the median slope between observations this many steps apart, within the
-# series' last 90 days. Its level is checked against the last three observations.
+# The forecast's rate is the median slope between observations this many steps apart, over the
+# whole series. Its level is checked against the last three observations.
 SLOPE_STEPS = (1, 2, 4, 8)
-HISTORY_DAYS = 90
 LEVEL_POINTS = 3
 
 # One misread heading should not decide the comparison, so each error counts up to this much.
@@ -65,11 +64,11 @@ def robust_trends(observed: DataFrame) -> DataFrame:
         for step in SLOPE_STEPS
     ]
     age = F.datediff(F.first("day").over(newest_first), "day")
-    recent = observed.withColumns(
+    aged = observed.withColumns(
         {"age": age, "nth": F.row_number().over(newest_first), "slopes": F.array(*slopes)}
-    ).where(F.col("age") <= HISTORY_DAYS)
+    )
     latest = (
-        recent.select("*", F.posexplode("slopes").alias("slope_no", "slope"))
+        aged.select("*", F.posexplode("slopes").alias("slope_no", "slope"))
         .withColumn("rate", F.greatest(F.median("slope").over(series), F.lit(0.0)))
         .where((F.col("slope_no") == 0) & (F.col("nth") <= LEVEL_POINTS))
     )

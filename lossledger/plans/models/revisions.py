@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.fates import named_fates
 from lossledger.operators.joins import lookup
+from lossledger.operators.numbering import assign_ids
 from lossledger.plans.history.revisions import first_revisions
 from lossledger.plans.history.snapshots import snapshot_calendar
 from lossledger.schema import LOSS_ITEM, RECORD
@@ -27,9 +28,6 @@ GROUPINGS = (("fates",), ("first_loss_type",), ("first_loss_type", "first_month"
 # The wider group's rate weighs as much as this many records of the narrower one.
 PRIOR_RECORDS = 10
 
-# The ROC curve is traced over this many equal steps of the score.
-ROC_STEPS = 10_000
-
 
 def score_revisions(losses: DataFrame) -> DataFrame:
     """Each record with its first fate, whether it was ``revised``, and its ``probability``."""
@@ -70,16 +68,18 @@ def _revision_rates(records: DataFrame) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a revised record outscores an unrevised one; None without both kinds."""
-    steps = scored.groupBy(F.floor(F.col("probability") * ROC_STEPS)).agg(
-        F.count_if("revised"), F.count_if(~F.col("revised"))
+    """The chance that a revised record outscores an unrevised one; None without both kinds.
+
+    It follows from the sum of the revised records' ranks, where equal scores share their ranks.
+    """
+    # The hash lets the many records with one score span several tasks.
+    outcomes = scored.select("probability", "revised", F.xxhash64(*RECORD).alias("record"))
+    ranked = assign_ids(outcomes, ["probability", "record"], "rank")
+    scores = ranked.groupBy("probability").agg(
+        F.avg("rank").alias("rank"), F.count_if("revised").alias("n"), F.count("*").alias("n_all")
     )
-    wins, n_revised, n_unrevised = 0.0, 0, 0
-    for _, revised, unrevised in sorted(steps.collect()):
-        wins += revised * (n_unrevised + unrevised / 2)
-        n_revised += revised
-        n_unrevised += unrevised
-    return wins / (n_revised * n_unrevised) if n_revised and n_unrevised else None
+    rank_sum, n, n_all = scores.selectExpr("sum(rank * n)", "sum(n)", "sum(n_all)").first()
+    return (rank_sum - n * (n + 1) / 2) / (n * (n_all - n)) if n and n < n_all else None
 
 
 def predict_status_revision(spark: SparkSession, data_dir: str) -> DataFrame:

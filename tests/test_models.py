@@ -52,6 +52,15 @@ def test_a_forecast_shrugs_off_misread_totals_and_never_sees_the_future(spark):
     assert forecast([*steady[:10], None, *steady[11:22], 1, *[2**31 - 1] * 7]) == steady[23:]
 
 
+def test_every_observation_of_a_long_series_counts(spark):
+    # Ten losses a day for 260 days and then one a day: most slopes, but no recent one, are 10.
+    totals = [10 * min(n, 260) + max(n - 260, 0) for n in range(365)]
+    days = (str(date(2023, 1, 1) + timedelta(n)) for n in range(365))
+    rows = [(day, "c", "p", None, 0, 0, 0, 0, total) for day, total in zip(days, totals)]
+    backtest = backtest_forecast(frame(spark, SUMMARY, rows)).select("forecast_total")
+    assert sorted(tuples(backtest)) == [(totals[-8] + 10 * ahead,) for ahead in range(1, 8)]
+
+
 def test_odd_series_get_seven_finite_forecasts_each(spark, odd_dir):
     backtest = forecast_category_totals(spark, odd_dir).toPandas()
     assert set(backtest.groupby(["conflict", "party", "category_name"], dropna=False).size()) == {7}
@@ -93,7 +102,7 @@ def test_held_out_revisions_score_higher(spark, large_dir):
     wins = tested.probability.rank()[tested.revised].sum() - n_revised * (n_revised + 1) / 2
     area = wins / (n_revised * (len(tested) - n_revised))
     assert area >= 0.75
-    assert latest_report(spark, "revision-quality")["held_out_auc"] == pytest.approx(area, abs=0.01)
+    assert latest_report(spark, "revision-quality")["held_out_auc"] == pytest.approx(area, abs=1e-9)
 
 
 def test_odd_records_are_labelled_and_held_out_outcomes_change_no_score(spark, odd_dir):
