@@ -26,29 +26,15 @@ def similar_type_names(losses: DataFrame) -> DataFrame:
     apart exactly if a character cut of one equals a cut of the other, so an equi-join on the cuts
     meets only pairs that belong in the result. Cuts travel as hashes and pairs are then verified.
     """
-    plain = F.translate(ascii_lower(F.col("type_name")), IGNORED_CHARACTERS, "")
-    names = materialise(
-        losses.select(*TYPE)
-        .dropna()
-        .distinct()
-        .withColumns({"plain": plain, "digits": F.regexp_replace("type_name", r"\D", "")})
-        .withColumn("form", F.xxhash64("category_name", "plain")),
-        "type-names",
-    )
+    names = _with_plain_forms(losses.select(*TYPE).dropna().distinct())
+    form = F.xxhash64("category_name", "plain")
+    names = materialise(names.withColumn("form", form), "type-names")
     forms = names.drop("type_name").distinct()
 
-    def cuts(width: int) -> DataFrame:
-        places = F.explode(F.sequence(F.lit(0), F.length("plain") - width))
-        before, after = F.left("plain", "at"), F.substr("plain", F.col("at") + width + 1)
-        return (
-            forms.where(F.length("plain") >= width)
-            .withColumn("at", places)
-            .select(F.xxhash64("category_name", "digits", before, after).alias("cut"), "form")
-        )
-
-    partners = cuts(1).union(cuts(0)).withColumnRenamed("form", "partner")
+    at_characters, at_gaps = (_cuts(forms, width, "form") for width in (1, 0))
+    partners = at_characters.union(at_gaps).withColumnRenamed("form", "partner")
     near = (
-        cuts(1)
+        at_characters
         .join(partners.hint("merge"), "cut")
         .where(F.col("form") != F.col("partner"))
         .select(F.least("form", "partner"), F.greatest("form", "partner"))
@@ -79,16 +65,16 @@ def usual_spellings(losses: DataFrame) -> DataFrame:
 
     A family is the names that chains of :func:`similar_type_names` connect. Its usual name is the
     one with most rows, ties to the smallest; names are numbered in that order, so that it is the
-    smallest node of its component.
+    smallest node of its component. All names with a common cut are similar, so one edge from each
+    to the least of them does the work of all their pairs.
     """
     counted = losses.select(*TYPE).dropna().groupBy(*TYPE).agg(F.count("*").alias("n_rows"))
     names = assign_ids(counted.withColumn("rarity", -F.col("n_rows")), ["rarity", *TYPE], "node")
-    pairs = similar_type_names(names)
-    for side in ("a", "b"):
-        nodes = names.select(*TYPE, "node").toDF("category_name", f"name_{side}", side)
-        pairs = pairs.join(nodes, ["category_name", f"name_{side}"])
+    forms = _with_plain_forms(names)
+    cuts = _cuts(forms, 1, "node").union(_cuts(forms, 0, "node"))
+    edges = with_group_totals(cuts, ["cut"], least=F.min("node")).where("node != least")
 
-    members = names.join(connected_components(pairs.select("a", "b")), "node", "left")
+    members = names.join(connected_components(edges.select("node", "least")), "node", "left")
     return with_group_totals(
         materialise(members.withColumn("family", F.coalesce("component", "node")), "families"),
         ["family"],
@@ -97,6 +83,20 @@ def usual_spellings(losses: DataFrame) -> DataFrame:
     ).select(*TYPE, "usual_name", "n_rows", "n_family_rows")
 
 
+def _with_plain_forms(names: DataFrame) -> DataFrame:
+    plain = F.translate(ascii_lower(F.col("type_name")), IGNORED_CHARACTERS, "")
+    return names.withColumns({"plain": plain, "digits": F.regexp_replace("type_name", r"\D", "")})
+
+
+def _cuts(forms: DataFrame, width: int, carried: str) -> DataFrame:
+    """A digest ``cut`` of what surrounds each stretch of ``width`` characters in a plain form."""
+    before, after = F.left("plain", "at"), F.substr("plain", F.col("at") + width + 1)
+    cut = F.unhex(F.md5(F.to_json(F.array("category_name", "digits", before, after))))
+    places = F.explode(F.sequence(F.lit(0), F.length("plain") - width))
+    placed = forms.where(F.length("plain") >= width).withColumn("at", places)
+    return placed.select(cut.alias("cut"), carried)
+
+
 def fates_of_loss_types(losses: DataFrame) -> DataFrame:
     """Each distinct ``loss_type`` with the counted ``fates`` that it names and its ``n_rows``."""
     counted = losses.groupBy("loss_type").agg(F.count("*").alias("n_rows"))
