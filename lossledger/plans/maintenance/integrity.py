@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.operators.constraints import (
@@ -36,34 +36,39 @@ UNIQUE_SUMMARY = replace(SUMMARY, unique=((*SNAPSHOT, "category_name"),))
 
 def count_violations(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
     """One row per declared constraint, with the number of rows that would have to go or change."""
-    findings = [
-        counted.select(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(kind).alias("constraint_kind"),
-            F.lit(",".join(columns)).alias("column_names"),
-            F.zeroifnull(F.sum("count")).alias("n_violations"),
-        )
-        for spec in specs
-        for kind, columns, counted in _offending_rows(tables, spec)
-    ]
+    findings = [counts for spec in specs for counts in _count_table(tables, spec)]
     if not findings:
         raise ConfigurationError("the tables declare no constraint")
     return stack(findings)
 
 
-def _offending_rows(
-    tables: Mapping[str, DataFrame], spec: TableSpec
-) -> Iterator[tuple[str, tuple[str, ...], DataFrame]]:
-    """Per constraint: its kind, its columns, and a frame whose ``count`` adds up its offenders."""
-    rows = tables[spec.name]
-    for column in spec.required:
-        yield "not_null", (column,), rows.where(F.isnull(column)).groupBy().count()
-    for key in spec.unique_keys:
-        holders = rows.where(~any_null(key)).groupBy(*key).count()
-        yield "unique", key, holders.withColumn("count", F.col("count") - 1)
+def _count_table(tables: Mapping[str, DataFrame], spec: TableSpec) -> Iterator[DataFrame]:
+    """One pass for each key, over its own columns. The first also counts all nulls."""
+
+    def finding(kind: str, columns: Sequence[str], n_rows: Column) -> Column:
+        return F.struct(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(kind).alias("constraint_kind"),
+            F.lit(",".join(columns)).alias("column_names"),
+            F.zeroifnull(F.sum(n_rows)).alias("n_violations"),
+        )
+
+    def summed(groups: DataFrame, findings: list[Column]) -> DataFrame:
+        return groups.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    rows, required = tables[spec.name], spec.required
+    for key in spec.unique_keys or ([()] if required else []):
+        nulls = (F.count_if(F.isnull(name)).alias(f"_no_{name}") for name in required)
+        findings = [finding("not_null", [name], F.col(f"_no_{name}")) for name in required]
+        if key:
+            findings.append(finding("unique", key, F.when(~any_null(key), F.col("_rows") - 1)))
+        yield summed(rows.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls), findings)
+        required = ()
     for link in spec.foreign_keys:
-        dangling = orphans(rows, link, tables[link.parent_table])
-        yield "foreign_key", (link.column,), dangling.groupBy().count()
+        known = tables[link.parent_table].select(F.col(link.parent_column).alias(link.column))
+        cited = rows.groupBy(link.column).agg(F.count("*").alias("_rows")).dropna()
+        dangling = cited.join(known.distinct(), link.column, "left_anti")
+        yield summed(dangling, [finding("foreign_key", [link.column], F.col("_rows"))])
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
