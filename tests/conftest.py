@@ -31,15 +31,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Tables that are large enough to judge estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
