@@ -14,7 +14,7 @@ from lossledger.operators.grouping import stack
 from lossledger.plans.history.revisions import first_revisions
 from lossledger.plans.history.snapshots import snapshot_calendar
 from lossledger.schema import LOSS_ITEM, PROOFS, SNAPSHOT_ROWS
-from lossledger.scratch import materialise, new_folder
+from lossledger.scratch import materialise, output_folder
 from lossledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def approx_revision_delay_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_known_proof_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell certainly new links from probably known ones by a saved digest of the stored proofs."""
-    path = new_folder(spark, "proof-digest")
+    path = output_folder(spark, "proof-digest")
     digest = BloomFilter.build(read_table(spark, data_dir, PROOFS), "proof", path)
     log.info("saved the digest of the stored proofs in %s", path)
     links = read_table(spark, data_dir, SNAPSHOT_ROWS).select(F.trim("loss_proof").alias("proof"))

@@ -20,7 +20,7 @@ from lossledger.schema import (
     STORE_TABLES,
     SUMMARY,
 )
-from lossledger.scratch import new_folder, report
+from lossledger.scratch import output_folder, report
 from lossledger.sources.delivery import Source
 from lossledger.sources.store import Insertion, Store
 from lossledger.sources.tables import read_rules, read_table, waiting_snapshots, working_store
@@ -57,7 +57,7 @@ def full_load(spark: SparkSession, data_dir: str, source: Source | None = None)
     store = working_store(spark, data_dir, *STORE_TABLES)
     source = read_table(spark, data_dir, INBOX_LINES) if source is None else source
     job = LoadJob(read_rules(spark, data_dir))
-    loaded = run_load(spark, source, job, store, new_folder(spark, "csv"))
+    loaded = run_load(spark, source, job, store, output_folder(spark, "csv"))
     items = loaded.tables[LOSS_ITEM.name].inserted
     return with_proof_text(items, store.read(PROOFS.name)).drop("proof_id")
 
@@ -93,7 +93,7 @@ def init_store_and_backfill(
     spark: SparkSession, data_dir: str, source: Source | None = None
 ) -> DataFrame:
     """Create an empty store, fill it from a whole archive and list what it holds per snapshot."""
-    store = Store(spark, new_folder(spark, "store"))
+    store = Store(spark, output_folder(spark, "store"))
     source = read_table(spark, data_dir, SNAPSHOT_ROWS) if source is None else source
     run_load(spark, source, LoadJob(read_rules(spark, data_dir)), store)
     return snapshot_inventory(store)
@@ -112,7 +112,7 @@ def _run_alone(task: Task, store: Store, data_dir: str, source: Source | None) -
     spark = store.spark
     source = read_table(spark, data_dir, SNAPSHOT_ROWS) if source is None else source
     job = LoadJob(read_rules(spark, data_dir), (task,))
-    loaded = run_load(spark, source, job, store, new_folder(spark, "csv"), strict_headers=True)
+    loaded = run_load(spark, source, job, store, output_folder(spark, "csv"), strict_headers=True)
     insertion = loaded.tables[task.table]
     report(spark, f"{task.table}-counts", insertion.counts)
     return insertion

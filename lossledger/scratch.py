@@ -1,17 +1,22 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage, survives the loss of any executor, and gives the planner real sizes.
+Such tables lie under ``lossledger/scratch``. What a job makes for its own sake, such as a report or
+a working store, lies apart from them under ``lossledger/outputs``.
 """
 
 from __future__ import annotations
 
+import atexit
 import json
 import logging
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -27,6 +32,8 @@ log = logging.getLogger(__name__)
 # size would hold tens of millions of rows and could be neither shared out nor skipped.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 250_000}
 
+_SCRATCH, _OUTPUTS = "lossledger/scratch", "lossledger/outputs"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,16 +54,28 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lossledger-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    """A new folder on this machine, whose intermediate tables go when the process ends."""
+    folder = tempfile.mkdtemp(prefix="lossledger-")
+    atexit.register(shutil.rmtree, f"{folder}/{_SCRATCH}", ignore_errors=True)
+    return f"file:{folder}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    parent = _scope.get() or f"{shared_folder(spark)}/lossledger"
+    """An unused path for an intermediate table."""
+    parent = _scope.get() or f"{shared_folder(spark)}/{_SCRATCH}"
     return f"{parent}/{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for something that outlives any :func:`scratch_scope`."""
+    return f"{shared_folder(spark)}/{_OUTPUTS}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards.
@@ -97,13 +116,13 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
 def keep(rows: DataFrame, label: str) -> DataFrame:
     """Write a table that is an output in its own right, and log where it went."""
-    written = save(rows, label)
+    written = write_table(rows, output_folder(rows.sparkSession, label))
     log.info("%s: %d rows in %s", label, written.n_rows, written.path)
     return written.rows
 
 
 def report(spark: SparkSession, label: str, figures: Mapping[str, Any]) -> None:
     """Log a job's key figures and keep them as a JSON file in the shared folder."""
-    file = SharedPath(spark, f"{new_folder(spark, label)}.json")
+    file = SharedPath(spark, f"{output_folder(spark, label)}.json")
     file.create_text(json.dumps(dict(figures), indent=2))
     log.info("%s: %s (kept in %s)", label, dict(figures), file)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossledger.operators.metadata import Rule, snapshot_rules
 from lossledger.schema import NAME_RULES, SNAPSHOT_ROWS, TableSpec
-from lossledger.scratch import new_folder
+from lossledger.scratch import output_folder
 from lossledger.sources.delivery import Delivery, receive
 from lossledger.sources.store import Store, read_parquet
 
@@ -50,7 +50,7 @@ def adopt_tables(store: Store, data_dir: str, specs: Iterable[TableSpec]) -> Non
 
 def working_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """A new store in the shared folder that starts as a copy of the given stored tables."""
-    store = Store(spark, new_folder(spark, "store"))
+    store = Store(spark, output_folder(spark, "store"))
     adopt_tables(store, data_dir, specs)
     log.info("working on a store in %s", store.root)
     return store
