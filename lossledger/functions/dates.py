@@ -22,3 +22,9 @@ def utc_date(instant: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))
+
+
+def date_number(text: Column) -> Column:
+    """``2024-02-30`` as 20240230, which sorts alike but faster; -1 for text of any other shape."""
+    digits = F.when(text.rlike(rf"\A{DATE_SHAPE}\z"), F.replace(text, F.lit("-")))
+    return F.coalesce(digits.cast("int"), F.lit(-1))

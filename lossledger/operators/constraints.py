@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.operators.grouping import distinct_keys, least_per_group, stack
+from lossledger.operators.grouping import stack
 from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
 from lossledger.schema import ForeignKey, TableSpec
@@ -85,12 +85,22 @@ def insertable(
 def _admit_under_one_key(
     candidates: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Each side shrinks to one row per key in one shuffle, which the anti join then reuses."""
-    keyed = candidates.where(~any_null(key))
+    """One pass over each side and one aggregation, in which a stored key beats every candidate.
+
+    Rows whose key holds a null only meet their exact copies, which are counted and all admitted.
+    """
     rank = [name for name in order if name not in key]
-    firsts = least_per_group(keyed, key, rank) if rank else distinct_keys(keyed, key)
-    taken = distinct_keys(stored, key).hint("merge")
-    return stack([candidates.where(any_null(key)), firsts.join(taken, list(key), "left_anti")])
+    rest = F.struct(*rank) if rank else F.lit(0)
+    offers = candidates.select(*key, rest.alias("_rest"), F.when(any_null(key), rest).alias("_own"))
+    both = stack([offers, stored.where(~any_null(key)).select(*key)])
+    # Groups are sorted, and a leading hash decides nearly every comparison.
+    groups = both.groupBy(F.xxhash64(*key), *key, "_own").agg(
+        F.min("_rest").alias("_rest"), F.count("_rest").alias("_offers"), F.count("*").alias("_all")
+    )
+    copies = F.when(any_null(key), F.col("_offers")).otherwise(1)
+    admitted = groups.where("_offers = _all").select("*", F.explode(F.sequence(F.lit(1), copies)))
+    unpacked = admitted.withColumns({name: F.col("_rest")[name] for name in rank})
+    return unpacked.select(candidates.columns)
 
 
 def _admit_under_several_keys(

@@ -23,14 +23,6 @@ def greatest_per_group(
     return _first_per_group(rows, keys, [F.desc_nulls_last(term) for term in order])
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys``, partitioned so that a join on them needs no further shuffle.
-
-    ``distinct`` hashes more than four columns in an order of its own, which a join cannot reuse.
-    """
-    return rows.groupBy(*keys).agg(F.lit(None)).select(*keys)
-
-
 def count_distinct(*columns: str) -> Column:
     """Count distinct combinations, including those with nulls that ``countDistinct`` skips."""
     return F.count_distinct(F.struct(*columns))

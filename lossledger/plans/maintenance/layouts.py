@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.functions.dates import DATE_SHAPE
+from lossledger.functions.dates import date_number
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
 from lossledger.operators.partitioning import arrange
 from lossledger.schema import LIST, LOSS_ITEM, TYPE, TableSpec, text_columns
-from lossledger.scratch import PARQUET_OPTIONS, materialise, new_folder
+from lossledger.scratch import PARQUET_OPTIONS, materialise, output_folder
 from lossledger.sources.store import Store
 from lossledger.sources.tables import read_table, working_store
 
@@ -73,8 +73,7 @@ def compact_files(store: Store) -> None:
     """
     with store.transaction():
         for table in store.tables:
-            rows, order = store.read(table), store.spec(table).indexed
-            store.overwrite(table, arrange(rows, order) if order else rows.hint("rebalance"))
+            store.compact(table)
 
 
 class LookupTable:
@@ -89,7 +88,7 @@ class LookupTable:
         self.spark, self.path, self.spec = spark, path, spec
 
     def write(self, rows: DataFrame) -> None:
-        dated = rows.withColumn("date_folder", _date_folder(F.col("as_of")))
+        dated = rows.withColumn("date_folder", date_number(F.col("as_of")))
         arranged = arrange(dated, ["date_folder", *self.spec.indexed])
         arranged.write.options(**PARQUET_OPTIONS).partitionBy("date_folder").parquet(self.path)
 
@@ -100,18 +99,12 @@ class LookupTable:
         for column, value in wanted.items():
             matches = F.col(column) == value
             if column == "as_of":
-                matches &= F.col("date_folder") == _date_folder(F.lit(value))
+                matches &= F.col("date_folder") == date_number(F.lit(value))
             label = F.lit(column).alias("lookup_column")
             answers.append(table.where(matches).select(label, *self.spec.columns))
         return stack(answers)
 
 
-def _date_folder(as_of: Column) -> Column:
-    """``2024-03-01`` as 20240301, which sorts fast; all texts of another shape share folder -1."""
-    digits = F.when(as_of.rlike(rf"\A{DATE_SHAPE}\z"), F.replace(as_of, F.lit("-")))
-    return F.coalesce(digits.cast("int"), F.lit(-1))
-
-
 def normalise_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restructure the wide loss table into small dimensions and a narrow fact table."""
     store = working_store(spark, data_dir, LOSS_ITEM)
@@ -121,6 +114,6 @@ def normalise_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_loss_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the stored losses for lookups by date, category, type and fate, and serve four."""
-    table = LookupTable(spark, new_folder(spark, "loss-lookups"))
+    table = LookupTable(spark, output_folder(spark, "loss-lookups"))
     table.write(read_table(spark, data_dir, LOSS_ITEM))
     return table.find(STANDING_LOOKUPS)

@@ -46,7 +46,8 @@ class TableSpec:
     """A table's columns (name to Spark SQL type, in order) and its constraints.
 
     ``auto_id`` names an integer column that the store fills with fresh ids. ``indexed`` names the
-    columns that equality lookups use, most important first.
+    columns that equality lookups use, most important first. If ``as_of`` is among them, the store
+    keeps each date in folders of its own.
     """
 
     name: str
@@ -84,6 +85,10 @@ class TableSpec:
         """Every key that may not repeat, the primary key included."""
         return tuple(dict.fromkeys(key for key in (self.primary_key, *self.unique) if key))
 
+    @property
+    def is_dated(self) -> bool:
+        return "as_of" in self.indexed
+
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 
@@ -115,7 +120,9 @@ INBOX_LINES = TableSpec(
 NAME_RULES = TableSpec("name_rules", text_columns("meta_column", "fragment", "meta_value"))
 
 SUMMARY = TableSpec(
-    "summary", {**text_columns(*SNAPSHOT, "category_name"), **dict.fromkeys(COUNTERS, "int")}
+    "summary",
+    {**text_columns(*SNAPSHOT, "category_name"), **dict.fromkeys(COUNTERS, "int")},
+    indexed=("as_of",),
 )
 PROOFS = TableSpec(
     "proofs",

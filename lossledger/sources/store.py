@@ -3,7 +3,8 @@
 Spark writes every change to a new folder under ``data/``. The change takes effect only when a
 numbered JSON file under ``_commits/`` lists that folder, so readers never see a half-written
 load and a failed job leaves every table as it was. Data files are never altered or deleted.
-A store has one writer at a time.
+A dated table gets one folder per date and write, so a date is read or replaced without touching the
+others. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -20,19 +21,23 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.filesystem import SharedPath
+from lossledger.functions.dates import date_number
 from lossledger.operators.columns import conform
 from lossledger.operators.constraints import insertable
 from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
+from lossledger.operators.partitioning import arrange
 from lossledger.schema import ConfigurationError, TableSpec
-from lossledger.scratch import Written, write_table
+from lossledger.scratch import PARQUET_OPTIONS
 
 log = logging.getLogger(__name__)
 
+DAY = "day_folder"
+
 
 @dataclass(frozen=True)
 class Insertion:
@@ -59,8 +64,7 @@ class Store:
         self.spark = spark
         self.root = SharedPath(spark, root).qualified()
         self._commits = SharedPath(spark, self.root) / "_commits"
-        numbers = (re.fullmatch(r"(\d+)\.json", name) for name in self._commits.names())
-        self.version = max((int(number[1]) for number in numbers if number), default=0)
+        self.version = self._latest_version()
         self._state = self._state_at(self.version)
         self._in_transaction = False
 
@@ -117,28 +121,42 @@ class Store:
                 entry = {"spec": spec.to_json(), "paths": paths, "last_id": None}
                 self._state["tables"].setdefault(spec.name, entry)
 
-    def insert(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> Insertion:
+    def insert(
+        self,
+        table: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        within: Dimension | None = None,
+    ) -> Insertion:
         """Append the rows that break no not-null or unique constraint, and ignore the others.
 
         Of several rows with one key, the least by ``order`` goes in; ``order`` may name columns
         that the table lacks. An ``auto_id`` column gets ids that the table has never used.
+
+        ``within`` lists all values that ``rows`` have in some columns of the table's only unique
+        key. That tells which stored rows are their rivals, so ``rows`` need not be written first.
         """
         spec = self.spec(table)
         settable = {*spec.columns, *order} - {spec.auto_id}
         if unknown := [name for name in rows.columns if name not in settable]:
             raise ConfigurationError(f"cannot insert columns {unknown} into table {table}")
         given = [name for name in spec.columns if name != spec.auto_id]
+        typed = conform(rows, spec, keep=order).select(*dict.fromkeys([*order, *given]))
 
         with self.transaction():
-            if spec.required or spec.unique_keys or spec.auto_id:
-                typed = conform(rows, spec, keep=order).select(*dict.fromkeys([*order, *given]))
-                offered, admitted = self._admit(table, typed)
-                inserted = self._add(table, admitted)
+            if not (spec.required or spec.unique_keys or spec.auto_id):
+                offered, n_offered = inserted, n_inserted = self._add(table, typed)
+            elif within is not None and len(spec.unique_keys) == 1 and not spec.auto_id:
+                rivals = within.select().join(within.in_range(self.read(table)), "left_semi")
+                counted = typed.observe(tally := Observation(), F.count(F.lit(1)).alias("n_rows"))
+                admitted = insertable(counted, rivals, spec.required, spec.unique_keys)
+                inserted, n_inserted = self._add(table, admitted)
+                offered, n_offered = typed, tally.get.get("n_rows", 0)
             else:
-                offered = inserted = self._add(table, rows)
-        result = Insertion(
-            offered.rows.select(given), inserted.rows, offered.n_rows, inserted.n_rows
-        )
+                batch, admitted = self._admit(table, typed)
+                inserted, n_inserted = self._add(table, admitted)
+                offered, n_offered = batch.rows, batch.n_rows
+        result = Insertion(offered.select(given), inserted, n_offered, n_inserted)
         log.info("table %s: %s", table, result.counts)
         return result
 
@@ -148,29 +166,52 @@ class Store:
             self._set_paths(table, [])
             self._add(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table into evenly sized files, in the order of its indexed columns if any."""
+        rows, order = self.read(table), self.spec(table).indexed
+        with self.transaction():
+            self._set_paths(table, [])
+            self._add(table, rows if order else rows.hint("rebalance"), order)
+
+    def rewrite(
+        self, table: str, paths: Sequence[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows in some of a table's folders or files by ``change(rows)``, unchecked."""
+        leaving, staying = set(paths), []
+        opened = set(map(posixpath.dirname, paths))
+        for path in self.paths(table):
+            staying += self._entries_of(path) if path in opened else [path]
+        with self.transaction():
+            self._set_paths(table, [path for path in staying if path not in leaving])
+            self._add(table, change(read_parquet(self.spark, self.spec(table), paths)))
+
     def delete(self, table: str, keys: Dimension) -> None:
-        """Remove the rows that match ``keys``, rewriting only the files that hold any."""
+        """Remove the rows that match ``keys``, rewriting only the dates or files that hold any."""
         if not self.paths(table):
             return
-        current, keys = self.read(table), keys.select()
-        located = keys.in_range(current).select(*keys.keys, F.input_file_name().alias("file"))
-        hits = keys.join(located, "left_semi").select("file").distinct()
-        touched = {_plain_path(row.file) for row in hits.collect()}
-        if not touched:
-            return
-        affected = read_parquet(self.spark, self.spec(table), sorted(touched))
-        kept = _without_files(self.paths(table), map(_plain_path, current.inputFiles()), touched)
-        with self.transaction():
-            self._set_paths(table, [path.removeprefix(f"{self.root}/") for path in kept])
-            self._add(table, keys.join(affected, "left_anti"))
+        unit = F.regexp_replace(F.input_file_name(), rf"(/{DAY}=-?\d+)/[^/]+$", "$1").alias("unit")
+        keys = keys.select()
+        located = keys.in_range(self.read(table)).select(*keys.keys, unit)
+        hits = keys.join(located, "left_semi").select("unit").distinct()
+        if touched := sorted(_plain_path(row.unit) for row in hits.collect()):
+            self.rewrite(table, touched, lambda rows: keys.join(rows, "left_anti"))
+
+    def sizes(self, table: str) -> dict[str, int]:
+        """The number of rows under each of a table's paths."""
+        known, spec = self._entry(table).get("sizes", {}), self.spec(table)
+        return {
+            path: known.get(self._relative(path)) or read_parquet(self.spark, spec, [path]).count()
+            for path in self.paths(table)
+        }
 
     def superseded(self) -> list[str]:
         """The data folders that no table uses now. They can go once no job runs on the store."""
-        paths = [path for table in self.tables for path in self.paths(table)]
-        used = {*paths, *map(posixpath.dirname, paths)}
-        data = SharedPath(self.spark, self.root) / "data"
-        folders = (data / table / name for table in data.names() for name in (data / table).names())
-        return [folder for folder in map(str, folders) if folder not in used]
+        paths = {path for table in self.tables for path in self.paths(table)}
+        opened, data = set(map(posixpath.dirname, paths)), f"{self.root}/data"
+        writes = [write for table in self._entries_of(data) for write in self._entries_of(table)]
+        days = (day for write in writes if write in opened for day in self._entries_of(write))
+        folders = [*writes, *(day for day in days if posixpath.basename(day).startswith(DAY))]
+        return [folder for folder in folders if folder not in paths and folder not in opened]
 
     def last_id(self, table: str) -> int:
         """The highest id that the table has ever held; new rows get greater ones."""
@@ -209,22 +250,42 @@ class Store:
             admitted = assign_ids(admitted, rows.columns, spec.auto_id, self.last_id(table))
         return offered, admitted
 
-    def _add(self, table: str, rows: DataFrame) -> Written:
+    def _add(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> tuple[DataFrame, int]:
+        """Write ``rows``, sorted by any ``order``. Return them as read back, and their number."""
         spec, entry = self.spec(table), self._entry(table)
-        folder = f"data/{table}/{uuid4().hex}"
-        measures = {"last_id": F.zeroifnull(F.max(spec.auto_id))} if spec.auto_id else {}
-        written = write_table(conform(rows, spec), self._absolute(folder), **measures)
+        folder, tally = self._absolute(f"data/{table}/{uuid4().hex}"), Observation()
+        rows, days = conform(rows, spec), [DAY] if spec.is_dated else []
+        if days:
+            rows = rows.withColumn(DAY, date_number(F.col("as_of").cast("string")))
+        if order:
+            rows = arrange(rows, [*days, *order])
+        elif days:
+            # Each date gets as few files as its size allows, and a large one is split among tasks.
+            rows = rows.hint("rebalance", DAY)
+
+        highest = F.max(F.col(spec.auto_id) if spec.auto_id else F.lit(0)).alias("last_id")
+        measured = rows.observe(tally, F.count(F.lit(1)).alias("n_rows"), highest)
+        measured.write.options(**PARQUET_OPTIONS).partitionBy(days).parquet(folder)
+        n_rows, written = tally.get["n_rows"], self._entries_of(folder) if days else [folder]
         if spec.auto_id:
-            entry["last_id"] = max(self.last_id(table), written.measures["last_id"])
-        if written.n_rows:
-            entry["paths"].append(folder)
-        return written
+            entry["last_id"] = max(self.last_id(table), tally.get["last_id"] or 0)
+        if n_rows:
+            entry["paths"] += map(self._relative, written)
+        if n_rows and not days:
+            entry.setdefault("sizes", {})[self._relative(folder)] = n_rows
+        return read_parquet(self.spark, spec, written), n_rows
 
     def _set_paths(self, table: str, paths: list[str]) -> None:
         # The highest id is noted before rows go, so that a deleted row's id is never reused.
         if self.spec(table).auto_id:
             self.last_id(table)
-        self._entry(table)["paths"] = paths
+        entry, kept = self._entry(table), list(map(self._relative, paths))
+        sizes = entry.get("sizes", {})
+        entry.update(paths=kept, sizes={path: sizes[path] for path in kept if path in sizes})
+
+    def _entries_of(self, folder: str) -> list[str]:
+        names = SharedPath(self.spark, folder).names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._state["tables"]:
@@ -234,6 +295,21 @@ class Store:
     def _absolute(self, path: str) -> str:
         return f"{self.root}/{path}" if path.startswith("data/") else path
 
+    def _relative(self, path: str) -> str:
+        inside = path.startswith(f"{self.root}/data/")
+        return path.removeprefix(f"{self.root}/") if inside else path
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, beyond, key=is_missing) - 1
+
     def _commit_file(self, version: int) -> SharedPath:
         return self._commits / f"{version:010d}.json"
 
@@ -250,13 +326,6 @@ def read_parquet(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) ->
     return spark.read.schema(spec.ddl).parquet(*paths)
 
 
-def _without_files(paths: Sequence[str], files: Iterable[str], unwanted: set[str]) -> list[str]:
-    """Paths for the ``files`` that are not ``unwanted``. A folder that loses none stays whole."""
-    whole = set(paths) - set(map(posixpath.dirname, unwanted))
-    kept = ((posixpath.dirname(file), file) for file in files if file not in unwanted)
-    return sorted({folder if folder in whole else file for folder, file in kept})
-
-
 def _plain_path(uri: str) -> str:
     """A file URI as Spark reports it, in the form that Hadoop gives qualified paths."""
     return unquote(uri).replace(":///", ":/", 1)
