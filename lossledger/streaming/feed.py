@@ -27,11 +27,16 @@ class Feed:
 
     Each file is read once, so it must be complete when it appears. Without an ``interval`` such
     as ``"5 minutes"``, a job works off what is there and stops.
+
+    A stream remembers the names of its files for ``max_file_age``, and never reads one that was
+    modified that long before the newest. The default loses no file; shorten it for a feed of
+    millions of files whose modification times are their arrivals.
     """
 
     path: str
     interval: str | None = None
     max_files_per_batch: int = 1000
+    max_file_age: str = "36500d"
 
     @classmethod
     def of_data_folder(cls, data_dir: str) -> Feed:
@@ -47,8 +52,7 @@ class Feed:
         return batch
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        # By default a file that was modified a week before the newest one is never read.
-        options = {"maxFilesPerTrigger": self.max_files_per_batch, "maxFileAge": "36500d"}
+        options = {"maxFilesPerTrigger": self.max_files_per_batch, "maxFileAge": self.max_file_age}
         return spark.readStream.options(**options)
 
 

@@ -74,7 +74,7 @@ def _first_and_last_sighting() -> dict[str, Column]:
 
 
 def _date_number(as_of: Column) -> Column:
-    """``2024-02-30`` as 20240230, which sorts the same way."""
+    """``2024-02-30`` as 20240230, which sorts the same way. Accepted files have no other shape."""
     return F.replace(as_of, F.lit("-")).cast("int")
 
 
@@ -217,25 +217,25 @@ def stream_new_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running list of the evidence links that the store does not know yet."""
     feed, store = Feed.of_data_folder(data_dir), working_store(spark, data_dir)
     start_new_proofs(feed, store, read_table(spark, data_dir, PROOFS)).awaitTermination()
-    return store.read(NEW_PROOFS.spec.name)
+    return NEW_PROOFS.read(store)
 
 
 def stream_latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each category's newest counters, without letting late files overwrite them."""
     feed, store = Feed.of_data_folder(data_dir), working_store(spark, data_dir)
     start_latest_summary(feed, store, read_rules(spark, data_dir)).awaitTermination()
-    return store.read(LATEST_SUMMARY.spec.name).select(*CATEGORY, "as_of", *COUNTERS)
+    return LATEST_SUMMARY.read(store).select(*CATEGORY, "as_of", *COUNTERS)
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed per conflict in one-day windows that start every six hours."""
     feed, store = Feed.of_data_folder(data_dir), working_store(spark, data_dir)
     start_arrival_windows(feed, store, read_rules(spark, data_dir)).awaitTermination()
-    return store.read(ARRIVAL_WINDOWS.spec.name)
+    return ARRIVAL_WINDOWS.read(store)
 
 
 def stream_record_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when every loss was first and last listed, and whether its fate was revised."""
     feed, store = Feed.of_data_folder(data_dir), working_store(spark, data_dir)
     start_record_tracker(feed, store, read_rules(spark, data_dir)).awaitTermination()
-    return store.read(TRACKED_RECORDS.spec.name)
+    return TRACKED_RECORDS.read(store)

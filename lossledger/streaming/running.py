@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lossledger.operators.joins import Dimension
 from lossledger.schema import TableSpec
 from lossledger.sources.store import Store
 from lossledger.streaming.feed import Feed, apply_once
@@ -20,32 +19,32 @@ class RunningTable:
 
     ``combine`` holds an aggregate for each other column that merges rows of the table's own
     layout. As long as it is associative and commutative, batch order and boundaries do not matter.
+    The store holds a few layers of partial results, which :meth:`read` combines.
     """
 
     spec: TableSpec
     keys: tuple[str, ...]
     combine: Callable[[], dict[str, Column]]
 
+    def read(self, store: Store) -> DataFrame:
+        """One row per key, as of the last batch."""
+        layers = store.read(self.spec.name)
+        return self._combined(layers) if len(store.paths(self.spec.name)) > 1 else layers
+
     def fold_in(self, store: Store, rows: DataFrame) -> None:
-        """Upsert ``rows`` in one commit.
+        """Upsert ``rows`` in one commit, as a new layer.
 
-        If their keys can be broadcast, only the data files that hold one of them are rewritten.
-        Otherwise finding those files would cost more than the one shuffle that rewrites all.
+        A layer is merged with all newer ones once they have as many rows as it has. So there are
+        at most log2(n) layers, a row is rewritten about that often, and a small batch is cheap.
         """
         table = self.spec.name
-        if not store.paths(table):
-            store.insert(table, self._combined(rows))
-            return
-
-        stored, fresh = store.read(table), Dimension.computed(self._combined(rows), self.keys)
-        if not fresh.is_small:
-            store.overwrite(table, self._combined(stored.unionByName(fresh.rows)))
-            return
-
-        outdated = fresh.select().join(fresh.in_range(stored), "left_semi")
         with store.transaction():
-            store.delete(table, fresh)
-            store.insert(table, self._combined(outdated.unionByName(fresh.rows)))
+            store.insert(table, self._combined(rows))
+            layers = store.sizes(table)
+            paths, sizes = list(layers), list(layers.values())
+            outgrown = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+            if outgrown:
+                store.rewrite(table, paths[outgrown[0] :], self._combined)
 
     def follow(
         self,

@@ -59,22 +59,22 @@ def run_with_a_crash(start, store, data_dir, folder, monkeypatch):
 @pytest.mark.parametrize(
     ("query", "table", "start"),
     [
-        ("stream_new_proofs", "new_proofs", monitors.start_new_proofs),
-        ("stream_latest_summary", "latest_summary", monitors.start_latest_summary),
-        ("stream_arrival_windows", "arrival_windows", monitors.start_arrival_windows),
-        ("stream_record_tracker", "tracked_records", monitors.start_record_tracker),
+        ("stream_new_proofs", monitors.NEW_PROOFS, monitors.start_new_proofs),
+        ("stream_latest_summary", monitors.LATEST_SUMMARY, monitors.start_latest_summary),
+        ("stream_arrival_windows", monitors.ARRIVAL_WINDOWS, monitors.start_arrival_windows),
+        ("stream_record_tracker", monitors.TRACKED_RECORDS, monitors.start_record_tracker),
     ],
 )
 def test_monitors_end_as_if_all_rows_had_come_at_once(
     spark, odd_dir, store, tmp_path, monkeypatch, query, table, start
 ):
-    needs_proofs = table == "new_proofs"
+    needs_proofs = table is monitors.NEW_PROOFS
     given = read_table(spark, odd_dir, PROOFS) if needs_proofs else read_rules(spark, odd_dir)
     store = run_with_a_crash(
         lambda feed, into: start(feed, into, given), store, odd_dir, tmp_path / "feed", monkeypatch
     )
     columns = duckdb_on(odd_dir).sql(SQL[query]).columns
-    assert_matches_sql(store.read(table).select(columns), SQL[query], odd_dir)
+    assert_matches_sql(table.read(store).select(columns), SQL[query], odd_dir)
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small batches", "large batches"])
@@ -86,7 +86,24 @@ def test_batches_of_any_size_add_up_in_a_running_table(spark, store, threshold):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         for batch in batches:
             sums.fold_in(store, frame(spark, spec, batch))
-    assert bag(store.read("sums")) == Counter([("a", 1), ("b", 18), ("c", 1), (None, 5)])
+    assert bag(sums.read(store)) == Counter([("a", 1), ("b", 18), ("c", 1), (None, 5)])
+
+
+def test_small_batches_leave_a_large_state_alone_and_in_few_layers(spark, store):
+    spec = TableSpec("sums", {"key": "bigint", "n": "bigint"})
+    sums = RunningTable(spec, ("key",), lambda: {"n": F.sum("n")})
+    store.create_tables([spec])
+
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    folder = Path(store.root.removeprefix("file:"))
+    sums.fold_in(store, spark.range(400_000).selectExpr("id as key", "1L as n"))
+    for batch in range(9):
+        sums.fold_in(store, spark.range(batch, 400_000, 8000).selectExpr("id as key", "1L as n"))
+        assert rows_written() - 400_000 <= 50 * (batch + 1) * (batch + 1).bit_length()
+    assert list(store.sizes("sums").values()) == [400_000, 400, 50]
+    assert dict(tuples(sums.read(store).groupBy("n").count())) == {1: 399_550, 2: 450}
 
 
 def test_the_streaming_load_stores_every_row_once(spark, odd_dir, tmp_path, monkeypatch):
