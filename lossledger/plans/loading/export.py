@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossledger.operators.grouping import greatest_per_group, stack
 from lossledger.plans.loading.tasks import ALL_TASKS, Task
 from lossledger.schema import SNAPSHOT_ROWS
-from lossledger.scratch import new_folder
+from lossledger.scratch import output_folder
 from lossledger.sources.csv_writer import read_csv_folders, write_csv_folders
 from lossledger.sources.delivery import Delivery, Source, receive
 from lossledger.sources.tables import read_rules, read_table
@@ -31,8 +31,7 @@ def export_task(
     named = delivery.files.rows.withColumns({"folder": name, "n_parts": n_parts})
     last = delivery.only(greatest_per_group(named, ["folder"], ["arrived_at", "file_path"]))
     folders = last.files.rows.select("folder", F.col("file_path").alias("source_file"))
-    names = (row.folder for row in folders.select("folder").toLocalIterator())
-    write_csv_folders(task.rows(last, proofs, carry=["folder", "n_parts"]), output, names)
+    write_csv_folders(task.rows(last, proofs, carry=["folder", "n_parts"]), output, folders)
     return folders
 
 
@@ -62,4 +61,4 @@ def export_snapshot_folders(
     """
     source = read_table(spark, data_dir, SNAPSHOT_ROWS) if source is None else source
     delivery = receive(spark, source, read_rules(spark, data_dir))
-    return export_and_count(delivery, ALL_TASKS, new_folder(spark, "export"))
+    return export_and_count(delivery, ALL_TASKS, output_folder(spark, "export"))

@@ -6,11 +6,9 @@ earlier output. Replaced folders are kept under ``_replaced/`` in the output fol
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from itertools import islice
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,55 +19,41 @@ from pyspark.sql.types import StructType
 from lossledger.filesystem import SharedPath
 from lossledger.functions.text import percent_decode
 from lossledger.operators.sizing import shuffle_partitions
+from lossledger.sources.folder_writer import FolderWriter, folder_name
 
 # Spark's writer trims every value unless it is told not to.
-WRITE_OPTIONS = {
-    "header": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Folders are put in place by this many threads, since each move waits for the file system.
-N_MOVERS = 8
-_MOVES_PER_BATCH = 10_000
-
-# Slash and colon cannot stand in a folder's name.
-_FOLDER_ESCAPES = str.maketrans({"/": "%2F", ":": "%3A", "%": "%25"})
+WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(rows: DataFrame, output: str, name: str) -> None:
     """Make ``rows`` the content of the folder ``name`` under ``output``."""
     with _publication(rows.sparkSession, output) as publication:
-        rows.write.options(**WRITE_OPTIONS).csv(str(publication.staging))
+        rows.write.options(**WRITE_OPTIONS).csv(str(publication.staging), header=True)
         publication.put_in_place(publication.staging, name)
 
 
-def write_csv_folders(rows: DataFrame, output: str, names: Iterable[str]) -> None:
-    """Give each of the folders ``names`` the rows whose ``folder`` column names it.
+def write_csv_folders(rows: DataFrame, output: str, folders: DataFrame) -> None:
+    """Give each ``folder`` of ``folders`` the rows whose column of that name holds it.
 
-    One Spark job writes all folders. A folder's rows are gathered into ``n_parts`` files, so small
-    folders get one file and a large one is shared among tasks. A name without rows gets a folder
-    with only the header.
+    A folder's rows are gathered into ``n_parts`` files, so small folders get one file and a large
+    one is shared among tasks. A folder without rows gets only the header. One Spark job writes the
+    files and a second moves them into place, so no list of folders leaves the tasks.
     """
-    spark = rows.sparkSession
-    part = F.spark_partition_id() % F.col("n_parts")
-    gathered = rows.repartition(shuffle_partitions(spark), "folder", part).drop("n_parts")
-    header = ",".join(gathered.drop("folder").columns) + "\n"
-    with _publication(spark, output) as publication, ThreadPoolExecutor(N_MOVERS) as movers:
-        staging = publication.staging
-        gathered.write.options(**WRITE_OPTIONS).partitionBy("folder").csv(str(staging))
-        written = {unquote(entry): entry for entry in staging.names()}
-
-        def publish(name: str) -> None:
-            entry = written.get(f"folder={name}")
-            if entry is None:
-                entry = uuid4().hex
-                (staging / entry / "part-00000.csv").create_text(header)
-            publication.put_in_place(staging / entry, name)
-
-        waiting = iter(names)
-        while batch := list(islice(waiting, _MOVES_PER_BATCH)):
-            list(movers.map(publish, batch))
+    spark, columns = rows.sparkSession, rows.drop("folder", "n_parts").columns
+    header, n_tasks = ",".join(columns) + "\n", shuffle_partitions(spark)
+    if len(columns) == 1:
+        # A lone null would be a blank line, which Spark neither writes nor reads.
+        rows = rows.dropna(subset=columns)
+    gathered = rows.repartition(n_tasks, "folder", F.spark_partition_id() % F.col("n_parts"))
+    with _publication(spark, output) as publication:
+        if (writer := FolderWriter.reaching(*publication.locations, header)) is None:
+            _write_through_hadoop(gathered.drop("n_parts"), folders, header, publication)
+            return
+        line = F.to_csv(F.struct(*columns), WRITE_OPTIONS).alias("line")
+        lines = gathered.sortWithinPartitions("folder").select("folder", line)
+        names = folders.select("folder").repartition(n_tasks, "folder")
+        for table, step in ((lines, writer.stage), (names, writer.put_in_place)):
+            table.mapInArrow(step, "folder string").write.format("noop").mode("append").save()
 
 
 def read_csv_folders(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
@@ -87,16 +71,17 @@ class _Publication:
         self._replaced = self._output / "_replaced" / run
         self.staging = self._output / f"_staging-{run}"
 
+    @property
+    def locations(self) -> list[str]:
+        return [path.qualified() for path in (self.staging, self._output, self._replaced)]
+
     def put_in_place(self, staged: SharedPath, name: str) -> None:
-        if name in ("", ".", ".."):
-            raise ValueError(f"not the name of a folder: {name!r}")
-        name = name.translate(_FOLDER_ESCAPES)
-        target = self._output / name
+        target = self._output / folder_name(name)
         try:
             staged.move_to(target)
         except FileExistsError:
             self._replaced.make_folder()
-            target.move_to(self._replaced / name)
+            target.move_to(self._replaced / folder_name(name))
             staged.move_to(target)
 
 
@@ -107,3 +92,17 @@ def _publication(spark: SparkSession, output: str) -> Iterator[_Publication]:
         yield publication
     finally:
         publication.staging.remove()
+
+
+def _write_through_hadoop(
+    rows: DataFrame, folders: DataFrame, header: str, publication: _Publication
+) -> None:
+    """For file systems that only Hadoop can open: tasks write, and the session renames."""
+    staging = publication.staging
+    rows.write.options(**WRITE_OPTIONS).partitionBy("folder").csv(str(staging), header=True)
+    written = {unquote(entry): entry for entry in staging.names()}
+    for (name,) in folders.select("folder").toLocalIterator():
+        if (entry := written.get(f"folder={name}")) is None:
+            entry = uuid4().hex
+            (staging / entry / "part-00000.csv").create_text(header)
+        publication.put_in_place(staging / entry, name)

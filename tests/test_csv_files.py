@@ -3,6 +3,7 @@
 import gzip
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lossledger.plans.intake.files import read_snapshots
 from lossledger.schema import CELLS, INBOX_LINES
 from lossledger.sources.csv_reader import CsvFiles, read_lines
 from lossledger.sources.csv_writer import read_csv_folders, write_csv, write_csv_folders
+from lossledger.sources.folder_writer import FolderWriter
 from tests.comparing import bag, folder_rows, settings, tuples
 from tests.odd_tables import csv_line, frame, write_inbox
 
@@ -92,12 +94,34 @@ def test_a_failed_write_keeps_the_earlier_output(spark, tmp_path):
     assert folder_rows(tmp_path / "table") == Counter([("old",)])
 
 
-def test_odd_values_and_folder_names_survive_a_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("file_system", ["local", "known to Hadoop only"])
+def test_odd_values_and_folder_names_survive_a_round_trip(spark, tmp_path, file_system):
+    output = str(tmp_path)
+    if file_system != "local":
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.csv.link./out", f"file:{output}")
+        output = "viewfs://csv/out"
     values = ['a,"b"', " padded\t", "back\\slash\\", "two\nlines", "Kølpuv 😀", None]
     names = ["plain", "a/b:c", "100%+ä [x]"]
     rows = [(value, 1, name) for value in values for name in names]
     written = frame(spark, "value string, n int, folder string", rows).selectExpr("*", "2 n_parts")
-    write_csv_folders(written, str(tmp_path), [*names, "without rows"])
+    folders = frame(spark, "folder string", [(name,) for name in (*names, "without rows")])
+    for _ in range(2):
+        write_csv_folders(written, output, folders)
 
-    assert bag(read_csv_folders(spark, f"{tmp_path}/*", "value string, n int")) == Counter(rows)
+    current = read_csv_folders(spark, f"{tmp_path}/[!_]*", "value string, n int")
+    assert bag(current) == Counter(rows)
     assert [part.read_text() for part in tmp_path.glob("without rows/*.csv")] == ["value,n\n"]
+    (kept,) = tmp_path.glob("_replaced/*/plain")
+    assert folder_rows(kept) == folder_rows(tmp_path / "plain")
+
+
+def test_a_task_that_puts_folders_in_place_may_run_twice(tmp_path):
+    places = [f"file:{tmp_path}/{name}" for name in ("staging", "out 100%", "replaced")]
+    writer = FolderWriter.reaching(*places, "a\n")
+    files = {f"staging/f/part{writer.suffix}": "new", "staging/f/_draft": "torn"}
+    files["out 100%/f/part.csv"] = "old"
+    write_inbox(tmp_path, {name: ["a", value] for name, value in files.items()})
+    for _ in range(2):
+        list(writer.put_in_place([pa.record_batch({"folder": ["f"]})]))
+        assert [file.read_text() for file in tmp_path.glob("out 100%/f/*")] == ["a\nnew\n"]
+    assert folder_rows(tmp_path / "replaced" / "f") == Counter([("old",)])
