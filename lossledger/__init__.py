@@ -6,7 +6,7 @@ The names below are enough to run a load. The other jobs are in :mod:`lossledger
 
 from lossledger.config import read_job, read_tables
 from lossledger.plans.loading.load import run_load
-from lossledger.plans.loading.tasks import LoadJob, Task
+from lossledger.plans.loading.tasks import LoadJob, Task, TaskKind
 from lossledger.scratch import scratch_scope
 from lossledger.session import build_session
 from lossledger.sources.store import Store
@@ -15,10 +15,11 @@ __all__ = [
     "LoadJob",
     "Store",
     "Task",
+    "TaskKind",
     "build_session",
     "read_job",
     "read_tables",
     "run_load",
     "scratch_scope",
 ]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

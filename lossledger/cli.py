@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Sequence
 
@@ -14,10 +15,10 @@ from lossledger.catalog import named_queries
 from lossledger.config import read_job, read_settings, read_tables
 from lossledger.operators.columns import MissingColumnsError
 from lossledger.plans.history.intervals import compact_history
-from lossledger.plans.loading.load import load_delivery
+from lossledger.plans.loading.load import load_delivery, prepare_store
 from lossledger.plans.loading.preview import count_load
 from lossledger.plans.loading.reloads import load_missing, replace_snapshots
-from lossledger.plans.loading.tasks import LoadJob, Task
+from lossledger.plans.loading.tasks import LoadJob, Task, TaskKind, refusals
 from lossledger.plans.maintenance.duplicates import remove_repeats
 from lossledger.plans.maintenance.integrity import count_violations
 from lossledger.plans.maintenance.layouts import compact_files, write_star_schema
@@ -43,7 +44,6 @@ MAINTENANCE = {
     "remove-repeats": remove_repeats,
     "mend-proof-ids": mend_proof_ids,
     "merge-spellings": merge_spellings,
-    "purge-proofs": purge_proofs,
     "compact-history": compact_history,
     "compact-files": compact_files,
     "star-schema": write_star_schema,
@@ -85,17 +85,23 @@ def _load(options: argparse.Namespace) -> None:
     store = Store(spark, options.store) if options.store else None
     strict = {"strict_headers": options.strict, "strict_names": options.strict}
     with scratch_scope(spark):
-        delivery = receive(spark, options.source, job.rules, job.required_cells, **strict)
+        rules = job.rules if options.mode == "append" else job.common_rules
+        delivery = receive(spark, options.source, rules, job.required_cells, **strict)
         if options.dry_run or not (store or options.output):
+            turns = job.turns(delivery)
             stored = {task.table: _stored(spark, store, task) for task in job.tasks}
-            _show(count_load(delivery, stored, job.tasks))
+            _print(count_load(turns, stored))
+            refused = refusals(turns)
         elif options.mode == "append":
-            load_delivery(delivery, job, store, options.output, named_folders=True)
+            result = load_delivery(delivery, job, store, options.output, named_folders=True)
+            refused = result.refused
         else:
-            store.create_tables(job.tables)
-            _show(RELOADS[options.mode](delivery, store, job.tasks))
-        if not delivery.refused.isEmpty():
-            _show(delivery.refused)
+            prepare_store(store, job, refused := delivery.refused)
+            _print(RELOADS[options.mode](delivery, store, job.tasks))
+        if not refused.isEmpty():
+            _print(refused)
+            if not delivery.n_lines:
+                raise RefusedFileError("every file was refused")
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -106,7 +112,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     feed, store = _feed(options), Store(_session(options), options.store)
     if options.name in RULE_MONITORS and options.job:
-        stream = RULE_MONITORS[options.name](feed, store, read_job(options.job).rules)
+        stream = RULE_MONITORS[options.name](feed, store, _job(options).common_rules)
     elif options.name == "new-proofs" and options.known:
         stream = start_new_proofs(feed, store, read_table(store.spark, options.known, PROOFS))
     else:
@@ -138,19 +144,29 @@ def _check(options: argparse.Namespace) -> int:
 def _maintain(options: argparse.Namespace) -> None:
     store = _existing_store(options)
     with scratch_scope(store.spark):
-        if (report := MAINTENANCE[options.job](store)) is not None:
-            _show(report)
+        if options.job == "purge-proofs":
+            _print(purge_proofs(store, _waiting_links(store.spark, options.waiting)))
+        elif (report := MAINTENANCE[options.job](store)) is not None:
+            _print(report)
+
+
+def _waiting_links(spark: SparkSession, paths: list[str] | None) -> DataFrame | None:
+    if paths is None:
+        raise ConfigurationError("purge-proofs needs --waiting, with the files that await loading")
+    return receive(spark, paths, (), ["loss_proof"]).rows if paths else None
 
 
 def _query(options: argparse.Namespace) -> None:
     queries = named_queries()
     if options.name not in queries:
         raise ConfigurationError(f"no query is called {options.name}; see `lossledger list`")
-    result = queries[options.name](_session(options), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    spark = _session(options)
+    with scratch_scope(spark):
+        result = queries[options.name](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            _print(result)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -167,7 +183,18 @@ def _tables(options: argparse.Namespace) -> tuple[TableSpec, ...]:
 
 
 def _job(options: argparse.Namespace) -> LoadJob:
-    return read_job(options.job, _tables(options))
+    return read_job(options.job, _tables(options), kinds=dict(map(_task_kind, options.kind)))
+
+
+def _task_kind(definition: str) -> tuple[str, TaskKind]:
+    name, _, location = definition.partition("=")
+    try:
+        kind = pkgutil.resolve_name(location)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ConfigurationError(f"--kind {definition}: {error}") from error
+    if not isinstance(kind, TaskKind):
+        raise ConfigurationError(f"--kind {definition}: that is no TaskKind")
+    return name, kind
 
 
 def _feed(options: argparse.Namespace) -> Feed:
@@ -185,12 +212,14 @@ def _stored(spark: SparkSession, store: Store | None, task: Task) -> DataFrame:
     """The task's table, or an empty one if there is none yet."""
     if store is not None and task.table in store.tables:
         return store.read(task.table)
-    (usual,) = (spec for spec in STORE_TABLES if spec.name == task.kind)
-    return read_parquet(spark, usual, [])
+    return read_parquet(spark, PROOFS, []) if task.kind == "proofs" else spark.range(0)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=100)
+def _print(rows: DataFrame) -> None:
+    """Print a whole report as lines of tab-separated values, one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -222,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(run=_stream)
 
     monitor = commands.add_parser("monitor", help="keep a table about the feed up to date")
-    monitor.set_defaults(run=_monitor)
+    monitor.set_defaults(run=_monitor, schema=None)
     monitor.add_argument("name", choices=["new-proofs", *RULE_MONITORS])
     monitor.add_argument("--job", help="YAML file whose name rules to use")
     monitor.add_argument("--known", help="store or data folder whose proofs are not new")
@@ -235,13 +264,18 @@ def _parser() -> argparse.ArgumentParser:
 
     maintain = commands.add_parser("maintain", help="mend or restructure a store in place")
     maintain.set_defaults(run=_maintain)
-    maintain.add_argument("job", choices=MAINTENANCE)
+    maintain.add_argument("job", choices=[*MAINTENANCE, "purge-proofs"])
+    maintain.add_argument(
+        "--waiting",
+        nargs="*",
+        help="for purge-proofs: the CSV files that await loading, if any; their links are spared",
+    )
 
     query = commands.add_parser("query", help="run a named query")
     query.set_defaults(run=_query)
     query.add_argument("name")
     query.add_argument("data", help="a store, or a folder of Parquet tables")
-    query.add_argument("--output", help="new folder for the result as Parquet; else show a sample")
+    query.add_argument("--output", help="new folder for the result as Parquet; else print it")
 
     commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
 
@@ -255,4 +289,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--schema", help="YAML file of table layouts and constraints")
     for command in (load, stream):
         command.add_argument("--job", required=True, help="YAML file of tasks and name rules")
+    for command in (load, stream, monitor):
+        command.add_argument(
+            "--kind",
+            action="append",
+            default=[],
+            metavar="NAME=MODULE:OBJECT",
+            help="a TaskKind of your own that the job file uses",
+        )
     return parser

@@ -10,8 +10,8 @@ from typing import Any
 
 import yaml
 
-from lossledger.operators.metadata import Rule, rule_columns, rules_from_config
-from lossledger.plans.loading.tasks import LoadJob, Task
+from lossledger.operators.metadata import rule_columns, rules_from_config
+from lossledger.plans.loading.tasks import LoadJob, Task, TaskKind
 from lossledger.schema import STORE_TABLES, ConfigurationError, ForeignKey, TableSpec
 
 # Column types of SQL databases. Any other name is taken as a Spark SQL type.
@@ -27,24 +27,28 @@ def read_job(
     file: File,
     tables: tuple[TableSpec, ...] = STORE_TABLES,
     fragments: Mapping[str, Mapping[str, str]] | None = None,
+    kinds: Mapping[str, TaskKind] | None = None,
 ) -> LoadJob:
-    """A job file's ``tasks`` and their metadata rules, loading into ``tables``.
+    """A job file's ``tasks``, each with its own metadata rules, loading into ``tables``.
 
-    Each file name is resolved once for the whole job, so tasks that share a metadata column must
-    define it alike. ``fragments`` serves the rules that list none of their own.
+    ``fragments`` serves the rules that list none of their own, and ``kinds`` names the caller's own
+    kinds of task. A file that the first task refuses reaches no other, so its rules are the job's.
     """
-    rules: dict[str, Rule] = {}
-    tasks = []
+    kinds, tasks = kinds or {}, []
     with _document(file) as job:
-        for entry in job["tasks"]:
-            own_rules = rules_from_config(entry.get("metadata") or {}, fragments)
-            for rule in own_rules:
-                if rules.setdefault(rule.column, rule) != rule:
-                    raise ConfigurationError(f"two tasks fill {rule.column} by different rules")
-            kind = _task_kind(entry)
-            legacy = bool(entry.get("legacy_numbers"))
-            tasks.append(Task(kind, entry.get("table") or kind, rule_columns(own_rules), legacy))
-        return LoadJob(tuple(rules.values()), tuple(tasks), tables)
+        rules = [rules_from_config(task.get("metadata") or {}, fragments) for task in job["tasks"]]
+        for entry, own in zip(job["tasks"], rules):
+            kind = _task_kind(entry, kinds)
+            task = Task(
+                kind,
+                entry.get("table") or kind,
+                rule_columns(own),
+                bool(entry.get("legacy_numbers")),
+                rules=() if all(rule in rules[0] for rule in own) else own,
+                own_kind=kinds.get(kind),
+            )
+            tasks.append(task)
+        return LoadJob(rules[0] if rules else (), tuple(tasks), tables)
 
 
 def read_tables(file: File) -> tuple[TableSpec, ...]:
@@ -80,11 +84,13 @@ def _document(file: File) -> Iterator[Mapping[str, Any]]:
         raise ConfigurationError(f"{file}: {mistake}") from None
 
 
-def _task_kind(entry: Mapping[str, Any]) -> str:
+def _task_kind(entry: Mapping[str, Any], own_kinds: Mapping[str, TaskKind]) -> str:
     if entry.get("steps", "etl") != "etl":
         raise ConfigurationError(f"unknown steps {entry['steps']!r}; a task always runs whole")
     if "class" not in entry:
         return entry["kind"]
+    if entry["class"] in own_kinds:
+        return entry["class"]
     kinds = (kind for end, kind in CLASS_ENDINGS.items() if entry["class"].endswith(end))
     return next(kinds, entry["class"])
 

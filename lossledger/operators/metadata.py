@@ -132,8 +132,9 @@ def rules_from_config(
 ) -> tuple[Rule, ...]:
     """Rules from a task's ``metadata`` section: its ``generated`` list, then its ``static`` one.
 
-    A ``resolve_from_filename`` rule without ``args`` uses ``fragments`` for its column. A static
-    entry's ``value`` names the earlier column to copy.
+    A ``resolve_from_filename`` rule without ``args`` uses ``fragments`` for its column, and with
+    ``keep_fragment`` its value is the fragment itself. A static entry's ``value`` names the earlier
+    column to copy.
     """
     rules: list[Rule] = []
     for entry in config.get("generated") or ():
@@ -142,12 +143,12 @@ def rules_from_config(
             rules.append(DateRule(column))
         elif method != FRAGMENT_METHOD:
             raise ConfigurationError(f"unknown metadata method {method!r} for column {column}")
-        elif "args" in entry:
-            rules.append(FragmentRule(column, {str(k): str(v) for k, v in entry["args"].items()}))
-        elif fragments is not None:
-            rules.append(FragmentRule(column, fragments.get(column, {})))
-        else:
+        elif "args" not in entry and fragments is None:
             raise ConfigurationError(f"column {column} needs args or a table of name rules")
+        else:
+            values = entry["args"] if "args" in entry else fragments.get(column, {})
+            meanings = values if entry.get("keep_fragment") else values.values()
+            rules.append(FragmentRule(column, dict(zip(map(str, values), map(str, meanings)))))
     rules += [CopyRule(entry["column"], entry["value"]) for entry in config.get("static") or ()]
     rule_columns(rules)
     return tuple(rules)

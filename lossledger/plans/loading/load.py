@@ -6,24 +6,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossledger.operators.numbering import assign_ids
 from lossledger.plans.loading.export import export_task
-from lossledger.plans.loading.tasks import LoadJob, Task, item_rows
-from lossledger.schema import PROOFS
+from lossledger.plans.loading.tasks import LoadJob, Task, item_rows, refusals
+from lossledger.schema import PROOFS, TableSpec, text_columns
 from lossledger.sources.csv_writer import write_csv
 from lossledger.sources.delivery import Delivery, Source, receive
 from lossledger.sources.store import Insertion, Store
 
-# Of several offered items with one unique key, the first by these columns is inserted.
-ARRIVAL_ORDER = ("arrived_at", "file_path", "line_no")
+REFUSED_FILES = TableSpec("refused_files", text_columns("file_path", "problem"))
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The refused files with their problems, and per table what was offered and inserted."""
+    """Each task with the files that it got, and per table what was offered and inserted."""
 
-    refused: DataFrame
+    turns: list[tuple[Task, Delivery]]
     tables: dict[str, Insertion]
 
+    @property
+    def refused(self) -> DataFrame:
+        return refusals(self.turns)
+
 
 def run_load(
     spark: SparkSession,
@@ -65,42 +69,59 @@ def load_delivery(
 
     With a ``store``, missing tables are created and each task's rows are inserted; a task that
     fails leaves its table unchanged. With an ``output`` folder, each task's rows are written as
-    headed CSV to ``<output>/<table>``, or to one folder per snapshot if ``named_folders``, and
-    the refused files to ``<output>/refused_files``.
+    headed CSV to ``<output>/<table>``, or to one folder per snapshot if ``named_folders``. The
+    refused files are kept in both places as ``refused_files``.
     """
     if store is None and output is None:
         raise ValueError("give a store, an output folder or both; count_load does a dry run")
 
-    def publish(task: Task, rows: DataFrame) -> None:
+    def publish(task: Task, own: Delivery, rows: DataFrame) -> None:
         if output is not None and named_folders:
-            export_task(delivery, task, output, _stored_proofs(store))
+            export_task(own, task, output, _stored_proofs(store))
         elif output is not None:
             write_csv(rows, output, task.table)
 
+    result = LoadResult(job.turns(delivery), {})
     if output is not None:
-        write_csv(delivery.refused, output, "refused_files")
+        write_csv(result.refused, output, REFUSED_FILES.name)
     if store is None:
-        for task in job.tasks:
-            publish(task, task.rows(delivery))
-        return LoadResult(delivery.refused, {})
+        for task, own in result.turns:
+            publish(task, own, task.rows(own))
+        return result
 
-    store.create_tables(job.tables)
-    tables = {}
-    for task in job.tasks:
+    prepare_store(store, job, result.refused)
+    for task, own in result.turns:
         with store.transaction():
-            tables[task.table] = insert_task(store, task, delivery)
-            publish(task, tables[task.table].offered)
-    return LoadResult(delivery.refused, tables)
+            result.tables[task.table] = insert_task(store, task, own)
+            publish(task, own, result.tables[task.table].offered)
+    return result
+
+
+def prepare_store(store: Store, job: LoadJob, refused: DataFrame) -> None:
+    """Create the job's missing tables, and add the ``refused`` files to the store's report."""
+    with store.transaction():
+        store.create_tables([*job.tables, REFUSED_FILES])
+        store.insert(REFUSED_FILES.name, refused)
 
 
 def insert_task(store: Store, task: Task, delivery: Delivery) -> Insertion:
-    """Insert one task's rows into its table."""
-    if task.kind != "loss_item":
-        return store.insert(task.table, task.rows(delivery))
-    contested = store.spec(task.table).unique_keys
-    order = [name for name in ARRIVAL_ORDER if contested and name in delivery.rows.columns]
-    items = item_rows(delivery, task.metadata, _stored_proofs(store), order, task.legacy_numbers)
-    return store.insert(task.table, items, order)
+    """Insert one task's rows into its table, which a caller's own kind creates if it is missing.
+
+    Of several items with one unique key, the first by arrival, file and line goes in.
+    """
+    if task.kind != "loss_item" or not store.spec(task.table).unique_keys:
+        rows = task.rows(delivery, _stored_proofs(store) if task.kind == "loss_item" else None)
+        if task.own_kind:
+            store.create_tables([TableSpec(task.table, dict(rows.dtypes))])
+        return store.insert(task.table, rows)
+
+    ranked = delivery.only(assign_ids(delivery.files.rows, ["arrived_at", "file_path"], "_file_no"))
+    line = [name for name in delivery.rows.columns if name == "line_no"]
+    stamp = [*task.metadata, "_file_no"]
+    items = item_rows(ranked, stamp, _stored_proofs(store), line, task.legacy_numbers)
+    stamped_key = [name for name in task.metadata if name in store.spec(task.table).unique_keys[0]]
+    within = ranked.files.keyed_by(stamped_key) if stamped_key else None
+    return store.insert(task.table, items, ["_file_no", *line], within)
 
 
 def _stored_proofs(store: Store | None) -> DataFrame | None:

@@ -15,29 +15,29 @@ from lossledger.operators.columns import add_constants
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import lookup
 from lossledger.operators.numbering import assign_ids
-from lossledger.plans.loading.tasks import ALL_TASKS, Task, summary_rows
+from lossledger.plans.loading.tasks import LoadJob, Task
 from lossledger.schema import PROOFS, SNAPSHOT_ROWS, STORE_TABLES
-from lossledger.sources.delivery import Delivery, receive
+from lossledger.sources.delivery import Delivery, previewing
 from lossledger.sources.tables import read_rules, read_table
 
 
 def count_load(
-    delivery: Delivery, stored: Mapping[str, DataFrame], tasks: Sequence[Task] = ALL_TASKS
+    turns: Sequence[tuple[Task, Delivery]], stored: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Per task: the rows of its ``stored`` table, and those that it would offer and insert.
 
     The counts are those of a load file by file, into tables of which only the proofs have a key.
     """
-    counters = {"summary": _count_headings, "proofs": _count_proofs, "loss_item": _count_items}
-    counts = (
-        add_constants(counters[task.kind](delivery, stored[task.table]), {"table_name": task.table})
-        for task in tasks
-    )
-    return stack(counts).withColumn("n_ignored", F.col("n_offered") - F.col("n_inserted"))
 
+    def count(task: Task, delivery: Delivery) -> DataFrame:
+        if task.kind == "proofs":
+            return _count_proofs(delivery, stored[task.table])
+        if task.kind == "loss_item":
+            return _count_items(delivery, stored[task.table])
+        return _count_plain_append(stored[task.table], task.rows(delivery).select(F.lit(1)))
 
-def _count_headings(delivery: Delivery, summary: DataFrame) -> DataFrame:
-    return _count_plain_append(summary, summary_rows(delivery, []).select(F.lit(1)))
+    counts = (add_constants(count(task, own), {"table_name": task.table}) for task, own in turns)
+    return stack(counts).withColumn("n_ignored", F.col("n_offered") - F.col("n_inserted"))
 
 
 def _count_items(delivery: Delivery, losses: DataFrame) -> DataFrame:
@@ -98,7 +98,9 @@ def dry_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each of the three tasks would offer and insert, saving nothing."""
     stored = {spec.name: read_table(spark, data_dir, spec) for spec in STORE_TABLES}
     rows, rules = read_table(spark, data_dir, SNAPSHOT_ROWS), read_rules(spark, data_dir)
-    return count_load(receive(spark, rows, rules, keep_verdicts=False), stored)
+    with previewing(rows, rules) as delivery:
+        counts = count_load(LoadJob(rules).turns(delivery), stored)
+        return spark.createDataFrame(counts.toArrow(), counts.schema)
 
 
 def fetch_matching_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossledger.functions.descriptions import loss_numbers
+from lossledger.operators.columns import trim_columns
 from lossledger.operators.joins import Dimension
 from lossledger.operators.metadata import Rule, rule_columns
 from lossledger.operators.partitioning import spread
@@ -37,24 +39,44 @@ REQUIRED_CELLS = {
 }
 
 
+@dataclass(frozen=True)
+class TaskKind:
+    """A caller's own kind of task.
+
+    ``transform`` gets ``file_path`` and the trimmed ``cells`` of many files at once. It returns the
+    task's rows, each still with its ``file_path``.
+    """
+
+    cells: tuple[str, ...]
+    transform: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Task:
-    """Make rows of one ``kind`` for ``table``.
+    """Make rows of one ``kind`` for ``table``. Any but the usual three needs an ``own_kind``.
 
-    The ``metadata`` columns lead summary and item rows and name a snapshot's CSV folder. Proofs
-    are shared between snapshots and are never stamped. ``legacy_numbers`` makes an item task
-    misread numbers as older loads did.
+    The ``metadata`` columns lead the rows and name a snapshot's CSV folder. They are filled by the
+    task's ``rules`` if it has any, and else by the job's. Proofs are shared between snapshots and
+    are never stamped. ``legacy_numbers`` makes an item task misread numbers as older loads did.
     """
 
     kind: str
     table: str
     metadata: tuple[str, ...] = ()
     legacy_numbers: bool = False
+    rules: tuple[Rule, ...] = ()
+    own_kind: TaskKind | None = None
 
     def __post_init__(self) -> None:
-        if self.kind not in REQUIRED_CELLS:
+        if self.kind in REQUIRED_CELLS and self.own_kind:
+            raise ConfigurationError(f"the kind {self.kind!r} is built in; choose another name")
+        if self.kind not in REQUIRED_CELLS and not self.own_kind:
             raise ConfigurationError(f"unknown task {self.kind!r}; use one of {[*REQUIRED_CELLS]}")
 
+    @property
+    def cells(self) -> tuple[str, ...]:
+        return self.own_kind.cells if self.own_kind else REQUIRED_CELLS[self.kind]
+
     def rows(
         self, delivery: Delivery, proofs: DataFrame | None = None, carry: Sequence[str] = ()
     ) -> DataFrame:
@@ -62,11 +84,25 @@ class Task:
 
         ``carry`` names further columns of the delivery's files to put on each row.
         """
+        stamp = [*self.metadata, *carry]
+        if self.own_kind:
+            cells = trim_columns(delivery.rows.select("file_path", *self.cells), self.cells)
+            return delivery.stamp(self.own_kind.transform(cells), stamp).drop("file_path")
         if self.kind == "proofs":
             return proof_rows(delivery, carry)
         if self.kind == "summary":
-            return summary_rows(delivery, [*self.metadata, *carry])
-        return item_rows(delivery, [*self.metadata, *carry], proofs, legacy=self.legacy_numbers)
+            return summary_rows(delivery, stamp)
+        return item_rows(delivery, stamp, proofs, legacy=self.legacy_numbers)
+
+    def count_per_file(self, delivery: Delivery) -> DataFrame:
+        """The ``n_offered`` rows that each ``file_path`` would give if it were loaded alone."""
+        if self.kind == "loss_item":
+            n_items = F.size(loss_numbers(F.col("loss_item"), self.legacy_numbers))
+            return delivery.rows.groupBy("file_path").agg(F.sum(n_items).alias("n_offered"))
+        files = delivery.files.rows.withColumn("_file", F.col("file_path"))
+        traced = replace(delivery, files=replace(delivery.files, rows=files))
+        rows = self.rows(traced, carry=["_file"])
+        return rows.groupBy("_file").count().toDF("file_path", "n_offered")
 
 
 class SnapshotTasks(NamedTuple):
@@ -97,21 +133,51 @@ ALL_TASKS = SnapshotTasks(SUMMARY_TASK, PROOFS_TASK, ITEMS_TASK)
 
 @dataclass(frozen=True)
 class LoadJob:
-    """What to load: a file is accepted if all ``rules`` resolve, and ``tasks`` run in order."""
+    """What to load: a file is accepted if all ``rules`` resolve, and ``tasks`` run in order.
+
+    A task with rules of its own may refuse further files. The tasks before it have loaded those,
+    and the tasks after it skip them.
+    """
 
     rules: tuple[Rule, ...]
     tasks: tuple[Task, ...] = ALL_TASKS
     tables: tuple[TableSpec, ...] = STORE_TABLES
 
     def __post_init__(self) -> None:
-        wanted = {column for task in self.tasks for column in task.metadata}
-        if unfilled := sorted(wanted - set(rule_columns(self.rules))):
-            raise ConfigurationError(f"no rule fills the metadata columns {unfilled}")
+        if not self.tasks:
+            raise ConfigurationError("a job needs at least one task")
+        for task in self.tasks:
+            if unfilled := sorted(set(task.metadata) - set(rule_columns(task.rules or self.rules))):
+                raise ConfigurationError(f"no rule fills the metadata columns {unfilled}")
 
     @property
     def required_cells(self) -> tuple[str, ...]:
-        needed = {cell for task in self.tasks for cell in REQUIRED_CELLS[task.kind]}
-        return tuple(cell for cell in CELLS if cell in needed)
+        needed = [cell for task in self.tasks for cell in task.cells]
+        return tuple(dict.fromkeys(cell for cell in (*CELLS, *needed) if cell in needed))
+
+    @property
+    def common_rules(self) -> tuple[Rule, ...]:
+        """The rules of all tasks together, for jobs that take a file wholly or not at all."""
+        rules: dict[str, Rule] = {}
+        for rule in (*self.rules, *(rule for task in self.tasks for rule in task.rules)):
+            if rules.setdefault(rule.column, rule) != rule:
+                raise ConfigurationError(f"two tasks fill {rule.column} by different rules")
+        return tuple(rules.values())
+
+    def turns(self, delivery: Delivery) -> list[tuple[Task, Delivery]]:
+        """Each task with what it gets of a ``delivery`` that was received by the job's rules."""
+        turns, applied = [], self.rules
+        for task in self.tasks:
+            if (rules := task.rules or self.rules) != applied:
+                delivery, applied = delivery.resolve(rules), rules
+            turns.append((task, delivery))
+        return turns
+
+
+def refusals(turns: Sequence[tuple[Task, Delivery]]) -> DataFrame:
+    """The files that any of a job's ``turns`` refused, with their problems."""
+    _, last = turns[-1]
+    return last.refused
 
 
 def summary_rows(delivery: Delivery, stamp: Sequence[str] = SNAPSHOT) -> DataFrame:

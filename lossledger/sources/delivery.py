@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,13 @@ class Delivery:
     """Raw ``rows``, the accepted ``files`` with their metadata, and the ``refused`` files.
 
     ``files`` also tells each file's ``arrived_at`` and ``n_rows``. Names are resolved once per
-    file rather than once per row, and joined back by ``file_path``.
+    file rather than once per row, and joined back by ``file_path``. If ``strict``, refusals raise.
     """
 
     rows: DataFrame
     files: Dimension
     refused: DataFrame
+    strict: bool = False
 
     @property
     def n_lines(self) -> int:
@@ -61,6 +62,11 @@ class Delivery:
         """The delivery narrowed to the files that meet ``condition``."""
         return replace(self, files=self.files.where(condition))
 
+    def resolve(self, rules: Sequence[Rule]) -> Delivery:
+        """The delivery with the metadata of further ``rules``, less the files that they fail."""
+        judged = _judge(self.rows, self.files.rows, rules, self.strict)
+        return replace(judged, refused=self.refused.union(judged.refused))
+
 
 def receive(
     spark: SparkSession,
@@ -70,53 +76,70 @@ def receive(
     *,
     strict_headers: bool = False,
     strict_names: bool = False,
-    keep_verdicts: bool = True,
 ) -> Delivery:
     """Accept or refuse each file of ``source``, and report the refusals.
 
     ``source`` is CSV files (paths, folders or globs), a DataFrame of their lines (file_path,
     line_no, line_text) or a DataFrame of rows already cut into cells. With the strict options a
-    bad header or name raises instead. A file without data rows delivers nothing, so a failed
-    scrape can never replace a snapshot.
-
-    The verdicts on the files are written as a table. Without ``keep_verdicts`` they are worked
-    out anew by each Spark job that needs them.
+    bad header or name raises instead. A file without data rows is refused as ``no_rows``, so a
+    failed scrape can never replace a snapshot.
     """
     if not isinstance(source, DataFrame):
         source = read_lines(spark, source)
-    if "line_text" in source.columns:
-        csv = CsvFiles(source, required)
-        if strict_headers and csv.complaint:
-            raise MissingColumnsError(csv.complaint)
-        verdicts = _check_names(csv.files(), rules, strict_names, keep_verdicts)
-        # Every task reads the rows, and cutting lines costs more than reading them back.
-        rows = materialise(csv.rows(), "csv-rows")
-    else:
+    if "line_text" not in source.columns:
         require_columns(source, ["file_path", *required])
-        rows = with_arrival(source)
-        files = rows.groupBy("file_path").agg(
-            F.max("arrived_at").alias("arrived_at"), F.count("*").alias("n_rows")
-        )
-        verdicts = _check_names(files, rules, strict_names, keep_verdicts)
+        return _judge(with_arrival(source), _files_of(source), rules, strict_names)
 
-    accepted = verdicts.rows.where(F.isnull("problem") & (F.col("n_rows") > 0)).drop("problem")
-    refused = verdicts.rows.where(F.isnotnull("problem")).select("file_path", "problem")
-    return Delivery(rows, replace(verdicts, rows=accepted), refused)
-
-
-def _check_names(files: DataFrame, rules: Sequence[Rule], strict: bool, keep: bool) -> Dimension:
-    """All ``files`` with their metadata or their ``problem``. Problems are logged or raised."""
-    measure = partial(Dimension.computed, label="files") if keep else Dimension.stored
-    verdicts = measure(
-        resolve_names(files, rules),
-        ["file_path"],
-        n_lines=F.zeroifnull(F.sum("n_rows")),
-        n_refused=F.count("problem"),
-        example=F.min(F.concat("file_path", F.lit(": "), "problem")),
-    )
+    csv = CsvFiles(source, required)
+    if strict_headers and csv.complaint:
+        raise MissingColumnsError(csv.complaint)
+    delivery = _judge(csv.rows(), csv.files(), rules, strict_names)
+    # Every task reads the rows, and cutting lines costs more than reading them back.
+    return replace(delivery, rows=materialise(delivery.rows, "csv-rows"))
+
+
+@contextmanager
+def previewing(rows: DataFrame, rules: Sequence[Rule]) -> Iterator[Delivery]:
+    """Receive ``rows`` without writing anything. The verdicts are cached while the block runs."""
+    verdicts = _verdicts(_files_of(rows), rules).cache()
+    try:
+        measured = Dimension.stored(verdicts, ["file_path"], **_measures())
+        yield _sorted_out(with_arrival(rows), measured, strict=False)
+    finally:
+        verdicts.unpersist()
+
+
+def _files_of(rows: DataFrame) -> DataFrame:
+    extent = [F.max("arrived_at").alias("arrived_at"), F.count("*").alias("n_rows")]
+    return with_arrival(rows).groupBy("file_path").agg(*extent)
+
+
+def _verdicts(files: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """All ``files`` with their metadata or their ``problem``."""
+    problem = F.coalesce("problem", F.when(F.col("n_rows") == 0, "no_rows"))
+    return resolve_names(files, rules).withColumn("problem", problem)
+
+
+def _measures() -> dict[str, Column]:
+    return {
+        "n_lines": F.zeroifnull(F.sum(F.when(F.isnull("problem"), F.col("n_rows")))),
+        "n_refused": F.count("problem"),
+        "example": F.min(F.concat("file_path", F.lit(": "), "problem")),
+    }
+
+
+def _judge(rows: DataFrame, files: DataFrame, rules: Sequence[Rule], strict: bool) -> Delivery:
+    verdicts = Dimension.computed(_verdicts(files, rules), ["file_path"], "files", **_measures())
+    return _sorted_out(rows, verdicts, strict)
+
+
+def _sorted_out(rows: DataFrame, verdicts: Dimension, strict: bool) -> Delivery:
+    """Tell accepted from refused files. Problems are logged or raised."""
     if n_refused := verdicts.measures["n_refused"]:
         complaint = f"refused {n_refused} file(s), such as {verdicts.measures['example']}"
         if strict:
             raise RefusedFileError(complaint)
-        log.warning(f"{complaint}; see {verdicts.path}" if keep else complaint)
-    return verdicts
+        log.warning(complaint)
+    accepted = verdicts.rows.where(F.isnull("problem")).drop("problem")
+    refused = verdicts.rows.where(F.isnotnull("problem")).select("file_path", "problem")
+    return Delivery(rows, replace(verdicts, rows=accepted), refused, strict)

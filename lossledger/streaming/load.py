@@ -12,7 +12,7 @@ from lossledger.operators.joins import join_on, lookup
 from lossledger.plans.history.snapshots import with_proof_text
 from lossledger.plans.intake.parsing import distinct_headings
 from lossledger.plans.loading.load import insert_task
-from lossledger.plans.loading.tasks import LoadJob
+from lossledger.plans.loading.tasks import LoadJob, refusals
 from lossledger.schema import (
     HEADING,
     LOSS_ITEM,
@@ -40,11 +40,12 @@ def start_load(feed: Feed, store: Store, job: LoadJob) -> StreamingQuery:
 
     def load_batch(batch: DataFrame) -> None:
         delivery = receive(store.spark, batch, job.rules)
-        if not delivery.refused.isEmpty():
-            store.insert(REFUSED_ROWS.name, lookup(batch, delivery.refused, ["file_path"]))
-        new_headings = replace(delivery, rows=_note_headings(store, delivery))
-        for task in job.tasks:
-            insert_task(store, task, new_headings if task.kind == "summary" else delivery)
+        turns = job.turns(delivery)
+        if not (refused := refusals(turns)).isEmpty():
+            store.insert(REFUSED_ROWS.name, lookup(batch, refused, ["file_path"]))
+        headings = _note_headings(store, delivery)
+        for task, own in turns:
+            insert_task(store, task, replace(own, rows=headings) if task.kind == "summary" else own)
 
     store.create_tables([*job.tables, SEEN_HEADINGS, REFUSED_ROWS])
     return apply_once(feed, store, "load", load_batch)

@@ -6,8 +6,10 @@ import pytest
 
 from lossledger.cli import main
 from lossledger.config import read_job, read_settings, read_tables
+from lossledger.operators.metadata import CopyRule, DateRule
 from lossledger.plans.loading.tasks import ALL_TASKS, Task
 from lossledger.schema import STORE_TABLES, ConfigurationError, ForeignKey, TableSpec
+from lossledger.scratch import new_folder, output_folder
 from lossledger.sources.store import Store
 from tests.comparing import folder_rows, tuples
 from tests.odd_tables import NOON, snapshot_file, write_inbox, write_tables
@@ -44,9 +46,10 @@ def test_tasks_may_be_named_by_class_and_go_without_metadata(tmp_path):
           generated: [{column: day, method: date_from_filename}]
           static: [{column: seen, value: day}]
     """
+    rules = (DateRule("day"), CopyRule("seen", "day"))
     assert read_job(written(tmp_path, text)).tasks == (
         Task("proofs", "links"),
-        Task("loss_item", "loss_item", ("day", "seen"), legacy_numbers=True),
+        Task("loss_item", "loss_item", ("day", "seen"), legacy_numbers=True, rules=rules),
     )
 
 
@@ -114,7 +117,7 @@ def test_load_check_maintain_and_query(spark, inbox, tmp_path, capsys):
 def test_a_dry_run_and_a_strict_refusal_store_nothing(spark, inbox, tmp_path, capsys):
     load = ["load", inbox, "--job", JOB, "--store", str(tmp_path / "store")]
     assert main([*load, "--dry-run"]) == 0
-    assert "|loss_item|0|2|2|0|" in capsys.readouterr().out.replace(" ", "")
+    assert "\nloss_item\t0\t2\t2\t0\n" in capsys.readouterr().out
     assert main([*load, "--strict"]) == 2
     assert "no_date" in capsys.readouterr().err
     assert not (tmp_path / "store").exists()
@@ -137,11 +140,66 @@ def test_a_job_of_one_task_needs_only_its_own_columns_but_cannot_replace(spark,
     source = write_inbox(tmp_path / "in", {"links.csv": ["loss_proof", "a", " a", "b"]})
     load = ["load", source, "--job", written(tmp_path, "tasks: [{kind: proofs}]")]
     assert main(load) == 0
-    assert "|proofs|0|2|2|0|" in capsys.readouterr().out.replace(" ", "")
+    assert "\nproofs\t0\t2\t2\t0\n" in capsys.readouterr().out
     assert main([*load, "--store", str(tmp_path / "store"), "--mode", "replace"]) == 2
     assert "one task each" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_a_load_that_accepts_nothing_fails_and_reports_every_file(spark, tmp_path, capsys, mode):
+    problems = {f"undated {n}.csv": "no_date" for n in range(30)}
+    files = dict.fromkeys(problems, snapshot_file(("(1, sunk)", "a")))
+    source = write_inbox(tmp_path / "in", files | {FILE_NAME: snapshot_file()})
+    root = str(tmp_path / "store")
+    assert main(["load", source, "--job", JOB, "--store", root, "--mode", mode]) == 2
+
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()[-31:]]
+    for report in (printed, tuples(Store(spark, root).read("refused_files"))):
+        assert {Path(path).name: why for path, why in report} == problems | {FILE_NAME: "no_rows"}
+
+
+def test_each_task_has_its_own_rules_and_may_be_of_the_callers_kind(spark, inbox, tmp_path, capsys):
+    text = """
+    tasks:
+      - kind: proofs
+      - kind: stated
+        metadata:
+          generated:
+            - {column: party, method: resolve_from_filename, args: {-red: R}, keep_fragment: true}
+      - kind: loss_item
+        metadata:
+          generated: [{column: party, method: resolve_from_filename, args: {-red: Red, x: X}}]
+    """
+    root = str(tmp_path / "store")
+    load = ["load", inbox, "--job", written(tmp_path, text), "--store", root]
+    assert main(load) == 2 and "unknown task 'stated'" in capsys.readouterr().err
+    assert main([*load, "--kind", "stated=lossledger.plans.loading.job_files:TYPE_COUNT"]) == 0
+
+    store = Store(spark, root)
+    assert tuples(store.read("stated")) == [("-red", "Guns", "XG-12", "3")]
+    assert tuples(store.read("loss_item").select("party", "proof_id")) == [("Red", 1)] * 2
+    assert tuples(store.read("refused_files").select("problem")) == [("no_party",)]
+
+
+def test_purging_spares_the_links_of_waiting_files(spark, inbox, tmp_path):
+    proofs = [(1, "https://pics.example/a"), (2, "https://pics.example/unused")]
+    store = ["--store", str(tmp_path / "store")]
+    main(["init", *store, "--adopt", write_tables(tmp_path / "data", stored_proofs=proofs)])
+    assert main(["maintain", "purge-proofs", *store]) == 2
+    assert main(["maintain", "purge-proofs", *store, "--waiting", inbox]) == 0
+    assert tuples(Store(spark, store[1]).read("proofs")) == proofs[:1]
+
+
+def test_a_query_keeps_its_outputs_but_no_intermediate_table(spark, odd_dir):
+    def entries(folder_of):
+        return set(Path(folder_of(spark, "unused")).parent.glob("*"))
+
+    scratch, outputs = entries(new_folder), entries(output_folder)
+    assert main(["query", "quarantine_csv_lines", odd_dir]) == 0
+    (kept,) = entries(output_folder) - outputs
+    assert entries(new_folder) == scratch and not spark.read.parquet(str(kept)).isEmpty()
+
+
 def test_an_adopted_store_is_compacted_and_tells_what_is_superseded(
     spark, odd_dir, tmp_path, capsys
 ):

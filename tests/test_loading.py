@@ -191,6 +191,22 @@ def test_a_correction_replaces_its_snapshot_wholly_or_not_at_all(
         assert store.read("summary").count() == 2
 
 
+def test_replacing_one_day_of_a_backfill_leaves_the_other_days_files_alone(
+    spark, inbox, store, tmp_path
+):
+    def files(table):
+        return set(store.read(table).inputFiles())
+
+    run_load(spark, inbox, JOB, store)
+    before = {table: files(table) for table in ("summary", "loss_item")}
+    corrected = {f"{SECOND}_north-red.csv": snapshot_file(("(7, sunk)", "c"))}
+    replace_snapshots(receive(spark, write_inbox(tmp_path / "in", corrected), RULES), store)
+    for table, earlier in before.items():
+        for group, day in ((files(table) & earlier, FIRST), (files(table) ^ earlier, SECOND)):
+            assert set(tuples(spark.read.parquet(*group).select("as_of"))) == {(day,)}
+    assert sum(folder.endswith("=20240302") for folder in store.superseded()) == 2
+
+
 def test_a_batch_offered_again_adds_only_rows_whose_key_holds_a_null(spark, odd_dir, store):
     store.create_tables([PROOFS, KEYED_LOSS_ITEM])
     waiting = waiting_snapshots(spark, odd_dir)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs' speed rests on."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 from lossledger.operators.grouping import least_per_group
@@ -8,11 +9,15 @@ from lossledger.plans.history.snapshots import latest_snapshots
 from lossledger.plans.intake.deliveries import delivery_audit
 from lossledger.plans.intake.files import file_name_metadata, read_snapshot_csv
 from lossledger.plans.intake.parsing import parse_loss_items, parse_loss_items_legacy
-from lossledger.plans.loading.preview import dry_run_counts
-from lossledger.plans.loading.tasks import ITEMS_TASK
-from lossledger.schema import LOSS_ITEM, PROOFS, RECORD
+from lossledger.plans.loading.appends import KEYED_LOSS_ITEM
+from lossledger.plans.loading.load import insert_task
+from lossledger.plans.loading.preview import count_load, dry_run_counts
+from lossledger.plans.loading.tasks import ITEMS_TASK, LoadJob
+from lossledger.plans.maintenance.integrity import constraint_report
+from lossledger.schema import LOSS_ITEM, PROOFS, RECORD, SNAPSHOT_ROWS
 from lossledger.scratch import new_folder, scratch_scope
-from lossledger.sources.tables import read_table, waiting_snapshots
+from lossledger.sources.delivery import previewing, receive
+from lossledger.sources.tables import read_rules, read_table, waiting_snapshots, working_store
 from tests.comparing import plan_of, settings
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
@@ -58,6 +63,42 @@ def test_a_dry_run_writes_not_even_an_intermediate_table(spark, sample_dir):
         assert not folder.exists()
 
 
+def counting_passes(rows):
+    """The same rows, and a function that tells how many times they have been read."""
+    n_rows, n_read = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: n_read.value / n_rows
+
+
+def test_a_dry_run_reads_the_rows_once_for_their_files_and_once_per_task(spark, sample_dir):
+    rows, n_passes = counting_passes(read_table(spark, sample_dir, SNAPSHOT_ROWS))
+    job, proofs = LoadJob(read_rules(spark, sample_dir)), read_table(spark, sample_dir, PROOFS)
+    with previewing(rows, job.rules) as delivery:
+        count_load(job.turns(delivery), {task.table: proofs for task in job.tasks}).collect()
+    assert n_passes() == 4
+
+
+def test_items_meet_their_constraints_in_one_pass_and_are_not_copied(spark, sample_dir):
+    rows, n_passes = counting_passes(read_table(spark, sample_dir, SNAPSHOT_ROWS))
+    store = working_store(spark, sample_dir, PROOFS, KEYED_LOSS_ITEM)
+    delivery = receive(spark, rows, read_rules(spark, sample_dir))
+    with scratch_scope(spark):
+        insert_task(store, ITEMS_TASK, delivery)
+        written = Path(new_folder(spark, "unused")).parent.iterdir()
+        assert not any("loss_id" in spark.read.parquet(str(table)).columns for table in written)
+    assert n_passes() == 2
+
+
+def test_a_constraint_report_scans_a_table_once_per_key(spark, sample_dir):
+    scanned = re.findall(r"stored_(\w+)\.parquet", plan_of(constraint_report(spark, sample_dir)))
+    assert Counter(scanned) == {"summary": 1, "proofs": 3, "losses": 2}
+
+
 def test_the_latest_snapshots_bound_the_scan_by_date(spark, sample_dir):
     plan = plan_of(latest_snapshots(read_table(spark, sample_dir, LOSS_ITEM)))
     assert "GreaterThanOrEqual(as_of," in plan
