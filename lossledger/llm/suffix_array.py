@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lossledger.llm.words import Words, gram_hashes, ranges, run_starts, scramble
+from lossledger.llm.words import Words, gram_hashes, offsets, ranges, run_starts, scramble
 
 # Words are compared as odd 32-bit codes, which leaves 0 to stand for "no word".
 CODE = np.dtype("<u4")
@@ -36,6 +36,18 @@ class Anchors:
         lasts = starts[runs] + np.diff(runs, append=len(starts)) - 1
         return cls(chosen[runs], hashes[chosen[runs]].view(np.int64), starts[runs], lasts)
 
+    def originals(self, words: Words, window: int) -> np.ndarray:
+        """For each suffix, the first one of its text that has the very same windows."""
+        texts, originals = words.text_of(self.positions), np.arange(len(self.positions))
+        _, alike, counts = np.unique(self.seeds ^ texts, return_inverse=True, return_counts=True)
+        suspects = np.flatnonzero(counts[alike] > 1)
+        n_windows = self.lasts[suspects] - self.firsts[suspects] + 1
+        hashes = window_hashes(word_codes(words), ranges(self.firsts[suspects], n_windows), window)
+        contents = np.add.reduceat(hashes, offsets(n_windows)[:-1]) ^ texts[suspects]
+        _, firsts, same = np.unique(contents, return_index=True, return_inverse=True)
+        originals[suspects] = suspects[firsts[same]]
+        return originals
+
 
 def word_codes(words: Words) -> np.ndarray:
     return words.hashes.astype(CODE) | 1
@@ -84,7 +96,7 @@ def equal_windows(
     from the seed, this yields it, the suffixes that have a window starting there, and a class for
     each, which is the same exactly if their windows are.
     """
-    seeds, n_after = np.cumsum(lengths) - lengths + n_before, lengths - n_before
+    seeds, n_after = offsets(lengths)[:-1] + n_before, lengths - n_before
     steps = np.arange(window)
 
     def read(places: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -5,8 +5,8 @@ any document or in its own. It is *removed* if that window occurred before, goin
 (nulls last) and position. Words are runs without ASCII white space and are compared exactly, by
 hashes. The result is that of a full suffix array, from about a twentieth of the suffixes:
 
-1. Count the seeds (see :mod:`~lossledger.llm.suffix_array`). Most occur once, and only 8 bytes of
-   their suffixes are ever shuffled.
+1. Count the seeds (see :mod:`~lossledger.llm.suffix_array`). Most occur once, and the words of
+   their suffixes are never fetched.
 2. Fetch the other suffixes with the words around them, and deal them to buckets by seed.
 3. Sort each bucket, compare neighbours and extend the matches left and right.
 
@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from lossledger.llm.documents import DOCUMENT, attach, identified, precedence, rows_of
 from lossledger.llm.expressions import bind, total
 from lossledger.llm.suffix_array import CODE, Anchors, equal_windows, window_hashes, word_codes
-from lossledger.llm.words import Words, offsets, text_slices, utf8
+from lossledger.llm.words import Words, offsets, run_starts, text_slices, utf8
+from lossledger.operators.bitsets import WORD_BITS, pack
+from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, with_group_totals
 from lossledger.operators.sizing import shuffle_partitions
 from lossledger.scratch import materialise
@@ -36,6 +38,10 @@ from lossledger.scratch import materialise
 SUFFIXES_PER_BUCKET = 20_000
 SUFFIXES_PER_SALT = 250
 
+_SEEDS = (
+    "doc_id bigint, text_hash bigint, number bigint, seed bigint,"
+    " first bigint, last bigint, removed boolean"
+)
 _SUFFIX = (
     "doc_id bigint, text_hash bigint, position bigint, seed bigint, n_salts bigint,"
     " n_before bigint, context binary"
@@ -53,23 +59,39 @@ class _Search:
     seed_words: int
 
     def seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each kept suffix, with its ``number`` among those of its text."""
+        """One row for each kept suffix, with its ``seed`` and its ``number`` in its text.
+
+        A periodic text has the same suffix over and over. Only its first occurrence gets such a
+        row, and all of them are reported as repeated windows at once.
+        """
         for batch in text_slices(batches):
             words = Words.of(utf8(batch["text"]))
             anchors = Anchors.of(words, self.min_words, self.seed_words)
-            texts = words.text_of(anchors.positions)
-            numbers = np.arange(len(texts)) - np.searchsorted(texts, texts)
-            yield rows_of(batch, texts, number=numbers.astype(np.int32), seed=anchors.seeds)
+            texts, own = words.text_of(anchors.positions), np.arange(len(anchors.positions))
+            originals = anchors.originals(words, self.min_words)
+            numbers, echo = own - np.searchsorted(texts, texts), originals != own
+            seeds = rows_of(batch, texts, number=numbers, seed=anchors.seeds).filter(~echo)
+
+            repeated = np.bincount(originals)[originals] > 1
+            runs = run_starts(3 * texts + repeated + echo)
+            lasts = anchors.lasts[runs + np.diff(runs, append=len(own)) - 1]
+            origins = words.bounds[texts[runs]]
+            spans = {"first": anchors.firsts[runs] - origins, "last": lasts - origins}
+            windows = rows_of(batch, texts[runs], **spans, removed=echo[runs])
+            both = [pa.table(seeds), pa.table(windows.filter(repeated[runs]))]
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
 
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``wanted`` suffixes of each text, with the words of their windows."""
+        """The suffixes whose numbers are in the bit sets ``wanted``, with their windows' words."""
         for batch in text_slices(batches):
             words = Words.of(utf8(batch["text"]))
             anchors, codes = Anchors.of(words, self.min_words, self.seed_words), word_codes(words)
             wanted = batch["wanted"].flatten()
-            texts = pc.list_parent_indices(batch["wanted"]).to_numpy()
+            bases, bits = (wanted.field(name).to_numpy() for name in ("base", "bits"))
+            entries, places = np.nonzero(bits[:, None] >> np.arange(WORD_BITS) & 1)
+            texts = pc.list_parent_indices(batch["wanted"]).to_numpy()[entries]
             first_anchors = np.searchsorted(anchors.positions, words.bounds)
-            chosen = first_anchors[texts] + wanted.field("number").to_numpy()
+            chosen = first_anchors[texts] + bases[entries] + places
             positions, starts = anchors.positions[chosen], anchors.firsts[chosen]
             ends = anchors.lasts[chosen] + self.min_words
             yield rows_of(
@@ -77,7 +99,7 @@ class _Search:
                 texts,
                 position=positions - words.bounds[texts],
                 seed=anchors.seeds[chosen],
-                n_salts=wanted.field("n_salts"),
+                n_salts=wanted.field("n_salts").take(entries),
                 n_before=positions - starts,
                 context=[codes[start:end].tobytes() for start, end in zip(starts, ends)],
             )
@@ -143,27 +165,29 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, seed_words: int = 10) -
         raise ValueError("seed_words must be between 1 and min_words")
     search, texts = _Search(min_words, seed_words), identified(docs, "text")
 
-    anchor_schema = "doc_id bigint, text_hash bigint, number int, seed bigint"
-    anchors = materialise(texts.mapInArrow(search.seeds, anchor_schema), "seeds")
+    scanned = materialise(texts.mapInArrow(search.seeds, _SEEDS), "seeds")
+    anchors = scanned.where("seed is not null").select(*DOCUMENT, "number", "seed")
     n_salts = F.ceil(F.col("count") / SUFFIXES_PER_SALT).alias("n_salts")
     shared = anchors.groupBy("seed").count().where("count > 1").select("seed", n_salts)
-    per_document = attach(anchors, shared, keys=["seed"]).groupBy(*DOCUMENT)
+    numbers = pack(attach(anchors, shared, keys=["seed"]), [*DOCUMENT, "n_salts"], "number")
+    bit_sets = F.collect_list(F.struct("n_salts", "base", "bits")).alias("wanted")
     wanted = Dimension.computed(
-        per_document.agg(F.collect_set(F.struct("number", "n_salts")).alias("wanted")),
+        numbers.groupBy(*DOCUMENT).agg(bit_sets),
         DOCUMENT,
         "wanted_suffixes",
-        n_suffixes=F.zeroifnull(F.sum(F.size("wanted"))),
+        n_suffixes=F.zeroifnull(F.sum(total(F.transform("wanted.bits", F.bit_count)))),
     )
 
     n_buckets = max(
         wanted.measures["n_suffixes"] // SUFFIXES_PER_BUCKET + 1,
         4 * shuffle_partitions(docs.sparkSession),
     )
-    salt = F.pmod(F.xxhash64(*DOCUMENT, "position"), "n_salts")
+    # The partition's number also spreads the rows of a document that is listed very often.
+    salt = F.pmod(F.xxhash64(*DOCUMENT, "position", F.spark_partition_id()), "n_salts")
     suffixes = attach(texts, wanted).mapInArrow(search.suffixes, _SUFFIX)
-    buckets = suffixes.groupBy(F.pmod(F.xxhash64("seed", salt), n_buckets))
-    compared = buckets.applyInArrow(lambda bucket: search.repeats(bucket), _WINDOWS)
-    windows = _settled(materialise(compared, "windows"))
+    dealt = suffixes.withColumn("bucket", F.pmod(F.xxhash64("seed", salt), n_buckets))
+    compared = dealt.groupBy("bucket").applyInArrow(lambda bucket: search.repeats(bucket), _WINDOWS)
+    windows = stack([_settled(materialise(compared, "windows")), scanned.where("seed is null")])
 
     span = F.struct(F.col("first").alias("start"), (F.col("last") + min_words).alias("end"))
     return windows.groupBy(*DOCUMENT).agg(
@@ -195,10 +219,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 10) -
 def _settled(windows: DataFrame) -> DataFrame:
     """Compare the windows that were first in their buckets with those of the other buckets."""
     occurrence = precedence("first")
-    leaders = with_group_totals(
-        windows.where("removed is null"), ["content"], earliest=F.min(occurrence), n=F.count("*")
-    )
-    settled = leaders.where("n > 1").withColumn("removed", occurrence != F.col("earliest"))
+    extremes = {"earliest": F.min(occurrence), "latest": F.max(occurrence)}
+    leaders = with_group_totals(windows.where("removed is null"), ["content"], **extremes)
+    repeated = leaders.where("earliest != latest")
+    settled = repeated.withColumn("removed", occurrence != F.col("earliest"))
     return windows.where("removed is not null").union(settled.select(*windows.columns))
 
 

@@ -64,6 +64,7 @@ def test_common_seeds_are_salted_without_losing_a_match(spark, monkeypatch):
     # With two words in all, a suffix's neighbour is seldom the one that matches furthest left.
     rng = random.Random(2)
     rows = with_odd_rows([" ".join(rng.choices("ab", k=40)) for _ in range(60)])
+    rows += [(99, " ".join(prose(rng, 30)))] * 200
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_SALT", 40)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = by_suffix_array(frame(spark, rows), min_words=14, seed_words=3)
