@@ -105,8 +105,10 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that are in one of ``languages``, by default any learnt one, with ``min_score``.
 
-    Texts that are null or have no letter go, as does everything if the model has learnt nothing.
+    Texts that are null or have no letter always go. A model that has learnt nothing keeps the rest.
     """
+    if model.network is None:
+        return docs.where(F.col("text").rlike(LETTER))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     predicted = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("guess"))
     accepted = F.col("guess.lang_pred").isin(sorted(wanted)) & (F.col("guess.score") >= min_score)

@@ -64,9 +64,11 @@ def test_the_order_of_the_rows_does_not_change_the_model(spark, labelled, model)
     assert np.array_equal(again.network.weights, model.network.weights)
 
 
-def test_without_labels_everything_is_undetermined(spark):
-    docs = frame(spark, [(1, "abc", None)], "lang")
-    assert tuples(identify_languages(docs, train_language_model(docs))) == [(1, "und", 0)]
+def test_without_labels_everything_is_undetermined_and_only_texts_without_letters_go(spark):
+    docs = frame(spark, [(1, "abc", None), (2, "123", None)], "lang")
+    model = train_language_model(docs)
+    assert sorted(tuples(identify_languages(docs, model))) == [(1, "und", 0), (2, "und", 0)]
+    assert tuples(keep_languages(docs, model)) == [(1, "abc", None)]
 
 
 def test_windows_cover_every_byte_once():
