@@ -1,12 +1,13 @@
 """What the maintenance jobs leave in the tables that they write."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from lossledger.catalog import equivalent_sql
+from lossledger.functions.dates import DATE_SHAPE
 from lossledger.plans.maintenance.completeness import missing_numbers
 from lossledger.plans.maintenance.duplicates import remove_repeats
 from lossledger.plans.maintenance.layouts import (
@@ -92,13 +93,18 @@ def test_the_star_schema_resolves_to_the_stored_rows(stored):
     assert bag(rows.select(*LOSS_ITEM.columns)) == bag(stored.read("loss_item"))
 
 
-def test_compacting_merges_files_orders_losses_and_keeps_every_row(stored):
+def test_compacting_leaves_one_sorted_file_per_date_and_keeps_every_row(stored):
     stored.insert("loss_item", stored.read("loss_item").repartition(5))
     before = {table: bag(stored.read(table)) for table in stored.tables}
     compact_files(stored)
     assert {table: bag(stored.read(table)) for table in stored.tables} == before
-    dates = tuples(stored.read("loss_item").select("as_of"))
-    assert len(stored.read("loss_item").inputFiles()) == 1 and dates == sorted(dates)
+
+    files = defaultdict(list)
+    indexed = stored.read("loss_item").select(F.input_file_name(), *LOSS_ITEM.indexed)
+    for file, *values in tuples(indexed):
+        files[file].append([(value is not None, value) for value in values])
+    days = {re.fullmatch(DATE_SHAPE, row[0]) and row[0] for row in before["loss_item"]}
+    assert len(files) == len(days) and all(rows == sorted(rows) for rows in files.values())
 
 
 def test_a_lookup_by_date_reads_one_folder_and_odd_dates_are_found_too(spark, odd_dir, tmp_path):
