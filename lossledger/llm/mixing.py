@@ -16,14 +16,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossledger.llm.documents import DOCUMENT, attach, identified, packed
 from lossledger.llm.expressions import WORD, text_or_empty
-from lossledger.operators.joins import Dimension, lookup
+from lossledger.operators.joins import join_on, lookup
 from lossledger.operators.numbering import assign_ids
-from lossledger.scratch import materialise
+from lossledger.scratch import materialise, save
+
+# Documents of nearly the same size get the same rate, so a source has a few dozen rates at most.
+CLASSES_PER_DOUBLING = 4
 
 _UNIT = (*DOCUMENT, "source")
 
@@ -72,71 +75,74 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return chosen.select(F.inline(F.array_repeat("row", "copies")))
 
 
-def share_budget(claims: DataFrame, group: str, cap: float) -> DataFrame:
-    """Add the ``rate`` at which each row's ``words`` are taken to fill its group's ``budget``.
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
+    sizes = materialise(identified(docs, "source", size), "sizes")
+    return sizes.withColumn("size_class", F.floor(CLASSES_PER_DOUBLING * F.log2("size") + 0.5))
 
-    Rates are proportional to ``priority`` but stop at ``cap``. Each pass caps the rows that would
-    exceed it and shares the rest anew; the common factor only rises, so that soon settles.
-    """
-    words, priority = F.col("words"), F.col("priority")
-    state, n_capped = claims.withColumn("factor", F.lit(0.0)), -1
-    while True:
-        capped = F.col("factor") * priority >= cap
-        remainder = F.max("budget") - cap * F.sum(F.when(capped, words).otherwise(0))
-        shared = F.try_divide(remainder, _exact_sum(F.when(~capped, words * priority)))
-        totals = state.groupBy(group).agg(
-            F.greatest(F.max("factor"), shared).alias("factor"), F.count_if(capped).alias("capped")
-        )
-        factors = Dimension.computed(totals, [group], "mix_factors", n_capped=F.sum("capped"))
-        state = factors.select("factor").join(claims)
-        if factors.measures["n_capped"] == n_capped:
-            rate = F.least(F.lit(cap), F.col("factor") * priority)
-            return state.select(*claims.columns, rate.alias("rate"))
-        n_capped = factors.measures["n_capped"]
 
+def _targets(classes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's target is its weight times a common factor, or else its cap.
 
-def _exact_sum(values: Column) -> Column:
-    """A sum that does not depend on the order of the rows, as one of doubles would."""
-    return F.sum(values.cast("decimal(28, 12)")).cast("double")
+    Each pass caps the sources that the factor overfills, and raises it to share what they leave.
+    """
+    weights = mixture.weights.groupBy("source").agg(F.sum("weight").alias("weight"))
+    sized = classes.groupBy("source").agg(F.sum("words").alias("source_size"))
+    weighted = join_on(sized, weights.where("weight > 0"), ["source"], "left").fillna({"weight": 0})
+    sources = save(weighted, "sources", words=F.zeroifnull(F.sum("source_size")))
 
+    weight, cap = F.col("weight").cast("double"), mixture.max_copies * F.col("source_size")
+    budget, factor, n_capped = mixture.budget_share * sources.measures["words"], 0.0, None
+    while True:
+        capped = factor * weight >= cap
+        n, taken, open_weight = sources.rows.agg(
+            F.count_if(capped), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight))
+        ).first()
+        if n == n_capped or not open_weight:
+            return sources.rows.withColumn("target", F.least(factor * weight, cap)).drop("weight")
+        factor, n_capped = max(factor, (budget - (taken or 0)) / open_weight), n
 
-def _sizes(docs: DataFrame) -> DataFrame:
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
-    return materialise(identified(docs, "source", size), "sizes")
 
+def _rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per source and size class: the expected copies ``rate``, and the source's ``open_words``.
 
-def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    weights = mixture.weights.groupBy("source").agg(F.sum("weight").alias("weight"))
-    words = sizes.groupBy("source").agg(F.sum("size").alias("words"))
-    sources = Dimension.computed(words, ["source"], "sources", words=F.sum("words"))
-    claims = lookup(sources.rows, weights.where("weight > 0"), ["source"], "left").select(
-        "source",
-        "words",
-        F.zeroifnull(F.try_divide("weight", "words")).alias("priority"),
-        F.lit(mixture.budget_share * (sources.measures["words"] or 0)).alias("budget"),
-        F.lit("all").alias("corpus"),
+    Rates follow the preference but stop at ``max_copies``. Capping the classes above each one in
+    turn gives a factor that would fill the target, and the greatest of those is the right one. The
+    words that whole copies leave open are for the sample to fill.
+    """
+    classes = sizes.groupBy("source", "size_class").agg(F.sum("size").alias("words"))
+    words, target, cap = F.col("words"), F.col("target"), mixture.max_copies
+    doublings = F.col("size_class") / CLASSES_PER_DOUBLING
+    preference = F.zeroifnull(F.pow(2, mixture.length_preference * doublings))
+
+    source = Window.partitionBy("source")
+    upwards = source.orderBy(preference, "size_class")
+    above = F.sum(words).over(source) - F.sum(words).over(upwards)
+    factor = F.try_divide(target - cap * above, F.sum(words * preference).over(upwards))
+    rate = F.least(F.zeroifnull(F.max("factor").over(source)) * preference, F.lit(cap))
+    return (
+        join_on(classes, _targets(classes, mixture), ["source"])
+        .withColumn("factor", factor)
+        .withColumn("rate", F.round(rate, 12))
+        .withColumn("open_words", target - F.sum(F.floor("rate") * words).over(source))
+        .drop("words", "factor")
     )
-    shared = share_budget(claims, "corpus", mixture.max_copies)
-    return shared.selectExpr("source", "words as source_size", "rate * words as budget")
 
 
 def _copies(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """``source_size``, ``target`` and ``copies`` of each document in each source."""
-    priority = F.when(F.col("size") > 0, F.pow("size", mixture.length_preference)).otherwise(0)
-    units = sizes.groupBy(*_UNIT, priority.alias("priority")).agg(F.sum("size").alias("words"))
-    claims = materialise(lookup(units, _targets(sizes, mixture), ["source"]), "mix_claims")
-    expected = share_budget(claims, "source", mixture.max_copies)
+    units = sizes.groupBy(*_UNIT, "size_class").agg(F.sum("size").alias("words"))
+    expected = lookup(units, _rates(sizes, mixture), ["source", "size_class"])
 
     certain = F.floor("rate").cast("int")
     chance = F.col("rate") - certain
     draw = (F.pmod(F.xxhash64(*_UNIT, F.lit(mixture.seed)), 2**50) + 0.5) / 2**50
     rank = F.coalesce(F.try_divide(_odds(draw), _odds(chance)), F.lit(float("inf")))
-    ranked = _with_words_ahead(expected.withColumns({"certain": certain, "rank": rank}))
+    ranked = _with_words_ahead(expected.withColumn("rank", rank))
 
-    open_words = F.col("budget") - F.col("certain_words")
-    drawn = (chance > 0) & (F.col("words_ahead") + F.col("words") / 2 <= open_words)
-    copies = (F.col("certain") + drawn.cast("int")).alias("copies")
-    return ranked.select(*_UNIT, "source_size", F.col("budget").alias("target"), copies)
+    drawn = (chance > 0) & (F.col("words_ahead") + F.col("words") / 2 <= F.col("open_words"))
+    copies = (certain + drawn.cast("int")).alias("copies")
+    return ranked.select(*_UNIT, "source_size", "target", copies)
 
 
 def _odds(probability: Column) -> Column:
@@ -144,26 +150,20 @@ def _odds(probability: Column) -> Column:
 
 
 def _with_words_ahead(ranked: DataFrame) -> DataFrame:
-    """Add the words that rank ahead of each row in its source, and the source's certain words.
+    """Add the words that rank ahead of each row in its source.
 
     Rows are cut into sorted ranges. A running sum within each range then only needs the totals of
     the ranges before it.
     """
-    order = ["rank", *DOCUMENT]
-    ranges = materialise(
-        ranked.repartitionByRange("source", *order).withColumn("range", F.spark_partition_id()),
-        "mix_ranks",
-    )
-    totals = ranges.groupBy("source", "range").agg(
-        F.sum("words").alias("words"), F.sum(F.col("certain") * F.col("words")).alias("certain")
-    )
-    source = Window.partitionBy("source")
-    offsets = totals.select(
-        "source",
-        "range",
-        (F.sum("words").over(source.orderBy("range")) - F.col("words")).alias("offset"),
-        F.sum("certain").over(source).alias("certain_words"),
-    )
-    within = F.sum("words").over(Window.partitionBy("source", "range").orderBy(*order))
-    joined = lookup(ranges, offsets, ["source", "range"])
-    return joined.withColumn("words_ahead", F.col("offset") + within - F.col("words"))
+    order, piece = ["rank", *DOCUMENT], ["source", "range"]
+    cut = ranked.repartitionByRange("source", *order).withColumn("range", F.spark_partition_id())
+    ranges = materialise(cut, "mix_ranks")
+
+    def words_before(window: WindowSpec) -> Column:
+        return F.sum("words").over(window) - F.col("words")
+
+    totals = ranges.groupBy(*piece).agg(F.sum("words").alias("words"))
+    offset = words_before(Window.partitionBy("source").orderBy("range")).alias("offset")
+    within = words_before(Window.partitionBy(*piece).orderBy(*order))
+    joined = lookup(ranges, totals.select(*piece, offset), piece)
+    return joined.withColumn("words_ahead", F.col("offset") + within)

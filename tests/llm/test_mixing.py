@@ -64,6 +64,14 @@ def test_targets_are_met_within_half_a_document_however_the_rows_are_partitioned
     assert mixed == Counter((*row, *CLASHING_COLUMNS) for row in repeats)
 
 
+def test_preferred_documents_stop_at_the_cap_and_leave_the_rest_to_the_others(spark):
+    # 1,950 words by size would take the long documents over twice; twice leaves 150 of 300 words.
+    rows = [(i, "w " * (3 if i < 300 else 1), "a") for i in range(600)]
+    mixture = Mixture(weights_of(spark, a=1.0), budget_share=1950 / 1200, length_preference=2)
+    planned = plan_mix(frame(spark, rows, "source"), mixture)
+    assert bag(planned.select("size", "copies")) == {(3, 2): 300, (1, 1): 150, (1, 0): 150}
+
+
 def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     # Chances of 0.2, 0.4 and 0.8 for 1, 2 and 4 words take 4.2 of every 7 words.
     rows = [(i, "w " * 2 ** (i % 3), "a") for i in range(6000)]
