@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -79,7 +80,12 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         assert not any(pool.map(lambda query: tuples(query(spark, folder)), QUERIES))
 
 
-def test_each_stage_of_the_pipeline_does_its_part(spark, tmp_path):
+def test_each_stage_of_the_pipeline_does_its_part_although_every_scan_dies_once(spark, tmp_path):
+    def die_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
     rng = random.Random(1)
     clean, item = [prose(rng, 150) for _ in range(30)], prose(rng, 30)
     planted = {30: clean[0], 31: edited(rng, clean[1], 2), 32: [*prose(rng, 90), *item]}
@@ -91,7 +97,8 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, tmp_path):
 
     docs, after = read_corpus_table(spark, folder), {}
     for name, stage in corpus_pipeline.STAGES:
-        result = materialise(stage(spark, docs, folder), name)
+        flaky = docs.mapInArrow(die_after_first_attempt, docs.schema)
+        result = materialise(stage(spark, flaky, folder), name)
         assert result.dtypes == docs.dtypes
         docs, after[name] = result, result.collect()
 
