@@ -1,13 +1,13 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets become one set, however many they are.
-2. Sets with too many shingles of their own are ruled out, and the others are rewritten as short
-   lists of weighted tokens in a global order (:mod:`~lossledger.llm.shingle_sets`).
-3. Similar sets share one of their rarest tokens. Through those, each set joins the most central
-   set that it may resemble, its *pivot*. A pivot's sets are cut into *blocks* of bounded size.
+2. Sets with too many shingles of their own are ruled out, and the others are rewritten as *paths*,
+   short lists of weighted tokens in a global order (:mod:`~lossledger.llm.shingle_sets`).
+3. Similar paths share one of their rarest tokens. Through those, each joins the most central path
+   that it may resemble, its *pivot*. A pivot's paths are cut into *blocks* of bounded size.
 4. Each block becomes a prefix tree (:mod:`~lossledger.llm.prefix_tree`), which is probed with its
-   own sets and with those of every block that shares a rare token with it. A task returns counts
-   and one edge per set, never pairs.
+   own paths and with those of every block that shares a rare token with it. A task returns counts
+   and one edge per path, never pairs.
 5. Connected components of those edges are the groups.
 
 A large family of near copies fills many blocks, but these need not meet each other. Jaccard
@@ -32,8 +32,8 @@ from lossledger.operators.graph import connected_components
 from lossledger.operators.joins import Dimension, lookup, with_group_totals
 from lossledger.scratch import materialise
 
-# A pivot's sets are dealt to as many blocks as keep the average one within both limits.
-SETS_PER_BLOCK = 256
+# A pivot's paths are dealt to as many blocks as keep the average one within both limits.
+PATHS_PER_BLOCK = 256
 TOKENS_PER_BLOCK = 100_000
 
 
@@ -84,19 +84,16 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, count_links:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     sets = ShingleSets.of(docs, shingle_words, least)
-    members = _with_pivots(sets.ordered, (1 + least) / 2 if count_links else least)
-    placed = materialise(_in_blocks(materialise(members, "members")), "blocks")
-    implied = placed.where("n_implied > 0").select("set_id", "pivot", "n_implied")
-    links = materialise(_join_blocks(placed, least).union(implied), "links")
-
-    components = connected_components(links.select("set_id", "partner")).toDF("set_id", "component")
-    counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    linked = sets.distinct.join(counts, "set_id", "left").join(components, "set_id", "left")
+    results = _join_paths(sets.paths, least, (1 + least) / 2 if count_links else least)
+
+    # A path that is linked to itself has counted each set's own rows already.
+    own_rows = F.when(F.col("inner"), 0).otherwise(F.col("copies"))
+    linked = lookup(sets.distinct, results, ["path"], "left", costly=True)
     in_groups = linked.select(
         *FINGERPRINT,
         "first",
         F.coalesce("component", "set_id").alias("component"),
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("n_links") + own_rows - 1).alias("n_links"),
     ).where("n_links > 0")
     led = with_group_totals(materialise(in_groups, "groups"), ["component"], leader=F.min("first"))
 
@@ -105,34 +102,54 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, count_links:
     return grouped.fillna({"n_links": 0}) if count_links else grouped.drop("n_links")
 
 
-def _with_pivots(ordered: DataFrame, closeness: Fraction) -> DataFrame:
-    """Add each set's ``pivot``, and whether it is ``close``: at least so similar to that pivot."""
-    bid = F.struct("centrality", "set_id").alias("bid")
-    rare = ordered.select("set_id", bid, F.explode("rarest.token").alias("token"))
-    offers = with_group_totals(rare, ["token"], best=F.max("bid")).groupBy("set_id")
-    choices = materialise(offers.agg(F.max("best").set_id.alias("pivot")), "pivots")
-    pivots = ordered.select("set_id", "size", "tokens").toDF("pivot", "pivot_size", "pivot_tokens")
+def _join_paths(paths: DataFrame, threshold: Fraction, closeness: Fraction) -> DataFrame:
+    """Each ``path`` that has links, with its ``component`` and the ``n_links`` rows linked to it.
+
+    It is ``inner`` if its own sets are linked to each other.
+    """
+    members = materialise(_with_pivots(paths, closeness), "members")
+    placed = materialise(_in_blocks(members), "blocks")
+    implied = placed.where("n_implied > 0").select("path", "pivot", "n_implied", F.lit(False))
+    links = materialise(_join_blocks(placed, threshold).union(implied), "links")
+    components = connected_components(links.select("path", "partner")).toDF("path", "component")
+    counts = links.groupBy("path").agg(F.sum("n_links"), F.bool_or("inner"))
+    joined = counts.toDF("path", "n_links", "inner").join(components, "path", "left")
+    return joined.withColumn("component", F.coalesce("component", "path"))
+
+
+def _with_pivots(paths: DataFrame, closeness: Fraction) -> DataFrame:
+    """Add each path's ``pivot``, and whether it is ``close``: at least so similar to that pivot.
+
+    A path is the more central, the more sets have its average shingle.
+    """
+    support = F.transform("tokens", lambda token: token.weight * F.log(token.frequency))
+    bid = F.struct((total(support, "double") / F.col("size")).alias("centrality"), "path")
+    bids = F.arrays_zip(F.array_repeat(bid, F.size("rarest")), "rarest.token")
+    rare = paths.select("path", F.inline(bids).alias("bid", "token"))
+    offers = with_group_totals(rare, ["token"], best=F.max("bid")).groupBy("path")
+    choices = materialise(offers.agg(F.max("best")["path"].alias("pivot")), "pivots")
+    pivots = paths.select("path", "size", "tokens").toDF("pivot", "pivot_size", "pivot_tokens")
     chosen = pivots.join(choices.select("pivot").distinct(), "pivot")
 
     overlap = _overlap(F.col("tokens"), F.col("pivot_tokens"))
     is_close = is_similar(overlap, F.col("size") + F.col("pivot_size"), closeness)
-    compared = attach(ordered.join(choices, "set_id"), chosen, keys=["pivot"])
-    return compared.select(*ordered.columns, "pivot", is_close.alias("close"))
+    compared = attach(paths.join(choices, "path"), chosen, keys=["pivot"])
+    return compared.select(*paths.columns, "pivot", is_close.alias("close"))
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Give each set a ``block`` and a ``family``; blocks of one family need not be compared.
+    """Give each path a ``block`` and a ``family``; blocks of one family need not be compared.
 
-    The sets that are close to one pivot are a family, and every other block is one of its own.
-    ``n_implied`` counts the rows in the other blocks of a set's family.
+    The paths that are close to one pivot are a family, and every other block is one of its own.
+    ``n_implied`` counts the rows in the other blocks of a path's family.
     """
-    load = F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum(F.size("tokens")) / TOKENS_PER_BLOCK)
+    load = F.greatest(F.count("*") / PATHS_PER_BLOCK, F.sum(F.size("tokens")) / TOKENS_PER_BLOCK)
     n_rows = F.sum("copies")
     sized = with_group_totals(members, ["pivot", "close"], n_blocks=F.ceil(load), n_rows=n_rows)
-    block = F.xxhash64("pivot", "close", F.pmod(F.xxhash64("set_id"), "n_blocks"))
+    block = F.xxhash64("pivot", "close", F.pmod(F.xxhash64("path"), "n_blocks"))
     blocks = with_group_totals(sized.withColumn("block", block), ["block"], n_near=n_rows)
     return blocks.select(
-        *("set_id", "size", "copies", "tokens", "rarest", "pivot", "block"),
+        *("path", "size", "copies", "tokens", "rarest", "pivot", "block"),
         F.when(F.col("close"), F.xxhash64("pivot")).otherwise(F.col("block")).alias("family"),
         F.when(F.col("close"), F.col("n_rows") - F.col("n_near")).otherwise(0).alias("n_implied"),
     )
@@ -156,36 +173,38 @@ def _meetings(placed: DataFrame, threshold: Fraction) -> DataFrame:
     bounds = [F.max("remaining").alias("remaining"), F.min("size").alias("size")]
     blocks = materialise(rare.groupBy("token", "family", "block").agg(*bounds), "block_tokens")
 
-    # Going through the families keeps the blocks of one family from meeting even in the join.
+    # Going through the families keeps the blocks of one family from meeting even in the join. Each
+    # pair is sought from its smaller set, which could reach the threshold with one of its own size.
     families = blocks.groupBy("token", "family").agg(*bounds)
-    others = families.toDF("token", "other", "other_remaining", "other_size")
+    smaller = families.where(is_similar(F.col("remaining"), 2 * F.col("size"), threshold))
+    others = smaller.toDF("token", "other", "other_remaining", "other_size")
     at_best = F.least("remaining", "other_remaining")
     reachable = is_similar(at_best, F.col("size") + F.col("other_size"), threshold)
-    visits = lookup(blocks, others, ["token"]).where((F.col("family") < F.col("other")) & reachable)
-    hosts = blocks.select("token", "family", "block").toDF("token", "other", "stored")
-    pairs = lookup(visits, hosts, ["token", "other"], costly=True).select("stored", "block")
+    visits = lookup(blocks, others, ["token"]).where("family != other").where(reachable)
+    hosts = blocks.select("token", "family", "block").toDF("token", "other", "host")
+    met = lookup(visits, hosts, ["token", "other"], costly=True)
+    pairs = met.select(F.least("host", "block"), F.greatest("host", "block"))
     return pairs.union(placed.select("block", "block")).distinct().toDF("stored", "probing")
 
 
 def _join_blocks(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set and block that it has links to: ``n_links`` rows there, and a ``partner``.
+    """For each path and block that it has links to: ``n_links`` rows there, and a ``partner``.
 
-    The edges from sets to their partners connect the same sets as all links would.
+    The edges from paths to their partners connect the same paths as all links would.
     """
     both = F.explode(F.array_distinct(F.array("stored", "probing")))
     meetings = _meetings(placed, threshold).withColumn("block", both)
-    contents = placed.select("block", "set_id", "size", "copies", "tokens")
-    sets = attach(contents, meetings, keys=["block"])
+    contents = placed.select("block", "path", "size", "copies", "tokens")
 
     def join(rows: pa.Table) -> pa.Table:
         return _join_meeting(rows, threshold)
 
-    schema = "set_id bigint, partner bigint, n_links bigint"
-    return sets.groupBy("stored", "probing").applyInArrow(join, schema)
+    grouped = attach(contents, meetings, keys=["block"]).groupBy("stored", "probing")
+    return grouped.applyInArrow(join, "path bigint, partner bigint, n_links bigint, inner boolean")
 
 
 def _join_meeting(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    ids, sizes, copies, blocks = (rows[c].to_numpy() for c in ("set_id", "size", "copies", "block"))
+    ids, sizes, copies, blocks = (rows[c].to_numpy() for c in ("path", "size", "copies", "block"))
     tokens, weights = _numbered_tokens(rows["tokens"].combine_chunks())
     stored, probing = (np.flatnonzero(blocks == rows[c][0].as_py()) for c in ("stored", "probing"))
     tree = PrefixTree(Sets([tokens[i] for i in stored], sizes[stored]), weights)
@@ -194,10 +213,8 @@ def _join_meeting(rows: pa.Table, threshold: Fraction) -> pa.Table:
     probes = Sets([tokens[i] for i in probing], sizes[probing])
     linked[np.ix_(probing, stored)] = tree.links(probes, threshold)
     linked |= linked.T
-    np.fill_diagonal(linked, False)
-    n_links = linked @ copies
-    found = pa.table({"set_id": ids, "partner": ids[_roots(linked)], "n_links": n_links})
-    return found.filter(n_links > 0)
+    found = {"partner": ids[_roots(linked)], "n_links": linked @ copies, "inner": linked.diagonal()}
+    return pa.table({"path": ids, **found}).filter(linked.any(axis=1))
 
 
 def _numbered_tokens(lists: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray]:

@@ -6,6 +6,8 @@ A shingle that only one set has is *private*. It counts towards that set's size
 and a set with too many of them resembles no other. That rules out most of a corpus. Among the sets
 that remain, shingles that exactly the same sets have are interchangeable, so one *token* with a
 weight stands for them all. Two near copies then have a single token in common instead of hundreds.
+Sets of one size with the same tokens, such as the pages of a template, relate alike to all others.
+They are one *path*, however many they are.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from lossledger.llm.documents import DOCUMENT, attach, identified, precedence
 from lossledger.llm.prefix_tree import is_similar
 from lossledger.llm.words import Words, gram_hashes, run_starts, text_slices, utf8
+from lossledger.operators.joins import Dimension
 from lossledger.scratch import materialise, save
 
 Batches = Iterator[pa.RecordBatch]
@@ -42,19 +45,19 @@ _SEVERAL_OWNERS = 0
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """Three written tables.
+    """Three views of a corpus.
 
     - ``rows`` has every input row, with ``n_shingles`` and the ``FINGERPRINT`` of its set.
-    - ``distinct`` has every set that is not empty, with its fingerprint, a ``set_id``, its
-      ``size``, its number of rows ``copies`` and its ``first`` document.
-    - ``ordered`` has the sets that may resemble another. Their ``tokens`` ascend by how many sets
-      have them. Two similar sets share one of their ``rarest`` tokens, each of which comes with the
-      weight ``remaining`` from it on. ``centrality`` is highest where most shingles are common.
+    - ``distinct`` has every set that is not empty, with its fingerprint, a ``set_id``, its number
+      of rows ``copies``, its ``first`` document, and its ``path`` if it may resemble another.
+    - ``paths`` has the ``size`` and the ``tokens`` of each ``path``, and the ``copies`` of all its
+      sets. Tokens ascend by how many sets have them. Two similar sets share one of their ``rarest``
+      tokens, each of which comes with the weight ``remaining`` from it on.
     """
 
     rows: DataFrame
     distinct: DataFrame
-    ordered: DataFrame
+    paths: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, n_words: int, threshold: Fraction) -> ShingleSets:
@@ -80,8 +83,18 @@ class ShingleSets:
         )
         fetched = attach(texts, hopeful).select("set_id", "text").distinct()
         postings = fetched.mapInArrow(partial(_postings, n_words), "set_id bigint, shingle bigint")
-        ordered = _ordered(materialise(postings, "postings"), sets, threshold)
-        return cls(rows.rows, sets, materialise(ordered, "ordered_sets"))
+        postings = materialise(postings, "postings")
+        ordered = materialise(_ordered(postings, sets, threshold), "ordered_sets")
+
+        alike = ordered.groupBy("digest", "size").agg(
+            F.min("set_id").alias("path"),
+            F.sum("copies").alias("copies"),
+            *(F.any_value(name).alias(name) for name in ("tokens", "rarest")),
+        )
+        paths = materialise(alike, "paths")
+        names = Dimension.stored(paths.select("digest", "size", "path"), ["digest", "size"])
+        on_paths = names.join(ordered.select("set_id", "digest", "size")).select("set_id", "path")
+        return cls(rows.rows, sets.join(on_paths, "set_id", "left"), paths.drop("digest"))
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -194,6 +207,6 @@ def _ordered(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     ordered = ranked.groupBy("set_id", "size", "copies").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "token", "weight"))).alias("tokens"),
         F.collect_list(F.when(is_rare, F.struct("token", "remaining"))).alias("rarest"),
-        F.sum(F.col("weight") * F.log("frequency") / F.col("size")).alias("centrality"),
     )
-    return ordered.where(F.size("rarest") > 0)
+    digest = F.md5(F.to_json("tokens.token"))
+    return ordered.where(F.size("rarest") > 0).withColumn("digest", digest)

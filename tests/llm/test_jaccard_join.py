@@ -9,6 +9,7 @@ import pytest
 from lossledger.llm import jaccard_join
 from lossledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from lossledger.llm.prefix_tree import PrefixTree, Sets
+from lossledger.llm.shingle_sets import ShingleSets
 from tests.comparing import bag, components_by_hand, settings
 from tests.llm.corpus import (
     CLASHING_COLUMNS,
@@ -63,7 +64,7 @@ def rows():
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 4)
+    monkeypatch.setattr(jaccard_join, "PATHS_PER_BLOCK", 4)
 
 
 def test_groups_and_link_counts_equal_those_of_all_pairs(spark, rows):
@@ -102,6 +103,15 @@ def test_the_blocks_of_a_tight_family_do_not_meet_each_other(spark, small_blocks
     assert meetings[0].count() > 50 and meetings[0].where("stored != probing").isEmpty()
 
 
+def test_the_pages_of_a_template_are_one_path_per_size(spark):
+    rng = random.Random(3)
+    template = prose(rng, 104)
+    endings = ([f"page{i}", *prose(rng, 9 + i % 4 * 10)] for i in range(2000))
+    pages = list(enumerate(" ".join(template + ending) for ending in endings))
+    paths = ShingleSets.of(frame(spark, pages), 5, Fraction(3, 4)).paths
+    assert bag(paths.select("size", "copies")) == {(110, 500): 1, (120, 500): 1, (130, 500): 1}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_pruning_the_tree_loses_no_pair(seed):
     rng = np.random.default_rng(seed)
