@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.operators.joins import Dimension, lookup
-from lossledger.scratch import materialise, save
+from lossledger.scratch import materialise
 
 # The most edges that one task contracts in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -52,36 +52,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null integer columns. A component's smallest node gets no row of its own.
     Edges are first contracted within their partitions, so it pays to place related edges together.
-    Small-star and large-star steps then alternate until nothing moves (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014). Each is an aggregation and a skew-safe join, so no
-    task ever holds all neighbours of a hub.
+    Small-star and large-star steps then alternate until only stars remain (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014). Each is an aggregation and a skew-safe
+    join, so no task ever holds all neighbours of a hub.
     """
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     graph = materialise(_contract_partitions(edges), "edges")
-    while True:
+    while not _is_stars(graph):
         # Small star: a node's smaller neighbours all attach to the least of them.
         joined = lookup(graph, _least_neighbours(graph), ["node"])
-        moves = parent != least
-        graph, n_small = _step(joined.select(F.when(moves, parent).otherwise(node), least, moves))
+        graph = _step(joined.select(F.when(parent != least, parent).otherwise(node), least))
 
         # Large star: a node's larger neighbours attach to its least neighbour.
         joined = lookup(graph, _least_neighbours(graph).toDF("parent", "least"), ["parent"], "left")
-        graph, n_large = _step(joined.select(node, F.coalesce(least, parent), least.isNotNull()))
+        graph = _step(joined.select(node, F.coalesce(least, parent)))
+    return graph.toDF("node", "component")
+
 
-        if n_small + n_large == 0:
-            return graph.toDF("node", "component")
+def _is_stars(graph: DataFrame) -> bool:
+    """Whether no node that has a parent is in any other edge."""
+    ends = graph.select(F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)))
+    nodes = ends.toDF("node", "has_parent").groupBy("node")
+    unsettled = (F.bool_or("has_parent") & (F.count("*") > 1)).alias("unsettled")
+    return nodes.agg(unsettled).where("unsettled").count() == 0
 
 
 def _least_neighbours(graph: DataFrame) -> DataFrame:
     return graph.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _step(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Write (node, parent, moved) edges without repeats, and count those that moved."""
-    named = edges.toDF("node", "parent", "moved")
-    distinct = named.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
-    written = save(distinct, "edges", n_moved=F.count_if("moved"))
-    return written.rows.drop("moved"), written.measures["n_moved"]
+def _step(edges: DataFrame) -> DataFrame:
+    return materialise(edges.toDF("node", "parent").distinct(), "edges")
 
 
 def _contract_partitions(edges: DataFrame) -> DataFrame:
