@@ -37,8 +37,8 @@ from lossledger.scratch import save
 PASSAGES_PER_SHARD = 5_000
 BYTES_PER_SHARD = 2**23
 
-# Windows are fingerprinted this many at a time, which keeps the counters in a processor's cache.
-WINDOWS_PER_STEP = 2**14
+# Windows are fingerprinted, and candidates verified, in steps that stay in a processor's cache.
+WINDOWS_PER_STEP = 2**15
 VERIFIED_SHINGLES_PER_STEP = 2**19
 
 _PUNCTUATION = string.punctuation.encode()
