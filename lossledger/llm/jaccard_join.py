@@ -28,14 +28,16 @@ from lossledger.llm.documents import DOCUMENT, attach, packed, precedence
 from lossledger.llm.expressions import bind, total
 from lossledger.llm.prefix_tree import PrefixTree, Sets, is_similar
 from lossledger.llm.shingle_sets import FINGERPRINT, ShingleSets
-from lossledger.operators.graph import connected_components
+from lossledger.operators.graph import EDGES_PER_CHUNK, connected_components
 from lossledger.operators.joins import Dimension, lookup, with_group_totals
-from lossledger.scratch import materialise
+from lossledger.scratch import materialise, save
 
 # A pivot's paths are dealt to as many blocks as keep the average one within both limits.
 PATHS_PER_BLOCK = 256
 TOKENS_PER_BLOCK = 100_000
 
+_CONTENT = ("path", "size", "copies", "tokens", "pivot")
+
 
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75
@@ -88,33 +90,35 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, count_links:
 
     # A path that is linked to itself has counted each set's own rows already.
     own_rows = F.when(F.col("inner"), 0).otherwise(F.col("copies"))
-    linked = lookup(sets.distinct, results, ["path"], "left", costly=True)
+    linked = sets.distinct.join(sets.on_paths.join(results, "digest"), list(FINGERPRINT), "left")
     in_groups = linked.select(
         *FINGERPRINT,
-        "first",
-        F.coalesce("component", "set_id").alias("component"),
+        F.coalesce("leader", "first").alias("leader"),
         (F.zeroifnull("n_links") + own_rows - 1).alias("n_links"),
-    ).where("n_links > 0")
-    led = with_group_totals(materialise(in_groups, "groups"), ["component"], leader=F.min("first"))
-
-    joined = lookup(sets.rows, led.select(*FINGERPRINT, "leader", "n_links"), FINGERPRINT, "left")
+    )
+    joined = lookup(sets.rows, in_groups.where("n_links > 0"), FINGERPRINT, "left")
     grouped = joined.withColumn("leader", F.coalesce("leader", precedence()))
     return grouped.fillna({"n_links": 0}) if count_links else grouped.drop("n_links")
 
 
 def _join_paths(paths: DataFrame, threshold: Fraction, closeness: Fraction) -> DataFrame:
-    """Each ``path`` that has links, with its ``component`` and the ``n_links`` rows linked to it.
+    """The ``digest`` of each path that has links, with its ``leader`` and ``n_links`` linked rows.
 
-    It is ``inner`` if its own sets are linked to each other.
+    A path is ``inner`` if its own sets are linked to each other.
     """
-    members = materialise(_with_pivots(paths, closeness), "members")
-    placed = materialise(_in_blocks(members), "blocks")
-    implied = placed.where("n_implied > 0").select("path", "pivot", "n_implied", F.lit(False))
-    links = materialise(_join_blocks(placed, threshold).union(implied), "links")
-    components = connected_components(links.select("path", "partner")).toDF("path", "component")
-    counts = links.groupBy("path").agg(F.sum("n_links"), F.bool_or("inner"))
-    joined = counts.toDF("path", "n_links", "inner").join(components, "path", "left")
-    return joined.withColumn("component", F.coalesce("component", "path"))
+    placed = _in_blocks(materialise(_with_pivots(paths, closeness), "members"))
+    links = save(_join_blocks(placed, threshold), "links")
+    edges = links.rows.select("path", "partner").coalesce(links.n_rows // EDGES_PER_CHUNK + 1)
+    components = connected_components(edges).toDF("path", "component")
+    groups = (
+        links.rows.groupBy("path")
+        .agg(F.sum("n_links").alias("n_links"), F.bool_or("inner").alias("inner"))
+        .join(paths.select("path", "digest", "first"), "path")
+        .join(components, "path", "left")
+        .withColumn("component", F.coalesce("component", "path"))
+    )
+    led = with_group_totals(materialise(groups, "groups"), ["component"], leader=F.min("first"))
+    return led.select("digest", "leader", "n_links", "inner")
 
 
 def _with_pivots(paths: DataFrame, closeness: Fraction) -> DataFrame:
@@ -126,32 +130,33 @@ def _with_pivots(paths: DataFrame, closeness: Fraction) -> DataFrame:
     bid = F.struct((total(support, "double") / F.col("size")).alias("centrality"), "path")
     bids = F.arrays_zip(F.array_repeat(bid, F.size("rarest")), "rarest.token")
     rare = paths.select("path", F.inline(bids).alias("bid", "token"))
-    offers = with_group_totals(rare, ["token"], best=F.max("bid")).groupBy("path")
-    choices = materialise(offers.agg(F.max("best")["path"].alias("pivot")), "pivots")
+    offers = with_group_totals(rare, ["token"], best=F.max("bid"))
+    choices = offers.groupBy("path").agg(F.max("best")["path"].alias("pivot"))
     pivots = paths.select("path", "size", "tokens").toDF("pivot", "pivot_size", "pivot_tokens")
-    chosen = pivots.join(choices.select("pivot").distinct(), "pivot")
 
     overlap = _overlap(F.col("tokens"), F.col("pivot_tokens"))
     is_close = is_similar(overlap, F.col("size") + F.col("pivot_size"), closeness)
-    compared = attach(paths.join(choices, "path"), chosen, keys=["pivot"])
-    return compared.select(*paths.columns, "pivot", is_close.alias("close"))
+    compared = paths.join(choices, "path").join(pivots, "pivot")
+    return compared.select(*_CONTENT, "rarest", is_close.alias("close"))
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Give each path a ``block`` and a ``family``; blocks of one family need not be compared.
 
-    The paths that are close to one pivot are a family, and every other block is one of its own.
-    ``n_implied`` counts the rows in the other blocks of a path's family.
+    The paths that are close to one pivot are a family, and every other block is one of its own. A
+    family of several blocks has ``n_family`` rows.
     """
     load = F.greatest(F.count("*") / PATHS_PER_BLOCK, F.sum(F.size("tokens")) / TOKENS_PER_BLOCK)
-    n_rows = F.sum("copies")
-    sized = with_group_totals(members, ["pivot", "close"], n_blocks=F.ceil(load), n_rows=n_rows)
-    block = F.xxhash64("pivot", "close", F.pmod(F.xxhash64("path"), "n_blocks"))
-    blocks = with_group_totals(sized.withColumn("block", block), ["block"], n_near=n_rows)
-    return blocks.select(
-        *("path", "size", "copies", "tokens", "rarest", "pivot", "block"),
-        F.when(F.col("close"), F.xxhash64("pivot")).otherwise(F.col("block")).alias("family"),
-        F.when(F.col("close"), F.col("n_rows") - F.col("n_near")).otherwise(0).alias("n_implied"),
+    sizes = members.groupBy("pivot", "close").agg(
+        F.ceil(load).alias("n_blocks"), F.sum("copies").alias("n_rows")
+    )
+    block = F.xxhash64("pivot", "close", F.zeroifnull(F.pmod(F.xxhash64("path"), "n_blocks")))
+    return lookup(members, sizes.where("n_blocks > 1"), ["pivot", "close"], "left").select(
+        *_CONTENT,
+        "rarest",
+        block.alias("block"),
+        F.when(F.col("close"), F.xxhash64("pivot")).otherwise(block).alias("family"),
+        F.zeroifnull(F.when(F.col("close"), F.col("n_rows"))).alias("n_family"),
     )
 
 
@@ -165,7 +170,7 @@ def _overlap(tokens: Column, others: Column) -> Column:
 
 
 def _meetings(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of blocks, ``stored`` and ``probing``, between which links must be searched.
+    """The pairs of different blocks, ``stored`` and ``probing``, that may have links between them.
 
     If a token is the rarest that two sets share, their overlap is at most what remains from it on.
     """
@@ -180,11 +185,11 @@ def _meetings(placed: DataFrame, threshold: Fraction) -> DataFrame:
     others = smaller.toDF("token", "other", "other_remaining", "other_size")
     at_best = F.least("remaining", "other_remaining")
     reachable = is_similar(at_best, F.col("size") + F.col("other_size"), threshold)
-    visits = lookup(blocks, others, ["token"]).where("family != other").where(reachable)
+    visits = blocks.join(others, "token").where("family != other").where(reachable)
     hosts = blocks.select("token", "family", "block").toDF("token", "other", "host")
-    met = lookup(visits, hosts, ["token", "other"], costly=True)
+    met = visits.join(hosts, ["token", "other"])
     pairs = met.select(F.least("host", "block"), F.greatest("host", "block"))
-    return pairs.union(placed.select("block", "block")).distinct().toDF("stored", "probing")
+    return pairs.distinct().toDF("stored", "probing")
 
 
 def _join_blocks(placed: DataFrame, threshold: Fraction) -> DataFrame:
@@ -192,14 +197,16 @@ def _join_blocks(placed: DataFrame, threshold: Fraction) -> DataFrame:
 
     The edges from paths to their partners connect the same paths as all links would.
     """
-    both = F.explode(F.array_distinct(F.array("stored", "probing")))
+    both = F.explode(F.array("stored", "probing"))
     meetings = _meetings(placed, threshold).withColumn("block", both)
-    contents = placed.select("block", "path", "size", "copies", "tokens")
+    contents = placed.select("block", "n_family", *_CONTENT)
 
     def join(rows: pa.Table) -> pa.Table:
         return _join_meeting(rows, threshold)
 
-    grouped = attach(contents, meetings, keys=["block"]).groupBy("stored", "probing")
+    alone = contents.withColumns({"stored": F.col("block"), "probing": F.col("block")})
+    in_pairs = attach(contents, meetings, keys=["block"])
+    grouped = alone.unionByName(in_pairs).groupBy("stored", "probing")
     return grouped.applyInArrow(join, "path bigint, partner bigint, n_links bigint, inner boolean")
 
 
@@ -214,7 +221,14 @@ def _join_meeting(rows: pa.Table, threshold: Fraction) -> pa.Table:
     linked[np.ix_(probing, stored)] = tree.links(probes, threshold)
     linked |= linked.T
     found = {"partner": ids[_roots(linked)], "n_links": linked @ copies, "inner": linked.diagonal()}
-    return pa.table({"path": ids, **found}).filter(linked.any(axis=1))
+    links = [pa.table({"path": ids, **found}).filter(linked.any(axis=1))]
+
+    # When a block meets itself, it also reports its links to the rest of its family.
+    n_elsewhere = rows["n_family"].to_numpy() - copies.sum()
+    if len(stored) == len(ids) and n_elsewhere[0] > 0:
+        found = {"partner": rows["pivot"], "n_links": n_elsewhere, "inner": linked.diagonal()}
+        links.append(pa.table({"path": ids, **found}))
+    return pa.concat_tables(links)
 
 
 def _numbered_tokens(lists: pa.ListArray) -> tuple[list[np.ndarray], np.ndarray]:

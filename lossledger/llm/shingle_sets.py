@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from lossledger.llm.documents import DOCUMENT, attach, identified, precedence
 from lossledger.llm.prefix_tree import is_similar
 from lossledger.llm.words import Words, gram_hashes, run_starts, text_slices, utf8
-from lossledger.operators.joins import Dimension
 from lossledger.scratch import materialise, save
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,18 +44,21 @@ _SEVERAL_OWNERS = 0
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """Three views of a corpus.
+    """Four written tables.
 
     - ``rows`` has every input row, with ``n_shingles`` and the ``FINGERPRINT`` of its set.
-    - ``distinct`` has every set that is not empty, with its fingerprint, a ``set_id``, its number
-      of rows ``copies``, its ``first`` document, and its ``path`` if it may resemble another.
-    - ``paths`` has the ``size`` and the ``tokens`` of each ``path``, and the ``copies`` of all its
-      sets. Tokens ascend by how many sets have them. Two similar sets share one of their ``rarest``
-      tokens, each of which comes with the weight ``remaining`` from it on.
+    - ``distinct`` has the fingerprint of every set that is not empty, with its number of rows
+      ``copies`` and its ``first`` document.
+    - ``on_paths`` has the fingerprint of each set that may resemble another, and the ``digest`` of
+      its path.
+    - ``paths`` has each ``path`` with its digest, ``size`` and ``tokens``, and the ``copies`` and
+      ``first`` of all its sets. Tokens ascend by how many sets have them. Two similar sets share
+      one of their ``rarest`` tokens, each of which comes with the weight ``remaining`` from it on.
     """
 
     rows: DataFrame
     distinct: DataFrame
+    on_paths: DataFrame
     paths: DataFrame
 
     @classmethod
@@ -89,12 +91,11 @@ class ShingleSets:
         alike = ordered.groupBy("digest", "size").agg(
             F.min("set_id").alias("path"),
             F.sum("copies").alias("copies"),
+            F.min("first").alias("first"),
             *(F.any_value(name).alias(name) for name in ("tokens", "rarest")),
         )
-        paths = materialise(alike, "paths")
-        names = Dimension.stored(paths.select("digest", "size", "path"), ["digest", "size"])
-        on_paths = names.join(ordered.select("set_id", "digest", "size")).select("set_id", "path")
-        return cls(rows.rows, sets.join(on_paths, "set_id", "left"), paths.drop("digest"))
+        on_paths = ordered.select(*FINGERPRINT, "digest")
+        return cls(rows.rows, sets, on_paths, materialise(alike, "paths"))
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -199,14 +200,14 @@ def _ordered(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     )
     held = attach(postings, tokens, keys=["shingle"]).withColumnRenamed("shingle", "token")
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("token"))
-    sized = held.join(sets.select("set_id", "size", "copies"), "set_id")
+    sized = held.join(sets, "set_id")
     ranked = sized.withColumn("remaining", F.sum("weight").over(commonest_first))
 
     remaining = F.col("remaining")
     is_rare = is_similar(remaining, F.col("size") + remaining, threshold)
-    ordered = ranked.groupBy("set_id", "size", "copies").agg(
+    ordered = ranked.groupBy(*sets.columns).agg(
         F.sort_array(F.collect_list(F.struct("frequency", "token", "weight"))).alias("tokens"),
         F.collect_list(F.when(is_rare, F.struct("token", "remaining"))).alias("rarest"),
     )
-    digest = F.md5(F.to_json("tokens.token"))
+    digest = F.md5(F.to_json(F.array_append("tokens.token", F.col("size"))))
     return ordered.where(F.size("rarest") > 0).withColumn("digest", digest)

@@ -91,16 +91,16 @@ def test_one_row_of_each_group_stays(spark, rows, small_blocks):
 def test_the_blocks_of_a_tight_family_do_not_meet_each_other(spark, small_blocks, monkeypatch):
     original = prose(random.Random(2), 400)
     copies = [(i, " ".join([*original[:i], "edit", *original[i + 1 :]])) for i in range(400)]
-    meetings, find_meetings = [], jaccard_join._meetings
+    seen, find_meetings = {}, jaccard_join._meetings
 
-    def recorded(*arguments):
-        meetings.append(find_meetings(*arguments))
-        return meetings[0]
+    def recorded(placed, threshold):
+        seen.update(placed=placed, meetings=find_meetings(placed, threshold))
+        return seen["meetings"]
 
     monkeypatch.setattr(jaccard_join, "_meetings", recorded)
     found = jaccard_components(frame(spark, copies)).select("component_id", "n_links")
     assert bag(found) == {(0, 399): 400}
-    assert meetings[0].count() > 50 and meetings[0].where("stored != probing").isEmpty()
+    assert seen["placed"].select("block").distinct().count() > 50 and seen["meetings"].isEmpty()
 
 
 def test_the_pages_of_a_template_are_one_path_per_size(spark):
