@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.llm.documents import DOCUMENT, attach, identified, packed, rows_of
+from lossledger.llm.documents import DOCUMENT, attach, identified, packed, rows_of, texts_for_python
 from lossledger.llm.expressions import WORD
 from lossledger.llm.simhash import HammingIndex, WindowFingerprints
 from lossledger.llm.words import Words, gram_hashes, lower_case, offsets, ranges, text_slices
@@ -125,7 +125,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     n_shards = 1 + max(
         passages.n_rows // PASSAGES_PER_SHARD, passages.measures["n_bytes"] // BYTES_PER_SHARD
     )
-    texts = identified(docs, F.make_valid_utf8("text").alias("text"))
+    texts = texts_for_python(docs, F.make_valid_utf8("text").alias("text"))
     schema = "doc_id bigint, text_hash bigint, item_id bigint, similarity double"
 
     def search(number: int) -> str:

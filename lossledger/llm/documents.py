@@ -21,6 +21,9 @@ DOCUMENT = ("doc_id", "text_hash")
 # many uncompressed bytes is worth broadcasting, to leave them where they are.
 MAX_FINDINGS_BYTES = 2**26
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -32,6 +35,22 @@ def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(doc_id, F.xxhash64("text").alias("text_hash"), *columns)
 
 
+def texts_for_python(docs: DataFrame, text: Column | str = "text") -> DataFrame:
+    """The :func:`identified` texts, in a session that hands them to Python in small batches."""
+    limit_arrow_batches(docs.sparkSession)
+    return identified(docs, text)
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Bound the bytes of a batch, unless the session has its own bound. Results are not affected.
+
+    Spark's default suits short rows. With texts, both the executor and each Python worker would
+    hold several copies of a batch of tens of megabytes, outside the heap, and keep that memory.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Like :func:`identified`, with the whole input in a struct ``row``, safe from name clashes."""
     return identified(docs, F.struct("*").alias("row"), *columns)

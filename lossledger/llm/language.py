@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.llm.byte_cnn import ByteNetwork, Windows
+from lossledger.llm.documents import limit_arrow_batches
 from lossledger.llm.words import lower_case, text_slices
 from lossledger.operators.joins import lookup
 
@@ -93,6 +94,7 @@ def train_language_model(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row; see :meth:`LanguageModel.predict`."""
+    limit_arrow_batches(docs.sparkSession)
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
@@ -110,6 +112,7 @@ def keep_languages(
     if model.network is None:
         return docs.where(F.col("text").rlike(LETTER))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    limit_arrow_batches(docs.sparkSession)
     predicted = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("guess"))
     accepted = F.col("guess.lang_pred").isin(sorted(wanted)) & (F.col("guess.score") >= min_score)
     return predicted.where(accepted).select("row.*")

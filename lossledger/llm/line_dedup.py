@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lossledger.filesystem import SharedPath
 from lossledger.llm.cuckoo import CuckooFilter
-from lossledger.llm.documents import DOCUMENT, attach, identified, packed
+from lossledger.llm.documents import DOCUMENT, attach, packed, texts_for_python
 from lossledger.llm.words import text_slices, utf8
 from lossledger.operators.joins import lookup
 from lossledger.scratch import materialise, save
@@ -161,7 +161,7 @@ class LineIndex:
 
     def _stripped(self, docs: DataFrame) -> DataFrame:
         probe = partial(_suspect_lines, self._shipped_filters(), self.settings.n_shards)
-        suspects = identified(docs, "text").mapInArrow(
+        suspects = texts_for_python(docs).mapInArrow(
             probe, "doc_id bigint, text_hash bigint, line int, key binary"
         )
         confirmed = lookup(suspects, self._table("frequent"), ["key"], "left_semi", costly=True)
@@ -208,7 +208,7 @@ def _keys_per_document(docs: DataFrame) -> DataFrame:
             yield batch.select(DOCUMENT).append_column("keys", column)
 
     schema = "doc_id bigint, text_hash bigint, keys array<binary>"
-    keyed = identified(docs, "text").mapInArrow(extract, schema)
+    keyed = texts_for_python(docs).mapInArrow(extract, schema)
     return materialise(keyed.dropDuplicates(DOCUMENT), "document_lines")
 
 

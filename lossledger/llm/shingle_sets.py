@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossledger.llm.documents import DOCUMENT, attach, identified, precedence
+from lossledger.llm.documents import DOCUMENT, attach, precedence, texts_for_python
 from lossledger.llm.prefix_tree import is_similar
 from lossledger.llm.words import Words, gram_hashes, run_starts, text_slices, utf8
 from lossledger.scratch import materialise, save
@@ -33,11 +33,11 @@ Batches = Iterator[pa.RecordBatch]
 
 FINGERPRINT = ("high", "low")
 
-SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 32
 
 # Each slice of texts sends one row to every bucket, so larger slices make fewer and fuller rows.
-CENSUS_SLICE_BYTES = 2**23
+CENSUS_SLICE_BYTES = 2**22
 
 _SEVERAL_OWNERS = 0
 
@@ -63,7 +63,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, docs: DataFrame, n_words: int, threshold: Fraction) -> ShingleSets:
-        texts = identified(docs, "text")
+        texts = texts_for_python(docs)
         shingled = texts.mapInArrow(
             partial(_fingerprints, n_words),
             "doc_id bigint, text_hash bigint, n_shingles bigint, high bigint, low bigint",

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.llm.documents import DOCUMENT, attach, identified, precedence, rows_of
+from lossledger.llm.documents import DOCUMENT, attach, precedence, rows_of, texts_for_python
 from lossledger.llm.expressions import bind, total
 from lossledger.llm.suffix_array import CODE, Anchors, equal_windows, window_hashes, word_codes
 from lossledger.llm.words import Words, offsets, run_starts, text_slices, utf8
@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, seed_words: int = 10) -
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must be between 1 and min_words")
-    search, texts = _Search(min_words, seed_words), identified(docs, "text")
+    search, texts = _Search(min_words, seed_words), texts_for_python(docs)
 
     scanned = materialise(texts.mapInArrow(search.seeds, _SEEDS), "seeds")
     anchors = scanned.where("seed is not null").select(*DOCUMENT, "number", "seed")
@@ -203,7 +203,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 10) -
     and ``text``. A removed span takes the white space after it along. Texts that lose nothing stay
     as they are, null ones too.
     """
-    spans = attach(identified(docs, "text"), repeated_spans(docs, min_words, seed_words), "left")
+    spans = attach(texts_for_python(docs), repeated_spans(docs, min_words, seed_words), "left")
     whole = spans.withColumns({c: F.coalesce(c, F.array()) for c in ("repeated", "removed")})
     measured = whole.select(
         "doc_id",

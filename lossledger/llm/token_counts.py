@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from lossledger.llm.documents import texts_for_python
 from lossledger.llm.words import text_slices, utf8
 
 # How byte-level BPE tokenizers cut a text into the pieces within which symbols may merge, in terms
@@ -119,7 +120,7 @@ def count_tokens(docs: DataFrame, model: BytePairModel) -> DataFrame:
                 }
             )
 
-    texts = docs.select(docs["doc_id"].cast("bigint"), "text")
+    texts = texts_for_python(docs).select("doc_id", "text")
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
