@@ -20,8 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A failed task is tried again, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+            # Thousands of tiny jobs finish before the optimising compiler would pay off. Without it
+            # the code cache is small by default, and the JVM dies when generated code fills that.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": 8,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
