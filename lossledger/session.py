@@ -20,12 +20,17 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the defaults."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("lossledger").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("lossledger").config(map=chosen).getOrCreate()
+    # Spark lists many folders with a task for each, which on one machine costs more than listing.
+    if is_local(spark) and spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
