@@ -26,11 +26,17 @@ class BloomFilter:
     n_blocks: int
 
     @classmethod
-    def build(cls, rows: DataFrame, column: str, path: str) -> BloomFilter:
-        """Digest the non-null values of ``column`` into the new folder ``path``."""
-        n_blocks = max(1, math.ceil(rows.count() / VALUES_PER_BLOCK))
-        words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(WORDS)]
-        blocks = _hashed(rows.dropna(subset=column), column, n_blocks).groupBy("block").agg(*words)
+    def build(
+        cls, rows: DataFrame, column: str, path: str, max_blocks: float = math.inf
+    ) -> BloomFilter:
+        """Digest the non-null values of ``column`` into the new folder ``path``.
+
+        A filter that is held to ``max_blocks`` lets more unknown values pass, but loses none.
+        """
+        n_blocks = max(1, min(math.ceil(rows.count() / VALUES_PER_BLOCK), max_blocks))
+        value = F.col(column)
+        words = [F.bit_or(bit).alias(word) for word, bit in _bits(value).items()]
+        blocks = rows.dropna(subset=column).groupBy(_block(value, n_blocks)).agg(*words)
         blocks.withColumn("n_blocks", F.lit(n_blocks).cast("bigint")).write.parquet(path)
         return cls(rows.sparkSession.read.schema(_SCHEMA).parquet(path), n_blocks)
 
@@ -40,23 +46,25 @@ class BloomFilter:
         some_block = blocks.select("n_blocks").first()
         return cls(blocks, some_block.n_blocks if some_block else 1)
 
+    def mark(self, rows: DataFrame, value: Column) -> DataFrame:
+        """All ``rows``, with whether their ``value`` is ``maybe_known``. The others are new."""
+        blocks = self.blocks.select(F.col("block").alias("_block"), F.struct(*WORDS).alias("_set"))
+        joined = rows.join(blocks, _block(value, self.n_blocks) == F.col("_block"), "left")
+        are_set = (F.col("_set")[word].bitwiseAND(bit) != 0 for word, bit in _bits(value).items())
+        maybe_known = F.coalesce(reduce(operator.and_, are_set), F.lit(False))
+        return joined.withColumn("maybe_known", maybe_known).drop(*blocks.columns)
+
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """The distinct non-null values of ``column``; those not ``maybe_known`` are new."""
-        values = _hashed(rows.select(column).dropna().distinct(), column, self.n_blocks)
-        bits_set = (F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(WORDS))
-        maybe_known = F.coalesce(reduce(operator.and_, bits_set), F.lit(False))
-        joined = values.join(self.blocks, "block", "left")
-        return joined.select(column, maybe_known.alias("maybe_known"))
+        """:meth:`mark` the distinct non-null values of ``column``."""
+        return self.mark(rows.select(column).dropna().distinct(), F.col(column))
 
 
-def _hashed(rows: DataFrame, column: str, n_blocks: int) -> DataFrame:
-    return rows.select(
-        column,
-        F.pmod(F.xxhash64(F.lit("block"), column), F.lit(n_blocks)).alias("block"),
-        F.xxhash64(F.lit("bits"), column).alias("bits"),
-    )
+def _block(value: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), value), F.lit(n_blocks)).alias("block")
 
 
-def _bit(word_number: int) -> Column:
-    """A value's bit in one word, chosen by six bits of its hash."""
-    return F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * word_number}) & 63))")
+def _bits(value: Column) -> dict[str, Column]:
+    """A value's bit in each word, chosen by six bits of its hash."""
+    hashed, one = F.xxhash64(F.lit("bits"), value), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(len(WORDS)))
+    return {word: F.call_function("shiftleft", one, place) for word, place in zip(WORDS, places)}

@@ -133,9 +133,14 @@ class Dimension:
                 return cited.join(facts, how)
         return self._shuffled_join(facts, how, hot_hashes)
 
+    def key_hash(self, facts: DataFrame) -> Column:
+        """A hash of the key that is the same on both sides, even if their types differ."""
+        types = dict(facts.dtypes)
+        return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
+
     def _probe(self, facts: DataFrame) -> tuple[float, list[int]]:
         """Estimate how many ``facts`` there are, and the hashes of their hot keys."""
-        hashes = facts.select(self._key_hash(facts).alias("hash")).sample(PROBED_SHARE, seed=1)
+        hashes = facts.select(self.key_hash(facts).alias("hash")).sample(PROBED_SHARE, seed=1)
         ranked = hashes.rollup("hash").count().orderBy(F.desc("count"))
         counts = dict(ranked.take(MAX_SALTED_KEYS + 1))
         n_probed = counts.pop(None, 0)
@@ -162,18 +167,13 @@ class Dimension:
         if not hot_hashes:
             return join_on(facts, self.rows.hint(strategy), self.keys, how)
 
-        is_hot = self._key_hash(facts).isin(*hot_hashes)
+        is_hot = self.key_hash(facts).isin(*hot_hashes)
         salt = F.when(is_hot, F.spark_partition_id() % n_tasks).otherwise(0)
         salts = F.sequence(F.lit(0), F.when(is_hot, n_tasks - 1).otherwise(0))
         repeated = self.rows.withColumn("_salt", F.explode(salts)).hint(strategy)
         joined = join_on(facts.withColumn("_salt", salt), repeated, [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
-    def _key_hash(self, facts: DataFrame) -> Column:
-        """A hash of the key that is the same on both sides, even if their types differ."""
-        types = dict(facts.dtypes)
-        return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
-
 
 def lookup(
     facts: DataFrame,

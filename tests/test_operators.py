@@ -221,3 +221,12 @@ def test_a_saved_bloom_filter_knows_every_value_and_few_others(spark, tmp_path):
     passed = {int(value) for value, maybe_known in tuples(screened) if maybe_known}
     assert passed >= set(range(20_000)) and len(passed) < 20_040
     assert sum(file.stat().st_size for file in tmp_path.glob("digest/*.parquet")) < 4 * 20_000
+
+
+def test_an_overfull_bloom_filter_marks_every_row_and_loses_no_value(spark, tmp_path):
+    rows = spark.range(3000).select((F.col("id") % 2000).alias("value"), F.col("id").alias("block"))
+    digest = BloomFilter.build(rows.where("block < 500"), "value", str(tmp_path / "digest"), 4)
+    marked = tuples(digest.mark(rows, F.col("value")))
+    assert digest.n_blocks == 4 and sorted(block for _, block, _ in marked) == list(range(3000))
+    passed = {value for value, _, maybe_known in marked if maybe_known}
+    assert passed > set(range(500)) and len(passed) < 1200
