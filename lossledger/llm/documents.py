@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import TypeVar
 
 import numpy as np
@@ -10,8 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.operators.bloom import BloomFilter
+from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, join_on
 from lossledger.operators.sizing import broadcast_limit
+from lossledger.scratch import new_folder
 
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
@@ -21,6 +25,11 @@ DOCUMENT = ("doc_id", "text_hash")
 # many uncompressed bytes is worth broadcasting, to leave them where they are.
 MAX_FINDINGS_BYTES = 2**26
 
+# Of more findings, a Bloom filter of the keys is broadcast instead. This many blocks take 64 MB,
+# and with this many keys they still turn away two of three other rows.
+MAX_SIEVE_BLOCKS = 800_000
+MAX_SIEVED_KEYS = 100_000_000
+
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 2**22
 
@@ -77,11 +86,27 @@ def attach(
 ) -> DataFrame:
     """Join ``findings`` to ``heavy`` rows, with null keys equal.
 
-    The findings are written and measured. Within ``MAX_FINDINGS_BYTES`` they are broadcast, unless
-    the session forbids broadcasts. Beyond it both sides are shuffled, with hot keys salted.
+    The findings are written and measured, and their size picks one of three plans with the same
+    result. Within ``MAX_FINDINGS_BYTES`` they are broadcast. Within ``MAX_SIEVED_KEYS`` only the
+    heavy rows that may have a finding are shuffled. Beyond that, or if the session forbids
+    broadcasts, all are. A shuffle salts the hot keys.
     """
     if isinstance(findings, DataFrame):
         findings = Dimension.computed(findings, keys, "findings")
-    if findings.n_bytes <= MAX_FINDINGS_BYTES and broadcast_limit(heavy.sparkSession) >= 0:
+    if broadcast_limit(heavy.sparkSession) < 0 or findings.n_rows > MAX_SIEVED_KEYS:
+        return findings.join(heavy, how)
+    if findings.is_small or findings.n_bytes <= MAX_FINDINGS_BYTES:
         return join_on(heavy, F.broadcast(findings.rows), findings.keys, how)
-    return findings.join(heavy, how)
+    suspects, others = _sieved(heavy, findings)
+    joined = findings.join(suspects, how)
+    return stack([joined, others]) if how in ("left", "left_anti") else joined
+
+
+def _sieved(heavy: DataFrame, findings: Dimension) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a finding and those that cannot, each by a scan without a shuffle."""
+    key, folder = findings.key_hash(heavy), new_folder(heavy.sparkSession, "sieve")
+    keys = findings.rows.select(key.alias("key"))
+    sieve = BloomFilter.build(keys, "key", folder, MAX_SIEVE_BLOCKS)
+    marked = replace(sieve, blocks=F.broadcast(sieve.blocks)).mark(heavy, key)
+    suspect = F.col("maybe_known")
+    return marked.where(suspect).drop(suspect), marked.where(~suspect).drop(suspect)
