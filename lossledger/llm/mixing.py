@@ -8,7 +8,8 @@
    ranked by their random odds divided by their inclusion odds, and taken in that order. The size
    of the sample is fixed in words, so a source misses its target by half a document at most.
 
-Only ids and sizes are shuffled, and no task ranks a whole source.
+Only ids and sizes are shuffled, and no task ranks a whole source. The outcome is a few rates and
+one last rank for each source, from which every text can tell its own copies where it lies.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lossledger.llm.documents import DOCUMENT, attach, identified, packed
 from lossledger.llm.expressions import WORD, text_or_empty
-from lossledger.operators.joins import join_on, lookup
+from lossledger.operators.joins import Dimension, join_on, lookup
 from lossledger.operators.numbering import assign_ids
 from lossledger.scratch import materialise, save
 
@@ -29,6 +30,8 @@ from lossledger.scratch import materialise, save
 CLASSES_PER_DOUBLING = 4
 
 _UNIT = (*DOCUMENT, "source")
+_CLASS = ("source", "size_class")
+_NO_WORDS = -1
 
 
 @dataclass(frozen=True)
@@ -64,21 +67,31 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     the seed, so a rerun or a retried task makes the same choices.
     """
     sizes = _sizes(docs)
-    planned = lookup(sizes, _copies(sizes, mixture), _UNIT)
-    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
+    planned = lookup(sizes, _quotas(sizes, mixture), _CLASS)
+    copies = _copies(mixture.seed).alias("copies")
+    return planned.select("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row as many times as :func:`plan_mix` says."""
-    copies = _copies(_sizes(docs), mixture).where("copies > 0").select(*_UNIT, "copies")
-    chosen = attach(packed(docs, "source"), copies, keys=_UNIT)
-    return chosen.select(F.inline(F.array_repeat("row", "copies")))
+    classed = packed(docs, "source", _size_class(_size()))
+    planned = attach(classed, _quotas(_sizes(docs), mixture), keys=_CLASS)
+    return planned.select(F.inline(F.array_repeat("row", _copies(mixture.seed))))
+
+
+def _size() -> Column:
+    return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
+
+
+def _size_class(size: Column) -> Column:
+    """Texts without words have a class of their own, below all others."""
+    nearest = F.floor(CLASSES_PER_DOUBLING * F.log2(size) + 0.5)
+    return F.coalesce(nearest, F.lit(_NO_WORDS)).alias("size_class")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
-    sizes = materialise(identified(docs, "source", size), "sizes")
-    return sizes.withColumn("size_class", F.floor(CLASSES_PER_DOUBLING * F.log2("size") + 0.5))
+    sizes = materialise(identified(docs, "source", _size().alias("size")), "sizes")
+    return sizes.select("*", _size_class(F.col("size")))
 
 
 def _targets(classes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -110,9 +123,9 @@ def _rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     turn gives a factor that would fill the target, and the greatest of those is the right one. The
     words that whole copies leave open are for the sample to fill.
     """
-    classes = sizes.groupBy("source", "size_class").agg(F.sum("size").alias("words"))
+    classes = sizes.groupBy(*_CLASS).agg(F.sum("size").alias("words"))
     words, target, cap = F.col("words"), F.col("target"), mixture.max_copies
-    doublings = F.col("size_class") / CLASSES_PER_DOUBLING
+    doublings = F.nullif("size_class", F.lit(_NO_WORDS)) / CLASSES_PER_DOUBLING
     preference = F.zeroifnull(F.pow(2, mixture.length_preference * doublings))
 
     source = Window.partitionBy("source")
@@ -129,20 +142,31 @@ def _rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _copies(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """``source_size``, ``target`` and ``copies`` of each document in each source."""
+def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """The :func:`_rates`, with the place of the ``last`` document in each source's sample."""
+    rates = Dimension.computed(_rates(sizes, mixture), _CLASS, "mix_rates")
     units = sizes.groupBy(*_UNIT, "size_class").agg(F.sum("size").alias("words"))
-    expected = lookup(units, _rates(sizes, mixture), ["source", "size_class"])
+    uncertain = rates.select("rate", "open_words").join(units).where(_chance() > 0)
+    ranked = _with_words_ahead(uncertain.withColumn("rank", _rank(mixture.seed)).drop("rate"))
+
+    drawn = ranked.where(F.col("words_ahead") + F.col("words") / 2 <= F.col("open_words"))
+    lasts = drawn.groupBy("source").agg(F.max(F.struct("rank", *DOCUMENT)).alias("last"))
+    return join_on(rates.rows, lasts, ["source"], "left")
+
+
+def _copies(seed: int) -> Column:
+    """How often a row is taken, given the quota of its class."""
+    in_sample = F.struct(_rank(seed).alias("rank"), *DOCUMENT) <= F.col("last")
+    return F.floor("rate").cast("int") + F.when((_chance() > 0) & in_sample, 1).otherwise(0)
+
+
+def _chance() -> Column:
+    return F.col("rate") - F.floor("rate")
 
-    certain = F.floor("rate").cast("int")
-    chance = F.col("rate") - certain
-    draw = (F.pmod(F.xxhash64(*_UNIT, F.lit(mixture.seed)), 2**50) + 0.5) / 2**50
-    rank = F.coalesce(F.try_divide(_odds(draw), _odds(chance)), F.lit(float("inf")))
-    ranked = _with_words_ahead(expected.withColumn("rank", rank))
 
-    drawn = (chance > 0) & (F.col("words_ahead") + F.col("words") / 2 <= F.col("open_words"))
-    copies = (certain + drawn.cast("int")).alias("copies")
-    return ranked.select(*_UNIT, "source_size", "target", copies)
+def _rank(seed: int) -> Column:
+    draw = (F.pmod(F.xxhash64(*_UNIT, F.lit(seed)), 2**50) + 0.5) / 2**50
+    return F.try_divide(_odds(draw), _odds(_chance()))
 
 
 def _odds(probability: Column) -> Column:

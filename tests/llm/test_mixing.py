@@ -3,8 +3,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lossledger.llm import documents
 from lossledger.llm.mixing import Mixture, mix_sources, plan_mix, repeating_weights
-from tests.comparing import bag, settings, tuples
+from tests.comparing import bag, plan_of, settings, tuples
 from tests.llm.corpus import CLASHING_COLUMNS, frame, with_clashes, with_odd_rows, words_of
 
 
@@ -64,6 +65,15 @@ def test_targets_are_met_within_half_a_document_however_the_rows_are_partitioned
     assert mixed == Counter((*row, *CLASHING_COLUMNS) for row in repeats)
 
 
+def test_texts_learn_their_copies_without_a_shuffle_or_a_table_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_FINDINGS_BYTES", 2000)
+    docs = frame(spark, [(i, "w w", "a") for i in range(3000)], "source").checkpoint()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 0}):
+        mixed = mix_sources(docs, Mixture(weights_of(spark, a=1.0), budget_share=1.5))
+        assert "hashpartitioning" not in plan_of(mixed, "simple")
+        assert Counter(bag(mixed).values()) == {1: 1500, 2: 1500}
+
+
 def test_preferred_documents_stop_at_the_cap_and_leave_the_rest_to_the_others(spark):
     # 1,950 words by size would take the long documents over twice; twice leaves 150 of 300 words.
     rows = [(i, "w " * (3 if i < 300 else 1), "a") for i in range(600)]
