@@ -68,7 +68,7 @@ def format_preferences(
     ``split`` (there are more parts), ``missing_side``, ``identical``, ``no_prompt``, or
     ``no_reply`` (a completion does not start with the assistant).
 
-    Repeated rows count once. Of different rows for one turn, that with the least role and MD5 of
+    Repeated rows count once. Of different rows for one turn, that with the least role and hash of
     its text is used. A null text is empty, a null role ``unknown``, and a null turn comes before
     turn 0. Rows without a ``conv_id`` or one of the two ``SIDES`` are in no pair and are ignored.
     """
@@ -78,7 +78,7 @@ def format_preferences(
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         text_or_empty().alias("text"),
     )
-    version = F.struct("role", F.md5("text").alias("text"))
+    version = F.struct("role", F.xxhash64("text").alias("text"))
     digests = messages.groupBy(*_MESSAGE, "part").agg(
         F.min(version).alias("winner"), (F.min(version) != F.max(version)).alias("contested")
     )
@@ -87,8 +87,7 @@ def format_preferences(
     conflicts = digests.where("contested").drop("part")
     resolved = attach(messages, conflicts, "left", _MESSAGE)
     parts = _parts(resolved.where(F.isnull("winner") | (F.col("winner") == version)))
-    forks = _forks(_parts(digests.select(*_MESSAGE, "part", "contested", "winner.*")))
-    return _examples(attach(parts, forks, "left", ["conv_id"]), template)
+    return _examples(attach(parts, _forks(digests), "left", ["conv_id"]), template)
 
 
 def _parts(messages: DataFrame) -> DataFrame:
@@ -102,8 +101,12 @@ def _parts(messages: DataFrame) -> DataFrame:
     return messages.groupBy("conv_id", "part").agg(*map(side, SIDES), contested)
 
 
-def _forks(parts: DataFrame) -> DataFrame:
+def _forks(digests: DataFrame) -> DataFrame:
     """For the pairs with several parts: the first one in which the sides differ."""
+    # Nearly all pairs lie wholly in part 0, and their digests need no second shuffle.
+    long = digests.where("part != 0").select("conv_id").distinct()
+    of_long = attach(digests, long, "left_semi", ["conv_id"])
+    parts = _parts(of_long.select(*_MESSAGE, "part", "contested", "winner.*"))
     fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("part"))).alias("fork")
     return parts.groupBy("conv_id").agg(fork, (F.count("*") > 1).alias("split")).where("split")
 
