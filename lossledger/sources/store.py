@@ -28,6 +28,7 @@ from lossledger.filesystem import SharedPath
 from lossledger.functions.dates import date_number
 from lossledger.operators.columns import conform
 from lossledger.operators.constraints import insertable
+from lossledger.operators.counting import RowCounter
 from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
 from lossledger.operators.partitioning import arrange
@@ -148,10 +149,10 @@ class Store:
                 offered, n_offered = inserted, n_inserted = self._add(table, typed)
             elif within is not None and len(spec.unique_keys) == 1 and not spec.auto_id:
                 rivals = within.select().join(within.in_range(self.read(table)), "left_semi")
-                counted = typed.observe(tally := Observation(), F.count(F.lit(1)).alias("n_rows"))
-                admitted = insertable(counted, rivals, spec.required, spec.unique_keys)
+                counter = RowCounter(typed)
+                admitted = insertable(counter.rows, rivals, spec.required, spec.unique_keys)
                 inserted, n_inserted = self._add(table, admitted)
-                offered, n_offered = typed, tally.get.get("n_rows", 0)
+                offered, n_offered = typed, counter.total()
             else:
                 batch, admitted = self._admit(table, typed)
                 inserted, n_inserted = self._add(table, admitted)
