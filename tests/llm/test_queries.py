@@ -18,6 +18,7 @@ from lossledger.llm import queries
 from lossledger.llm.documents import read_corpus_table
 from lossledger.scratch import materialise
 from tests.comparing import bag, tuples
+from tests.failures import losing_shuffles
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes
 
 QUERIES = (
@@ -56,6 +57,15 @@ def test_query_gives_what_its_sql_states(spark, corpus_dir, query):
     assert bag(result) == Counter(expected.fetchall())
 
 
+@pytest.mark.parametrize(
+    "query", [queries.repeated_passages, queries.near_duplicate_groups, queries.source_mix]
+)
+def test_lost_shuffles_do_not_change_the_result(spark, sample_dir, query):
+    with losing_shuffles(spark):
+        disturbed = query(spark, sample_dir).orderBy("doc_id").collect()
+    assert disturbed == query(spark, sample_dir).orderBy("doc_id").collect()
+
+
 def test_languages_of_held_out_documents_are_predicted(spark, corpus_dir):
     truth = dict(tuples(read_corpus_table(spark, corpus_dir).select("doc_id", "lang")))
     predicted = tuples(queries.language_predictions(spark, corpus_dir))
