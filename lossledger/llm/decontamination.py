@@ -4,14 +4,14 @@ Texts are compared in lower case and without punctuation, as shingles of a few w
 searched for are the items, and those of their longer lines that no other item has, so that a
 question is found without its answer but a shared instruction proves nothing.
 
-1. Every window of a document, at every position and in the sizes of the passages, gets a SimHash
-   fingerprint. To keep the sizes few, they are rounded down to a ladder with steps of a fifth.
-2. A multi-index search finds every passage whose fingerprint is within the radius.
-3. Each candidate is verified on the passage's true length, by the exact weighted similarity.
-
-A word-for-word copy is always found. An edited one is found if a window over it stays within the
-radius, which gets likelier with its similarity. Documents are never shuffled: the benchmark goes to
-them in shards of bounded size, with one scan for each.
+1. Every shingle of a document is looked up among those of the passages.
+2. A window of a passage's length can share no more with it than the weight of its hits. It is a
+   candidate if that would be enough for the least similarity.
+3. Each candidate is verified by the exact weighted similarity.
+
+So every copy that is similar enough is found, as if all windows were compared with all passages.
+Documents are never shuffled: the benchmark goes to them in shards of bounded size, with one scan
+for each.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from lossledger.llm.words import Words, gram_hashes, lower_case, offsets, ranges
 from lossledger.operators.joins import lookup
 from lossledger.scratch import save
 
-# A shard of the benchmark stays within both limits on average. Its index takes about 30 MB.
+# A shard of the benchmark stays within both limits on average, which bounds its index.
 PASSAGES_PER_SHARD = 5_000
 BYTES_PER_SHARD = 2**23
 
@@ -57,13 +57,15 @@ class Matching:
 
     The similarity of a window and a passage is the weight of the shingles that they share, repeats
     included, over the mean of their own weights. A shingle weighs the bytes of its words, so runs
-    of short common words count little. ``radius`` is in bits of the 64 of a fingerprint; search
-    time falls fivefold with every four bits less.
+    of short common words count little.
+
+    Without a ``radius`` the search is exact. With one, only windows whose SimHash fingerprint is
+    within so many of 64 bits of a passage's are verified, which misses some edited copies.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
-    radius: int = 15
+    radius: int | None = None
     min_line_words: int = 10
 
 
@@ -160,13 +162,75 @@ class _Shingles:
         weights = n_bytes[n_words:] - n_bytes[:-n_words]
         return cls(words, gram_hashes(words.hashes, n_words), weights, counts)
 
-
-class _PassageIndex:
+    def cut_off(
+        self, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where these windows start and end within their texts."""
+        origins = self.words.bounds[rows]
+        ends = np.minimum(starts + lengths, origins + self.counts[rows])
+        return np.maximum(starts, origins), ends
+
+
+class _OverlapSearch:
+    """Finds every window that holds enough of a passage's shingles to be similar to it."""
+
+    def __init__(self, passages: _Shingles, min_similarity: float) -> None:
+        self._min_similarity, self._bounds = min_similarity, offsets(passages.counts)
+        places = ranges(passages.words.bounds[:-1], passages.counts)
+        self._hashes, self._numbers = np.unique(passages.hashes[places], return_inverse=True)
+        self._weights = passages.weights[places]
+        self._totals = np.diff(offsets(self._weights)[self._bounds])
+        # A window weighs at least what it shares, so one that shares less cannot be similar enough.
+        self._least = np.maximum(np.floor(self._totals * min_similarity / (2 - min_similarity)), 1)
+        # A sparse table of the hashes' low bits spares most shingles the binary search.
+        self._known = np.zeros(8 << len(self._hashes).bit_length(), bool)
+        self._known[self._slots(self._hashes)] = True
+
+    def candidates(self, shingles: _Shingles) -> Iterator[np.ndarray]:
+        """Batches of texts, the places in them where a passage may start, and those passages."""
+        places, numbers = self._hits(shingles)
+        counts = np.bincount(numbers, minlength=len(self._hashes))
+        listed, firsts = places[np.argsort(numbers)], offsets(counts)
+        present = np.diff(offsets(self._weights * (counts[self._numbers] > 0))[self._bounds])
+        running = offsets(shingles.weights)
+        for passage in np.flatnonzero(present >= self._least):
+            own = np.unique(self._numbers[self._bounds[passage] : self._bounds[passage + 1]])
+            hits = np.sort(listed[ranges(firsts[own], counts[own])])
+            yield self._windows(shingles, running, hits, passage)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._known) - 1)
+
+    def _hits(self, shingles: _Shingles) -> tuple[np.ndarray, np.ndarray]:
+        """The places where a text has a shingle of any passage, and the numbers of those."""
+        places = np.flatnonzero(self._known.take(self._slots(shingles.hashes)))
+        hashes, rows = shingles.hashes[places], shingles.words.text_of(places)
+        numbers = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        inside = places < shingles.words.bounds[rows] + shingles.counts[rows]
+        found = inside & (self._hashes[numbers] == hashes)
+        return places[found], numbers[found]
+
+    def _windows(
+        self, shingles: _Shingles, running: np.ndarray, hits: np.ndarray, passage: int
+    ) -> np.ndarray:
+        """The candidates for one passage. Each window is listed once, under its first hit."""
+        length, total = self._bounds[passage + 1] - self._bounds[passage], self._totals[passage]
+        rows, gained = shingles.words.text_of(hits), offsets(shingles.weights[hits])
+        gaps = np.append(length, np.where(np.diff(rows), length, np.minimum(np.diff(hits), length)))
+        in_reach = gained[np.searchsorted(hits, hits + length)] - gained[:-1]
+        n_windows = np.where(in_reach >= self._least[passage], gaps, 0)
+        starts, rows = ranges(hits - n_windows + 1, n_windows), np.repeat(rows, n_windows)
+        firsts, ends = shingles.cut_off(rows, starts, length)
+        held = gained[np.searchsorted(hits, ends)] - gained[np.searchsorted(hits, firsts)]
+        at_most = 2 * np.minimum(held, total) / (running[ends] - running[firsts] + total)
+        windows = np.stack([rows, starts, np.full_like(rows, passage)])
+        return windows[:, at_most >= self._min_similarity]
+
+
+class _FingerprintSearch:
     """The fingerprints of the middle of each passage, in one index per window size."""
 
-    def __init__(self, texts: pa.Array, matching: Matching) -> None:
-        self._matching = matching
-        self._passages = passages = _Shingles.of(texts, matching.shingle_words)
+    def __init__(self, passages: _Shingles, radius: int) -> None:
         sizes = np.array([window_size(n) if n else 0 for n in passages.counts], np.int64)
         self._margins = (passages.counts - sizes) // 2
         self._indexes = {}
@@ -175,20 +239,9 @@ class _PassageIndex:
             starts = passages.words.bounds[members] + self._margins[members]
             middles = [WindowFingerprints(passages.hashes[s : s + size], size) for s in starts]
             fingerprints = np.concatenate([middle.of_size(size) for middle in middles])
-            self._indexes[size] = members, HammingIndex(fingerprints, matching.radius)
-
-    def best_matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of a text and a passage that it holds, and their best similarity."""
-        shingles, best = _Shingles.of(texts, self._matching.shingle_words), {}
-        for rows, starts, passages in self._candidates(shingles):
-            similarities = self._similarities(shingles, rows, starts, passages)
-            for verified in np.flatnonzero(similarities >= self._matching.min_similarity):
-                pair = rows[verified], passages[verified]
-                best[pair] = max(best.get(pair, 0), similarities[verified])
-        pairs = np.array(list(best), np.int64).reshape(-1, 2)
-        return pairs[:, 0], pairs[:, 1], np.array(list(best.values()), float)
+            self._indexes[size] = members, HammingIndex(fingerprints, radius)
 
-    def _candidates(self, shingles: _Shingles) -> Iterator[np.ndarray]:
+    def candidates(self, shingles: _Shingles) -> Iterator[np.ndarray]:
         """Batches of texts, the places in them where a passage may start, and those passages."""
         largest = max(self._indexes, default=0)
         for first in range(0, len(shingles.hashes) if largest else 0, WINDOWS_PER_STEP):
@@ -202,7 +255,33 @@ class _PassageIndex:
                 inside = places + size <= shingles.words.bounds[rows] + shingles.counts[rows]
                 starts = places - self._margins[passages]
                 candidates.append(np.stack([rows, starts, passages])[:, inside])
-            batch = np.hstack(candidates)
+            yield np.hstack(candidates)
+
+
+class _PassageIndex:
+    """Searches texts for the passages of a shard, and verifies what it finds."""
+
+    def __init__(self, texts: pa.Array, matching: Matching) -> None:
+        self._matching = matching
+        self._passages = passages = _Shingles.of(texts, matching.shingle_words)
+        if matching.radius is None:
+            self._search = _OverlapSearch(passages, matching.min_similarity)
+        else:
+            self._search = _FingerprintSearch(passages, matching.radius)
+
+    def best_matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of a text and a passage that it holds, and their best similarity."""
+        shingles, best = _Shingles.of(texts, self._matching.shingle_words), {}
+        for rows, starts, passages in self._candidates(shingles):
+            similarities = self._similarities(shingles, rows, starts, passages)
+            for verified in np.flatnonzero(similarities >= self._matching.min_similarity):
+                pair = rows[verified], passages[verified]
+                best[pair] = max(best.get(pair, 0), similarities[verified])
+        pairs = np.array(list(best), np.int64).reshape(-1, 2)
+        return pairs[:, 0], pairs[:, 1], np.array(list(best.values()), float)
+
+    def _candidates(self, shingles: _Shingles) -> Iterator[np.ndarray]:
+        for batch in self._search.candidates(shingles):
             n_parts = 1 + self._passages.counts[batch[2]].sum() // VERIFIED_SHINGLES_PER_STEP
             yield from np.array_split(batch, n_parts, axis=1)
 
@@ -210,9 +289,8 @@ class _PassageIndex:
         self, shingles: _Shingles, rows: np.ndarray, starts: np.ndarray, passages: np.ndarray
     ) -> np.ndarray:
         """Compare each passage with a window of its length, cut off at the ends of the text."""
-        own, origins = self._passages, shingles.words.bounds[rows]
-        firsts = np.maximum(starts, origins)
-        ends = np.minimum(starts + own.counts[passages], origins + shingles.counts[rows])
+        own = self._passages
+        firsts, ends = shingles.cut_off(rows, starts, own.counts[passages])
         window = _Bags.of(shingles, firsts, ends - firsts)
         passage = _Bags.of(own, own.words.bounds[passages], own.counts[passages])
         _, here, there = np.intersect1d(window.keys, passage.keys, True, return_indices=True)

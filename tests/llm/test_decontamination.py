@@ -63,6 +63,39 @@ def test_edited_copies_are_found_and_every_finding_is_verified(spark):
         assert np.mean([score > 0 for score, best in zip(found, truth) if best >= least]) >= recall
 
 
+@pytest.mark.parametrize("least", [0.5, 0.75])
+def test_every_copy_down_to_the_threshold_is_found_with_its_best_similarity(spark, least):
+    # The items and their edited copies are made up for this test.
+    rng = random.Random(5)
+    items = [prose(rng, n) for n in range(15, 60) for _ in range(10)]
+    copies = (edited(rng, item, rng.randint(1, 4)) for item in items)
+    texts = [prose(rng, rng.choice([0, 9])) + c + prose(rng, rng.choice([0, 9])) for c in copies]
+    truth = [best_similarity(words, item) for words, item in zip(texts, items)]
+    found = leaks(spark, map(" ".join, texts), map(" ".join, items), Matching(min_similarity=least))
+
+    assert sum(least <= best < least + 0.05 for best in truth) >= 20
+    assert found == [([i], best) if best >= least else ([], 0.0) for i, best in enumerate(truth)]
+
+
+def test_repeated_and_shared_shingles_give_the_result_of_comparing_all_windows(spark):
+    rng = random.Random(6)
+    drawn = [tuple(rng.choices(["a", "bcd"], k=rng.randint(5, 24))) for _ in range(80)]
+    items, texts = sorted(set(drawn[:20])), drawn[20:]
+    expected = []
+    for words in texts:
+        truth = (best_similarity(words, item) for item in items)
+        scores = {i: best for i, best in enumerate(truth) if best >= 0.75}
+        expected.append((list(scores), max(scores.values(), default=0.0)))
+    assert leaks(spark, map(" ".join, texts), map(" ".join, items)) == expected
+
+
+def test_a_search_by_fingerprints_finds_word_for_word_copies(spark):
+    rng = random.Random(7)
+    item, clean = (" ".join(prose(rng, 30)) for _ in range(2))
+    found = leaks(spark, [f"{clean} {item}", clean], [item], Matching(radius=3))
+    assert found == [([0], 1.0), ([], 0.0)]
+
+
 def test_a_question_counts_without_its_answer_but_a_shared_instruction_does_not(spark):
     rng = random.Random(3)
     instruction, *lines = (" ".join(prose(rng, 20)) for _ in range(5))
