@@ -27,10 +27,15 @@ class Encoding:
 _LOWER, _UPPER = string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase
 _MIXED = _UPPER + string.ascii_lowercase
 
+# Letters go by their frequency in English, so that words and names crowd into the first cells.
+_LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
+
 # A string is taken to be in the first of these that has all its symbols.
 ENCODINGS = (
     Encoding("hex", _LOWER[:16]),
     Encoding("hex", _UPPER[:16]),
+    Encoding("letters", _LETTERS.upper()),
+    Encoding("letters", _LETTERS + _LETTERS.upper()),
     Encoding("base32", "234567" + string.ascii_uppercase),
     Encoding("base36", _LOWER),
     Encoding("base36", _UPPER),
@@ -84,13 +89,11 @@ def discovery_cutoff(p_values: Column, rate: float) -> Column:
 
 
 def _infer_encoding(token: Column) -> Column:
-    """Null for a string without any digit, which is a word or a name."""
-
     def if_fitting(encoding: Encoding) -> Column:
         fields = (F.lit(value).alias(name) for name, value in asdict(encoding).items())
         return F.when(token.rlike(f"^[{encoding.alphabet}]+$"), F.struct(*fields))
 
-    return F.when(token.rlike("[0-9]"), F.coalesce(*map(if_fitting, ENCODINGS)))
+    return F.coalesce(*map(if_fitting, ENCODINGS))
 
 
 def _chi_squared(values: Column, size: Column) -> Column:

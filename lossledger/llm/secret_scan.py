@@ -1,6 +1,7 @@
 """Find credentials in texts, by their known shapes and by how random they look.
 
-Every long run of key characters is a candidate for the tests in :mod:`~lossledger.llm.randomness`.
+Every long run of one encoding's characters is a candidate for the tests in
+:mod:`~lossledger.llm.randomness`, and so is every long piece between its separators, as in a path.
 It is reported if it passes for random, and if its chance of being ordinary text, which falls with
 its length, survives false-discovery control among all candidates of its document. Everything is
 built-in expressions in one pass, without a shuffle.
@@ -23,7 +24,10 @@ ASSIGNMENT = (
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_STRING = "[0-9a-f]{16,}"
-CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+RUN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+
+# A separator may belong to a key or end it, so a run is cut at "-_", at "+/", and at all four.
+PIECES = ("[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}", "[A-Za-z0-9]{20,}")
 
 # The share of truly random strings that the tests may take for biased.
 MISS_RATE = 0.001
@@ -44,8 +48,9 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
         _spans(_located(text, ACCESS_KEY), "access"),
         _spans(_located(text, HEX_STRING), "hex"),
     )
-    discoveries = _spans(_discoveries(_located(text, CANDIDATE), false_discovery_rate), "random")
-    kept = bind(F.sort_array(F.concat(shapes, discoveries)), _without_covered_discoveries)
+    discoveries = _spans(_discoveries(_candidates(text), false_discovery_rate), "random")
+    merged = bind(F.sort_array(discoveries), _merged)
+    kept = bind(F.sort_array(F.concat(shapes, merged)), _without_covered_discoveries)
     return F.transform(
         kept,
         lambda span: F.struct(
@@ -73,6 +78,19 @@ def _located(text: Column, pattern: str) -> Column:
     return bind(matches(text, pattern), locate)
 
 
+def _candidates(text: Column) -> Column:
+    """(``token``, ``end``) of each run that fits an encoding, and of the pieces of every run."""
+
+    def pieces(run: Column) -> Column:
+        found = F.array_distinct(F.concat(*(_located(run.token, piece) for piece in PIECES)))
+        return bind(
+            run.end - F.length(run.token),
+            lambda start: F.transform(found, lambda m: m.withField("end", start + m.end)),
+        )
+
+    return F.flatten(F.transform(_located(text, RUN), pieces))
+
+
 def _spans(located: Column, kind: str) -> Column:
     return F.transform(
         located,
@@ -97,6 +115,20 @@ def _discoveries(candidates: Column, rate: float) -> Column:
     return bind(tested, accepted)
 
 
+def _merged(spans: Column) -> Column:
+    """Join sorted spans that overlap, as the pieces of one key do."""
+
+    def join(reached: Column) -> Column:
+        def opens(i: Column) -> Column:
+            return F.coalesce(F.get(spans, i).start >= F.get(reached, i - 1), F.lit(True))
+
+        firsts = F.filter(spans, lambda _, i: opens(i))
+        ends = F.filter(reached, lambda _, i: opens(i + 1))
+        return F.zip_with(firsts, ends, lambda first, end: first.withField("end", end))
+
+    return bind(running_totals(spans["end"], F.greatest), join)
+
+
 def _without_covered_discoveries(spans: Column) -> Column:
     """Drop each ``random`` span that ends no later than some span before it."""
 

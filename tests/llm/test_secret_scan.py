@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -71,6 +72,39 @@ def test_bare_random_keys_are_found_in_every_encoding(spark):
     assert min(sum(hits[first : first + 100]) for first in range(0, len(hits), 100)) >= 95
 
 
+@pytest.mark.parametrize("separators", ["", "+/", "-_"])
+def test_a_key_in_a_path_is_reported_whole_and_once(spark, separators):
+    # The links and their keys are made up for this test.
+    rng, symbols = random.Random(6), string.ascii_letters + string.digits + separators
+    before = "née example.com/my-app/"
+    texts = [before + "".join(rng.choices(symbols, k=40)) + "/get_it" for _ in range(100)]
+    hits = [
+        len(spans) == 1 and spans[0][0] <= len(before) and spans[0][1] >= len(before) + 40
+        for spans in spans_in(spark, texts)
+    ]
+    assert sum(hits) >= 95
+
+
+def test_a_long_path_does_not_hide_its_key(spark):
+    # The paths and their key are made up for this test.
+    key = "".join(random.Random(7).choices(string.ascii_letters + string.digits, k=40))
+    texts = [f"{folder * 10}{key}/{folder * 10}" for folder in ("settings/", "my-notes/")]
+    assert all(
+        any(start <= 90 and end >= 130 for start, end, _ in spans)
+        for spans in spans_in(spark, texts)
+    )
+
+
+@pytest.mark.parametrize(
+    "symbols", [string.ascii_uppercase, *(string.ascii_letters + s for s in ("", "+/", "-_"))]
+)
+def test_keys_without_a_digit_are_found(spark, symbols):
+    # The keys are made up for this test.
+    rng = random.Random(8)
+    keys = ["".join(rng.choices(symbols, k=40)) for _ in range(100)]
+    assert spans_in(spark, keys).count([(0, 40, "random")]) >= 95
+
+
 def test_words_identifiers_and_patterns_are_left_alone(spark):
     rng = random.Random(3)
     compounds = ["".join(prose(rng, 6, "abdeghiklmnoprstu")) for _ in range(300)]
