@@ -6,12 +6,15 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.columns import INTEGER_TYPES
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import lookup
+from lossledger.operators.neighbours import BLOCK_BITS
 from lossledger.operators.numbering import assign_ids
+from lossledger.operators.partitioning import Slicing
 from lossledger.schema import ForeignKey, TableSpec
 from lossledger.scratch import materialise, save
 
@@ -68,15 +71,19 @@ def insertable(
     required: Sequence[str],
     unique_keys: Sequence[Sequence[str]],
     order: Sequence[str] = (),
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """The rows that would go in if ``offered`` were inserted one by one, skipping violations.
 
     Rows are tried in ``order``, then by their values. A key that holds a null never conflicts.
+    With a ``slicing`` by a column of the only key, the rows come out placed in its slices.
     """
     candidates = offered.where(~any_null(required))
     order = list(dict.fromkeys([*order, *offered.columns]))
     if not unique_keys:
         return candidates
+    if len(unique_keys) == 1 and slicing:
+        return _admit_in_slices(candidates, stored, unique_keys[0], order, slicing)
     if len(unique_keys) == 1:
         return _admit_under_one_key(candidates, stored, unique_keys[0], order)
     return _admit_under_several_keys(candidates, stored, unique_keys, order)
@@ -103,6 +110,32 @@ def _admit_under_one_key(
     return unpacked.select(candidates.columns)
 
 
+def _admit_in_slices(
+    candidates: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    slicing: Slicing,
+) -> DataFrame:
+    """One shuffle, after which each key's first row wins, and a stored one comes before all others.
+
+    Keys that differ only in nearby numbers stay together, so they compress in the shuffle and in
+    the files that are written from it.
+    """
+    types = dict(candidates.dtypes)
+    coarse = [F.shiftright(c, BLOCK_BITS) if types[c] in INTEGER_TYPES else c for c in key]
+    offers = candidates.withColumn("_offered", F.lit(True))
+    both = stack([offers, stored.where(~any_null(key)).select(*key)])
+    rivals = Window.partitionBy(F.xxhash64(*coarse), *reversed(key), "_slice")
+    in_turn = rivals.orderBy(F.asc_nulls_first("_offered"), *(c for c in order if c not in key))
+    return (
+        slicing.place(both, F.xxhash64(*coarse))
+        .withColumn("_turn", F.row_number().over(in_turn))
+        .where(F.col("_offered") & ((F.col("_turn") == 1) | any_null(key)))
+        .select(candidates.columns)
+    )
+
+
 def _admit_under_several_keys(
     candidates: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[str]
 ) -> DataFrame:

@@ -86,6 +86,12 @@ class Dimension:
         """Whether joins broadcast this table whatever the facts."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    def is_broadcast_to(self, n_facts: float) -> bool:
+        """Whether a join with so many facts broadcasts this table as it is."""
+        outnumbered = n_facts >= FACTS_PER_ROW_TO_BROADCAST * self.n_rows
+        fits = self.n_bytes <= memory_limit(self.rows.sparkSession)
+        return self.is_small or (outnumbered and fits)
+
     def where(self, condition: Column) -> Dimension:
         return replace(self, rows=self.rows.where(condition))
 
@@ -124,8 +130,7 @@ class Dimension:
         if costly:
             facts = materialise(facts, "facts")
         n_facts, hot_hashes = self._probe(facts)
-        outnumbered = n_facts >= FACTS_PER_ROW_TO_BROADCAST * self.n_rows
-        if outnumbered and self.n_bytes <= memory_limit(facts.sparkSession):
+        if self.is_broadcast_to(n_facts):
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
         if n_facts * self.n_bytes < self.n_rows * broadcast_limit(facts.sparkSession):
             cited = self._cited_by(facts)

@@ -3,13 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fewer rows than this are not worth a task of their own.
 MIN_ROWS_PER_TASK = 100_000
 
+# A task can sort or group this many rows in a few hundred megabytes, and so without spilling.
+MAX_ROWS_PER_TASK = 1_000_000
+
+# Slices go to tasks by a hash, which evens out only if each task gets several.
+SLICES_PER_TASK = 4
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use the cores, and for each to hold its share of ``n_rows`` in memory."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+    return max(worthwhile, ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """Each value of ``column`` is cut into ``n_slices``, so it reaches few of the ``n_tasks``."""
+
+    column: str
+    n_slices: int
+    n_tasks: int
+
+    @classmethod
+    def fitting(cls, sizes: DataFrame, column: str) -> Slicing:
+        """For a table with about as many rows per value as ``n_rows`` adds up to in ``sizes``."""
+        totals = sizes.groupBy(column).agg(F.sum("n_rows").alias("n_rows"))
+        largest, n_rows = totals.agg(F.max("n_rows"), F.sum("n_rows")).first()
+        n_tasks = tasks_for(sizes.sparkSession, n_rows or 0)
+        n_slices = ceil(SLICES_PER_TASK * n_tasks * largest / n_rows) if n_rows else 1
+        return cls(column, n_slices, n_tasks)
+
+    def place(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Shuffle ``rows`` and add their ``_slice``, which the hash ``by`` chooses."""
+        sliced = rows.withColumn("_slice", F.pmod(by, F.lit(self.n_slices)))
+        return sliced.repartition(self.n_tasks, self.column, "_slice")
+
 
 def spread(rows: DataFrame, n_rows: int, together: Sequence[str]) -> DataFrame:
     """Share a scan among the cores if its splits would leave most of them idle.

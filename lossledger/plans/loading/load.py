@@ -121,7 +121,8 @@ def insert_task(store: Store, task: Task, delivery: Delivery) -> Insertion:
     items = item_rows(ranked, stamp, _stored_proofs(store), line, task.legacy_numbers)
     stamped_key = [name for name in task.metadata if name in store.spec(task.table).unique_keys[0]]
     within = ranked.files.keyed_by(stamped_key) if stamped_key else None
-    return store.insert(task.table, items, ["_file_no", *line], within)
+    expected = ranked.files.rows if "as_of" in stamped_key else None
+    return store.insert(task.table, items, ["_file_no", *line], within, expected)
 
 
 def _stored_proofs(store: Store | None) -> DataFrame | None:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.descriptions import loss_numbers
+from lossledger.operators.bundles import bundle, unbundle
 from lossledger.operators.columns import trim_columns
 from lossledger.operators.joins import Dimension
 from lossledger.operators.metadata import Rule, rule_columns
-from lossledger.operators.partitioning import spread
+from lossledger.operators.partitioning import spread, tasks_for
 from lossledger.plans.intake.parsing import (
     distinct_headings,
     explode_items,
@@ -23,6 +24,7 @@ from lossledger.plans.intake.parsing import (
 from lossledger.schema import (
     CELLS,
     HEADING,
+    LIST,
     SNAPSHOT,
     STORE_TABLES,
     TYPE,
@@ -204,17 +206,46 @@ def item_rows(
     Both lookups happen before descriptions are split, while there are fewer rows to join.
     """
     columns = dict.fromkeys(["file_path", *origin, *TYPE, "loss_item", "loss_proof"])
-    cells = spread(delivery.rows.select(*columns), delivery.n_lines, ["file_path", *TYPE])
-    lines = delivery.stamp(trim_cells(cells), stamp)
-    evidence = "loss_proof"
-    if proofs is not None:
-        lines, evidence = attach_proof_ids(lines, proofs), "proof_id"
-    items = explode_items(lines, legacy)
+    cells, ids = delivery.rows.select(*columns), None if proofs is None else proof_ids(proofs)
+    if ids is None or ids.is_broadcast_to(delivery.n_lines):
+        cells = spread(cells, delivery.n_lines, ["file_path", *TYPE])
+        lines = delivery.stamp(trim_cells(cells), stamp)
+        items = explode_items(lines if ids is None else attach_proof_ids(lines, ids), legacy)
+    else:
+        needed = dict.fromkeys([*stamp, *origin, *TYPE, "loss_item", "loss_proof"])
+        lines = delivery.stamp(trim_cells(cells), stamp).select(*needed)
+        items = _items_by_bundles(lines, delivery.n_lines, ids, legacy)
+    evidence = "loss_proof" if ids is None else "proof_id"
     return items.select(*dict.fromkeys([*stamp, *TYPE, "loss_id", "loss_type", evidence, *origin]))
 
 
-def attach_proof_ids(rows: DataFrame, proofs: DataFrame) -> DataFrame:
-    """Replace ``loss_proof`` by ``proof_id``: its smallest stored id, or null if it has none."""
+def proof_ids(proofs: DataFrame) -> Dimension:
+    """The smallest stored ``proof_id`` of each ``loss_proof``."""
     links = proofs.where(F.isnotnull("proof")).select("proof", "id").toDF("loss_proof", "proof_id")
-    ids = Dimension.stored(links, ["loss_proof"]).least("proof_id")
-    return ids.join(rows, "left").drop("loss_proof")
+    return Dimension.stored(links, ["loss_proof"]).least("proof_id")
+
+
+def attach_proof_ids(rows: DataFrame, ids: Dimension, costly: bool = False) -> DataFrame:
+    """Replace ``loss_proof`` by its ``proof_id`` among ``ids``, or by null if it has none."""
+    return ids.join(rows, "left", costly).drop("loss_proof")
+
+
+def _items_by_bundles(lines: DataFrame, n_lines: int, ids: Dimension, legacy: bool) -> DataFrame:
+    """Link and split ``lines`` whose ``ids`` are too many to broadcast.
+
+    A line that several snapshots of a list repeat travels to its id and is parsed once for all of
+    them. The join scatters the lines, so they are put back in the order of their pages while they
+    are still few: items in that order take far less space in shuffles and files.
+    """
+    page = [name for name in LIST if name in lines.columns]
+    # A constant array keeps count of the copies of lines that differ in nothing.
+    varying = lines.drop(*page, *TYPE, "loss_item", "loss_proof").columns or ["_copy"]
+    if varying == ["_copy"]:
+        lines = lines.withColumn("_copy", F.lit(True))
+    # A very large category stays spread over as many tasks as read it.
+    bundles = bundle(lines, varying).withColumn("_split", F.spark_partition_id())
+    linked = attach_proof_ids(bundles, ids, costly=True).repartition(
+        tasks_for(lines.sparkSession, n_lines), *page, "category_name", "_split"
+    )
+    items = explode_items(linked.drop("_split"), legacy)
+    return unbundle(items.sortWithinPartitions(*page, *TYPE, "loss_id"), varying)

@@ -31,7 +31,7 @@ from lossledger.operators.constraints import insertable
 from lossledger.operators.counting import RowCounter
 from lossledger.operators.joins import Dimension
 from lossledger.operators.numbering import assign_ids
-from lossledger.operators.partitioning import arrange
+from lossledger.operators.partitioning import Slicing, arrange
 from lossledger.schema import ConfigurationError, TableSpec
 from lossledger.scratch import PARQUET_OPTIONS
 
@@ -128,6 +128,7 @@ class Store:
         rows: DataFrame,
         order: Sequence[str] = (),
         within: Dimension | None = None,
+        expected: DataFrame | None = None,
     ) -> Insertion:
         """Append the rows that break no not-null or unique constraint, and ignore the others.
 
@@ -136,6 +137,8 @@ class Store:
 
         ``within`` lists all values that ``rows`` have in some columns of the table's only unique
         key. That tells which stored rows are their rivals, so ``rows`` need not be written first.
+        If ``expected`` also tells about how many ``n_rows`` each ``as_of`` brings, one shuffle
+        serves both to find the rivals and to gather the dates of a dated table.
         """
         spec = self.spec(table)
         settable = {*spec.columns, *order} - {spec.auto_id}
@@ -149,9 +152,11 @@ class Store:
                 offered, n_offered = inserted, n_inserted = self._add(table, typed)
             elif within is not None and len(spec.unique_keys) == 1 and not spec.auto_id:
                 rivals = within.select().join(within.in_range(self.read(table)), "left_semi")
-                counter = RowCounter(typed)
-                admitted = insertable(counter.rows, rivals, spec.required, spec.unique_keys)
-                inserted, n_inserted = self._add(table, admitted)
+                counter, slicing = RowCounter(typed), _date_slicing(spec, expected, rivals)
+                admitted = insertable(
+                    counter.rows, rivals, spec.required, spec.unique_keys, slicing=slicing
+                )
+                inserted, n_inserted = self._add(table, admitted, placed=slicing is not None)
                 offered, n_offered = typed, counter.total()
             else:
                 batch, admitted = self._admit(table, typed)
@@ -251,8 +256,13 @@ class Store:
             admitted = assign_ids(admitted, rows.columns, spec.auto_id, self.last_id(table))
         return offered, admitted
 
-    def _add(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> tuple[DataFrame, int]:
-        """Write ``rows``, sorted by any ``order``. Return them as read back, and their number."""
+    def _add(
+        self, table: str, rows: DataFrame, order: Sequence[str] = (), placed: bool = False
+    ) -> tuple[DataFrame, int]:
+        """Write ``rows``, sorted by any ``order``. Return them as read back, and their number.
+
+        Rows that are ``placed`` have each date in few tasks already.
+        """
         spec, entry = self.spec(table), self._entry(table)
         folder, tally = self._absolute(f"data/{table}/{uuid4().hex}"), Observation()
         rows, days = conform(rows, spec), [DAY] if spec.is_dated else []
@@ -260,7 +270,7 @@ class Store:
             rows = rows.withColumn(DAY, date_number(F.col("as_of").cast("string")))
         if order:
             rows = arrange(rows, [*days, *order])
-        elif days:
+        elif days and not placed:
             # Each date gets as few files as its size allows, and a large one is split among tasks.
             rows = rows.hint("rebalance", DAY)
 
@@ -327,6 +337,14 @@ def read_parquet(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) ->
     return spark.read.schema(spec.ddl).parquet(*paths)
 
 
+def _date_slicing(spec: TableSpec, expected: DataFrame | None, rivals: DataFrame) -> Slicing | None:
+    """Slices for the ``expected`` rows and their ``rivals``, if only rows of one date compete."""
+    if expected is None or not spec.is_dated or "as_of" not in spec.unique_keys[0]:
+        return None
+    stored = rivals.select(F.col("as_of").cast("string"), F.lit(1))
+    return Slicing.fitting(expected.select("as_of", "n_rows").union(stored), "as_of")
+
+
 def _plain_path(uri: str) -> str:
     """A file URI as Spark reports it, in the form that Hadoop gives qualified paths."""
     return unquote(uri).replace(":///", ":/", 1)
