@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.dates import real_date
 from lossledger.operators.bitsets import edges, pack
+from lossledger.operators.bundles import bundle, unbundle
 from lossledger.operators.grouping import count_distinct, greatest_per_group, least_per_group
 from lossledger.operators.joins import Dimension
-from lossledger.schema import CATEGORY, LIST, LOSS_ITEM, PROOFS, RECORD, SNAPSHOT
+from lossledger.operators.neighbours import BLOCK_BITS
+from lossledger.operators.partitioning import tasks_for
+from lossledger.schema import CATEGORY, LIST, LOSS_ITEM, PROOFS, RECORD, SNAPSHOT, TYPE
 from lossledger.sources.tables import read_table
 
 
@@ -56,9 +59,26 @@ def current_records(losses: DataFrame) -> DataFrame:
 
 
 def with_proof_text(rows: DataFrame, proofs: DataFrame, costly: bool = False) -> DataFrame:
-    """Add the ``proof`` that each row's ``proof_id`` stands for; null if it is not stored."""
+    """Add the ``proof`` that each row's ``proof_id`` stands for; null if it is not stored.
+
+    If ``rows`` are those of a loss table and the proofs are many, each state of a loss meets its
+    link once for all of its dates. Its rows then come out together, where the link compresses.
+    """
     texts = Dimension.stored(proofs.select(F.col("id").alias("proof_id"), "proof"), ["proof_id"])
-    return texts.join(rows, "left", costly)
+    if texts.is_small or costly or rows.columns != list(LOSS_ITEM.columns):
+        return texts.join(rows, "left", costly)
+    linked = texts.join(_states_with_dates(rows), "left", costly=True)
+    return unbundle(linked, ["as_of"]).select(*rows.columns, "proof")
+
+
+def _states_with_dates(losses: DataFrame) -> DataFrame:
+    """Bundles of the rows that differ only in ``as_of``.
+
+    A store keeps its dates apart, so each block of a type's numbers is first brought together.
+    """
+    n_tasks = tasks_for(losses.sparkSession, losses.count())
+    block = F.xxhash64(*LIST, *TYPE, F.shiftright("loss_id", BLOCK_BITS))
+    return bundle(losses.repartition(n_tasks, block).sortWithinPartitions(block), ["as_of"])
 
 
 def presence(losses: DataFrame, calendar: Dimension, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from lossledger.operators.constraints import insertable
 from lossledger.operators.joins import Dimension
 from lossledger.operators.partitioning import Slicing
 from lossledger.plans.loading import appends
+from lossledger.streaming.load import stream_full_load
 from tests.comparing import bag, plan_of
 from tests.odd_tables import frame, write_tables
 
@@ -79,3 +80,10 @@ def test_a_keyed_append_looks_up_a_repeated_line_once(spark, repeating_dir, shuf
     items = [(1, "sunk", 7), (2, "sunk", 7), (3, "lost", None), (4, "lost", None)]
     assert bag(inserted) == every_day(*items)
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
+
+
+def test_streamed_items_meet_their_link_once_for_all_dates(spark, repeating_dir, shuffled):
+    known, new = [(n, "sunk", "a", False) for n in (1, 2)], (3, "lost", "b", True)
+    expected = every_day(*known, new, new, (4, "lost", None, False))
+    assert bag(stream_full_load(spark, repeating_dir)) == expected
+    assert n_sent(shuffled, "proof_id") == 4
