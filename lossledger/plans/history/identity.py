@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.graph import follow_chains
 from lossledger.operators.grouping import stack
-from lossledger.operators.joins import Dimension
+from lossledger.operators.joins import Dimension, lookup
 from lossledger.operators.neighbours import BLOCK_BITS, with_nearest
 from lossledger.plans.history.snapshots import by_number, snapshot_calendar
-from lossledger.plans.history.stints import cut_stints, loose_ends
+from lossledger.plans.history.stints import NUMBER, TYPE_NO, cut_stints, loose_ends
 from lossledger.schema import LIST, LOSS_ITEM, PROOFS, SIGHTING, STATE, TYPE
 from lossledger.scratch import materialise
 from lossledger.sources.tables import read_table
 
-NUMBER = (*TYPE, "loss_id")
 PLACE = ("evidence", "n_peers", "position")
 GUESSES = ("as_above", "as_below")
 
@@ -57,21 +56,21 @@ class Clue:
 
 # The clues of each stage, surest first.
 BY_EVIDENCE = (
-    Clue((*TYPE, *PLACE), needs_telling_evidence=True),
-    Clue(("category_name", "loss_id", *PLACE), needs_telling_evidence=True),
+    Clue((*TYPE_NO, *PLACE), needs_telling_evidence=True),
+    Clue(("category_no", "loss_id", *PLACE), needs_telling_evidence=True),
     Clue(PLACE, needs_telling_evidence=True),
 )
 BY_NEIGHBOURS = (
     Clue((*NUMBER, *PLACE), GUESSES),
     Clue((*NUMBER, "evidence"), GUESSES),
-    Clue((*TYPE, *PLACE)),
-    Clue(("category_name", "loss_id", "evidence")),
+    Clue((*TYPE_NO, *PLACE)),
+    Clue(("category_no", "loss_id", "evidence")),
     Clue(NUMBER, GUESSES),
     Clue(NUMBER),
 )
 AFTER_ABSENCE = (
     Clue((*NUMBER, *PLACE)),
-    Clue((*TYPE, *PLACE), needs_telling_evidence=True),
+    Clue((*TYPE_NO, *PLACE), needs_telling_evidence=True),
     Clue(PLACE, needs_telling_evidence=True),
 )
 
@@ -102,7 +101,7 @@ def life_stories(losses: DataFrame, proofs: DataFrame) -> DataFrame:
     ended = by_number(calendar, "as_of", "next_as_of").join(stints, costly=True)
     return ended.groupBy("loss_uid", *LIST, "first_as_of").agg(
         F.max("as_of").alias("last_as_of"),
-        *(F.max_by(name, "last").alias(name) for name in NUMBER),
+        *(F.max_by(name, "last").alias(name) for name in (*TYPE, "loss_id")),
         F.min_by("loss_type", "last").alias("first_loss_type"),
         F.max_by("loss_type", "last").alias("last_loss_type"),
         F.sum(F.col("last") - F.col("first") + 1).alias("n_snapshots"),
@@ -119,9 +118,9 @@ def _identified_stints(
     The window holds the stints of one loss, of which there is at most one per date.
     """
     stints = cut_stints(losses, proofs, calendar, block_bits)
-    links = _link_stints(loose_ends(stints, calendar), block_bits)
+    links = _link_stints(loose_ends(stints), block_bits)
     origins = follow_chains(links.toDF("node", "successor")).select("node", "last")
-    life = Window.partitionBy(F.coalesce("origin", "stint")).orderBy("first")
+    life = Window.partitionBy("origin").orderBy("first")
 
     def keeps(*names: str) -> Column:
         return F.lag(F.struct(*names)).over(life) == F.struct(*names)
@@ -132,23 +131,46 @@ def _identified_stints(
         .when(last_seen + 1 < F.col("first"), "relisted")
         .when(~keeps("evidence"), "relinked")
         .when(keeps(*NUMBER), "unchanged")
-        .when(keeps(*TYPE), "renumbered")
-        .when(keeps("category_name", "loss_id"), "renamed")
+        .when(keeps(*TYPE_NO), "renumbered")
+        .when(keeps("category_no", "loss_id"), "renamed")
         .otherwise("moved")
     )
-    return (
-        by_number(calendar, "as_of")
-        .join(stints.withColumn("snapshot_no", F.col("first")))
-        .join(origins.toDF("stint", "origin"), "stint", "left")
+    beginning = {"snapshot_no": "first", "first_type_no": "type_no", "first_loss_id": "loss_id"}
+    traced = (
+        stints.rows.join(origins.toDF("stint", "origin"), "stint", "left")
+        .withColumn("origin", F.coalesce("origin", "stint"))
+        # Left to the window, the shuffle would also carry every struct that is compared.
+        .repartition("origin")
         .select(
-            F.md5(F.to_json(F.first(F.struct(*SIGHTING)).over(life))).alias("loss_uid"),
-            F.first("as_of").over(life).alias("first_as_of"),
-            *STATE,
-            "first",
-            "last",
+            *("list_no", "type_no", "loss_id", "loss_type", "proof_id", "first", "last"),
+            *(F.first(source).over(life).alias(name) for name, source in beginning.items()),
             change.alias("change"),
         )
     )
+    return _with_names(materialise(traced, "traced"), stints)
+
+
+def _with_names(traced: DataFrame, stints: Stints) -> DataFrame:
+    """Put names and dates in place of numbers, and digest each loss's first sighting."""
+    keys = ["list_no", "type_no", "first_type_no"]
+    first = {name: f"first_{name}" for name in (*TYPE, "type_no", "loss_id")}
+    first_names = stints.names.select("list_no", "type_no", *TYPE).withColumnsRenamed(first)
+    names = (
+        traced.select(keys)
+        .distinct()
+        .join(stints.names, ["list_no", "type_no"])
+        .join(first_names, ["list_no", "first_type_no"])
+    )
+    named = lookup(stints.calendar.join(traced), names, keys)
+    sighting = F.struct(*(F.col(first.get(name, name)).alias(name) for name in SIGHTING))
+    return named.sortWithinPartitions("list_no", "first_type_no", "first_loss_id").select(
+        F.md5(F.to_json(sighting)).alias("loss_uid"),
+        F.col("as_of").alias("first_as_of"),
+        *STATE,
+        "first",
+        "last",
+        "change",
+    )
 
 
 def _link_stints(ends: DataFrame, block_bits: int) -> DataFrame:
@@ -174,11 +196,11 @@ def _match(ends: DataFrame, clues: Sequence[Clue], across_gaps: bool = False) ->
     offers = (
         ends.select("*", F.posexplode(F.array(*keys)).alias("key_no", "key"))
         .where(F.isnotnull("key"))
-        .groupBy(*LIST, "key_no", "key", "snapshot_no")
+        .groupBy("list_no", "key_no", "key", "snapshot_no")
         .agg(lone(F.col("starts")).alias("stint"), lone(~F.col("starts")).alias("predecessor"))
     )
     if across_gaps:
-        in_time = Window.partitionBy(*LIST, "key_no", "key").orderBy("snapshot_no")
+        in_time = Window.partitionBy("list_no", "key_no", "key").orderBy("snapshot_no")
         offers = offers.withColumn("predecessor", F.lag("predecessor").over(in_time))
 
     # The earliest start wins, so that no later snapshot can take a match away.
@@ -223,7 +245,8 @@ def _with_guesses(ends: DataFrame, links: DataFrame, block_bits: int) -> DataFra
     successors = links.join(starts, "stint").select("predecessor", F.struct(*NUMBER))
     stops = ends.where("not starts").join(successors.toDF("stint", "shift"), "stint", "left")
     stops = materialise(stops.withColumn("shift", shift_to(F.col("shift"))), "stops")
-    shifted = with_nearest(stops, [*LIST, *TYPE, "snapshot_no"], "loss_id", "shift", block_bits)
+    of_type = ["list_no", "type_no", "snapshot_no"]
+    shifted = with_nearest(stops, of_type, "loss_id", "shift", block_bits)
     guessed = [
         starts.withColumns(dict.fromkeys(GUESSES, guess())),
         shifted.withColumns({"as_above": guess("lower"), "as_below": guess("higher", "lower")}),

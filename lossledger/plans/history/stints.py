@@ -4,47 +4,85 @@ An *entry* is a run of consecutive numbers of one type that cite the same eviden
 such as those that one line of the page lists. A *stint* is a run of snapshots in which neither a
 record nor the extent of its entry changes. When ``5, 6 and 7`` become ``4, 5 and 6``, records 5 and
 6 look untouched although they now stand for other losses; their stints end all the same.
+
+Stints are shuffled many times, so they carry numbers in place of the names of list and type.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossledger.operators.bitsets import flips, leave_to_least, pack_stretches, stretches
-from lossledger.operators.joins import Dimension, lookup, with_group_totals
+from lossledger.operators.joins import Dimension, join_on, lookup, with_group_totals
 from lossledger.operators.neighbours import with_runs
-from lossledger.plans.history.snapshots import by_number, presence
+from lossledger.plans.history.snapshots import presence
 from lossledger.plans.maintenance.proofs import link_spellings
-from lossledger.schema import LIST, RECORD, STATE, TYPE
+from lossledger.schema import LIST, STATE, TYPE
 from lossledger.scratch import materialise
 
+TYPE_NO = ("category_no", "type_no")
+NUMBER = (*TYPE_NO, "loss_id")
+
+
+@dataclass(frozen=True)
+class Stints:
+    """The stints' ``rows``, the ``names`` behind their numbers, and the ``calendar`` by number."""
+
+    rows: DataFrame
+    names: DataFrame
+    calendar: Dimension
+
 
 def cut_stints(
     losses: DataFrame, proofs: DataFrame, calendar: Dimension, block_bits: int
-) -> DataFrame:
+) -> Stints:
     """One row per ``stint``, from snapshot number ``first`` to ``last``.
 
     ``evidence`` is one id for all spellings of the link, and ``position`` the record's place among
     the ``n_peers`` of its entry. Of a record's several rows in a snapshot, that with the least
     proof id counts.
     """
-    words = leave_to_least(presence(losses, calendar, STATE), RECORD, ["proof_id", "loss_type"])
+    named = materialise(presence(losses, calendar, STATE), "states")
+    names = _number_types(named)
+    numbered = names.join(named).drop(*LIST, *TYPE)
+    words = leave_to_least(numbered, ["list_no", *NUMBER], ["proof_id", "loss_type"])
     respelled = link_spellings(proofs).where("id != kept_id").select("id", "kept_id")
     cited = lookup(words, respelled.toDF("proof_id", "evidence"), ["proof_id"], "left", costly=True)
     cited = materialise(cited.withColumn("evidence", F.coalesce("evidence", "proof_id")), "cited")
 
     # Entries are found once for each period in which nothing that cites their evidence changes.
-    citing = [*LIST, *TYPE, "evidence"]
+    citing = ["list_no", *TYPE_NO, "evidence"]
     cut = with_group_totals(cited, [*citing, "base"], cuts=F.bit_or(flips(F.col("bits"))))
     periods = with_runs(stretches(cut, F.col("cuts")), [*citing, "first"], "loss_id", block_bits)
     before_entry = F.col("run_from") - 1
     place = {"position": F.col("loss_id") - before_entry, "n_peers": F.col("run_to") - before_entry}
-    stints = stretches(pack_stretches(periods.withColumns(place), [*STATE, "evidence", *place]))
-    return materialise(stints.withColumn("stint", F.monotonically_increasing_id()), "stints")
+    state = ["list_no", *NUMBER, "loss_type", "proof_id", "evidence", *place]
+    stints = stretches(pack_stretches(periods.withColumns(place), state))
+    stints = materialise(stints.withColumn("stint", F.monotonically_increasing_id()), "stints")
+
+    lists = names.rows.where("type_no = 1").select(*LIST, "list_no")
+    dates = join_on(calendar.rows, lists, LIST).select("list_no", "snapshot_no", "as_of")
+    by_number = Dimension.computed(dates, ["list_no", "snapshot_no"])
+    return Stints(stints, names.rows, by_number)
+
+
+def _number_types(states: DataFrame) -> Dimension:
+    """A ``list_no`` for each list, and in it a ``category_no`` and ``type_no`` for each type."""
+    types = states.select(*LIST, *TYPE).distinct()
+    in_list = Window.partitionBy(*LIST)
+    numbers = {
+        "list_no": F.min("list_no").over(in_list),
+        "category_no": F.dense_rank().over(in_list.orderBy("category_name")),
+        "type_no": F.row_number().over(in_list.orderBy(*TYPE)),
+    }
+    numbered = types.withColumn("list_no", F.monotonically_increasing_id())
+    return Dimension.computed(materialise(numbered, "types").withColumns(numbers), [*LIST, *TYPE])
 
 
-def loose_ends(stints: DataFrame, calendar: Dimension) -> DataFrame:
+def loose_ends(stints: Stints) -> DataFrame:
     """A row where a stint ``starts`` after its list's first snapshot or stops before the last.
 
     A stop's ``snapshot_no`` is the first without the stint, so adjoining ends have equal numbers.
@@ -52,17 +90,17 @@ def loose_ends(stints: DataFrame, calendar: Dimension) -> DataFrame:
     end. Otherwise it may be a gallery, which does not tell by itself where a loss has gone.
     """
     both_ends = F.stack(F.lit(2), F.lit(True), "first", F.lit(False), F.col("last") + 1)
-    carried = ["stint", *RECORD, "evidence", "position", "n_peers"]
-    ends = stints.select(*carried, both_ends.alias("starts", "snapshot_no"))
+    carried = ["stint", "list_no", *NUMBER, "evidence", "position", "n_peers"]
+    ends = stints.rows.select(*carried, both_ends.alias("starts", "snapshot_no"))
 
-    step, starts = [*LIST, "evidence", "snapshot_no"], F.col("starts")
+    step, starts = ["list_no", "evidence", "snapshot_no"], F.col("starts")
     gain = F.sum(F.when(F.col("position") > 1, 0).when(starts, 1).otherwise(-1)).alias("gain")
-    n_after = F.sum("gain").over(Window.partitionBy(*LIST, "evidence").orderBy("snapshot_no"))
+    n_after = F.sum("gain").over(Window.partitionBy("list_no", "evidence").orderBy("snapshot_no"))
     n_entries = {"n_before": n_after - F.col("gain"), "n_after": n_after}
     shared = ends.groupBy(*step).agg(gain).withColumns(n_entries).where(F.greatest(*n_entries) > 1)
 
     n_citing = F.when(starts, F.col("n_after")).otherwise(F.col("n_before"))
     telling = F.isnotnull("evidence") & (F.zeroifnull(n_citing) <= 1)
-    comparisons = by_number(calendar.where(F.isnotnull("previous_as_of")))
+    comparisons = stints.calendar.where(F.col("snapshot_no") > 1).select()
     judged = lookup(comparisons.join(ends, "left_semi"), shared, step, "left")
     return materialise(judged.select(*ends.columns, telling.alias("telling")), "loose-ends")

@@ -8,7 +8,9 @@ from lossledger.operators.bundles import bundle, unbundle
 from lossledger.operators.constraints import insertable
 from lossledger.operators.joins import Dimension
 from lossledger.operators.partitioning import Slicing
+from lossledger.plans.history import identity
 from lossledger.plans.loading import appends
+from lossledger.schema import LOSS_ITEM, PROOFS
 from lossledger.streaming.load import stream_full_load
 from tests.comparing import bag, plan_of
 from tests.odd_tables import frame, write_tables
@@ -87,3 +89,27 @@ def test_streamed_items_meet_their_link_once_for_all_dates(spark, repeating_dir,
     expected = every_day(*known, new, new, (4, "lost", None, False))
     assert bag(stream_full_load(spark, repeating_dir)) == expected
     assert n_sent(shuffled, "proof_id") == 4
+
+
+def drifting_list(spark):
+    """A made-up list whose 200 losses all move up by one number as their type is renamed."""
+    rows = [
+        (day, "North", "Red", None, name, n + shift, "sunk", n if n % 10 == 0 else None)
+        for day, name, shift in ((DAYS[0], None, 0), (DAYS[1], "XG-12", 1))
+        for n in range(200)
+    ]
+    return frame(spark, LOSS_ITEM, rows), frame(spark, PROOFS, [])
+
+
+def test_stints_are_matched_without_their_names_and_get_them_back(spark, monkeypatch):
+    carried, link = set(), identity._link_stints
+
+    def noting(ends, block_bits):
+        carried.update(kind for _, kind in ends.dtypes)
+        return link(ends, block_bits)
+
+    monkeypatch.setattr(identity, "_link_stints", noting)
+    stories = identity.life_stories(*drifting_list(spark))
+    told = stories.select("party", "category_name", "type_name", "loss_id", "first_as_of")
+    assert bag(told) == Counter(("Red", None, "XG-12", n + 1, DAYS[0]) for n in range(200))
+    assert carried and "string" not in carried
