@@ -19,10 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.bitsets import look_up_number, pack
 from lossledger.operators.graph import follow_chains
 from lossledger.operators.grouping import stack
 from lossledger.operators.joins import Dimension, lookup
 from lossledger.operators.neighbours import BLOCK_BITS, with_nearest
+from lossledger.operators.partitioning import MAX_ROWS_PER_TASK, tasks_for
 from lossledger.plans.history.snapshots import by_number, snapshot_calendar
 from lossledger.plans.history.stints import NUMBER, TYPE_NO, cut_stints, loose_ends
 from lossledger.schema import LIST, LOSS_ITEM, PROOFS, SIGHTING, STATE, TYPE
@@ -32,6 +34,9 @@ from lossledger.sources.tables import read_table
 PLACE = ("evidence", "n_peers", "position")
 GUESSES = ("as_above", "as_below")
 
+# Numbers that agree in all but these bits meet in one task, as a stop's guesses mostly do.
+VENUE_BITS = 6
+
 
 @dataclass(frozen=True)
 class Clue:
@@ -53,6 +58,22 @@ class Clue:
                 fields.append((F.col(source) if name in self.keys else F.lit(None)).alias(name))
             yield F.when(F.col("telling") | (not self.needs_telling_evidence), F.struct(*fields))
 
+    def venue(self, value: Column, crowded: bool) -> Column:
+        """A hash of a part of one of the :meth:`values`, which similar clues have in common.
+
+        That is the category, unless categories are too ``crowded`` for one task each.
+        """
+        if self.needs_telling_evidence:
+            part = [value["evidence"], F.shiftright(value["position"], VENUE_BITS)]
+        elif not crowded:
+            part = [value["category_no"]]
+        elif "loss_id" in self.keys:
+            number = value["loss_id"].cast("bigint")
+            part = [value["category_no"], F.shiftright(number, VENUE_BITS)]
+        else:
+            part = [value[name] for name in self.keys if name != "position"]
+        return F.when(value.isNotNull(), F.hash(*part))
+
 
 # The clues of each stage, surest first.
 BY_EVIDENCE = (
@@ -179,50 +200,69 @@ def _link_stints(ends: DataFrame, block_bits: int) -> DataFrame:
     guessed = _with_guesses(ends, by_evidence, block_bits)
     left = materialise(_unmatched(guessed, by_evidence), "loose-ends")
     by_neighbours = _match(left, BY_NEIGHBOURS)
-    after_absence = _match(_unmatched(left, by_neighbours), AFTER_ABSENCE, across_gaps=True)
+    left = materialise(_unmatched(left.drop(*GUESSES), by_neighbours), "loose-ends")
+    after_absence = _match(left, AFTER_ABSENCE, across_gaps=True)
     return stack([by_evidence, by_neighbours, after_absence])
 
 
 def _match(ends: DataFrame, clues: Sequence[Clue], across_gaps: bool = False) -> DataFrame:
     """Match each start with at most one stop and each stop with one start, by their surest clue.
 
-    Ends are counted per key and snapshot, so the window holds one row per date of a key.
+    Ends are counted per key and snapshot, so the window holds one row per date of a key. An end is
+    shuffled once to each task that has a venue of its clues, and its keys are only spelt out there.
     """
 
     def lone(side: Column) -> Column:
         return F.when(F.count_if(side) == 1, F.min(F.when(side, F.col("stint"))))
 
+    def task_of(venue: Column) -> Column:
+        return F.when(venue.isNotNull(), F.pmod(F.hash(*scope, venue), F.lit(n_tasks)))
+
     ranks, keys = zip(*((rank, key) for rank, clue in enumerate(clues) for key in clue.values()))
+    scope = ["list_no"] if across_gaps else ["list_no", "snapshot_no"]
+    sizes = ends.groupBy(*scope, "category_no").agg((F.count("*") * len(keys)).alias("n_keys"))
+    n_keys, most = (n or 0 for n in sizes.agg(F.sum("n_keys"), F.max("n_keys")).first())
+    n_tasks, crowded = tasks_for(ends.sparkSession, n_keys), most > MAX_ROWS_PER_TASK
+    tasks = [task_of(clues[rank].venue(key, crowded)) for rank, key in zip(ranks, keys)]
+    here = [F.when(task == F.col("task"), key) for task, key in zip(tasks, keys)]
     offers = (
-        ends.select("*", F.posexplode(F.array(*keys)).alias("key_no", "key"))
+        ends.withColumn("task", F.explode(F.array_distinct(F.array(*tasks))))
+        .where(F.isnotnull("task"))
+        .repartitionById(n_tasks, "task")
+        .select("*", F.posexplode(F.array(*here)).alias("key_no", "key"))
         .where(F.isnotnull("key"))
-        .groupBy("list_no", "key_no", "key", "snapshot_no")
+        .groupBy("task", "list_no", "key_no", "key", "snapshot_no")
         .agg(lone(F.col("starts")).alias("stint"), lone(~F.col("starts")).alias("predecessor"))
     )
     if across_gaps:
-        in_time = Window.partitionBy("list_no", "key_no", "key").orderBy("snapshot_no")
+        in_time = Window.partitionBy("list_no", "key_no", "key", "task").orderBy("snapshot_no")
         offers = offers.withColumn("predecessor", F.lag("predecessor").over(in_time))
 
     # The earliest start wins, so that no later snapshot can take a match away.
-    rank = F.struct("snapshot_no", F.lit(list(ranks))[F.col("key_no")])
-    pairs = offers.select("stint", "predecessor", rank.alias("rank")).dropna()
+    rank = F.col("snapshot_no").cast("bigint") * len(clues) + F.lit(list(ranks))[F.col("key_no")]
+    paired = offers.dropna(subset=["stint", "predecessor"]).groupBy("task", "stint", "predecessor")
+    pairs = paired.agg(F.min(rank).alias("rank"))
     matches = _surest(_surest(pairs, "predecessor", "stint"), "stint", "predecessor")
     return materialise(matches.select("stint", "predecessor"), "matches")
 
 
 def _surest(pairs: DataFrame, side: str, partner: str) -> DataFrame:
-    """Each ``side`` with its ``partner`` of least rank, unless several share that rank."""
+    """Each ``side`` with its ``partner`` of least rank, unless several share that rank.
+
+    A side has one pair per clue and guess at most, which take less space than their aggregates.
+    """
     lowest, highest = (
         F.min_by(partner, F.struct("rank", sign * F.col(partner))) for sign in (1, -1)
     )
     best = F.when(lowest == highest, lowest).alias(partner)
-    return pairs.groupBy(side).agg(best, F.min("rank").alias("rank")).dropna()
+    return pairs.repartition(side).groupBy(side).agg(best, F.min("rank").alias("rank")).dropna()
 
 
 def _unmatched(ends: DataFrame, links: DataFrame) -> DataFrame:
     both_ends = F.stack(F.lit(2), "stint", F.lit(True), "predecessor", F.lit(False))
-    used = links.select(both_ends.alias("stint", "starts"))
-    return ends.join(used, used.columns, "left_anti")
+    # Stints are numbered densely, so the used ones fill few enough words to be broadcast.
+    used = pack(links.select(both_ends.alias("stint", "starts")), ["starts"], "stint")
+    return look_up_number(ends, "stint", used).where("not found").drop("found")
 
 
 def _with_guesses(ends: DataFrame, links: DataFrame, block_bits: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossledger.operators.bundles import bundle, unbundle
 from lossledger.operators.constraints import insertable
@@ -113,3 +114,20 @@ def test_stints_are_matched_without_their_names_and_get_them_back(spark, monkeyp
     told = stories.select("party", "category_name", "type_name", "loss_id", "first_as_of")
     assert bag(told) == Counter(("Red", None, "XG-12", n + 1, DAYS[0]) for n in range(200))
     assert carried and "string" not in carried
+
+
+def test_a_crowded_category_is_matched_in_parts_and_its_keys_are_never_shuffled(spark, monkeypatch):
+    plans, materialise = [], identity.materialise
+
+    def noting(rows, label):
+        plans.append(plan_of(rows, "simple"))
+        return materialise(rows, label)
+
+    monkeypatch.setattr(identity, "materialise", noting)
+    monkeypatch.setattr(identity, "MAX_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(identity, "tasks_for", lambda *_: 5)
+    tracked = identity.identify_losses(*drifting_list(spark))
+    lives = tracked.groupBy("loss_uid").agg(F.min("loss_id"), F.max("loss_id")).drop("loss_uid")
+    assert bag(lives) == Counter((n, n + 1) for n in range(200))
+    exchanges = [line for plan in plans for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("key_no" in line for line in exchanges)
