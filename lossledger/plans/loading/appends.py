@@ -84,9 +84,12 @@ def load_proofs(spark: SparkSession, data_dir: str, source: Source | None = None
 
 
 def load_loss_items(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
-    """Append one row per loss, with file metadata and stored proof id; return the new rows."""
+    """Append one row per loss, with file metadata and stored proof id; return the new rows.
+
+    Their CSV copy is gzipped, since as plain text it takes more space than all else together.
+    """
     store = working_store(spark, data_dir, PROOFS, LOSS_ITEM)
-    return _run_alone(ITEMS_TASK, store, data_dir, source).inserted
+    return _run_alone(ITEMS_TASK, store, data_dir, source, compression="gzip").inserted
 
 
 def init_store_and_backfill(
@@ -107,12 +110,16 @@ def append_or_ignore_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return insertion.inserted
 
 
-def _run_alone(task: Task, store: Store, data_dir: str, source: Source | None) -> Insertion:
+def _run_alone(
+    task: Task, store: Store, data_dir: str, source: Source | None, **csv_options: str
+) -> Insertion:
     """Run one task on the waiting snapshot rows, or on CSV files that must all be readable."""
     spark = store.spark
     source = read_table(spark, data_dir, SNAPSHOT_ROWS) if source is None else source
-    job = LoadJob(read_rules(spark, data_dir), (task,))
-    loaded = run_load(spark, source, job, store, output_folder(spark, "csv"), strict_headers=True)
+    job, output = LoadJob(read_rules(spark, data_dir), (task,)), output_folder(spark, "csv")
+    loaded = run_load(
+        spark, source, job, store, output, strict_headers=True, csv_options=csv_options
+    )
     insertion = loaded.tables[task.table]
     report(spark, f"{task.table}-counts", insertion.counts)
     return insertion

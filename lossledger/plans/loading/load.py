@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ def run_load(
     named_folders: bool = False,
     strict_headers: bool = False,
     strict_names: bool = False,
+    csv_options: Mapping[str, str] | None = None,
 ) -> LoadResult:
     """Accept or refuse each file of ``source``, and run the job's tasks on the accepted ones.
 
@@ -54,7 +56,9 @@ def run_load(
         strict_headers=strict_headers,
         strict_names=strict_names,
     )
-    return load_delivery(delivery, job, store, output, named_folders=named_folders)
+    return load_delivery(
+        delivery, job, store, output, named_folders=named_folders, csv_options=csv_options
+    )
 
 
 def load_delivery(
@@ -64,13 +68,15 @@ def load_delivery(
     output: str | None = None,
     *,
     named_folders: bool = False,
+    csv_options: Mapping[str, str] | None = None,
 ) -> LoadResult:
     """Run the job's tasks in order.
 
     With a ``store``, missing tables are created and each task's rows are inserted; a task that
     fails leaves its table unchanged. With an ``output`` folder, each task's rows are written as
     headed CSV to ``<output>/<table>``, or to one folder per snapshot if ``named_folders``. The
-    refused files are kept in both places as ``refused_files``.
+    refused files are kept in both places as ``refused_files``. ``csv_options`` go to the writer of
+    ``<output>/<table>``.
     """
     if store is None and output is None:
         raise ValueError("give a store, an output folder or both; count_load does a dry run")
@@ -79,7 +85,7 @@ def load_delivery(
         if output is not None and named_folders:
             export_task(own, task, output, _stored_proofs(store))
         elif output is not None:
-            write_csv(rows, output, task.table)
+            write_csv(rows, output, task.table, **csv_options or {})
 
     result = LoadResult(job.turns(delivery), {})
     if output is not None:

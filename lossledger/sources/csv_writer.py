@@ -25,10 +25,13 @@ from lossledger.sources.folder_writer import FolderWriter, folder_name
 WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, output: str, name: str) -> None:
-    """Make ``rows`` the content of the folder ``name`` under ``output``."""
+def write_csv(rows: DataFrame, output: str, name: str, **options: str) -> None:
+    """Make ``rows`` the content of the folder ``name`` under ``output``.
+
+    ``options`` are further ones of Spark's CSV writer, such as ``compression``.
+    """
     with _publication(rows.sparkSession, output) as publication:
-        rows.write.options(**WRITE_OPTIONS).csv(str(publication.staging), header=True)
+        rows.write.options(**WRITE_OPTIONS | options).csv(str(publication.staging), header=True)
         publication.put_in_place(publication.staging, name)
 
 

@@ -131,3 +131,13 @@ def test_a_crowded_category_is_matched_in_parts_and_its_keys_are_never_shuffled(
     assert bag(lives) == Counter((n, n + 1) for n in range(200))
     exchanges = [line for plan in plans for line in plan.splitlines() if "Exchange" in line]
     assert exchanges and not any("key_no" in line for line in exchanges)
+
+
+def test_the_csv_copy_of_loaded_items_is_compressed_and_whole(spark, repeating_dir, tmp_path):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(appends, "output_folder", lambda *_: str(tmp_path))
+        inserted = appends.load_loss_items(spark, repeating_dir)
+    parts = [str(part) for part in tmp_path.glob("loss_item/part-*")]
+    assert parts and all(part.endswith(".csv.gz") for part in parts)
+    copy = spark.read.csv(parts, LOSS_ITEM.ddl, header=True, enforceSchema=False)
+    assert bag(copy) == bag(inserted) and copy.count() == 5 * len(DAYS)
