@@ -44,7 +44,7 @@ def export_and_count(delivery: Delivery, tasks: Sequence[Task], output: str) ->
             rows = folders
         else:
             pattern, schema = f"{output}/*{task.table}", task.rows(delivery).schema
-            rows = read_csv_folders(folders.sparkSession, pattern, schema)
+            rows = read_csv_folders(folders.sparkSession, pattern, schema, folders)
             if task.kind == "proofs":
                 rows = rows.where(F.col("proof") != "")
         counts = rows.groupBy("folder").agg(F.count("*").alias("n_rows"))

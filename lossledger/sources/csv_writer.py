@@ -6,6 +6,7 @@ earlier output. Replaced folders are kept under ``_replaced/`` in the output fol
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -19,11 +20,13 @@ from pyspark.sql.types import StructType
 from lossledger.filesystem import SharedPath
 from lossledger.functions.text import percent_decode
 from lossledger.operators.sizing import shuffle_partitions
-from lossledger.sources.folder_writer import FolderWriter, folder_name
+from lossledger.sources.folder_writer import FolderReader, FolderWriter, folder_name
 
 # Spark's writer trims every value unless it is told not to.
 WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+TASKS_PER_CORE = 3
+
 
 def write_csv(rows: DataFrame, output: str, name: str, **options: str) -> None:
     """Make ``rows`` the content of the folder ``name`` under ``output``.
@@ -53,20 +56,46 @@ def write_csv_folders(rows: DataFrame, output: str, folders: DataFrame) -> None:
             _write_through_hadoop(gathered.drop("n_parts"), folders, header, publication)
             return
         line = F.to_csv(F.struct(*columns), WRITE_OPTIONS).alias("line")
-        lines = gathered.sortWithinPartitions("folder").select("folder", line)
-        names = folders.select("folder").repartition(n_tasks, "folder")
+        # Names start alike, so a leading hash decides most comparisons sooner.
+        in_order = gathered.sortWithinPartitions(F.xxhash64("folder"), "folder")
+        lines = in_order.select("folder", line)
+        names = folders.select("folder").repartition(_folder_tasks(spark), "folder")
         for table, step in ((lines, writer.stage), (names, writer.put_in_place)):
             table.mapInArrow(step, "folder string").write.format("noop").mode("append").save()
 
 
-def read_csv_folders(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
-    """Read back the folders that match a glob, with each row's ``folder``."""
+def read_csv_folders(
+    spark: SparkSession, pattern: str, schema: StructType | str, folders: DataFrame | None = None
+) -> DataFrame:
+    """Read back the folders that match the glob ``<output>/<names>``, with each row's ``folder``.
+
+    If their names are known, give them as ``folders``. Each task then lists and opens its own
+    share of them, and no list of files has to pass through the session.
+    """
+    if folders is not None:
+        output = SharedPath(spark, posixpath.dirname(pattern)).qualified()
+        if reader := FolderReader.reaching(output):
+            return _read_in_tasks(reader, folders, schema)
     rows = spark.read.csv(pattern, schema=schema, header=True, multiLine=True)
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # The name is escaped once for the file system and once more in the file's URI.
     return rows.withColumn("folder", percent_decode(percent_decode(parent)))
 
 
+def _read_in_tasks(reader: FolderReader, folders: DataFrame, schema: StructType | str) -> DataFrame:
+    names = folders.select("folder").repartition(_folder_tasks(folders.sparkSession), "folder")
+    blocks = names.mapInArrow(reader.read, "folder string, records array<binary>")
+    records = blocks.select("folder", F.explode("records").alias("record"))
+    line = F.regexp_replace(F.col("record").cast("string"), r"\n\z", "")
+    cells = F.from_csv(line, schema if isinstance(schema, str) else schema.toDDL())
+    return records.select(cells.alias("cells"), "folder").select("cells.*", "folder")
+
+
+def _folder_tasks(spark: SparkSession) -> int:
+    """Tasks that go through folders one by one hold nothing, so a few for each core will do."""
+    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 class _Publication:
     def __init__(self, spark: SparkSession, output: str) -> None:
         run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"

@@ -1,11 +1,13 @@
-"""Let tasks write many small CSV folders and put them in place themselves.
+"""Let tasks write many small CSV folders, put them in place and read them back themselves.
 
 Spark's own writer can only name a folder ``column=value``, and commits one folder after the other.
-Both steps here may be repeated after a lost executor, and then leave the same files.
+Its reader lists all folders in the session before the first is read.
+All steps here may be repeated after a lost executor, and then leave the same files.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +27,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Slash and colon cannot stand in a folder's name.
 _FOLDER_ESCAPES = str.maketrans({"/": "%2F", ":": "%3A", "%": "%25"})
 
+# A record ends at the first line break outside quotes. Failing that, the rest is an unfinished one.
+_RECORD = re.compile(rb'[^"\n]*(?:"[^"\\]*(?:\\.[^"\\]*)*"[^"\n]*)*\n|.+', re.DOTALL)
+
+# Files are read, and their records passed on, in pieces of about this size.
+BLOCK_BYTES = 2**21
+
 
 def folder_name(name: str) -> str:
     if name in ("", ".", ".."):
@@ -32,6 +40,52 @@ def folder_name(name: str) -> str:
     return name.translate(_FOLDER_ESCAPES)
 
 
+@dataclass(frozen=True)
+class FolderReader:
+    """Reads the headed CSV files that were written to folders under ``output``."""
+
+    files: FileSystem
+    output: str
+    block_bytes: int = BLOCK_BYTES
+
+    @classmethod
+    def reaching(cls, output: str) -> FolderReader | None:
+        """A reader for this qualified location, if Arrow can open its file system."""
+        try:
+            return cls(*FileSystem.from_uri(quote(output, ":/@")))
+        except (pa.ArrowException, OSError):
+            return None
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The data ``records`` of each ``folder``, a block to a row, each with its line end."""
+        layout = pa.schema({"folder": pa.string(), "records": pa.list_(pa.binary())})
+        names, blocks, n_bytes = [], [], 0
+        for name in (name for batch in batches for name in batch["folder"].to_pylist()):
+            for records, size in self._blocks(name):
+                names.append(name)
+                blocks.append(records)
+                n_bytes += size
+                if n_bytes >= self.block_bytes:
+                    yield pa.record_batch([names, blocks], schema=layout)
+                    names, blocks, n_bytes = [], [], 0
+        if names:
+            yield pa.record_batch([names, blocks], schema=layout)
+
+    def _blocks(self, name: str) -> Iterator[tuple[list[bytes], int]]:
+        for entry in self.files.get_file_info(FileSelector(f"{self.output}/{folder_name(name)}")):
+            if not entry.is_file or entry.base_name.startswith(("_", ".")):
+                continue
+            with self.files.open_input_stream(entry.path) as file:
+                text, n_headers = file.read(min(entry.size, self.block_bytes)), 1
+                for _ in range(self.block_bytes, entry.size, self.block_bytes):
+                    *records, last = _RECORD.findall(text)
+                    if records:
+                        yield records[n_headers:], len(text)
+                        n_headers = 0
+                    text = last + file.read(self.block_bytes)
+                yield _RECORD.findall(text)[n_headers:], len(text)
+
+
 @dataclass(frozen=True)
 class FolderWriter:
     """Files go from ``staging`` to ``output``, and those that were there go to ``replaced``.
@@ -99,6 +153,7 @@ def _texts_by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, b
     """The lines of each run of one folder."""
     for batch in batches:
         runs, lines = pc.run_end_encode(batch["folder"]), batch["line"].cast(pa.large_binary())
-        ends = runs.run_ends.to_pylist()
-        for name, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield name, b"\n".join([*lines[first:end].to_pylist(), b""])
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+        texts = pc.binary_join(grouped, pa.scalar(b"\n", pa.large_binary()))
+        for name, text in zip(runs.values.to_pylist(), texts.to_pylist()):
+            yield name, text + b"\n"

@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from lossledger.plans.intake.files import read_snapshots
 from lossledger.schema import CELLS, INBOX_LINES
 from lossledger.sources.csv_reader import CsvFiles, read_lines
 from lossledger.sources.csv_writer import read_csv_folders, write_csv, write_csv_folders
-from lossledger.sources.folder_writer import FolderWriter
+from lossledger.sources.folder_writer import FolderReader, FolderWriter
 from tests.comparing import bag, folder_rows, settings, tuples
 from tests.odd_tables import csv_line, frame, write_inbox
 
@@ -125,3 +126,22 @@ def test_a_task_that_puts_folders_in_place_may_run_twice(tmp_path):
         list(writer.put_in_place([pa.record_batch({"folder": ["f"]})]))
         assert [file.read_text() for file in tmp_path.glob("out 100%/f/*")] == ["a\nnew\n"]
     assert folder_rows(tmp_path / "replaced" / "f") == Counter([("old",)])
+
+
+def test_known_folders_are_read_back_by_the_tasks_without_a_listing(spark, tmp_path):
+    values = ['a,"b"', " padded\t", "back\\slash\\", 'two\nlines\\",\\', "end\n", "Kølpuv 😀", None]
+    rows = [(1, value, name) for value in values for name in ("a/b:c", "100%+ä [x]")]
+    written = frame(spark, "n int, value string, folder string", rows).selectExpr("*", "2 n_parts")
+    folders = frame(spark, "folder string", [("a/b:c",), ("100%+ä [x]",), ("without rows",)])
+    write_csv_folders(written, str(tmp_path), folders)
+
+    read = read_csv_folders(spark, f"{tmp_path}/*", "n int, value string", folders)
+    assert bag(read) == Counter(rows) and not read.inputFiles()
+
+    def records(block_bytes):
+        reader = replace(FolderReader.reaching(f"file:{tmp_path}"), block_bytes=block_bytes)
+        batches = reader.read([pa.record_batch({"folder": ["a/b:c"]})])
+        return [record for batch in batches for record in batch["records"].flatten().to_pylist()]
+
+    assert len(records(1000)) == len(values)
+    assert records(1) == records(7) == records(1000)
