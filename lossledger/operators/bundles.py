@@ -19,17 +19,21 @@ CHUNK_BYTES = 2**26
 BUNDLES_PER_BATCH = 4096
 
 
-def bundle(rows: DataFrame, listed: Sequence[str], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def bundle(
+    rows: DataFrame, listed: Sequence[str], chunk_bytes: int = CHUNK_BYTES, repeats: bool = True
+) -> DataFrame:
     """Gather the ``listed`` columns into arrays, per value of all other columns; nulls are equal.
 
     Nothing is shuffled, so one value may get several bundles. ``collect_list`` would sort, and
-    then spill, all of a task's rows.
+    then spill, all of a task's rows. Without ``repeats``, no bundle holds the same row twice.
     """
     keys, types = [name for name in rows.columns if name not in listed], dict(rows.dtypes)
     names = [*keys, *listed]
 
     def bundles_of(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(chunk)
+        if not repeats:
+            table = table.group_by(names, use_threads=False).aggregate([])
         numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
         groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
         members = groups["_row_list"].combine_chunks()

@@ -101,6 +101,8 @@ class Task:
         if self.kind == "loss_item":
             n_items = F.size(loss_numbers(F.col("loss_item"), self.legacy_numbers))
             return delivery.rows.groupBy("file_path").agg(F.sum(n_items).alias("n_offered"))
+        if self.kind == "proofs":
+            return _count_links_per_file(delivery)
         files = delivery.files.rows.withColumn("_file", F.col("file_path"))
         traced = replace(delivery, files=replace(delivery.files, rows=files))
         rows = self.rows(traced, carry=["_file"])
@@ -191,7 +193,20 @@ def summary_rows(delivery: Delivery, stamp: Sequence[str] = SNAPSHOT) -> DataFra
 def proof_rows(delivery: Delivery, stamp: Sequence[str] = ()) -> DataFrame:
     """The distinct trimmed links of the accepted files, as ``proof``; null is one of them."""
     links = delivery.rows.select("file_path", F.trim("loss_proof").alias("proof"))
-    return delivery.stamp(links, stamp).drop("file_path").distinct()
+    links = delivery.stamp(links, stamp).drop("file_path")
+    if not stamp:
+        return links.distinct()
+    # Many files cite one link, which is shuffled once for all of them.
+    n_tasks = tasks_for(links.sparkSession, delivery.n_lines)
+    bundles = bundle(links, stamp, repeats=False).repartition(n_tasks, "proof")
+    return unbundle(bundles, stamp).distinct().select(links.columns)
+
+
+def _count_links_per_file(delivery: Delivery) -> DataFrame:
+    """Each file's number of :func:`proof_rows`, for which a number stands in for its long path."""
+    numbered = delivery.only(delivery.files.rows.withColumn("_no", F.monotonically_increasing_id()))
+    counts = proof_rows(numbered, ["_no"]).groupBy("_no").agg(F.count("*").alias("n_offered"))
+    return counts.join(numbered.files.rows, "_no").select("file_path", "n_offered")
 
 
 def item_rows(

@@ -1,5 +1,6 @@
 """What jobs send through a shuffle once their lookup tables are too large to broadcast."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,8 +11,10 @@ from lossledger.operators.constraints import insertable
 from lossledger.operators.joins import Dimension
 from lossledger.operators.partitioning import Slicing
 from lossledger.plans.history import identity
-from lossledger.plans.loading import appends
+from lossledger.plans.loading import appends, job_files
+from lossledger.plans.loading.tasks import PROOFS_TASK
 from lossledger.schema import LOSS_ITEM, PROOFS
+from lossledger.sources.tables import waiting_snapshots
 from lossledger.streaming.load import stream_full_load
 from tests.comparing import bag, plan_of
 from tests.odd_tables import frame, write_tables
@@ -141,3 +144,17 @@ def test_the_csv_copy_of_loaded_items_is_compressed_and_whole(spark, repeating_d
     assert parts and all(part.endswith(".csv.gz") for part in parts)
     copy = spark.read.csv(parts, LOSS_ITEM.ddl, header=True, enforceSchema=False)
     assert bag(copy) == bag(inserted) and copy.count() == 5 * len(DAYS)
+
+
+def test_links_are_counted_per_file_without_shuffling_each_with_its_path(spark, repeating_dir):
+    counts = PROOFS_TASK.count_per_file(waiting_snapshots(spark, repeating_dir))
+    assert bag(counts) == Counter((f"{day}_north-red.csv", 3) for day in DAYS)
+    sent = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan_of(counts))
+    assert sent and not any("proof" in columns and "file" in columns for columns in sent)
+
+
+def test_a_job_file_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled):
+    outcomes = job_files.run_job_file(spark, repeating_dir).select("table_name", "n_offered")
+    offered = {"proofs": 3, "summary": 1, "loss_item": 5, "type_count": 1}
+    assert bag(outcomes) == dict.fromkeys(offered.items(), len(DAYS))
+    assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
