@@ -158,3 +158,9 @@ def test_a_job_file_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled
     offered = {"proofs": 3, "summary": 1, "loss_item": 5, "type_count": 1}
     assert bag(outcomes) == dict.fromkeys(offered.items(), len(DAYS))
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
+
+
+def test_a_backfill_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled):
+    inventory = appends.init_store_and_backfill(spark, repeating_dir)
+    assert bag(inventory) == Counter((day, "North", "Red", 1, 4, 5, 2, 1) for day in DAYS)
+    assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
