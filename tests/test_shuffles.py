@@ -11,7 +11,7 @@ from lossledger.operators.constraints import insertable
 from lossledger.operators.joins import Dimension
 from lossledger.operators.partitioning import Slicing
 from lossledger.plans.history import identity
-from lossledger.plans.loading import appends, job_files
+from lossledger.plans.loading import appends, job_files, reloads
 from lossledger.plans.loading.tasks import PROOFS_TASK
 from lossledger.schema import LOSS_ITEM, PROOFS
 from lossledger.sources.tables import waiting_snapshots
@@ -164,3 +164,9 @@ def test_a_backfill_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled
     inventory = appends.init_store_and_backfill(spark, repeating_dir)
     assert bag(inventory) == Counter((day, "North", "Red", 1, 4, 5, 2, 1) for day in DAYS)
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
+
+
+def test_a_replacement_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled):
+    counts = reloads.replace_redelivered_snapshots(spark, repeating_dir)
+    assert bag(counts.select("as_of", "n_items_after")) == Counter((day, 5) for day in DAYS)
+    assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
