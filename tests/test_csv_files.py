@@ -129,7 +129,7 @@ def test_a_task_that_puts_folders_in_place_may_run_twice(tmp_path):
 
 
 def test_known_folders_are_read_back_by_the_tasks_without_a_listing(spark, tmp_path):
-    values = ['a,"b"', " padded\t", "back\\slash\\", 'two\nlines\\",\\', "end\n", "Kølpuv 😀", None]
+    values = ['a,"b"', " padded\t", "back\\slash\\", 'two\nlines\\",\\', "end\n", "Køl 😀", None]
     rows = [(1, value, name) for value in values for name in ("a/b:c", "100%+ä [x]")]
     written = frame(spark, "n int, value string, folder string", rows).selectExpr("*", "2 n_parts")
     folders = frame(spark, "folder string", [("a/b:c",), ("100%+ä [x]",), ("without rows",)])

@@ -23,13 +23,14 @@ from tests.odd_tables import frame, write_tables
 DAYS = [f"2024-03-0{day}" for day in range(1, 7)]
 LINES = [("(1 and 2, sunk)", " a "), ("(3, lost)", "b"), ("(3, lost)", "b"), ("(4, lost)", None)]
 N_DISTINCT_LINES = 3
+HEADING = "Guns (4, of which destroyed: 4)"
 
 
 @pytest.fixture(scope="module")
 def repeating_dir(tmp_path_factory):
     """The same lines in the snapshot of each day."""
     rows = [
-        (f"{day}_north-red.csv", line_no, 0, "1", "Guns", "Guns (4)", "XG-12", "4", *line)
+        (f"{day}_north-red.csv", line_no, 0, "1", "Guns", HEADING, "XG-12", "4", *line)
         for day in DAYS
         for line_no, line in enumerate(LINES)
     ]
@@ -170,3 +171,9 @@ def test_a_replacement_looks_up_a_repeated_line_once(spark, repeating_dir, shuff
     counts = reloads.replace_redelivered_snapshots(spark, repeating_dir)
     assert bag(counts.select("as_of", "n_items_after")) == Counter((day, 5) for day in DAYS)
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
+
+
+def test_a_resumed_load_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled):
+    counts = reloads.resume_stopped_load(spark, repeating_dir)
+    assert bag(counts.select("as_of", "n_items_added")) == Counter((day, 5) for day in DAYS)
+    assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
