@@ -7,17 +7,33 @@ times the size of its input. Rows that repeat nothing give bundles of one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossledger.operators.joins import Dimension
+from lossledger.operators.partitioning import tasks_for
+from lossledger.scratch import save
+
+# Tasks carry this code, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A task holds this much of its input at a time, which also bounds the size of a bundle.
 CHUNK_BYTES = 2**26
 BUNDLES_PER_BATCH = 4096
 
+# What a table holds for the keys of a block travels as one array, of at most this length.
+SLOTS_PER_BLOCK = 512
+
+# Each task numbers its blocks from a multiple of this.
+BLOCKS_PER_TASK = 2**32
+
 
 def bundle(
     rows: DataFrame, listed: Sequence[str], chunk_bytes: int = CHUNK_BYTES, repeats: bool = True
@@ -27,36 +43,129 @@ def bundle(
     Nothing is shuffled, so one value may get several bundles. ``collect_list`` would sort, and
     then spill, all of a task's rows. Without ``repeats``, no bundle holds the same row twice.
     """
-    keys, types = [name for name in rows.columns if name not in listed], dict(rows.dtypes)
-    names = [*keys, *listed]
-
-    def bundles_of(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(chunk)
-        if not repeats:
-            table = table.group_by(names, use_threads=False).aggregate([])
-        numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
-        groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-        members = groups["_row_list"].combine_chunks()
-        values = (table[name].combine_chunks().take(members.values) for name in listed)
-        arrays = [pa.ListArray.from_arrays(members.offsets, column) for column in values]
-        bundles = pa.table([*groups.select(keys).columns, *arrays], names)
-        return bundles.to_batches(BUNDLES_PER_BATCH)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, n_bytes = [], 0
-        for batch in filter(len, batches):
-            chunk.append(batch)
-            n_bytes += batch.nbytes
-            if n_bytes >= chunk_bytes:
-                yield from bundles_of(chunk)
-                chunk, n_bytes = [], 0
-        if chunk:
-            yield from bundles_of(chunk)
+        for table in _chunks(batches, chunk_bytes):
+            if not repeats:
+                table = table.group_by(table.column_names, use_threads=False).aggregate([])
+            yield from _bundles_of(table, listed).to_batches(BUNDLES_PER_BATCH)
 
-    types |= {name: f"array<{types[name]}>" for name in listed}
-    return rows.mapInArrow(gather, ", ".join(f"`{name}` {types[name]}" for name in names))
+    return rows.mapInArrow(gather, _layout(dict(rows.dtypes), listed))
 
 
 def unbundle(bundles: DataFrame, listed: Sequence[str]) -> DataFrame:
     """The rows that ``bundles`` stand for, repeats included, with the ``listed`` columns last."""
     return bundles.select(*bundles.drop(*listed).columns, F.inline(F.arrays_zip(*listed)))
+
+
+@dataclass(frozen=True)
+class BundledLookup:
+    """An inner join to a table that is too large to broadcast, of rows that repeat under its keys.
+
+    A shuffle by key would send every row and part it from its repeats. Instead, each task gives the
+    keys that it meets a ``_slot`` in a ``_block`` of its own, and ``bundles`` list those slots.
+    Only the keys go to the table, and what they find there comes back as each block's ``entries``.
+    A block never exceeds one chunk of input, however frequent a key is.
+    """
+
+    bundles: DataFrame
+    listed: tuple[str, ...]
+    entries: DataFrame
+    n_tasks: int
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        table: Dimension,
+        listed: Sequence[str] = (),
+        chunk_bytes: int = CHUNK_BYTES,
+    ) -> BundledLookup:
+        """Bundle ``rows`` that differ only in ``listed`` columns and the one key of ``table``."""
+        (key,), listed = table.keys, ("_slot", *listed)
+        # Slots depend on the order of the rows, so both sides must come from one written pass.
+        written = save(
+            _bundle_in_blocks(rows, key, listed, chunk_bytes),
+            "bundles",
+            n_bundled=F.zeroifnull(F.sum(F.array_size("_slot"))),
+        )
+        n_tasks = tasks_for(rows.sparkSession, written.measures["n_bundled"])
+        slots = written.rows.select("_block", F.posexplode("_keys").alias("_slot", key))
+        # The constant keeps count of the matches in a table that has nothing but its key.
+        entry = F.struct(F.lit(True).alias("_found"), *table.rows.drop(key).columns)
+        packed = replace(table, rows=table.rows.select(key, entry.alias("_entry")))
+        in_order = F.sort_array(F.collect_list(F.struct("_slot", "_matches")))
+        entries = (
+            packed.join(slots, "left")
+            .repartition(n_tasks, "_block")
+            .groupBy("_block", "_slot")
+            .agg(F.collect_list("_entry").alias("_matches"))
+            .groupBy("_block")
+            .agg(in_order["_matches"].alias("_entries"))
+        )
+        return cls(written.rows.where(F.isnotnull("_slot")).drop("_keys"), listed, entries, n_tasks)
+
+    def place(self, bundles: DataFrame) -> DataFrame:
+        """Shuffle ``bundles``, or rows made from them, to the entries of their blocks."""
+        return bundles.repartition(self.n_tasks, "_block")
+
+    def unbundle(self, placed: DataFrame) -> DataFrame:
+        """The joined rows of ``placed`` bundles, with the table's other columns for their key."""
+        rows = unbundle(placed, self.listed).join(self.entries.hint("shuffle_hash"), "_block")
+        own = rows.drop("_block", "_slot", "_entries").columns
+        return rows.select(*own, F.inline(F.get("_entries", F.col("_slot")))).drop("_found")
+
+
+def _bundle_in_blocks(
+    rows: DataFrame, key: str, listed: Sequence[str], chunk_bytes: int
+) -> DataFrame:
+    """Bundles with slots for their ``key``, and a row per block that holds only its ``_keys``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_block = TaskContext.get().partitionId() * BLOCKS_PER_TASK
+        for table in _chunks(batches, chunk_bytes):
+            keys = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
+            blocks, slots = np.divmod(keys.indices.to_numpy(), SLOTS_PER_BLOCK)
+            table = table.drop_columns(key).append_column("_slot", pa.array(slots, pa.int32()))
+            table = table.append_column("_block", pa.array(next_block + blocks.astype(np.int64)))
+            bundles = _bundles_of(table, listed)
+
+            starts = range(0, len(keys.dictionary), SLOTS_PER_BLOCK)
+            numbers = pa.array(range(next_block, next_block + len(starts)), pa.int64())
+            held = pa.ListArray.from_arrays([*starts, len(keys.dictionary)], keys.dictionary)
+            both = [bundles, pa.table({"_block": numbers, "_keys": held})]
+            stacked = pa.concat_tables(both, promote_options="default")
+            yield from stacked.to_batches(BUNDLES_PER_BATCH)
+            next_block += len(starts)
+
+    types = dict(rows.dtypes) | {"_slot": "int", "_block": "bigint"}
+    key_type = types.pop(key)
+    return rows.mapInArrow(gather, f"{_layout(types, listed)}, _keys array<{key_type}>")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    chunk, n_bytes = [], 0
+    for batch in filter(len, batches):
+        chunk.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= chunk_bytes:
+            yield pa.Table.from_batches(chunk)
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
+def _bundles_of(table: pa.Table, listed: Sequence[str]) -> pa.Table:
+    keys = [name for name in table.column_names if name not in listed]
+    numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    members = groups["_row_list"].combine_chunks()
+    values = (table[name].combine_chunks().take(members.values) for name in listed)
+    arrays = [pa.ListArray.from_arrays(members.offsets, column) for column in values]
+    return pa.table([*groups.select(keys).columns, *arrays], [*keys, *listed])
+
+
+def _layout(types: Mapping[str, str], listed: Sequence[str]) -> str:
+    """The schema of the bundles of rows with these column ``types``."""
+    shared = [f"`{name}` {sql_type}" for name, sql_type in types.items() if name not in listed]
+    return ", ".join([*shared, *(f"`{name}` array<{types[name]}>" for name in listed)])

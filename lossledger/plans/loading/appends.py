@@ -7,6 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.operators.bundles import bundle
+from lossledger.operators.partitioning import MAX_ROWS_PER_TASK, tasks_for
 from lossledger.plans.history.snapshots import with_proof_text
 from lossledger.plans.loading.load import insert_task, run_load
 from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK, SUMMARY_TASK, LoadJob, Task
@@ -20,7 +22,7 @@ from lossledger.schema import (
     STORE_TABLES,
     SUMMARY,
 )
-from lossledger.scratch import output_folder, report
+from lossledger.scratch import output_folder, report, save
 from lossledger.sources.delivery import Source
 from lossledger.sources.store import Insertion, Store
 from lossledger.sources.tables import read_rules, read_table, waiting_snapshots, working_store
@@ -35,16 +37,7 @@ def snapshot_inventory(store: Store) -> DataFrame:
         .groupBy(*SNAPSHOT)
         .agg(F.count("*").alias("n_summary_rows"), F.sum("total").alias("stated_total"))
     )
-    items = (
-        store.read(LOSS_ITEM.name)
-        .groupBy(*SNAPSHOT)
-        .agg(
-            F.count("*").alias("n_items"),
-            F.count_distinct("proof_id").alias("n_proofs"),
-            F.count_if(F.isnull("proof_id")).alias("n_unlinked"),
-        )
-    )
-    both = headings.join(items, list(SNAPSHOT), "left")
+    both = headings.join(_item_counts(store.read(LOSS_ITEM.name)), list(SNAPSHOT), "left")
     return both.fillna(0, ["n_items", "n_proofs", "n_unlinked"])
 
 
@@ -110,6 +103,32 @@ def append_or_ignore_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return insertion.inserted
 
 
+def _item_counts(items: DataFrame) -> DataFrame:
+    """Each snapshot's ``n_items``, its distinct ``n_proofs`` and its ``n_unlinked`` items.
+
+    ``count_distinct`` would hold, spill and shuffle the snapshot's names with each of its ids. Here
+    the ids travel in bundles, and are dealt into enough slices for any snapshot's to fit a task.
+    """
+    n_unlinked = F.count_if(F.isnull("proof_id")).alias("n_unlinked")
+    counts = items.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_items"), n_unlinked)
+    sizes = save(counts, "snapshot-sizes", largest=F.max("n_items"), total=F.sum("n_items"))
+    n_slices = (sizes.measures["largest"] or 0) // MAX_ROWS_PER_TASK + 1
+    n_tasks = tasks_for(items.sparkSession, sizes.measures["total"] or 0)
+
+    cited = items.select(*SNAPSHOT, "proof_id").where(F.isnotnull("proof_id"))
+    sliced = cited.withColumn("_slice", F.pmod(F.xxhash64("proof_id"), F.lit(n_slices)))
+    proofs = (
+        bundle(sliced, ["proof_id"], repeats=False)
+        .repartition(n_tasks, *SNAPSHOT, "_slice")
+        .groupBy(*SNAPSHOT, "_slice")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("proof_id")))).alias("n_proofs"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.sum("n_proofs").alias("n_proofs"))
+    )
+    both = sizes.rows.join(proofs, list(SNAPSHOT), "left")
+    return both.select(*SNAPSHOT, "n_items", "n_proofs", "n_unlinked")
+
+
 def _run_alone(
     task: Task, store: Store, data_dir: str, source: Source | None, **csv_options: str
 ) -> Insertion:

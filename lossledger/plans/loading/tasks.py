@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.descriptions import loss_numbers
-from lossledger.operators.bundles import bundle, unbundle
+from lossledger.operators.bundles import BundledLookup, bundle, unbundle
 from lossledger.operators.columns import trim_columns
 from lossledger.operators.joins import Dimension
 from lossledger.operators.metadata import Rule, rule_columns
@@ -193,7 +193,11 @@ def summary_rows(delivery: Delivery, stamp: Sequence[str] = SNAPSHOT) -> DataFra
 def proof_rows(delivery: Delivery, stamp: Sequence[str] = ()) -> DataFrame:
     """The distinct trimmed links of the accepted files, as ``proof``; null is one of them."""
     links = delivery.rows.select("file_path", F.trim("loss_proof").alias("proof"))
-    links = delivery.stamp(links, stamp).drop("file_path")
+    if delivery.has_many_files:
+        files = BundledLookup.of(links, delivery.files.select(*stamp))
+        links = files.unbundle(files.place(files.bundles)).select(*stamp, "proof")
+    else:
+        links = delivery.stamp(links, stamp).drop("file_path")
     if not stamp:
         return links.distinct()
     # Many files cite one link, which is shuffled once for all of them.
@@ -218,11 +222,13 @@ def item_rows(
 ) -> DataFrame:
     """One row per loss number of the accepted files, followed by the ``origin`` of its line.
 
-    Both lookups happen before descriptions are split, while there are fewer rows to join.
+    Links are looked up before descriptions are split, while there are fewer rows to join.
     """
     columns = dict.fromkeys(["file_path", *origin, *TYPE, "loss_item", "loss_proof"])
     cells, ids = delivery.rows.select(*columns), None if proofs is None else proof_ids(proofs)
-    if ids is None or ids.is_broadcast_to(delivery.n_lines):
+    if delivery.has_many_files:
+        items = _items_by_blocks(trim_cells(cells), delivery.files.select(*stamp), ids, legacy)
+    elif ids is None or ids.is_broadcast_to(delivery.n_lines):
         cells = spread(cells, delivery.n_lines, ["file_path", *TYPE])
         lines = delivery.stamp(trim_cells(cells), stamp)
         items = explode_items(lines if ids is None else attach_proof_ids(lines, ids), legacy)
@@ -264,3 +270,17 @@ def _items_by_bundles(lines: DataFrame, n_lines: int, ids: Dimension, legacy: bo
     )
     items = explode_items(linked.drop("_split"), legacy)
     return unbundle(items.sortWithinPartitions(*page, *TYPE, "loss_id"), varying)
+
+
+def _items_by_blocks(
+    lines: DataFrame, files: Dimension, ids: Dimension | None, legacy: bool
+) -> DataFrame:
+    """Link, split and stamp ``lines`` whose ``files`` are too many to broadcast.
+
+    As in :func:`_items_by_bundles`, but the lines are bundled first and meet their files last.
+    """
+    origin = lines.drop("file_path", *TYPE, "loss_item", "loss_proof").columns
+    lookup = BundledLookup.of(lines, files, origin)
+    linked = lookup.bundles if ids is None else attach_proof_ids(lookup.bundles, ids)
+    items = explode_items(lookup.place(linked), legacy)
+    return lookup.unbundle(items.sortWithinPartitions("_block", *TYPE, "loss_id"))

@@ -45,6 +45,11 @@ class Delivery:
         """The accepted files hold at most this many rows."""
         return self.files.measures["n_lines"]
 
+    @property
+    def has_many_files(self) -> bool:
+        """Whether the files are too many to broadcast, so that :meth:`stamp` shuffles its rows."""
+        return not self.files.is_broadcast_to(self.n_lines)
+
     def stamp(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The ``rows`` of accepted files, led by the given columns of their file."""
         return move_first(self.files.select(*columns).join(rows.drop(*columns)), columns)

@@ -2,21 +2,22 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from lossledger.operators.bundles import bundle, unbundle
+from lossledger.operators.bundles import SLOTS_PER_BLOCK, BundledLookup, bundle, unbundle
 from lossledger.operators.constraints import insertable
-from lossledger.operators.joins import Dimension
+from lossledger.operators.joins import Dimension, join_on
 from lossledger.operators.partitioning import Slicing
 from lossledger.plans.history import identity
 from lossledger.plans.loading import appends, job_files, reloads
-from lossledger.plans.loading.tasks import PROOFS_TASK
-from lossledger.schema import LOSS_ITEM, PROOFS
-from lossledger.sources.tables import waiting_snapshots
+from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK
+from lossledger.schema import LOSS_ITEM, PROOFS, STORE_TABLES, SUMMARY
+from lossledger.sources.tables import read_table, waiting_snapshots
 from lossledger.streaming.load import stream_full_load
-from tests.comparing import bag, plan_of
+from tests.comparing import bag, plan_of, settings
 from tests.odd_tables import frame, write_tables
 
 # A list that is made up for these tests. It has a repeated line and one without a link.
@@ -59,6 +60,10 @@ def n_sent(shuffled, key):
     return sum(facts.count() for facts in shuffled[(key,)])
 
 
+def most_sent(shuffled, *keys):
+    return max((facts.count() for facts in shuffled[keys]), default=0)
+
+
 def every_day(*items):
     return Counter((day, "North", "Red", "Guns", "XG-12", *item) for day in DAYS for item in items)
 
@@ -72,6 +77,31 @@ def test_bundles_give_back_every_row_with_its_nulls_and_repeats(spark, chunk_byt
     assert bundles.count() == (15 if chunk_bytes == 1 else 5)
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 2**20])
+def test_a_bundled_lookup_is_a_join_with_null_missing_and_repeated_keys(spark, chunk_bytes):
+    n_keys = 2 * SLOTS_PER_BLOCK + 1
+    key = f"string(nullif(id % {n_keys}, 1)) key"
+    rows = spark.range(0, 25_000, 1, 2).selectExpr(key, "nullif(id % 3, 0) a", "id % 2 b")
+    table = spark.range(n_keys + 50).where("id % 7 > 0").selectExpr(key, "nullif(id, 2) c")
+    lookup = BundledLookup.of(rows, Dimension.stored(table, ["key"]), ["b"], chunk_bytes)
+    joined = lookup.unbundle(lookup.place(lookup.bundles))
+    assert bag(joined) == bag(join_on(rows, table, ["key"]).drop("key"))
+
+
+def test_lines_give_the_same_rows_whichever_tables_are_broadcast(spark, odd_dir):
+    delivery, proofs = waiting_snapshots(spark, odd_dir), read_table(spark, odd_dir, PROOFS)
+    few_files = replace(delivery, files=replace(delivery.files, n_bytes=0))
+
+    def rows_of(delivery):
+        items = [ITEMS_TASK.rows(delivery, ids) for ids in (proofs, None)]
+        links = [PROOFS_TASK.rows(delivery, carry=carry) for carry in ([], ["party"])]
+        return [(rows.dtypes, bag(rows)) for rows in (*items, *links)]
+
+    expected = rows_of(delivery)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        assert rows_of(delivery) == rows_of(few_files) == expected
+
+
 def test_rows_admitted_in_slices_are_the_same_and_are_shuffled_once(spark):
     offered = spark.range(300).selectExpr(
         "nullif(id * 7 % 11, 0) turn", "string(id % 3) day", "nullif(id % 20, 0) n", "id % 2 v"
@@ -167,6 +197,30 @@ def test_a_backfill_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
 
 
+def test_a_backfill_of_many_files_sends_them_their_paths_and_no_lines(
+    spark, repeating_dir, shuffled
+):
+    inventory = appends.init_store_and_backfill(spark, repeating_dir)
+    assert bag(inventory.select("as_of", "n_items")) == Counter((day, 5) for day in DAYS)
+    assert most_sent(shuffled, "file_path") == len(DAYS)
+
+
+def test_an_inventory_counts_proofs_across_slices_and_files_in_bundles(spark, store, monkeypatch):
+    monkeypatch.setattr(appends, "MAX_ROWS_PER_TASK", 10)
+    cited = {DAYS[0]: [*range(40), None], DAYS[1]: [None], DAYS[2]: []}
+    headings = [(day, "North", "Red", "Guns", 0, 0, 0, 0, 4) for day in cited]
+    items = [(day, "North", "Red", "Guns", None, 1, "sunk", n) for day in cited for n in cited[day]]
+    store.create_tables(STORE_TABLES)
+    store.insert(SUMMARY.name, frame(spark, SUMMARY, headings))
+    for _ in range(2):
+        store.insert(LOSS_ITEM.name, frame(spark, LOSS_ITEM, items))
+    inventory = appends.snapshot_inventory(store)
+    counts = inventory.select("as_of", "n_items", "n_proofs", "n_unlinked")
+    assert bag(counts) == Counter([(DAYS[0], 82, 40, 2), (DAYS[1], 2, 0, 2), (DAYS[2], 0, 0, 0)])
+    exchanges = [line for line in plan_of(inventory, "simple").splitlines() if "Exchange" in line]
+    assert exchanges and not any("proof_id" in line for line in exchanges)
+
+
 def test_a_replacement_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled):
     counts = reloads.replace_redelivered_snapshots(spark, repeating_dir)
     assert bag(counts.select("as_of", "n_items_after")) == Counter((day, 5) for day in DAYS)
