@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.operators.grouping import count_side_by_side
-from lossledger.operators.joins import Dimension
+from lossledger.operators.grouping import count_side_by_side, stack
+from lossledger.operators.joins import Dimension, join_on
 from lossledger.plans.loading.load import insert_task
 from lossledger.plans.loading.tasks import ALL_TASKS, SnapshotTasks, Task
 from lossledger.schema import SNAPSHOT, STORE_TABLES
+from lossledger.scratch import materialise
 from lossledger.sources.delivery import Delivery
 from lossledger.sources.store import Store
 from lossledger.sources.tables import waiting_snapshots, working_store
@@ -67,19 +68,22 @@ def replace_snapshots(
     tasks = SnapshotTasks.among(tasks)
     snapshots = Dimension.computed(delivery.latest_files(SNAPSHOT), SNAPSHOT)
     latest = delivery.only(snapshots.rows)
-    summary_before, items_before = store.read(tasks.summary.table), store.read(tasks.items.table)
+    before = materialise(_stored_counts(store, tasks, "before"), "snapshot-counts")
+    # The store is searched only for the names that it holds. They can be broadcast long after the
+    # whole delivery cannot, which would have every stored row of its dates shuffled.
+    held = join_on(snapshots.select().rows, before.select(*SNAPSHOT), SNAPSHOT, "left_semi")
+    replaced = Dimension.computed(held, SNAPSHOT)
     with store.transaction():
         insert_task(store, tasks.proofs, latest)
         for task in (tasks.summary, tasks.items):
-            store.delete(task.table, snapshots)
+            store.delete(task.table, replaced)
             insert_task(store, task, latest)
 
-    counts = count_side_by_side(
-        SNAPSHOT,
-        n_summary_before=summary_before,
-        n_summary_after=store.read(tasks.summary.table),
-        n_items_before=items_before,
-        n_items_after=store.read(tasks.items.table),
+    names = ("n_summary_before", "n_summary_after", "n_items_before", "n_items_after")
+    counts = (
+        stack([before, _stored_counts(store, tasks, "after")])
+        .groupBy(*SNAPSHOT)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
     )
     sources = latest.files.rows.select(*SNAPSHOT, F.col("file_path").alias("source_file"))
     return sources.join(counts, list(SNAPSHOT), "right")
@@ -95,3 +99,9 @@ def replace_redelivered_snapshots(spark: SparkSession, data_dir: str) -> DataFra
     """Load so that a corrected or repeated delivery replaces the stored snapshot."""
     store = working_store(spark, data_dir, *STORE_TABLES)
     return replace_snapshots(waiting_snapshots(spark, data_dir), store)
+
+
+def _stored_counts(store: Store, tasks: SnapshotTasks, when: str) -> DataFrame:
+    """Each stored snapshot's ``n_summary_<when>`` and ``n_items_<when>``."""
+    tables = {f"n_summary_{when}": tasks.summary.table, f"n_items_{when}": tasks.items.table}
+    return count_side_by_side(SNAPSHOT, **{name: store.read(at) for name, at in tables.items()})

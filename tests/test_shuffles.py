@@ -14,7 +14,7 @@ from lossledger.operators.partitioning import Slicing
 from lossledger.plans.history import identity
 from lossledger.plans.loading import appends, job_files, reloads
 from lossledger.plans.loading.tasks import ITEMS_TASK, PROOFS_TASK
-from lossledger.schema import LOSS_ITEM, PROOFS, STORE_TABLES, SUMMARY
+from lossledger.schema import LOSS_ITEM, PROOFS, SNAPSHOT, STORE_TABLES, SUMMARY
 from lossledger.sources.tables import read_table, waiting_snapshots
 from lossledger.streaming.load import stream_full_load
 from tests.comparing import bag, plan_of, settings
@@ -56,6 +56,13 @@ def shuffled(monkeypatch, without_broadcasts):
     return sent
 
 
+@pytest.fixture
+def narrowly_shuffled(spark, shuffled):
+    """Like ``shuffled``, where one snapshot's file fits a broadcast and all together do not."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 50}):
+        yield shuffled
+
+
 def n_sent(shuffled, key):
     return sum(facts.count() for facts in shuffled[(key,)])
 
@@ -227,6 +234,20 @@ def test_a_replacement_looks_up_a_repeated_line_once(spark, repeating_dir, shuff
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
 
 
+def test_a_large_replacement_shuffles_neither_lines_nor_stored_rows_to_their_snapshots(
+    spark, repeating_dir, store, narrowly_shuffled
+):
+    old = [(DAYS[1], "North", party, "Guns", "XG-12", 9, "lost", None) for party in ("Red", "Blue")]
+    store.create_tables(STORE_TABLES)
+    store.insert(LOSS_ITEM.name, frame(spark, LOSS_ITEM, old * 1000))
+    counts = reloads.replace_snapshots(waiting_snapshots(spark, repeating_dir), store)
+    expected = [(day, "Red", 1000 if day == DAYS[1] else 0, 5) for day in DAYS]
+    told = counts.select("as_of", "party", "n_items_before", "n_items_after")
+    assert bag(told) == Counter([*expected, (DAYS[1], "Blue", 1000, 1000)])
+    assert most_sent(narrowly_shuffled, *SNAPSHOT) == 0
+    assert most_sent(narrowly_shuffled, "file_path") == len(DAYS)
+
+
 def test_a_resumed_load_looks_up_a_repeated_line_once(spark, repeating_dir, shuffled):
     counts = reloads.resume_stopped_load(spark, repeating_dir)
     assert bag(counts.select("as_of", "n_items_added")) == Counter((day, 5) for day in DAYS)
