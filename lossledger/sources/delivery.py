@@ -64,8 +64,8 @@ class Delivery:
         return replace(self, files=Dimension.computed(files, ["file_path"], n_lines=n_lines))
 
     def where(self, condition: Column) -> Delivery:
-        """The delivery narrowed to the files that meet ``condition``."""
-        return replace(self, files=self.files.where(condition))
+        """The delivery narrowed to the files that meet ``condition``, and measured anew."""
+        return self.only(self.files.rows.where(condition))
 
     def resolve(self, rules: Sequence[Rule]) -> Delivery:
         """The delivery with the metadata of further ``rules``, less the files that they fail."""

@@ -252,3 +252,16 @@ def test_a_resumed_load_looks_up_a_repeated_line_once(spark, repeating_dir, shuf
     counts = reloads.resume_stopped_load(spark, repeating_dir)
     assert bag(counts.select("as_of", "n_items_added")) == Counter((day, 5) for day in DAYS)
     assert n_sent(shuffled, "loss_proof") == N_DISTINCT_LINES
+
+
+def test_a_resumed_load_of_many_files_parses_only_the_few_that_are_missing(
+    spark, repeating_dir, store, narrowly_shuffled
+):
+    delivery = waiting_snapshots(spark, repeating_dir)
+    store.create_tables(STORE_TABLES)
+    reloads.load_missing(delivery.where(F.col("as_of") > DAYS[0]), store)
+    narrowly_shuffled.clear()
+    counts = reloads.load_missing(delivery, store).select("as_of", "n_items_added", "n_items_after")
+    assert bag(counts) == Counter((day, 5 if day == DAYS[0] else 0, 5) for day in DAYS)
+    sent = [facts.count() for facts in narrowly_shuffled[("file_path",)]]
+    assert sent == [len(DAYS)], "only links are taken from all files, by sending each path once"
